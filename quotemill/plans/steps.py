@@ -207,6 +207,11 @@ def cross_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.cross_period_returns(*_bar_years(spark, data_dir))
 
 
+def cross_period_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best changes from one year's highest close to the next one's lowest."""
+    return ranking.top(cross_period_returns(spark, data_dir), 10)
+
+
 def broker_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's return in the broker's price table, whose columns are found by name."""
     table = read_table(spark, data_dir, "broker_prices")
