@@ -5,8 +5,10 @@ Everything goes through Hadoop's client, so a path may be any URI that the clust
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +17,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+def _hadoop_path(spark: SparkSession, *parts: JavaObject | str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = _hadoop_path(spark, str(path))
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
@@ -50,10 +56,18 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path of the folder's entry that sorts last among those matching a glob pattern."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(folder))
+    system, hadoop_path = _resolve(spark, join(literal_folder, pattern))
+    found = system.globStatus(hadoop_path)
+    return join(folder, found[len(found) - 1].getPath().getName()) if found else None
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small new text file that appears whole or not at all."""
     system, target = _resolve(spark, path)
-    draft = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.draft")
+    draft = _hadoop_path(spark, target.getParent(), f".{target.getName()}.draft")
     stream = system.create(draft, True)
     try:
         stream.write(text.encode("utf-8"))
@@ -63,11 +77,9 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"Could not create {path}")
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None if there is none."""
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     system, hadoop_path = _resolve(spark, path)
-    if not system.exists(hadoop_path):
-        return None
     stream = system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

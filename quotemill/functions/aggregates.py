@@ -1,10 +1,7 @@
-"""Aggregate expressions whose state has a fixed size, so hot keys shrink before the shuffle."""
+"""Aggregates of named columns. A fixed size of state lets hot keys shrink before the shuffle."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,21 +24,22 @@ def total_of_totals(name: str) -> Column:
     return F.when(F.bool_and(F.col(name).isNotNull()), F.try_sum(name))
 
 
-def day_set(day_of_year: Column) -> Column:
+def day_set(day_of_year: str) -> Column:
     """The set of days of one year that a group holds, as a bitmap."""
-    word = F.shiftright(day_of_year, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day_of_year.bitwiseAND(63))
-    return F.array(*(F.bit_or(F.when(word == index, bit).otherwise(0)) for index in _DAY_WORDS))
+    bit = f"shiftleft(1L, {day_of_year} & 63)"
+    words = (f"bit_or(if(shiftright({day_of_year}, 6) = {word}, {bit}, 0L))" for word in _DAY_WORDS)
+    return F.expr(f"array({', '.join(words)})")
 
 
-def day_set_union(days: Column) -> Column:
+def day_set_union(days: str) -> Column:
     """The union of a group's day bitmaps."""
-    return F.array(*(F.bit_or(days[index]) for index in _DAY_WORDS))
+    words = (f"bit_or({days}[{word}])" for word in _DAY_WORDS)
+    return F.expr(f"array({', '.join(words)})")
 
 
-def day_set_size(days: Column) -> Column:
+def day_set_size(days: str) -> Column:
     """The number of days in one bitmap."""
-    return reduce(add, (F.bit_count(days[index]) for index in _DAY_WORDS)).cast("long")
+    return F.expr(" + ".join(f"bit_count({days}[{word}])" for word in _DAY_WORDS)).cast("long")
 
 
 def ordered_list(value: Column, *order: Column | str) -> Column:

@@ -24,10 +24,7 @@ def digits_to_long(text: Column) -> Column:
     """Read only the digits 0-9 of a text, so ``-12.5`` is 125; null without digits."""
     # The cast settles all clean fields, which leaves the far slower pattern to the dirty ones.
     digits = F.regexp_replace(text, "[^0-9]", "")
-    signed = F.coalesce(text.try_cast("long"), digits.try_cast("long"))
-    # Unlike abs, this uses the value twice, so Spark compiles it as a method of its own. Inlined,
-    # a record's many numbers make one method too long for the JVM to optimise.
-    return F.greatest(signed, -signed)
+    return F.abs(F.coalesce(text.try_cast("long"), digits.try_cast("long")))
 
 
 def implied_decimal(units: Column, places: int = 2) -> Column:

@@ -18,7 +18,11 @@ LATIN_1 = "ISO-8859-1"
 
 def strip(text: Column) -> Column:
     """Remove outer white space of any kind; ``trim`` alone knows only the plain space."""
-    return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
+    # Searching the set of spaces is slow, and needless once both ends are visible ASCII.
+    trimmed = F.trim(text)
+    ends = trimmed, trimmed.substr(-1, 1)
+    visible = (F.least(*ends) > " ") & (F.greatest(*ends) < "\x7f")
+    return F.when(visible, trimmed).otherwise(F.btrim(trimmed, F.lit(WHITE_SPACE)))
 
 
 def slice_trim(text: Column, start: int, end: int) -> Column:
@@ -42,6 +46,11 @@ def from_latin_1(content: Column) -> Column:
     return F.decode(content.cast("binary"), LATIN_1)
 
 
+def is_ascii(content: Column) -> Column:
+    """Whether all bytes are ASCII. Any other byte, read as Latin-1, takes two in Spark's UTF-8."""
+    return F.octet_length(from_latin_1(content)) == F.octet_length(content)
+
+
 def has_suffix(path: Column, *suffixes: str) -> Column:
     """Whether a path ends in a dot and one of ``suffixes``, in any case."""
     return path.rlike(rf"(?i)\.({'|'.join(suffixes)})\z")

@@ -89,8 +89,8 @@ def cross_year_ranking(
     With ``prices`` 'extremes' the change runs from the first period's highest close to the second
     one's lowest, and with 'boundary' from its last close to the second one's first.
     """
-    a = usable_bars(read_bars(spark, input_a), year_a)
-    b = usable_bars(read_bars(spark, input_b), year_b)
+    a = usable_bars(read_bars(spark, input_a, year_a))
+    b = usable_bars(read_bars(spark, input_b, year_b))
     directions = DIRECTIONS if direction == "both" else [direction]
     title = f"Change from period a to period b on {prices} prices, {top_n} rows per direction"
     return publish_ranking(

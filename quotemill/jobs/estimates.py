@@ -58,7 +58,8 @@ def forecast_volume(spark: SparkSession, input_path: str, output_dir: str, year:
 
 def score_anomalies(spark: SparkSession, input_path: str, output_dir: str) -> Result:
     """Learn each market's ``norms``, and store ``scores`` that put likely data errors first."""
-    quotes = decode_quotes(read_parquet_lines(spark, input_path), anomalies.FIELDS)
+    lines = read_parquet_lines(spark, input_path)
+    quotes = anomalies.describe_quotes(decode_quotes(lines, anomalies.FIELDS))
     norms = write_parquet(anomalies.learn_norms(quotes), join(output_dir, "norms"))
     return Result(write_parquet(anomalies.score_quotes(quotes, norms), join(output_dir, "scores")))
 

@@ -9,6 +9,7 @@ from quotemill import filesystem
 from quotemill.filesystem import join
 from quotemill.jobs import Result
 from quotemill.operators.decode import ALL_FIELDS, decode_quotes, is_usable, usable_quotes
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.stats import (
     YEAR_KEYS,
     merge_summaries,
@@ -18,19 +19,18 @@ from quotemill.operators.stats import (
 )
 from quotemill.operators.versions import latest_versions
 from quotemill.sinks.files import write_parquet
-from quotemill.sinks.store import ParquetStore, by_month
+from quotemill.sinks.store import MergeStore, by_month
 from quotemill.sources.landing import read_landing
 from quotemill.sources.lines import read_parquet_lines
 from quotemill.sources.quote_files import file_lines, inspect_files
+from quotemill.workspace import checkpoint
 
 
 def merge_quotes(lines: DataFrame, store_dir: str, load_id: str) -> DataFrame:
     """Merge raw lines into a store of the latest version of every quote, and return the store."""
-    store = ParquetStore(lines.sparkSession, store_dir, by_month(F.col("trade_date")))
+    store = MergeStore(lines.sparkSession, store_dir, by_month(F.col("trade_date")))
     quotes = usable_quotes(lines.select("line_id", "line"), ALL_FIELDS).drop("line")
-    store.merge(
-        load_id, latest_versions(quotes), lambda old, new: latest_versions(old.unionByName(new))
-    )
+    store.merge(load_id, quotes, lambda old, new: latest_versions(old.unionByName(new)))
     return store.read()
 
 
@@ -46,7 +46,7 @@ def merge_stats(lines: DataFrame, store_dir: str, load_id: str) -> DataFrame:
         last = F.when(F.bool_or(F.col("last_load") == load), load).otherwise(F.max("last_load"))
         return merge_summaries(old.unionByName(new), YEAR_KEYS, first, last.alias("last_load"))
 
-    store = ParquetStore(lines.sparkSession, store_dir, F.col("trade_year"))
+    store = MergeStore(lines.sparkSession, store_dir, F.col("trade_year"))
     summaries = summarize(with_trade_year(usable_quotes(lines)), YEAR_KEYS)
     store.merge(load_id, summaries.withColumns({"first_load": load, "last_load": load}), combine)
     outcome = (
@@ -71,6 +71,16 @@ def read_loaded(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     return spark.read.option("basePath", folder).parquet(*runs)
 
 
+def _unlisted(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The files that the manifest doesn't list, found without reading any file's content."""
+    arrivals = files.select("file_id", F.unix_micros("received_at").alias("arrival"))
+    new = checkpoint(arrivals.join(manifest, "file_id", "left_anti"))
+    count, earliest = new.agg(F.count("*"), F.min("arrival")).first()
+    # Scans of folders and of Parquet both skip what arrived before the earliest new file.
+    recent = files.where(F.col("received_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    return recent.join(broadcast_if_small(new, count), "file_id", "left_semi")
+
+
 def load_new_files(files: DataFrame, store_dir: str) -> DataFrame:
     """Add the quotes of the files that the manifest doesn't list yet, and return the manifest.
 
@@ -80,7 +90,7 @@ def load_new_files(files: DataFrame, store_dir: str) -> DataFrame:
     spark = files.sparkSession
     earlier = finished_runs(spark, store_dir)
     if earlier:
-        files = files.join(read_loaded(spark, store_dir, "manifest"), "file_id", "left_anti")
+        files = _unlisted(files, read_loaded(spark, store_dir, "manifest"))
     run_no = max(earlier, default=0) + 1
 
     quotes = decode_quotes(file_lines(files)).drop("line")

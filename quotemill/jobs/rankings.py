@@ -25,6 +25,8 @@ from quotemill.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+_NAMED_RECORD_TYPES = 20
+
 
 def line_stats(lines: DataFrame, year: int | None) -> DataFrame:
     """Each ticker's statistics from raw lines, over one ``year`` or else over all of them."""
@@ -83,17 +85,19 @@ def rank_all_returns(
 ) -> Result:
     """Rank every ticker of a raw-line Parquet table, unscreened, and export the ranking as CSV.
 
-    The report previews the first rows, and its header counts the input's lines by record type.
+    The report previews the first rows, and its header counts the lines of the commonest record
+    types. The counts of all types are saved as ``record_types``.
     """
     lines = read_parquet_lines(spark, input_path, line_column)
-    ranked = rank_all(line_stats(lines, year).select("ticker", "return_pct"))
-    # A record type has two characters, so there are only ever a few of them.
-    counts = dict(sorted(record_type_counts(lines.select("line")).collect()))
-    log.info("Lines per record type: %s", counts)
+    ranked = checkpoint(rank_all(line_stats(lines, year).select("ticker", "return_pct")))
+    types = checkpoint(record_type_counts(lines.select("line")))
+    commonest = dict(types.orderBy(F.desc("line_count"), "record_type").take(_NAMED_RECORD_TYPES))
+    log.info("Lines per record type: %s", commonest)
     report = ranking_report(ranked.where(F.col("rank") <= preview), UNSCREENED)
-    report = with_note(report, f"Lines per record type: {counts}")
+    report = with_note(report, f"Lines per record type: {commonest}")
     if output_dir is not None:
         write_csv(ranked, join(output_dir, "ranking"))
+        write_csv(types, join(output_dir, "record_types"))
         write_reports(report, join(output_dir, "report"))
     return Result(ranked, report)
 

@@ -23,7 +23,7 @@ from quotemill.sinks.files import write_json_lines, write_parquet
 from quotemill.sinks.store import by_bucket
 from quotemill.sources.lines import read_parquet_lines
 from quotemill.sources.tables import read_parquet
-from quotemill.sources.watchlists import list_entries, parse_documents, to_document
+from quotemill.sources.watchlists import list_entries, parse_documents, read_documents, to_document
 from quotemill.workspace import checkpoint
 
 REPORT_BUCKETS = 16
@@ -45,7 +45,7 @@ def _edit(
     lists_path: str,
     requests_path: str,
     output_dir: str,
-    apply: Callable[[DataFrame, DataFrame], watchlists.Edit],
+    decide: Callable[[DataFrame, DataFrame], DataFrame],
     verbs: Sequence[str],
     upper: bool,
 ) -> tuple[DataFrame, DataFrame]:
@@ -59,14 +59,16 @@ def _edit(
     lists = _load_lists(spark, lists_path, output_dir)
     deliveries = read_parquet(spark, requests_path)
     write_parquet(deliveries.where(~watchlists.is_actionable(verbs)), join(output_dir, "ignored"))
-    edit = apply(list_entries(lists), watchlists.actionable_requests(deliveries, verbs, upper))
-    edited = watchlists.collect_lists(
-        edit.entries, lists.select("list_id").union(deliveries.select("list_id"))
-    )
-    return (
-        write_parquet(edit.outcomes, join(output_dir, "outcomes")),
-        write_parquet(edited.withColumn("doc", to_document(F.col("tickers"))), target),
-    )
+    entries, requests = list_entries(lists), watchlists.actionable_requests(deliveries, verbs, upper)
+    outcomes = write_parquet(decide(entries, requests), join(output_dir, "outcomes"))
+    list_ids = lists.select("list_id").union(deliveries.select("list_id").distinct())
+    edited = watchlists.collect_lists(watchlists.entries_after(entries, outcomes), list_ids)
+    return outcomes, write_parquet(edited.withColumn("doc", to_document(F.col("tickers"))), target)
+
+
+def import_watchlists(spark: SparkSession, input_path: str, output_dir: str) -> Result:
+    """Gather JSON files, one per list and named after it, into a table of ``lists``."""
+    return Result(write_parquet(read_documents(spark, input_path), join(output_dir, "lists")))
 
 
 def watchlist_entries(spark: SparkSession, lists_path: str, output_dir: str) -> Result:
@@ -79,8 +81,8 @@ def watchlist_add(
 ) -> Result:
     """Apply only the add requests, with tickers exactly as typed, and give each one's outcome."""
     paths = lists_path, requests_path, output_dir
-    outcomes, _ = _edit(spark, *paths, watchlists.add_tickers, ["add"], upper=False)
-    return Result(outcomes)
+    outcomes, _ = _edit(spark, *paths, watchlists.add_outcomes, ["add"], upper=False)
+    return Result(outcomes.drop("requested_at"))
 
 
 def watchlist_remove(
@@ -88,8 +90,8 @@ def watchlist_remove(
 ) -> Result:
     """Apply only the remove requests, with tickers exactly as typed, and give each one's outcome."""
     paths = lists_path, requests_path, output_dir
-    outcomes, _ = _edit(spark, *paths, watchlists.remove_tickers, ["remove"], upper=False)
-    return Result(outcomes)
+    outcomes, _ = _edit(spark, *paths, watchlists.remove_outcomes, ["remove"], upper=False)
+    return Result(outcomes.drop("requested_at"))
 
 
 def watchlist_update(
@@ -97,7 +99,8 @@ def watchlist_update(
 ) -> Result:
     """Apply all requests in order, tickers upper-cased, and give each list with its tallies."""
     paths = lists_path, requests_path, output_dir
-    outcomes, lists = _edit(spark, *paths, watchlists.apply_requests, watchlists.VERBS, upper=True)
+    decide, verbs = watchlists.request_outcomes, watchlists.VERBS
+    outcomes, lists = _edit(spark, *paths, decide, verbs, upper=True)
     tallied = lists.drop("doc").join(watchlists.outcome_counts(outcomes), "list_id", "left")
     return Result(tallied.fillna(0, list(watchlists.STATUSES)))
 
@@ -128,17 +131,18 @@ def watchlist_reports(
         F.format_string(f"Watchlist %s: {title}.\n\n%s", "list_id", f"{name}_body").alias(name)
         for name, title in titles.items()
     ]
-    reports = bodies.select("list_id", *texts, by_bucket(["list_id"], buckets).alias("bucket"))
+    list_id = F.col("list_id").cast("string")
+    reports = bodies.select("list_id", *texts, by_bucket([list_id], buckets).alias("bucket"))
     write_json_lines(reports.hint("rebalance", "bucket"), join(output_dir, "reports"), ["bucket"])
     return Result(bodies)
 
 
 def find_reports(
-    spark: SparkSession, output_dir: str, list_id: int, buckets: int = REPORT_BUCKETS
+    spark: SparkSession, output_dir: str, list_id: int | str, buckets: int = REPORT_BUCKETS
 ) -> DataFrame:
     """The two texts that :func:`watchlist_reports` saved for one list."""
-    schema = "list_id long, ranking string, comparison string, bucket long"
-    wanted = F.lit(list_id).cast("long")
+    schema = "list_id string, ranking string, comparison string, bucket long"
+    wanted = F.lit(str(list_id))
     return (
         spark.read.json(join(output_dir, "reports"), schema)
         .where((F.col("bucket") == by_bucket([wanted], buckets)) & (F.col("list_id") == wanted))

@@ -81,3 +81,6 @@ FIELDS = {field.name: field for field in QUOTE_LAYOUT}
 NUMERIC_FIELDS = tuple(field.name for field in QUOTE_LAYOUT if field.numeric)
 PRICE_FIELDS = ("open", "high", "low", "avg_price", "close", "best_bid", "best_ask")
 BAR_PRICES = ("open", "high", "low", "close")
+
+# How many characters of text precede the first number.
+LEADING_TEXT = FIELDS[NUMERIC_FIELDS[0]].start - 1

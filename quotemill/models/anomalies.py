@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quotemill.layout import PRICE_FIELDS
 from quotemill.models.features import log_ratio
+from quotemill.operators.joins import look_up
 
 _NUMBERS = (*PRICE_FIELDS, "trades", "quantity", "turnover", "quote_factor")
 FIELDS = ("trade_date", "ticker", "market_type", *_NUMBERS)
+_IDENTITY = ("line_id", "ticker", "trade_date", "market_type")
 
 # The 5th and 95th percentile of a normal distribution lie this many standard deviations apart.
 _CENTRAL_RANGE = 3.29
@@ -33,25 +35,35 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def learn_norms(quotes: DataFrame) -> DataFrame:
-    """Per market, the 5th, 50th and 95th percentile of each signal, which rare errors don't move."""
-    percentiles = [
-        F.percentile_approx(signal, [0.05, 0.5, 0.95], 1_000).alias(f"{name}_norm")
-        for name, signal in _signals().items()
-    ]
-    return quotes.groupBy("market_type").agg(*percentiles)
+def describe_quotes(quotes: DataFrame) -> DataFrame:
+    """What identifies each quote, and its signals."""
+    return quotes.select(*_IDENTITY, *(value.alias(name) for name, value in _signals().items()))
 
 
-def score_quotes(quotes: DataFrame, norms: DataFrame) -> DataFrame:
-    """Each quote's ``anomaly_score``, in robust standard deviations, and the ``signal`` behind it."""
-    deviations = []
-    for name, signal in _signals().items():
-        low, centre, high = (F.col(f"{name}_norm")[index] for index in range(3))
-        scale = F.greatest((high - low) / _CENTRAL_RANGE, F.lit(_MIN_SCALE))
-        score = F.coalesce(F.abs(signal - centre) / scale, F.lit(0.0))
-        deviations.append(F.struct(score.alias("anomaly_score"), F.lit(name).alias("signal")))
+def learn_norms(described: DataFrame) -> DataFrame:
+    """Per market, each signal's centre and scale, from percentiles that rare errors don't move."""
+    norms = []
+    for name in _signal_names(described):
+        percentiles = F.percentile_approx(name, [0.05, 0.5, 0.95], 1_000)
+        scale = F.greatest((percentiles[2] - percentiles[0]) / _CENTRAL_RANGE, F.lit(_MIN_SCALE))
+        norms += [percentiles[1].alias(f"{name}_centre"), scale.alias(f"{name}_scale")]
+    return described.groupBy("market_type").agg(*norms)
+
+
+def score_quotes(described: DataFrame, norms: DataFrame) -> DataFrame:
+    """Each quote's ``anomaly_score`` in robust standard deviations, and its strongest ``signal``."""
+    deviations = {
+        name: F.abs(F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_scale")
+        for name in _signal_names(described)
+    }
+    strongest = [F.when(F.col(name) == F.col("anomaly_score"), name) for name in deviations]
     return (
-        quotes.join(norms, "market_type", "left")
-        .withColumn("worst", F.greatest(*deviations))
-        .select("line_id", "ticker", "trade_date", "market_type", "worst.*")
+        look_up(described, norms, ["market_type"], "left")
+        .withColumns(deviations)
+        .withColumn("anomaly_score", F.greatest(*deviations, F.lit(0.0)))
+        .select(*_IDENTITY, "anomaly_score", F.coalesce(*strongest).alias("signal"))
     )
+
+
+def _signal_names(described: DataFrame) -> list[str]:
+    return [name for name in described.columns if name not in _IDENTITY]

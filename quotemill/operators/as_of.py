@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
 from quotemill.functions.numbers import pct_change
-from quotemill.layout import CASH_MARKET, OPTION_MARKETS
+from quotemill.operators.joins import look_up
 from quotemill.operators.stats import (
     end_quotes,
     merge_summaries,
@@ -40,21 +40,17 @@ def closes_as_of(quotes: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return timeline.withColumns(found).where(F.col("close").isNull()).drop("close")
 
 
-def option_underlying_returns(quotes: DataFrame) -> DataFrame:
+def option_underlying_returns(option_quotes: DataFrame, cash_quotes: DataFrame) -> DataFrame:
     """Each option's return beside that of the cash instrument with its ISIN over the same days."""
-    market, keys = F.col("market_type"), ["ticker", "isin", "expiry"]
-    ends = end_quotes(quotes.where(market.isin(*OPTION_MARKETS)), keys)
-    options = checkpoint(ends.select(*keys, *span_and_return()))
-    closes = closes_as_of(
-        quotes.where((market == CASH_MARKET) & (F.col("isin") != "")),
-        options.select("isin", F.explode(F.array("first_date", "last_date")).alias("as_of")),
-        "isin",
-    )
+    keys = ["ticker", "isin", "expiry"]
+    options = checkpoint(end_quotes(option_quotes, keys).select(*keys, *span_and_return()))
+    wanted = options.select("isin", F.explode(F.array("first_date", "last_date")).alias("as_of"))
+    closes = checkpoint(closes_as_of(cash_quotes.where(F.col("isin") != ""), wanted, "isin"))
     priced = options
     for end in ("first", "last"):
         day = F.col("as_of").alias(f"{end}_date")
         prices = closes.select("isin", day, F.col("known_close").alias(f"underlying_{end}"))
-        priced = priced.join(prices, ["isin", f"{end}_date"], "left")
+        priced = look_up(priced, prices, ["isin", f"{end}_date"], "left")
     first, last = F.col("underlying_first"), F.col("underlying_last")
     change = pct_change(first, last).alias("underlying_return_pct")
     return priced.select(*options.columns, first, last, change)

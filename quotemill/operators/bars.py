@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.aggregates import day_set, day_set_size
 from quotemill.functions.numbers import finite, is_finite, pct_change
 from quotemill.layout import BAR_PRICES
 from quotemill.operators.decode import decode_quotes
@@ -26,11 +25,9 @@ def decode_bars(lines: DataFrame, strict_dates: bool = False) -> DataFrame:
     return quotes.select(*fields, F.col("quantity").cast("double").alias("volume"))
 
 
-def usable_bars(bars: DataFrame, year: int | None = None) -> DataFrame:
-    """The bars with a ticker, a date and a finite close, optionally of one year."""
-    day = F.col("trade_date")
-    dated = day.isNotNull() if year is None else F.year(day) == year
-    return bars.where(F.col("ticker").isNotNull() & is_finite(F.col("close")) & dated)
+def usable_bars(bars: DataFrame) -> DataFrame:
+    """The bars with a ticker, a date and a finite close."""
+    return bars.where(is_finite(F.col("close"))).dropna(subset=["ticker", "trade_date"])
 
 
 def _bar() -> Column:
@@ -96,11 +93,12 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
     """Condense usable daily bars into one per ticker and month. NaN and infinities are ignored."""
     opening = finite(F.col("open"))
     first_open = F.min(F.when(opening.isNotNull(), F.struct("trade_date", "open")))["open"]
+    day_bit = F.expr("shiftleft(1L, dayofmonth(trade_date))")
     return bars.groupBy("ticker", F.trunc("trade_date", "month").alias("month_start")).agg(
         first_open.alias("open"),
         F.max(finite(F.col("high"))).alias("high"),
         F.min(finite(F.col("low"))).alias("low"),
         F.max(_bar())["close"].alias("close"),
         F.sum(F.coalesce(finite(F.col("volume")), F.lit(0.0))).alias("volume"),
-        day_set_size(day_set(F.dayofyear("trade_date"))).alias("days_count"),
+        F.bit_count(F.bit_or(day_bit)).cast("long").alias("days_count"),
     )

@@ -111,6 +111,7 @@ def return_diagnostics(daily: DataFrame, screen: Screen) -> DataFrame:
     move = F.struct((-F.abs("return_pct")).alias("smallness"), "trade_date", "return_pct")
     years = checkpoint(
         with_trade_year(daily)
+        .withColumn("_day", F.dayofyear("trade_date"))
         .groupBy(*YEAR_KEYS)
         .agg(
             F.min_by("first_close", "trade_date").alias("first_price"),
@@ -118,23 +119,21 @@ def return_diagnostics(daily: DataFrame, screen: Screen) -> DataFrame:
             F.count("*").alias("days_count"),
             total_of_totals("trades").alias("total_trades"),
             total_of_totals("volume").alias("total_volume"),
-            day_set(F.dayofyear("trade_date")).alias("days"),
+            day_set("_day").alias("days"),
             F.median("volume").alias("median_volume"),
             F.min(F.when(step & F.col("return_pct").isNotNull(), move)).alias("move"),
             F.count_if(step & F.col("distribution_changed")).alias("distribution_changes"),
         )
     )
     # One row per four-digit year.
-    sessions = years.groupBy("trade_year").agg(
-        day_set_size(day_set_union(F.col("days"))).alias("sessions")
-    )
+    sessions = years.groupBy("trade_year").agg(day_set_union("days").alias("sessions"))
     return (
         screen.apply(years)
         .join(F.broadcast(sessions), "trade_year")
         .select(
             *YEAR_KEYS,
             pct_change(F.col("first_price"), F.col("last_price")).alias("return_pct"),
-            (F.col("days_count") / F.col("sessions")).alias("session_share"),
+            (F.col("days_count") / day_set_size("sessions")).alias("session_share"),
             "median_volume",
             F.col("move.return_pct").alias("largest_move_pct"),
             F.col("move.trade_date").alias("largest_move_date"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,13 @@ from quotemill.functions.numbers import (
     exact_implied_decimal,
     implied_decimal,
 )
-from quotemill.functions.text import normalize_ticker, slice_trim
-from quotemill.layout import FIELDS, QUOTE_TYPE, Field, Kind
+from quotemill.functions.text import is_ascii, normalize_ticker, slice_trim, strip
+from quotemill.layout import FIELDS, LEADING_TEXT, QUOTE_TYPE, RECORD_LENGTH, Field, Kind
 
 ALL_FIELDS = tuple(FIELDS)
 CORE_FIELDS = ("trade_date", "ticker", "close")
 ACTIVITY_FIELDS = ("trades", "quantity")
 
-_LEADING_TEXT = min(field.start for field in FIELDS.values() if field.numeric) - 1
-
 
 def record_type(line: Column) -> Column:
     """The type of any line: its first two characters, stripped; blank for a null line."""
@@ -31,8 +30,15 @@ def record_type(line: Column) -> Column:
 
 
 def quote_date(line: Column, strict: bool = False) -> Column:
-    """The trade date of a quote line. A valid one is ASCII, and so is all that precedes it."""
-    return parse_date(_cut(line.cast("binary"), FIELDS["trade_date"]), strict)
+    """The trade date of a quote line."""
+    field = FIELDS["trade_date"]
+    return parse_date(line.substr(field.start, field.width), strict)
+
+
+def number_section(line: Column) -> Column:
+    """The bytes of a line from its first number to the end of the record."""
+    start = F.octet_length(line.substr(1, LEADING_TEXT)) + 1
+    return F.substring(line.cast("binary"), start, RECORD_LENGTH - LEADING_TEXT)
 
 
 def is_usable() -> Column:
@@ -46,6 +52,12 @@ def quote_records(lines: DataFrame, year: int | None = None) -> DataFrame:
     return lines.where(F.col("line").startswith(prefix))
 
 
+def in_markets(lines: DataFrame, *markets: str) -> DataFrame:
+    """Keep the lines that name one of some three-digit markets, before any work goes into them."""
+    field = FIELDS["market_type"]
+    return lines.where(F.col("line").substr(field.start, field.width).isin(*markets))
+
+
 def decode_quotes(
     lines: DataFrame, fields: Sequence[str] = ALL_FIELDS, strict_dates: bool = False
 ) -> DataFrame:
@@ -75,39 +87,43 @@ def _require_known(names: Sequence[str]) -> None:
 
 
 def _with_fields(records: DataFrame, names: Sequence[str], strict_dates: bool = False) -> DataFrame:
-    _require_known(names)
-    values = [_value(FIELDS[name], strict_dates).alias(name) for name in names]
-    return records.withColumn("_numbers", _number_bytes()).select(*records.columns, *values)
-
+    """Add the named fields.
 
-def _number_bytes() -> Column:
-    """The line as bytes in which every numeric field lies at its character position.
-
-    Spark walks a string from its start to find a character, which would cost more than all the
-    rest of decoding. Bytes are cut directly. Accents normally occur only in the leading text
-    fields, so dropping that many bytes from the front lines the numbers up.
+    Spark walks a string from its start to find a character, which for the later fields would cost
+    more than all the rest of decoding. Accents normally occur only in the leading text, so the
+    later fields are cut from bytes whenever that part of the line is ASCII.
     """
+    _require_known(names)
+    tail = F.col("_tail")
+    digits = blank_non_digits(F.col("line").substr(LEADING_TEXT + 1, RECORD_LENGTH)).cast("binary")
+    return (
+        records.withColumn("_tail", number_section(F.col("line")))
+        .withColumn("_ascii", is_ascii(tail))
+        .withColumn("_tail", F.when(F.col("_ascii"), tail).otherwise(digits))
+        .select(*records.columns, *(_field(FIELDS[name], strict_dates) for name in names))
+    )
+
+
+@cache
+def _field(field: Field, strict_dates: bool) -> Column:
     line = F.col("line")
-    surplus = F.octet_length(line) - F.length(line)
-    all_in_front = F.octet_length(line.substr(1, _LEADING_TEXT)) - _LEADING_TEXT == surplus
-    shifted = F.substr(line.cast("binary"), surplus + 1)
-    return F.when(all_in_front, shifted).otherwise(blank_non_digits(line).cast("binary"))
-
-
-def _cut(content: Column, field: Field) -> Column:
-    return F.substring(content, field.start, field.width).cast("string")
-
-
-def _value(field: Field, strict_dates: bool) -> Column:
-    line = F.col("line")
-    if field.kind is Kind.TEXT:
-        return slice_trim(line, field.start, field.end)
-    if field.kind is Kind.TICKER:
-        return normalize_ticker(line.substr(field.start, field.width))
-    if field.kind is Kind.DATE:
-        return quote_date(line, strict_dates)
-    units = digits_to_long(_cut(F.col("_numbers"), field))
-    if field.kind is Kind.COUNT:
-        return units
-    scale = exact_implied_decimal if field.kind is Kind.EXACT_MONEY else implied_decimal
-    return scale(units, field.implied_decimals)
+    written = line.substr(field.start, field.width)
+    from_tail = F.substring("_tail", field.start - LEADING_TEXT, field.width).cast("string")
+    match field.kind:
+        case Kind.TEXT if field.start > LEADING_TEXT:
+            value = strip(F.when(F.col("_ascii"), from_tail).otherwise(written))
+        case Kind.TEXT:
+            value = strip(written)
+        case Kind.TICKER:
+            value = normalize_ticker(written)
+        case Kind.DATE:
+            value = quote_date(line, strict_dates)
+        case Kind.COUNT:
+            value = digits_to_long(from_tail)
+        case Kind.MONEY:
+            value = implied_decimal(digits_to_long(from_tail), field.implied_decimals)
+        case Kind.EXACT_MONEY:
+            value = exact_implied_decimal(digits_to_long(from_tail), field.implied_decimals)
+    # Spark compiles an expression that occurs twice as a method of its own. Inlined, the fields
+    # of a record add up to one method that is too long for the JVM to optimise.
+    return F.greatest(value, value).alias(field.name)

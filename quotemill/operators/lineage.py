@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.layout import CASH_MARKET
+from quotemill.operators.joins import look_up
 from quotemill.operators.stats import end_quotes, span_and_return
 from quotemill.workspace import checkpoint
 
@@ -39,7 +39,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = edges.groupBy("node").agg(F.min("other")).toDF("other", "lowest")
-    moved = edges.join(lowest, "other", "left")
+    moved = look_up(edges, lowest, ["other"], "left")
     return moved.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
@@ -47,21 +47,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("other").alias("lowest"))
     source = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return edges.join(lowest, "node").select(source, "lowest").toDF("node", "other").distinct()
+    moved = look_up(edges, lowest, ["node"]).select(source, "lowest")
+    return moved.toDF("node", "other").distinct()
 
 
-def lineage_returns(quotes: DataFrame) -> DataFrame:
-    """Each cash ticker's lineage, with the dates and the return of the lineage as a whole.
+def lineage_returns(cash_quotes: DataFrame) -> DataFrame:
+    """Each ticker's lineage, with the dates and the return of the lineage as a whole.
 
     Tickers that ever shared an ISIN belong together, through chains of any length. A lineage is
     named after its lowest ticker.
     """
-    cash = quotes.where((F.col("market_type") == CASH_MARKET) & (F.col("ticker") != ""))
-    pairs = checkpoint(end_quotes(cash, ["ticker", "isin"]))
+    pairs = checkpoint(end_quotes(cash_quotes.where(F.col("ticker") != ""), ["ticker", "isin"]))
     # Linking all tickers of an ISIN to one of them connects the same ones as linking all pairs.
     identified = pairs.where(F.col("isin") != "")
     hubs = identified.groupBy("isin").agg(F.min("ticker").alias("hub"))
-    roots = connected_components(identified.join(hubs, "isin").select("ticker", "hub"))
+    roots = connected_components(look_up(identified, hubs, ["isin"]).select("ticker", "hub"))
 
     ends = F.min("first_quote").alias("first_quote"), F.max("last_quote").alias("last_quote")
     tickers = (
@@ -71,8 +71,5 @@ def lineage_returns(quotes: DataFrame) -> DataFrame:
         .withColumn("lineage", F.coalesce("root", "ticker"))
     )
     lineages = tickers.groupBy("lineage").agg(F.count("*").alias("ticker_count"), *ends)
-    return (
-        tickers.select("ticker", "lineage")
-        .join(lineages, "lineage")
-        .select("ticker", "lineage", "ticker_count", *span_and_return())
-    )
+    described = look_up(tickers.select("ticker", "lineage"), lineages, ["lineage"])
+    return described.select("ticker", "lineage", "ticker_count", *span_and_return())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import money_total, total, total_of_totals
 from quotemill.functions.dates import utc_date
+from quotemill.operators.joins import look_up
 from quotemill.operators.ordering import with_running
 
 TOTAL_FIELDS = ("market_type", "trades", "quantity", "turnover")
@@ -82,7 +83,7 @@ def market_breadth(daily: DataFrame) -> DataFrame:
     middle = F.when(half.between(F.col("reached") - priced, F.col("reached")), change)
     to_date = Window.partitionBy("market_type").orderBy("trade_date")
     return (
-        placed.join(counts, list(MARKET_DAY))
+        look_up(placed, counts, MARKET_DAY)
         .groupBy(*counts.columns)
         .agg(F.avg(middle).alias("median_return_pct"))
         .withColumn("advance_line", F.sum(F.col("advancers") - F.col("decliners")).over(to_date))

@@ -61,18 +61,7 @@ def with_running(
     )
 
     group = F.struct(*groups)
-    own_values = [value.alias(name) for name, value in previous.items()]
-    last_rows = (
-        sliced.groupBy("_slice")
-        .agg(F.max(F.struct(group.alias("_group"), "_row", *sums, *own_values)).alias("last"))
-        .select("_slice", "last.*")
-    )
-    same_group = Window.partitionBy("_group").orderBy("_slice")
-    totals = [F.sum(name).over(same_group).alias(name) for name in sums]
-    carries = last_rows.select(
-        F.lead("_slice").over(Window.orderBy("_slice")).alias("_next_slice"),
-        F.struct("_group", *totals, *previous).alias("_carry"),
-    )
+    carries = _carries(sliced, group, list(sums), previous)
 
     def carried(name: str) -> Column:
         return F.when(F.col("_carry._group") == group, F.col("_carry")[name])
@@ -86,6 +75,22 @@ def with_running(
     )
 
 
+def _carries(
+    sliced: DataFrame, group: Column, sums: Sequence[str], previous: Mapping[str, Column]
+) -> DataFrame:
+    """What each slice hands to the next: its last group, that group's totals and its last row."""
+    own_values = [value.alias(name) for name, value in previous.items()]
+    same_group = Window.partitionBy("_group").orderBy("_slice")
+    totals = [F.sum(name).over(same_group).alias(name) for name in sums]
+    return (
+        sliced.groupBy("_slice")
+        .agg(F.max(F.struct(group.alias("_group"), "_row", *sums, *own_values)).alias("last"))
+        .select("_slice", "last.*")
+        .withColumn("_next_slice", F.lead("_slice").over(Window.orderBy("_slice")))
+        .select("_next_slice", F.struct("_group", *totals, *previous).alias("_carry"))
+    )
+
+
 def number_within(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1 in a new ``bigint`` column."""
     return with_running(rows, groups, order, sums={name: F.lit(1)})

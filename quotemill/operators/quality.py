@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
 from quotemill.functions.numbers import digits_to_long
-from quotemill.functions.text import fingerprint, slice_trim, strip
+from quotemill.functions.text import fingerprint, normalize_ticker, strip
 from quotemill.layout import (
     DECLARED_COUNT,
     FIELDS,
@@ -19,13 +19,21 @@ from quotemill.layout import (
     RECORD_LENGTH,
     TRAILER_TYPE,
 )
-from quotemill.operators.decode import ACTIVITY_FIELDS, quote_date, quote_records, record_type
+from quotemill.operators.decode import (
+    ACTIVITY_FIELDS,
+    number_section,
+    quote_date,
+    quote_records,
+    record_type,
+)
 
 CONSISTENCY_FIELDS = (*PRICE_FIELDS, *ACTIVITY_FIELDS)
 
 _CLEAN_NUMBERS = r"(?s)\A" + "".join(
     f"{'[0-9]' if field.numeric else '.'}{{{field.width}}}" for field in QUOTE_LAYOUT
 )
+# What follows the leading text is usually nothing but digits, the ISIN and three more digits.
+_USUAL_NUMBER_SECTION = r"\A[0-9]*[ -~]{12}[0-9]{3}\z"
 
 
 def record_type_counts(lines: DataFrame) -> DataFrame:
@@ -45,15 +53,17 @@ def line_verdict(line: Column) -> Column:
     """'header', 'trailer', 'accepted', or the first reason why lenient decoding would misread."""
     ticker = FIELDS["ticker"]
     not_a_quote = F.when(strip(line) != "", "unknown_type").otherwise("empty")
+    # This pattern settles nearly all lines, several times faster than the exact one.
+    usual_numbers = number_section(line).cast("string").rlike(_USUAL_NUMBER_SECTION)
     return (
         F.when(line.startswith(HEADER_TYPE), "header")
         .when(line.startswith(TRAILER_TYPE), "trailer")
         .when(line.isNull() | ~line.startswith(QUOTE_TYPE), not_a_quote)
         .when(F.length(line) != RECORD_LENGTH, "wrong_length")
         .when(quote_date(line).isNull(), "bad_date")
-        .when(slice_trim(line, ticker.start, ticker.end) == "", "blank_ticker")
-        .when(~line.rlike(_CLEAN_NUMBERS), "bad_number")
-        .otherwise("accepted")
+        .when(normalize_ticker(line.substr(ticker.start, ticker.width)) == "", "blank_ticker")
+        .when(usual_numbers | line.rlike(_CLEAN_NUMBERS), "accepted")
+        .otherwise("bad_number")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
+from quotemill.operators.joins import join_on_coarse_keys
 from quotemill.operators.ranking import top
 from quotemill.workspace import checkpoint
 
@@ -109,14 +110,14 @@ def sweep(
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
     wanted = settings.withColumns({**filled, "top_n": F.coalesce("top_n", F.lit(default_count))})
     wanted = wanted.where(F.col("top_n") > 0)
-    deepest = wanted.agg(F.max("top_n")).first()[0] or 0
+    setting_count, deepest = wanted.agg(F.count("*"), F.max("top_n")).first()
 
     screen = list(defaults)
+    screens = wanted.select(*screen).distinct()
+    candidates = checkpoint(drop_non_finite(stats).where(F.col("last_price") > 0))
     # Spark orders NaN above every number, so nothing reaches a NaN minimum.
-    passed = checkpoint(
-        drop_non_finite(stats)
-        .where(F.col("last_price") > 0)
-        .join(wanted.select(*screen).distinct(), "trade_year")
+    passed = (
+        join_on_coarse_keys(candidates, screens, setting_count, ["trade_year"], "ticker")
         .where(
             (F.col("first_price") >= F.col("min_first_price"))
             & (F.col("days_count") >= F.col("min_days"))
@@ -126,7 +127,7 @@ def sweep(
     )
     counts = passed.groupBy(*screen).agg(F.count("*").alias("passed_count"))
     return (
-        top(passed, deepest, within=screen)
+        top(passed, deepest or 0, within=screen)
         .join(counts, screen)
         .join(wanted, screen)
         .where(F.col("rank") <= F.col("top_n"))

@@ -54,35 +54,41 @@ def drop_incomplete(quotes: DataFrame, price: str = "close") -> DataFrame:
 def summarize(quotes: DataFrame, keys: Sequence[str], price: str = "close") -> DataFrame:
     """One summary per group of ``keys``. No group may span two calendar years."""
     quotes = drop_incomplete(quotes, price).withColumn("_day", F.dayofyear("trade_date"))
-    activity = [
-        day_set(F.col("_day")).alias("days"),
+    if not quotes.isStreaming and quotes.schema["line_id"].dataType == LongType():
+        return _summarize_without_sorting(quotes, keys, price)
+    quote = F.struct(F.col("_day").alias("day"), "line_id", F.col(price).alias("price"))
+    ends = F.min(quote).alias("first_quote"), F.max(quote).alias("last_quote")
+    return quotes.groupBy(*keys).agg(*ends, *_activity())
+
+
+def _activity() -> list[Column]:
+    return [
+        day_set("_day").alias("days"),
         total("trades").alias("total_trades"),
         total("quantity").alias("total_volume"),
     ]
-    if quotes.isStreaming or quotes.schema["line_id"].dataType != LongType():
-        quote = F.struct(F.col("_day").alias("day"), "line_id", F.col(price).alias("price"))
-        ends = F.min(quote).alias("first_quote"), F.max(quote).alias("last_quote")
-        return quotes.groupBy(*keys).agg(*ends, *activity)
-
-    # Comparing structs makes Spark sort every quote, while a long keeps the aggregate hash-based.
-    # The bits of line_id that don't fit join the key and are merged away on the small result.
-    low_bits = 2**_LINE_BITS - 1
-    place = F.shiftleft(F.col("_day").cast("long"), _LINE_BITS)
-    placed = quotes.withColumn("_place", place.bitwiseOR(F.col("line_id").bitwiseAND(low_bits)))
-
-    def end(extreme, extreme_by) -> Column:
-        return F.struct(
+
+
+def _summarize_without_sorting(quotes: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
+    """Comparing structs makes Spark sort every quote, while a long keeps the aggregate hash-based.
+
+    Day and line are therefore packed into one long. The bits of ``line_id`` that don't fit join the
+    key, and are merged away on the small result.
+    """
+    place = F.expr(f"shiftleft(bigint(_day), {_LINE_BITS}) | (line_id & {2**_LINE_BITS - 1})")
+    ends = [
+        F.struct(
             F.shiftright(extreme("_place"), _LINE_BITS).cast("int").alias("day"),
             extreme_by("line_id", "_place").alias("line_id"),
             extreme_by(price, "_place").alias("price"),
+        ).alias(name)
+        for name, extreme, extreme_by in (
+            ("first_quote", F.min, F.min_by),
+            ("last_quote", F.max, F.max_by),
         )
-
-    parts = placed.groupBy(*keys, F.shiftright("line_id", _LINE_BITS)).agg(
-        end(F.min, F.min_by).alias("first_quote"),
-        end(F.max, F.max_by).alias("last_quote"),
-        *activity,
-    )
-    return merge_summaries(parts, keys)
+    ]
+    groups = quotes.withColumn("_place", place).groupBy(*keys, F.shiftright("line_id", _LINE_BITS))
+    return merge_summaries(groups.agg(*ends, *_activity()), keys)
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -90,7 +96,7 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], *extra: Column) -
     return summaries.groupBy(*keys).agg(
         F.min("first_quote").alias("first_quote"),
         F.max("last_quote").alias("last_quote"),
-        day_set_union(F.col("days")).alias("days"),
+        day_set_union("days").alias("days"),
         total_of_totals("total_trades").alias("total_trades"),
         total_of_totals("total_volume").alias("total_volume"),
         *extra,
@@ -103,7 +109,7 @@ def statistics() -> list[Column]:
     return [
         first.alias("first_price"),
         last.alias("last_price"),
-        day_set_size(F.col("days")).alias("days_count"),
+        day_set_size("days").alias("days_count"),
         F.col("total_trades"),
         F.col("total_volume"),
         pct_change(first, last).alias("return_pct"),

@@ -1,14 +1,14 @@
 """Set watchlists against the market.
 
-A popular ticker is on a large share of all lists. Every join here has one market row per key, so
-adaptive execution can broadcast that side where it is small, and split the hot key where it isn't.
+A popular ticker is on a large share of all lists. The market is therefore condensed to one row per
+key first, and looked up in a way that splits the hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import day_set, day_set_size
@@ -16,6 +16,7 @@ from quotemill.functions.dates import utc_date
 from quotemill.functions.numbers import cents, pct_change
 from quotemill.operators.as_of import closes_as_of
 from quotemill.operators.compare import compare_years, movers
+from quotemill.operators.joins import look_up
 from quotemill.operators.ranking import top
 from quotemill.operators.reports import comparison_line, ranking_line, report_body
 from quotemill.operators.screens import COMPARABLE, LIQUID, drop_non_finite
@@ -33,13 +34,12 @@ def list_returns(lists: DataFrame, stats: DataFrame, years: Sequence[int]) -> Da
     """Each list's mean return in each of ``years``, with its best and its worst ticker."""
     change = F.col("return_pct")
 
-    def ticker_with_lowest(score):
+    def ticker_with_lowest(score: Column) -> Column:
         return F.min(F.when(change.isNotNull(), F.struct(score.alias("score"), "ticker")))["ticker"]
 
+    held = holdings(lists).withColumn("trade_year", F.explode(F.lit(list(years))))
     return (
-        holdings(lists)
-        .withColumn("trade_year", F.explode(F.lit(list(years))))
-        .join(stats, list(YEAR_KEYS), "left")
+        look_up(held, stats, YEAR_KEYS, "left")
         .groupBy("list_id", "trade_year")
         .agg(
             F.count("*").alias("ticker_count"),
@@ -79,7 +79,7 @@ def list_reports(
     )
     lines = rankings.union(comparisons).toDF("ticker", "report", "score", "text")
     counts = {"ranking": ranking_count, "comparison": comparison_count}
-    held = holdings(lists).join(lines, "ticker")
+    held = look_up(holdings(lists), lines, ["ticker"])
     ranked = top(held, max(counts.values()), "score", ["list_id", "report"])
     bodies = [
         report_body(
@@ -94,7 +94,8 @@ def list_reports(
 def returns_since_request(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each request's return from the ticker's last close by that day to its latest close."""
     dated = requests.withColumn("as_of", utc_date(F.col("requested_at")))
-    return dated.join(closes_as_of(quotes, dated, "ticker"), ["ticker", "as_of"], "left").select(
+    closes = closes_as_of(quotes, dated, "ticker")
+    return look_up(dated, closes, ["ticker", "as_of"], "left").select(
         "request_id",
         *PAIR,
         F.col("known_date").alias("entry_date"),
@@ -113,12 +114,14 @@ def large_move_days(quotes: DataFrame, min_move_pct: int = 10) -> DataFrame:
     large = F.abs(closing - opening) * 100 >= opening * min_move_pct
     return (
         with_trade_year(quotes.where((opening > 0) & (closing > 0) & large))
+        .withColumn("_day", F.dayofyear("trade_date"))
         .groupBy(*YEAR_KEYS)
         .agg(
-            day_set_size(day_set(F.dayofyear("trade_date"))).alias("alert_days"),
+            day_set("_day").alias("alert_days"),
             F.min("trade_date").alias("first_alert_date"),
             F.max("trade_date").alias("last_alert_date"),
         )
+        .withColumn("alert_days", day_set_size("alert_days"))
     )
 
 
@@ -129,4 +132,4 @@ def list_alerts(held: DataFrame, move_days: DataFrame) -> DataFrame:
         F.min("first_alert_date").alias("first_alert_date"),
         F.max("last_alert_date").alias("last_alert_date"),
     )
-    return held.join(tickers, "ticker").select("list_id", *tickers.columns)
+    return look_up(held, tickers, ["ticker"]).select("list_id", *tickers.columns)

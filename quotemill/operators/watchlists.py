@@ -4,17 +4,20 @@ Lists are tables of entries (``list_id``, ``position``, ``ticker``). Requests ta
 of ``requested_at`` and then ``request_id``. Although that sounds sequential, a request's outcome
 depends only on counts of earlier requests for the same list and ticker, so no list is ever
 replayed in one task.
+
+An edit has two steps: one of the ``*_outcomes`` functions gives every request its ``status``, and
+:func:`entries_after` turns these outcomes into the new entries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import ordered_list
+from quotemill.operators.joins import look_up
 from quotemill.operators.ordering import number_within, with_running
 
 VERBS = ("add", "remove")
@@ -23,16 +26,6 @@ PAIR = ["list_id", "ticker"]
 _ORDER = ["requested_at", "request_id"]
 
 
-class Edit(NamedTuple):
-    """What became of each request, and the lists' entries afterwards.
-
-    The entries' ``position`` sorts them within their list, but need not count from 1.
-    """
-
-    outcomes: DataFrame
-    entries: DataFrame
-
-
 def is_actionable(verbs: Sequence[str] = VERBS) -> Column:
     """Whether a request has exactly one of ``verbs`` and a ticker; never null."""
     return F.coalesce(F.col("verb").isin(*verbs), F.lit(False)) & F.col("ticker").isNotNull()
@@ -53,14 +46,8 @@ def collect_lists(entries: DataFrame, list_ids: DataFrame) -> DataFrame:
     return rows.groupBy("list_id").agg(ordered_list(F.col("ticker"), "position").alias("tickers"))
 
 
-def _with_occurrence(entries: DataFrame) -> DataFrame:
-    # The repeats of a ticker within one saved list all came out of a single document.
-    repeats = Window.partitionBy(*PAIR).orderBy("position")
-    return entries.withColumn("occurrence", F.row_number().over(repeats))
-
-
-def add_tickers(entries: DataFrame, requests: DataFrame) -> Edit:
-    """Append each requested ticker unless its list holds it by then.
+def add_outcomes(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each add request appends its ticker unless the list holds it by then.
 
     An outcome's ``position`` is the ticker's first place in the resulting list.
     """
@@ -79,24 +66,22 @@ def add_tickers(entries: DataFrame, requests: DataFrame) -> Edit:
     placed = with_running(pairs, ["list_id"], order, sums={"filled": F.col("places")})
     placed = placed.withColumn("position", F.coalesce(saved, F.col("filled").cast("int")))
     status = F.when(request == F.col("adding_request"), "added").otherwise("already_present")
-    return Edit(
-        requests.join(placed, PAIR).select("request_id", *PAIR, status.alias("status"), "position"),
-        entries.unionByName(placed.where(saved.isNull()).select(*PAIR, "position")),
-    )
+    return look_up(requests, placed, PAIR).select(*_ORDER, *PAIR, status.alias("status"), "position")
 
 
-def remove_tickers(entries: DataFrame, requests: DataFrame) -> Edit:
-    """Delete the first remaining occurrence of each requested ticker.
+def remove_outcomes(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each remove request deletes the first remaining occurrence of its ticker.
 
     An outcome's ``position`` is that occurrence's place in the list as it was saved.
     """
-    match = [*PAIR, "occurrence"]
-    saved = _with_occurrence(entries)
-    numbered = number_within(requests, PAIR, _ORDER, "occurrence")
-    status = F.when(F.col("position").isNull(), "not_found").otherwise("removed").alias("status")
-    return Edit(
-        numbered.join(saved, match, "left").select("request_id", *PAIR, status, "position"),
-        saved.join(numbered, match, "left_anti").drop("occurrence"),
+    # The repeats of a ticker within one saved list all came out of a single document.
+    repeats = Window.partitionBy(*PAIR).orderBy("position")
+    saved = entries.withColumn("occurrence", F.row_number().over(repeats))
+    status = F.when(F.col("position").isNull(), "not_found").otherwise("removed")
+    return (
+        number_within(requests, PAIR, _ORDER, "occurrence")
+        .join(saved, [*PAIR, "occurrence"], "left")
+        .select(*_ORDER, *PAIR, status.alias("status"), "position")
     )
 
 
@@ -126,27 +111,36 @@ def _replay(entries: DataFrame, requests: DataFrame) -> DataFrame:
     return steps.select(*PAIR, *_ORDER, "verb", status.alias("status"), held_after.alias("held"))
 
 
-def apply_requests(entries: DataFrame, requests: DataFrame) -> Edit:
-    """Apply adds and removes together. A ticker that is removed and added goes to the end."""
+def request_outcomes(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """The outcomes of adds and removes that are applied together."""
+    return _replay(entries, requests).where(F.col("verb") != "saved").drop("held")
+
+
+def entries_after(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The entries that remain or were added. A ticker that is removed and added goes to the end.
+
+    The new ``position`` sorts the entries within their list, but is no longer a number.
+    """
     status = F.col("status")
-    outcomes = _replay(entries, requests).where(status != "saved").drop("held")
-    changes = (
-        outcomes.where(status.isin("added", "removed"))
+    changes = outcomes.where(status.isin("added", "removed")).select(*PAIR, *_ORDER, "status")
+    pairs = (
+        entries.unionByName(changes, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
+            F.sort_array(F.collect_list("position")).alias("saved"),
             F.count_if(status == "removed").alias("removals"),
             F.max(F.struct(*_ORDER, "status")).alias("last"),
         )
     )
-    kept = (
-        _with_occurrence(entries)
-        .join(changes, PAIR, "left")
-        .where(F.col("occurrence") > F.coalesce("removals", F.lit(0)))
-        .select(*PAIR, "position")
+    # An add succeeds only once all saved occurrences are gone, so a pair is either kept or added.
+    gone = F.least("removals", F.size("saved")).cast("int")
+    kept = F.explode_outer(F.slice("saved", gone + 1, F.size("saved"))).alias("kept")
+    added_by = F.when(F.col("last.status") == "added", F.col("last")).alias("added_by")
+    return (
+        pairs.select(*PAIR, added_by, kept)
+        .dropna(how="all", subset=["added_by", "kept"])
+        .select(*PAIR, F.struct("added_by", "kept").alias("position"))
     )
-    appended = changes.select(*PAIR, "last.*").where(status == "added")
-    final = kept.unionByName(appended, allowMissingColumns=True)
-    return Edit(outcomes, final.select(*PAIR, F.struct(*_ORDER, "position").alias("position")))
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:

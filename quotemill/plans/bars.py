@@ -46,8 +46,7 @@ def cross_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_year_boundary_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's change across the turn of the year, beside the highest-to-lowest figure."""
-    stored = inputs.bars(spark, data_dir)
-    a, b = bars.usable_bars(stored, PREVIOUS_YEAR), bars.usable_bars(stored, YEAR)
+    a, b = inputs.bars_of_both_years(spark, data_dir)
     extremes = bars.edge_return("extremes").alias("extremes_return_pct")
     return bars.cross_period_returns(a, b, "boundary", extremes)
 

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.operators.bars import usable_bars
 from quotemill.operators.decode import ACTIVITY_FIELDS, usable_quotes
 from quotemill.operators.stats import year_stats
 from quotemill.sources.bars import read_bars
@@ -44,6 +45,12 @@ def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bars(spark, table_path(data_dir, "daily_bars"))
 
 
+def bars_of_both_years(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The usable bars of the previous year, and those of the year."""
+    path = table_path(data_dir, "daily_bars")
+    return [usable_bars(read_bars(spark, path, year)) for year in (PREVIOUS_YEAR, YEAR)]
+
+
 def lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved watchlists."""
     return parse_documents(read_table(spark, data_dir, "watchlist_docs"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.layout import CASH_MARKET, OPTION_MARKETS
 from quotemill.operators import as_of, daily, markets, splits
-from quotemill.operators.decode import ACTIVITY_FIELDS, CORE_FIELDS
+from quotemill.operators.decode import ACTIVITY_FIELDS, CORE_FIELDS, in_markets, usable_quotes
 from quotemill.operators.lineage import lineage_returns
 from quotemill.operators.outliers import clipped_outliers
 from quotemill.operators.screens import LIQUID
@@ -69,13 +70,17 @@ def ticker_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def option_underlying_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each option's return beside that of its underlying share over the same days."""
-    quotes = inputs.quotes(spark, data_dir, ["market_type", "isin", "expiry"])
-    return as_of.option_underlying_returns(quotes)
+    lines = inputs.lines(spark, data_dir)
+    return as_of.option_underlying_returns(
+        usable_quotes(in_markets(lines, *OPTION_MARKETS), ["isin", "expiry"]),
+        usable_quotes(in_markets(lines, CASH_MARKET), ["isin"]),
+    )
 
 
 def ticker_lineage_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each share's return across all its changes of ticker and ISIN."""
-    return lineage_returns(inputs.quotes(spark, data_dir, ["market_type", "isin"]))
+    cash_lines = in_markets(inputs.lines(spark, data_dir), CASH_MARKET)
+    return lineage_returns(usable_quotes(cash_lines, ["isin"]))
 
 
 def clipped_return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,19 +192,14 @@ def worst_bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top(bar_returns(spark, data_dir), 10, descending=False)
 
 
-def _bar_years(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    stored = inputs.bars(spark, data_dir)
-    return [bars.usable_bars(stored, year) for year in (PREVIOUS_YEAR, YEAR)]
-
-
 def period_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's last and highest close of one year, and its first and lowest of the next."""
-    return bars.period_edges(*_bar_years(spark, data_dir))
+    return bars.period_edges(*inputs.bars_of_both_years(spark, data_dir))
 
 
 def cross_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's change from one year's highest close to the next one's lowest."""
-    return bars.cross_period_returns(*_bar_years(spark, data_dir))
+    return bars.cross_period_returns(*inputs.bars_of_both_years(spark, data_dir))
 
 
 def cross_period_top(spark: SparkSession, data_dir: str) -> DataFrame:

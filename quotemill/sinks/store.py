@@ -1,31 +1,25 @@
-"""A partitioned Parquet table that takes each load exactly once.
+"""Partitioned Parquet tables that grow load by load and never take a load twice.
 
-The folder of a store holds:
-
-* ``data``: the table, plain Parquet partitioned by ``part``, which any Spark reader can use;
-* ``pending``: the partitions of the latest merge, staged before they replace the old ones;
-* ``loads``: one note per applied load.
-
-A merge rewrites only the partitions that its rows fall into. If it stops before staging is
-complete, the table is untouched. If it stops later, the next use of the store finishes it from the
-staged copy. A store must have one writer at a time.
+Both kinds consult only the partitions that a load's rows fall into, and both must have one writer
+at a time. ``partition`` is a non-null integer of few values that a row's key determines.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill import filesystem
-from quotemill.sinks.files import write_parquet
+from quotemill.filesystem import join
 from quotemill.workspace import cached
 
-PART = "part"
+_PART, _COPY = "part", "copy"
 
 
 def by_month(day: Column) -> Column:
@@ -38,51 +32,76 @@ def by_bucket(keys: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
-class ParquetStore:
-    """The store in ``folder``. ``partition`` is a non-null integer that a row's key determines."""
+def _touched_parts(rows: DataFrame, partition: Column) -> list[str]:
+    return [str(part) for (part,) in rows.select(partition).distinct().collect()]
+
+
+def _clustered(rows: DataFrame, partition: Column) -> DataFrame:
+    # Unlike a repartition, a rebalance splits a partition that is too large for one task.
+    return rows.withColumn(_PART, partition.cast("int")).hint("rebalance", _PART)
+
+
+def _stored_parts(spark: SparkSession, folder: str) -> list[str]:
+    names = (name.partition("=") for name in filesystem.names_in(spark, folder))
+    return [value for column, _, value in names if column == _PART]
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """What a store consists of after its ``number``-th load."""
+
+    number: int
+    schema: dict
+    live_copies: dict[str, int]
+
+
+class MergeStore:
+    """A table whose rows later loads may change.
+
+    Each partition under ``data`` has room for two copies. A merge writes over the idle copies of
+    the partitions that it changes, and then adds a note to ``commits`` that makes them the live
+    ones. Readers therefore see a load whole or not at all, and a merge that stops leaves the table
+    as it was. Use :meth:`read`, since the folder as a whole also holds the idle copies.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, partition: Column) -> None:
         self._spark = spark
-        self._partition = partition.cast("int")
-        self._data = filesystem.join(folder, "data")
-        self._pending = filesystem.join(folder, "pending")
-        self._staged_note = filesystem.join(self._pending, "_load")
-        self._loads = filesystem.join(folder, "loads")
-        self._schema_note = filesystem.join(folder, "schema.json")
+        self._partition = partition
+        self._data = join(folder, "data")
+        self._commits = join(folder, "commits")
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load with this name is in the table."""
-        self._finish_stopped_merge()
-        return filesystem.exists(self._spark, self._load_note(load_id))
+        if not re.fullmatch(r"\w[\w.-]*", load_id):
+            raise ValueError(f"A load's name may hold only letters, digits and _.-: {load_id!r}")
+        return self._last_note(load_id) is not None
 
     def read(self) -> DataFrame:
-        """The table as it is now."""
-        self._finish_stopped_merge()
-        return self._read(self._data).drop(PART)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        touched = [row[0] for row in rows.select(self._partition).distinct().collect()]
-        return self._read(self._data).where(F.col(PART).isin(touched)).drop(PART)
+        """The table as it is now. The result stays valid throughout the next merge."""
+        commit = self._last_commit()
+        if commit is None:
+            raise FileNotFoundError(f"Nothing has been loaded into {self._data} yet")
+        return self._read(commit, commit.live_copies)
 
     def merge(
         self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Apply a load unless it is applied already.
 
-        ``changes`` has the table's columns and one row per key. ``combine`` takes stored rows and
-        the changes, and gives the rows that replace those stored rows.
+        ``changes`` has the table's columns. ``combine`` takes stored rows and the changes, and
+        gives the rows that replace those stored rows, at least one for each key of either.
         """
         if self.has_load(load_id):
             return
-        if any(not name.startswith(".") for name in filesystem.names_in(self._spark, self._loads)):
-            with cached(changes):
-                self._write(combine(self.read_around(changes), changes), self._pending)
-            filesystem.write_note(self._spark, self._staged_note, load_id)
-            self._publish(load_id)
+        previous = self._last_commit()
+        if previous is None:
+            commit = self._create(combine(changes.limit(0), changes))
         else:
-            self._write(changes, self._data)
-            filesystem.write_note(self._spark, self._load_note(load_id))
+            with cached(changes):
+                parts = _touched_parts(changes, self._partition)
+                commit = self._rewrite(previous, parts, combine(self._read(previous, parts), changes))
+        note = join(self._commits, f"{commit.number:010d}+{load_id}")
+        filesystem.write_note(self._spark, note, json.dumps(asdict(commit)))
 
     def upsert(self, load_id: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Merge a load whose rows replace the stored ones with the same ``keys``."""
@@ -92,45 +111,69 @@ class ParquetStore:
 
         self.merge(load_id, changes, replace)
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append those of the distinct ``rows`` whose ``keys`` aren't stored yet.
+    def _create(self, rows: DataFrame) -> _Commit:
+        empty = _Commit(0, rows.schema.jsonValue(), {})
+        if _stored_parts(self._spark, self._data):
+            # A first load has stopped here before, so the folder's partitions aren't all ours.
+            with cached(rows):
+                return self._rewrite(empty, _touched_parts(rows, self._partition), rows)
+        self._write(rows, second_copies=[])
+        return _Commit(1, empty.schema, dict.fromkeys(_stored_parts(self._spark, self._data), 0))
 
-        Nothing is rewritten, and a repeat after any stop adds just what is still missing. A store
-        is filled either this way or by merges.
-        """
-        if not filesystem.exists(self._spark, self._schema_note):
-            self._write(rows, self._data)
-            return
-        with cached(rows):
-            unseen = rows.join(self.read_around(rows), list(keys), "left_anti")
-            self._partitioned(unseen).write.mode("append").partitionBy(PART).parquet(self._data)
+    def _rewrite(self, previous: _Commit, parts: Sequence[str], rows: DataFrame) -> _Commit:
+        idle = {part: 1 - previous.live_copies.get(part, 1) for part in parts}
+        self._write(rows, second_copies=[int(part) for part in parts if idle[part]])
+        return _Commit(previous.number + 1, previous.schema, previous.live_copies | idle)
 
-    def _load_note(self, load_id: str) -> str:
-        if not re.fullmatch(r"\w[\w.-]*", load_id):
-            raise ValueError(f"A load's name may hold only letters, digits and _.-: {load_id!r}")
-        return filesystem.join(self._loads, load_id)
+    def _write(self, rows: DataFrame, second_copies: list[int]) -> None:
+        copy = F.col(_PART).isin(second_copies).cast("int")
+        writer = _clustered(rows, self._partition).withColumn(_COPY, copy).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(_PART, _COPY)
+        writer.parquet(self._data)
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-        return rows.withColumn(PART, self._partition).hint("rebalance", PART)
+    def _read(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
+        live = commit.live_copies
+        paths = [join(self._data, f"{_PART}={p}", f"{_COPY}={live[p]}") for p in parts if p in live]
+        return self._spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        written = write_parquet(self._partitioned(rows), path, [PART])
-        if not filesystem.exists(self._spark, self._schema_note):
-            filesystem.write_note(self._spark, self._schema_note, written.schema.json())
+    def _last_note(self, load_pattern: str) -> str | None:
+        return filesystem.last_match(self._spark, self._commits, f"[0-9]*+{load_pattern}")
+
+    def _last_commit(self) -> _Commit | None:
+        note = self._last_note("*")
+        return note and _Commit(**json.loads(filesystem.read_note(self._spark, note)))
 
-    def _read(self, path: str) -> DataFrame:
-        schema = filesystem.read_note(self._spark, self._schema_note)
-        if schema is None:
-            raise FileNotFoundError(f"Nothing has been loaded into {self._data} yet")
-        return self._spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(path)
 
-    def _publish(self, load_id: str) -> None:
-        writer = self._read(self._pending).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(PART).parquet(self._data)
-        filesystem.write_note(self._spark, self._load_note(load_id))
+class AppendStore:
+    """A table that keeps the first row of every key. It is plain Parquet for any reader.
+
+    Nothing is ever rewritten, and a load that is repeated after a stop adds what is still missing.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, partition: Column, schema: StructType
+    ) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._partition = partition
+        self._schema = schema
+
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or just the partitions that the rows ``around`` fall into."""
+        parts = set(_stored_parts(self._spark, self._folder))
+        if parts and around is not None:
+            parts &= set(_touched_parts(around, self._partition))
+        paths = [join(self._folder, f"{_PART}={part}") for part in sorted(parts)]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append those of the distinct ``rows`` whose ``keys`` aren't stored yet."""
+        if not _stored_parts(self._spark, self._folder):
+            self._append(rows)
+            return
+        with cached(rows):
+            self._append(rows.join(self.read(around=rows), list(keys), "left_anti"))
 
-    def _finish_stopped_merge(self) -> None:
-        staged = filesystem.read_note(self._spark, self._staged_note)
-        if staged is not None and not filesystem.exists(self._spark, self._load_note(staged)):
-            self._publish(staged)
+    def _append(self, rows: DataFrame) -> None:
+        clustered = _clustered(rows.select(*self._schema.names), self._partition)
+        clustered.write.mode("append").partitionBy(_PART).parquet(self._folder)

@@ -50,7 +50,7 @@ def write_typed_tables(
     )
     write_json_lines(index, path)
     write = partial(_write_parts, filesystem.qualified(index.sparkSession, path))
-    parts = tables.blocks_with(index)
+    parts = tables.blocks_with(index, dealt_out=True)
     parts = parts.select("folder", "block_no", "column_names", "column_kinds", "records")
     parts.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
     return index

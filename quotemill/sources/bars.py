@@ -27,13 +27,23 @@ STORED_BAR_COLUMNS = {
 BAR_CSV_HEADER = ",".join(STORED_BAR_COLUMNS)
 
 
-def read_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table of bars. Dates held as ``yyyyMMdd`` are parsed; bad ones become null."""
+def read_bars(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """Read a stored table of bars. Dates held as ``yyyyMMdd`` are parsed; bad ones become null.
+
+    Given a ``year``, the scan skips the partitions and row groups of all others.
+    """
     bars = read_parquet(spark, path).withColumnsRenamed(STORED_BAR_COLUMNS)
+    if missing := [name for name in ("trade_date", "ticker", "close") if name not in bars.columns]:
+        raise ValueError(f"{path} is no table of bars: it lacks {missing}")
     day = F.col("trade_date")
-    if isinstance(bars.schema["trade_date"].dataType, (StringType, IntegralType)):
-        day = parse_date(day.cast("string"))
-    return bars.withColumn("trade_date", day.cast("date"))
+    written = isinstance(bars.schema["trade_date"].dataType, (StringType, IntegralType))
+    if year is not None:
+        in_year = day.cast("string").startswith(f"{year:04d}") if written else F.year(day) == year
+        bars = bars.where(in_year)
+        if "trade_year" in bars.columns:
+            bars = bars.where(F.col("trade_year") == year)
+    parsed = parse_date(day.cast("string")) if written else day.cast("date")
+    return bars.withColumn("trade_date", parsed)
 
 
 def with_stored_names(bars: DataFrame) -> DataFrame:

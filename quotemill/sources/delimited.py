@@ -31,7 +31,7 @@ from quotemill.sources.landing import (
     open_file,
     reading,
 )
-from quotemill.workspace import checkpoint
+from quotemill.workspace import checkpoint, deal_out
 
 BLOCK_SCHEMA = "problem string, block_no int, head binary, body binary"
 
@@ -109,10 +109,16 @@ class DelimitedTables:
         """The rows of ``files`` that have no problem."""
         return self.files.where(F.col("problem").isNull())
 
-    def blocks_with(self, details: DataFrame) -> DataFrame:
-        """Join rows derived from ``files`` to their blocks, without gathering a large file's."""
+    def blocks_with(self, details: DataFrame, dealt_out: bool = False) -> DataFrame:
+        """Join rows derived from ``files`` to their blocks, without gathering a large file's.
+
+        With ``dealt_out``, the result fills all partitions however small the blocks are.
+        """
+        block = [*self.keys, "block_no"]
+        blocks = deal_out(self.blocks, *block) if dealt_out else self.blocks
         block_no = F.explode(F.sequence(F.lit(0), F.col("block_count") - 1))
-        return self.blocks.join(details.withColumn("block_no", block_no), [*self.keys, "block_no"])
+        details = details.withColumn("block_no", block_no)
+        return blocks.join(details.hint("merge") if dealt_out else details, block)
 
     def column_profile(self) -> DataFrame:
         """Name, ``kind``, counts and extremes of every column of the good files.
@@ -177,8 +183,7 @@ def parse_blocks(
     if delimiter is not None and not re.fullmatch(r"[\x00-\x7f](?<![\"\r\n0-9A-Za-z])", delimiter):
         raise ValueError(f"A delimiter must be one ASCII punctuation or control sign: {delimiter!r}")
     # Parsing costs far more than this shuffle, which spreads a large file over the cluster.
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = with_dialect(blocks.repartition(partitions, *keys, "block_no"), "head")
+    blocks = with_dialect(deal_out(blocks, *keys, "block_no"), "head")
     if delimiter is not None:
         blocks = blocks.withColumn("delimiter", F.lit(delimiter))
 

@@ -1,8 +1,9 @@
 """Landing areas as tables of whole files, and the means to open such files inside tasks.
 
 A table of files has an id, ``file_path`` and the bytes in ``content``. The id may be of any
-orderable type; for the files of a folder it is their path. Such tables also have ``location``,
-which stands in for the content of a file too large to hold in a row.
+orderable type; for the files of a folder it is their path. Such tables also have ``size``, which
+scans can select by without reading, and ``location``, which stands in for the content of a file
+too large to hold in a row.
 
 Python does only what Spark has no reader for: it opens archives and cuts the bytes into blocks of
 bounded size. All parsing of the blocks happens in Spark.
@@ -89,6 +90,7 @@ def folder_files(
         F.col("path").alias(id_column),
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("received_at"),
+        F.col("length").alias("size"),
     ]
     small = listing.where(F.col("length") <= max_inline_bytes).select(*names, "content")
     large = listing.where(F.col("length") > max_inline_bytes)

@@ -55,10 +55,10 @@ def file_lines(
         kinds = some_files.withColumn("file_kind", file_kind())
         return expand_files(kinds, ["file_id", "file_kind"], read, "start long, lines array<string>")
 
-    small = F.coalesce(F.length("content") <= large_file_bytes, F.lit(False))
-    dealt_out = blocks(files.where(~small)).repartition("file_id", "start")
+    size = F.col("size") if "size" in files.columns else F.length("content")
+    dealt_out = blocks(files.where(size > large_file_bytes)).repartition("file_id", "start")
     return (
-        blocks(files.where(small))
+        blocks(files.where(size <= large_file_bytes))
         .union(dealt_out)
         .select("file_id", "start", F.posexplode("lines").alias("index", "line"))
         .select("file_id", (F.col("start") + F.col("index")).alias("line_no"), "line")

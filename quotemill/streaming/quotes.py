@@ -14,7 +14,7 @@ from quotemill.operators.reports import ranking_report
 from quotemill.operators.screens import LIQUID, Screen, screened_top
 from quotemill.operators.stats import YEAR_KEYS, year_stats
 from quotemill.sinks.files import write_json_lines, write_parquet, write_reports
-from quotemill.sinks.store import ParquetStore, by_month
+from quotemill.sinks.store import AppendStore, MergeStore, by_month
 from quotemill.sources.landing import folder_files
 from quotemill.sources.quote_files import file_lines, unreadable_files
 from quotemill.sources.tables import read_parquet
@@ -57,7 +57,7 @@ def stream_ticker_stats(
 ) -> Result:
     """Keep the yearly ``stats`` of every ticker current as raw lines arrive."""
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
-    store = ParquetStore(spark, join(output_dir, "stats"), F.col("trade_year"))
+    store = MergeStore(spark, join(output_dir, "stats"), F.col("trade_year"))
 
     def update(changed: DataFrame, load_id: str) -> None:
         store.upsert(load_id, changed, YEAR_KEYS)
@@ -80,7 +80,7 @@ def stream_screened_top(
 ) -> Result:
     """Keep each year's screened ``ranking`` and its ``report`` current as raw lines arrive."""
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
-    store = ParquetStore(spark, join(output_dir, "stats"), F.col("trade_year"))
+    store = MergeStore(spark, join(output_dir, "stats"), F.col("trade_year"))
     screen, year = Screen(min_first_price, min_days, min_volume, LIQUID.positive), ["trade_year"]
     ranking_dir = join(output_dir, "ranking")
 
@@ -109,17 +109,20 @@ def stream_distinct_quotes(
     and only with their column of fingerprints.
     """
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch).select("line")
-    store = ParquetStore(spark, join(output_dir, "quotes"), by_month(F.col("trade_date")))
+    month, schema = by_month(F.col("trade_date")), _fingerprinted_quotes(lines).schema
+    store = AppendStore(spark, join(output_dir, "quotes"), month, schema)
 
     def append(batch: DataFrame, _load_id: str) -> None:
-        quotes = usable_quotes(batch.distinct(), CORE_FIELDS)
-        keyed = quotes.withColumn("fingerprint", fingerprint(F.col("line")))
-        store.append_unseen(keyed, ["fingerprint"])
+        store.append_unseen(_fingerprinted_quotes(batch.distinct()), ["fingerprint"])
 
     run(lines, append, output_dir, interval)
     return Result(store.read().drop("fingerprint"))
 
 
+def _fingerprinted_quotes(lines: DataFrame) -> DataFrame:
+    return usable_quotes(lines, CORE_FIELDS).withColumn("fingerprint", fingerprint(F.col("line")))
+
+
 def stream_market_totals(
     spark: SparkSession,
     input_path: str,
@@ -130,7 +133,7 @@ def stream_market_totals(
 ) -> Result:
     """Keep daily ``totals`` per market current, revising past days when late quotes arrive."""
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
-    store = ParquetStore(spark, join(output_dir, "totals"), F.year("trade_date"))
+    store = MergeStore(spark, join(output_dir, "totals"), F.year("trade_date"))
 
     def update(changed: DataFrame, load_id: str) -> None:
         store.upsert(load_id, changed, MARKET_DAY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.filesystem import join
 from quotemill.functions.dates import utc_date
@@ -12,7 +13,7 @@ from quotemill.operators.decode import usable_quotes
 from quotemill.operators.stats import YEAR_KEYS
 from quotemill.operators.watchlist_returns import holdings, large_move_days, list_alerts
 from quotemill.operators.watchlists import PAIR, actionable_requests, membership, merge_membership
-from quotemill.sinks.store import ParquetStore, by_bucket, by_month
+from quotemill.sinks.store import AppendStore, MergeStore, by_bucket, by_month
 from quotemill.sources.tables import read_parquet
 from quotemill.sources.watchlists import parse_documents
 from quotemill.streaming.runner import LINES_SCHEMA, REQUESTS_SCHEMA, parquet_stream, run
@@ -34,13 +35,14 @@ def stream_watchlist_membership(
     """
     deliveries = parquet_stream(spark, input_path, REQUESTS_SCHEMA, files_per_batch)
     request_month = by_month(utc_date(F.col("requested_at")))
-    ledger = ParquetStore(spark, join(output_dir, "requests"), request_month)
-    states = ParquetStore(spark, join(output_dir, "membership"), by_bucket(PAIR, buckets))
+    ledger_schema = StructType.fromDDL(f"{REQUESTS_SCHEMA}, load_id string")
+    ledger = AppendStore(spark, join(output_dir, "requests"), request_month, ledger_schema)
+    states = MergeStore(spark, join(output_dir, "membership"), by_bucket(PAIR, buckets))
 
     def update(batch: DataFrame, load_id: str) -> None:
         requests = actionable_requests(batch).withColumn("load_id", F.lit(load_id))
         ledger.append_unseen(requests, ["request_id"])
-        fresh = ledger.read_around(batch).where(F.col("load_id") == load_id)
+        fresh = ledger.read(around=batch).where(F.col("load_id") == load_id)
         states.merge(load_id, membership(fresh), lambda old, new: merge_membership(old.union(new)))
 
     run(deliveries, update, output_dir, interval)
@@ -65,8 +67,8 @@ def stream_watchlist_alerts(
     """
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
     held = holdings(parse_documents(read_parquet(spark, lists_path)))
-    moves = ParquetStore(spark, join(output_dir, "moves"), F.col("trade_year"))
-    alerts = ParquetStore(spark, join(output_dir, "alerts"), by_bucket(["ticker"], buckets))
+    moves = MergeStore(spark, join(output_dir, "moves"), F.col("trade_year"))
+    alerts = MergeStore(spark, join(output_dir, "alerts"), by_bucket(["ticker"], buckets))
 
     def update(changed: DataFrame, load_id: str) -> None:
         moves.upsert(load_id, changed.withColumn("load_id", F.lit(load_id)), YEAR_KEYS)

@@ -41,6 +41,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session is set to shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that cost far more to process than their size tells adaptive execution."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within a block. Lost parts are computed again."""
