@@ -25,29 +25,35 @@ def liquidity_tiers(stats: DataFrame, tiers: int = 4, starts: int = 4, seed: int
     Tiers rise with their mean volume. K-means can settle in a poor optimum, so the best of several
     ``starts`` is kept.
     """
-    profiles = checkpoint(stats.select("ticker", *(log_size(s).alias(n) for n, s in SCORES.items())))
-    scored, ticker_count = _standardize(profiles)
+    sizes = [log_size(statistic).alias(name) for name, statistic in SCORES.items()]
+    scored, ticker_count = _standardize(checkpoint(stats.select("ticker", *sizes)))
     features = feature_vector(F.col(name) for name in SCORES).alias("features")
     # Many thinly traded tickers share a profile, so each distinct one is a point with a weight.
     distinct = in_fixed_order(scored.groupBy(*SCORES).count(), ticker_count, list(SCORES))
-    if not ticker_count:
-        return scored.withColumn("tier", F.lit(1))
-
-    with cached(distinct.select("*", features)) as points, ThreadPoolExecutor(starts) as pool:
-
-        @inheritable_thread_target(stats.sparkSession)
-        def fit(start: int) -> KMeansModel:
-            settings = {"k": tiers, "initSteps": tiers, "maxIter": 50, "tol": 0.005}
-            return KMeans(weightCol="count", seed=seed + start, **settings).fit(points)
-
-        model = min(pool.map(fit, range(starts)), key=lambda fitted: fitted.summary.trainingCost)
+    with cached(distinct.select("*", features)) as points:
+        cluster_count = min(tiers, points.count())
+        if cluster_count < 2:
+            return scored.withColumn("tier", F.lit(1))
+        model = _best_fit(points, cluster_count, range(seed, seed + starts))
         volume = F.sum(F.col("volume_score") * F.col("count")) / F.sum("count")
         clusters = model.transform(points).groupBy("prediction").agg(volume.alias("volume"))
-        rising = [row.prediction for row in sorted(clusters.select("volume", "prediction").collect())]
+        rising = [cluster for _, cluster in sorted(clusters.select("volume", "prediction").collect())]
     tier = F.array_position(F.lit(rising), F.col("prediction")).cast("int").alias("tier")
     return model.transform(scored.select("*", features)).select("ticker", *SCORES, tier)
 
 
+def _best_fit(points: DataFrame, cluster_count: int, seeds: range) -> KMeansModel:
+    """Fit once per seed, side by side, and keep the tightest clusters."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        settings = {"k": cluster_count, "initSteps": cluster_count, "maxIter": 50, "tol": 0.005}
+        return KMeans(weightCol="count", seed=seed, **settings).fit(points)
+
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        return min(pool.map(fit, seeds), key=lambda fitted: fitted.summary.trainingCost)
+
+
 def _standardize(profiles: DataFrame) -> tuple[DataFrame, int]:
     """Scale each score to mean 0 and standard deviation 1, or to 0 if it never varies."""
     moments = [

@@ -1,9 +1,10 @@
 """Ordered computations for groups too large for one task.
 
-A window sends a whole group to a single task. Here the rows are range-partitioned by group and
-order instead, which cuts a large group into several *slices*. Each slice is processed on its own
-and then corrected by what the same group's earlier slices hold. Only the last group of a slice can
-go on in the next, so the table of corrections has one row per partition, whatever the data.
+A window sends a whole group to a single task. Where that would overload one, the rows are
+range-partitioned by group and order instead, which cuts a large group into several *slices*. Each
+slice is processed on its own and then corrected by what the same group's earlier slices hold. Only
+the last group of a slice can go on in the next, so the table of corrections has one row per
+partition, whatever the data.
 
 ``order`` must leave no ties within a group.
 """
@@ -12,13 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.workspace import checkpoint
+from quotemill.workspace import checkpoint, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+# A task is overloaded if it gets more than twice its share of the rows plus this many.
+SKEW_ALLOWANCE_SETTING = "spark.quotemill.skewAllowanceRows"
+_DEFAULT_SKEW_ALLOWANCE = "50000"
+
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Sort all rows and number them from 1 in a new ``bigint`` column. The result stays sorted."""
@@ -34,6 +39,11 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return sliced.join(F.broadcast(shifts), "_slice").select(number.alias(name), *rows.columns)
 
 
+def number_within(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 1 in a new ``bigint`` column."""
+    return with_running(rows, groups, order, sums={name: F.lit(1)})
+
+
 def with_running(
     rows: DataFrame,
     groups: Sequence[str],
@@ -46,20 +56,46 @@ def with_running(
     ``sums`` maps new column names to non-null numbers to add up, the current row included.
     ``previous`` maps new column names to values to take from the row before; null in the first.
     """
-    previous = previous or {}
+    rows, previous = checkpoint(rows), previous or {}
+    if _would_overload_a_task(rows, groups):
+        return _in_slices(rows, groups, order, sums, previous)
+    return rows.select("*", *_running(Window.partitionBy(*groups).orderBy(*order), sums, previous))
+
+
+def _would_overload_a_task(rows: DataFrame, groups: Sequence[str]) -> bool:
+    spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
+    loads = rows.groupBy(F.pmod(F.hash(*groups), F.lit(tasks))).count()
+    (excess,) = loads.agg(F.max("count") - 2 * F.sum("count") / tasks).first()
+    return (excess or 0) > int(spark.conf.get(SKEW_ALLOWANCE_SETTING, _DEFAULT_SKEW_ALLOWANCE))
+
+
+def _running(
+    window: WindowSpec, sums: Mapping[str, Column], previous: Mapping[str, Column]
+) -> list[Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return [
+        *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
+        *(F.lag(value).over(window).alias(name) for name, value in previous.items()),
+    ]
+
+
+def _in_slices(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    sums: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
+    tasks = shuffle_partitions(rows.sparkSession)
     in_slice = Window.partitionBy("_slice", *groups).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    row_no = F.row_number().over(in_slice).alias("_row")
     sliced = checkpoint(
-        rows.repartitionByRange(*groups, *order)
+        rows.repartitionByRange(tasks, *groups, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .select(
-            "*",
-            F.row_number().over(in_slice).alias("_row"),
-            *(F.sum(value).over(so_far).alias(name) for name, value in sums.items()),
-            *(F.lag(value).over(in_slice).alias(name) for name, value in previous.items()),
-        )
+        .repartitionById(tasks, "_slice")
+        .select("*", row_no, *_running(in_slice, sums, previous))
     )
-
     group = F.struct(*groups)
     carries = _carries(sliced, group, list(sums), previous)
 
@@ -89,8 +125,3 @@ def _carries(
         .withColumn("_next_slice", F.lead("_slice").over(Window.orderBy("_slice")))
         .select("_next_slice", F.struct("_group", *totals, *previous).alias("_carry"))
     )
-
-
-def number_within(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1 in a new ``bigint`` column."""
-    return with_running(rows, groups, order, sums={name: F.lit(1)})

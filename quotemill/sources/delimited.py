@@ -76,7 +76,10 @@ def file_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The blocks of a table of files. Files of a stated ``encoding`` are recoded to UTF-8."""
-    codec = encoding and lookup(encoding).name
+    try:
+        codec = encoding and lookup(encoding).name
+    except LookupError as error:
+        raise ValueError(f"Unknown encoding: {encoding!r}") from error
 
     def blocks(file: dict) -> Iterator[dict]:
         try:

@@ -20,7 +20,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 
 from quotemill import filesystem
 from quotemill.sources.tables import read_parquet
+from quotemill.workspace import checkpoint
 
 BLOCK_BYTES = 4 * 2**20
 MAX_INLINE_BYTES = 256 * 2**20
@@ -79,7 +80,20 @@ def read_landing(
     if packed:
         return read_parquet(spark, path)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return folder_files(reader.load(filesystem.require(spark, path)), id_column, max_inline_bytes)
+    listing = reader.load(filesystem.require(spark, path))
+    return folder_files(_with_empty_files(listing), id_column, max_inline_bytes)
+
+
+def _with_empty_files(listing: DataFrame) -> DataFrame:
+    """Add the files of zero bytes, such as failed downloads, which Spark lists but doesn't scan."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in listing.inputFiles()]
+    if len(paths) == listing.count():
+        return listing
+    listed = listing.sparkSession.createDataFrame(pa.table({"path": paths}))
+    unscanned = listed.join(listing, "path", "left_anti")
+    return listing.union(
+        checkpoint(unscanned.select("path", F.current_timestamp(), F.lit(0), F.lit(b"")))
+    )
 
 
 def folder_files(

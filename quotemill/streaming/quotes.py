@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,16 @@ from quotemill.operators.screens import LIQUID, Screen, screened_top
 from quotemill.operators.stats import YEAR_KEYS, year_stats
 from quotemill.sinks.files import write_json_lines, write_parquet, write_reports
 from quotemill.sinks.store import AppendStore, MergeStore, by_month
-from quotemill.sources.landing import folder_files
 from quotemill.sources.quote_files import file_lines, unreadable_files
 from quotemill.sources.tables import read_parquet
-from quotemill.streaming.runner import FILES_SCHEMA, LINES_SCHEMA, folder_stream, parquet_stream, run
+from quotemill.streaming.runner import (
+    FILES_SCHEMA,
+    LINES_SCHEMA,
+    folder_stream,
+    parquet_stream,
+    run,
+    store_changes,
+)
 
 
 def stream_quote_files(
@@ -31,14 +39,14 @@ def stream_quote_files(
     interval: str | None = None,
 ) -> Result:
     """Append the decoded ``quotes`` of files as they land, and record the ``unreadable`` ones."""
+    quotes_dir = join(output_dir, "quotes")
 
-    def append(batch: DataFrame, load_id: str) -> None:
+    def append(files: DataFrame, load_id: str) -> None:
         # Each batch owns a partition, which a repeat of that batch replaces.
-        files, load = (batch if packed else folder_files(batch)), f"load={load_id}"
+        load = f"load={load_id}"
         write_parquet(decode_quotes(file_lines(files)).drop("line"), join(quotes_dir, load))
         write_json_lines(unreadable_files(files), join(output_dir, "unreadable", load))
 
-    quotes_dir = join(output_dir, "quotes")
     if packed:
         arrivals = parquet_stream(spark, input_path, FILES_SCHEMA, files_per_batch)
     else:
@@ -58,10 +66,7 @@ def stream_ticker_stats(
     """Keep the yearly ``stats`` of every ticker current as raw lines arrive."""
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
     store = MergeStore(spark, join(output_dir, "stats"), F.col("trade_year"))
-
-    def update(changed: DataFrame, load_id: str) -> None:
-        store.upsert(load_id, changed, YEAR_KEYS)
-
+    update = partial(store_changes, store, YEAR_KEYS)
     run(year_stats(usable_quotes(lines)), update, output_dir, interval)
     return Result(store.read())
 
@@ -85,7 +90,7 @@ def stream_screened_top(
     ranking_dir = join(output_dir, "ranking")
 
     def publish(changed: DataFrame, load_id: str) -> None:
-        store.upsert(load_id, changed, YEAR_KEYS)
+        store_changes(store, YEAR_KEYS, changed, load_id)
         # Ranking the whole table lets a ticker move up without new quotes of its own.
         ranked = write_parquet(screened_top(store.read(), screen, top_n, year), ranking_dir)
         write_reports(ranking_report(ranked, screen, year), join(output_dir, "report"), year)
@@ -134,9 +139,6 @@ def stream_market_totals(
     """Keep daily ``totals`` per market current, revising past days when late quotes arrive."""
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
     store = MergeStore(spark, join(output_dir, "totals"), F.year("trade_date"))
-
-    def update(changed: DataFrame, load_id: str) -> None:
-        store.upsert(load_id, changed, MARKET_DAY)
-
+    update = partial(store_changes, store, MARKET_DAY)
     run(daily_totals(usable_quotes(lines, TOTAL_FIELDS)), update, output_dir, interval)
     return Result(store.read())

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from quotemill import filesystem
-from quotemill.sources.landing import FOLDER_SCHEMA
+from quotemill.sinks.store import MergeStore
+from quotemill.sources.landing import FOLDER_SCHEMA, folder_files
 
 LINES_SCHEMA = "line_id long, file_name string, received_at timestamp, line string"
 FILES_SCHEMA = "file_id long, file_path string, received_at timestamp, content binary"
@@ -30,9 +31,9 @@ def parquet_stream(
 
 
 def folder_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that are in, or later appear in, ``path``, as Spark's ``binaryFile`` rows."""
+    """The files that are in, or later appear in, ``path``, as a table of files."""
     reader = _reader(spark, FOLDER_SCHEMA, files_per_batch).format("binaryFile")
-    return reader.load(_as_pattern(spark, path))
+    return folder_files(reader.load(_as_pattern(spark, path)))
 
 
 def _as_pattern(spark: SparkSession, path: str) -> str:
@@ -40,6 +41,15 @@ def _as_pattern(spark: SparkSession, path: str) -> str:
     return re.sub(r"([^/]+)/*\Z", r"{\1}", filesystem.require(spark, path))
 
 
+def store_changes(store: MergeStore, keys: Sequence[str], changed: DataFrame, load_id: str) -> None:
+    """Put the rows that a batch changed in a streaming aggregate into its stored table."""
+    if store.has_load(load_id):
+        # The table has this batch already, but the stream's state gets it only by computing it.
+        changed.write.format("noop").mode("append").save()
+    else:
+        store.upsert(load_id, changed, keys)
+
+
 def run(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], None],

@@ -16,7 +16,13 @@ from quotemill.operators.watchlists import PAIR, actionable_requests, membership
 from quotemill.sinks.store import AppendStore, MergeStore, by_bucket, by_month
 from quotemill.sources.tables import read_parquet
 from quotemill.sources.watchlists import parse_documents
-from quotemill.streaming.runner import LINES_SCHEMA, REQUESTS_SCHEMA, parquet_stream, run
+from quotemill.streaming.runner import (
+    LINES_SCHEMA,
+    REQUESTS_SCHEMA,
+    parquet_stream,
+    run,
+    store_changes,
+)
 
 
 def stream_watchlist_membership(
@@ -71,7 +77,7 @@ def stream_watchlist_alerts(
     alerts = MergeStore(spark, join(output_dir, "alerts"), by_bucket(["ticker"], buckets))
 
     def update(changed: DataFrame, load_id: str) -> None:
-        moves.upsert(load_id, changed.withColumn("load_id", F.lit(load_id)), YEAR_KEYS)
+        store_changes(moves, YEAR_KEYS, changed.withColumn("load_id", F.lit(load_id)), load_id)
         known = moves.read()
         tickers = known.where(F.col("load_id") == load_id).select("ticker")
         alerts.upsert(load_id, list_alerts(held, known.join(tickers, "ticker", "left_semi")), PAIR)

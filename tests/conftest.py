@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from quotemill.operators.ordering import SKEW_ALLOWANCE_SETTING
 from quotemill.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
@@ -38,13 +39,14 @@ def data_root() -> Path:
 
 @pytest.fixture
 def scattered(spark):
-    """Keep even tiny data in many partitions and off broadcast joins, as large data would be."""
+    """Treat even tiny data as large and skewed: many partitions, sliced groups, no broadcasts."""
     with settings(
         spark,
         {
             "spark.sql.shuffle.partitions": "7",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            SKEW_ALLOWANCE_SETTING: str(-(10**9)),
         },
     ):
         yield spark

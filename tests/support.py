@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 MOMENT = datetime(2025, 1, 2, 21, tzinfo=UTC)
@@ -200,11 +201,26 @@ def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection,
 @contextmanager
 def settings(spark, values: Mapping[str, str]):
     """Change session settings within a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_commit():
+    """Within the block, a load writes all its data and then dies before it can note that."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("quotemill.filesystem.write_note", stop)
+        yield
