@@ -41,7 +41,9 @@ def ready_made_queries() -> dict[str, Callable]:
     }
 
 
-def query(spark: SparkSession, name: str, data_dir: str, *, output_dir: str | None = None) -> Result:
+def query(
+    spark: SparkSession, name: str, data_dir: str, *, output_dir: str | None = None
+) -> Result:
     """Run a ready-made query on a data folder, optionally saving its result as Parquet."""
     known = ready_made_queries()
     if name not in known:
@@ -85,7 +87,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, type=kind, default=parameter.default, help="default %(default)s")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

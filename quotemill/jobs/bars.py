@@ -34,7 +34,8 @@ def archives_to_bars(
     report_unreadable(archives, output_dir)
     bars = with_trade_year(decode_bars(file_lines(archives), strict_dates))
     stored = with_stored_names(with_text_dates(bars))
-    return Result(write_parquet(stored, join(output_dir, "bars"), ["trade_year"]).drop("trade_year"))
+    written = write_parquet(stored, join(output_dir, "bars"), ["trade_year"])
+    return Result(written.drop("trade_year"))
 
 
 def bar_csv_to_parquet(

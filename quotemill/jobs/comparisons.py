@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.filesystem import join
 from quotemill.jobs import Result
 from quotemill.jobs.outputs import publish_ranking, report_unreadable
-from quotemill.jobs.rankings import line_stats
 from quotemill.operators import compare
 from quotemill.operators.decode import usable_quotes
 from quotemill.operators.reports import comparison_line, comparison_report
 from quotemill.operators.screens import COMPARABLE, Screen
-from quotemill.operators.stats import year_stats
+from quotemill.operators.stats import stats_of_year, year_stats
 from quotemill.sinks.files import write_csv
 from quotemill.sources.landing import read_landing
-from quotemill.sources.lines import read_parquet_lines, with_line_id
+from quotemill.sources.lines import with_line_id
 from quotemill.sources.quote_files import file_lines
+from quotemill.sources.quotes import read_usable_quotes
 from quotemill.workspace import checkpoint
 
 
+def _quotes_in(files: DataFrame, year: int | None = None) -> DataFrame:
+    return usable_quotes(with_line_id(file_lines(files)), year=year)
+
+
 def compare_years(
     spark: SparkSession,
     input_a: str,
@@ -45,15 +49,14 @@ def compare_years(
     screen = Screen(min_first_price, min_days, min_volume)
     files_a, files_b = (read_landing(spark, path, packed) for path in (input_a, input_b))
     report_unreadable(files_a if input_a == input_b else files_a.union(files_b), output_dir)
-    lines_a, lines_b = (with_line_id(file_lines(files)) for files in (files_a, files_b))
 
     if input_a == input_b and None not in (year_a, year_b):
-        stats = year_stats(usable_quotes(lines_a))
-        comparison = compare.compare_years(screen.apply(stats), year_a, year_b)
+        stats = screen.apply(year_stats(_quotes_in(files_a)))
+        comparison = compare.compare_years(stats, year_a, year_b)
     else:
         comparison = compare.compare_periods(
-            screen.apply(line_stats(lines_a, year_a)),
-            screen.apply(line_stats(lines_b, year_b)),
+            screen.apply(stats_of_year(_quotes_in(files_a, year_a), year_a)),
+            screen.apply(stats_of_year(_quotes_in(files_b, year_b), year_b)),
         )
     comparison = checkpoint(comparison)
     header = [labelled.get(name, name) for name in comparison.columns]
@@ -75,8 +78,8 @@ def top_movers(
     *,
     top_n: int = 20,
 ) -> Result:
-    """Find the tickers of a raw-line Parquet table whose return changed most between two years."""
-    stats = year_stats(usable_quotes(read_parquet_lines(spark, input_path)))
+    """Find the tickers of a table of quotes whose return changed most between two years."""
+    stats = year_stats(read_usable_quotes(spark, input_path))
     comparison = compare.compare_years(COMPARABLE.apply(stats), year_a, year_b)
     ranked = compare.top_movers(comparison, top_n).select(
         "rank",

@@ -13,18 +13,19 @@ from quotemill.jobs.outputs import report_figures
 from quotemill.models import anomalies, commentary, move_causes, volume_forecast
 from quotemill.operators import compare, reports, sketches
 from quotemill.operators.daily import day_summaries
-from quotemill.operators.decode import decode_quotes, usable_quotes
+from quotemill.operators.decode import decode_quotes
 from quotemill.operators.screens import ACTIVE, COMPARABLE, LIQUID
 from quotemill.operators.stats import year_stats
 from quotemill.sinks.files import write_parquet
 from quotemill.sources.lines import read_parquet_lines
+from quotemill.sources.quotes import read_usable_quotes
 from quotemill.sources.tables import read_parquet
 from quotemill.workspace import checkpoint
 
 
 def active_tickers(spark: SparkSession, input_path: str, output_dir: str) -> Result:
     """Store small daily ``sketches``, and estimate from them how many tickers traded per period."""
-    quotes = usable_quotes(read_parquet_lines(spark, input_path), ["market_type"])
+    quotes = read_usable_quotes(spark, input_path, ["market_type"])
     stored = write_parquet(sketches.ticker_sketches(quotes), join(output_dir, "sketches"))
     return Result(sketches.active_tickers(stored))
 
@@ -39,7 +40,7 @@ def classify_moves(
     min_move_pct: float = 15.0,
 ) -> Result:
     """Store likely ``causes`` for a year's large moves, and their ``accuracy`` on its reviews."""
-    quotes = usable_quotes(read_parquet_lines(spark, input_path), move_causes.FIELDS)
+    quotes = read_usable_quotes(spark, input_path, move_causes.FIELDS)
     reviews = read_parquet(spark, reviews_path)
     causes = move_causes.classify_moves(quotes, reviews, year, min_move_pct)
     stored = write_parquet(causes, join(output_dir, "causes"))
@@ -49,7 +50,7 @@ def classify_moves(
 
 def forecast_volume(spark: SparkSession, input_path: str, output_dir: str, year: int) -> Result:
     """Store next-day volume ``forecasts`` for a year, and their ``errors`` beside a baseline's."""
-    days = day_summaries(usable_quotes(read_parquet_lines(spark, input_path)))
+    days = day_summaries(read_usable_quotes(spark, input_path))
     forecasts = volume_forecast.forecast_volume(days, year)
     stored = write_parquet(forecasts, join(output_dir, "forecasts"))
     report_figures(spark, volume_forecast.squared_errors(stored), join(output_dir, "errors"))
@@ -107,7 +108,7 @@ def model_commentary(
     def named(report: DataFrame, *name: Column | str) -> DataFrame:
         return report.select(F.concat_ws("-", *name).alias("report_id"), "header", "body")
 
-    stats = checkpoint(year_stats(usable_quotes(read_parquet_lines(spark, lines_path))))
+    stats = checkpoint(year_stats(read_usable_quotes(spark, lines_path)))
     rankings = reports.reports_by_screen(stats, {"active": ACTIVE, "liquid": LIQUID}, 10)
     movers = compare.top_movers(compare.compare_years(COMPARABLE.apply(stats), year_a, year_b))
     parts = [

@@ -59,7 +59,8 @@ def merge_stats(lines: DataFrame, store_dir: str, load_id: str) -> DataFrame:
 
 def finished_runs(spark: SparkSession, store_dir: str) -> list[int]:
     """The numbers of the runs of :func:`load_new_files` that reached their end."""
-    return sorted(int(n) for n in filesystem.names_in(spark, join(store_dir, "runs")) if n.isdigit())
+    notes = filesystem.names_in(spark, join(store_dir, "runs"))
+    return sorted(int(name) for name in notes if name.isdigit())
 
 
 def read_loaded(spark: SparkSession, store_dir: str, table: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that rank tickers by their return."""
+"""Jobs that rank tickers by their return. A table of quotes may be raw lines or decoded."""
 
 from __future__ import annotations
 
@@ -17,9 +17,10 @@ from quotemill.operators.quality import record_type_counts
 from quotemill.operators.ranking import rank_all, top
 from quotemill.operators.reports import ranking_report, reports_by_screen, with_note
 from quotemill.operators.screens import ACTIVE, LIQUID, UNSCREENED, Screen, screened_top
-from quotemill.operators.stats import period_stats, ticker_stats, year_stats
+from quotemill.operators.stats import stats_of_year, year_stats
 from quotemill.sinks.files import write_csv, write_reports
 from quotemill.sources.lines import read_parquet_lines
+from quotemill.sources.quotes import read_usable_quotes
 from quotemill.sources.tables import read_parquet, with_source_order
 from quotemill.workspace import checkpoint
 
@@ -28,12 +29,6 @@ log = logging.getLogger(__name__)
 _NAMED_RECORD_TYPES = 20
 
 
-def line_stats(lines: DataFrame, year: int | None) -> DataFrame:
-    """Each ticker's statistics from raw lines, over one ``year`` or else over all of them."""
-    quotes = usable_quotes(lines, year=year)
-    return ticker_stats(quotes) if year is None else period_stats(quotes, ["ticker"])
-
-
 def _publish_top(stats: DataFrame, screen: Screen, top_n: int, output_dir: str | None) -> Result:
     ranked = screened_top(stats, screen, top_n)
     return publish_ranking(ranked, lambda rows: ranking_report(rows, screen), output_dir)
@@ -51,10 +46,10 @@ def screened_top_returns(
     top_n: int = 10,
     line_column: str | None = None,
 ) -> Result:
-    """Rank the liquid tickers of a raw-line Parquet table, and save a CSV and a report."""
+    """Rank the liquid tickers of a table of quotes, and save a CSV and a report."""
     screen = Screen(min_first_price, min_days, min_volume, LIQUID.positive)
-    lines = read_parquet_lines(spark, input_path, line_column)
-    return _publish_top(line_stats(lines, year), screen, top_n, output_dir)
+    quotes = read_usable_quotes(spark, input_path, year=year, line_column=line_column)
+    return _publish_top(stats_of_year(quotes, year), screen, top_n, output_dir)
 
 
 def active_top_returns(
@@ -68,10 +63,10 @@ def active_top_returns(
     top_n: int = 10,
     line_column: str | None = None,
 ) -> Result:
-    """Rank the tickers of a raw-line Parquet table that really traded, penny stocks included."""
+    """Rank the tickers of a table of quotes that really traded, penny stocks included."""
     screen = replace(ACTIVE, min_days=min_days, min_volume=min_volume)
-    lines = read_parquet_lines(spark, input_path, line_column)
-    return _publish_top(line_stats(lines, year), screen, top_n, output_dir)
+    quotes = read_usable_quotes(spark, input_path, year=year, line_column=line_column)
+    return _publish_top(stats_of_year(quotes, year), screen, top_n, output_dir)
 
 
 def rank_all_returns(
@@ -89,7 +84,8 @@ def rank_all_returns(
     types. The counts of all types are saved as ``record_types``.
     """
     lines = read_parquet_lines(spark, input_path, line_column)
-    ranked = checkpoint(rank_all(line_stats(lines, year).select("ticker", "return_pct")))
+    stats = stats_of_year(usable_quotes(lines, year=year), year)
+    ranked = checkpoint(rank_all(stats.select("ticker", "return_pct")))
     types = checkpoint(record_type_counts(lines.select("line")))
     commonest = dict(types.orderBy(F.desc("line_count"), "record_type").take(_NAMED_RECORD_TYPES))
     log.info("Lines per record type: %s", commonest)
@@ -112,18 +108,20 @@ def yearly_top_returns(
     min_volume: float = LIQUID.min_volume,
     top_n: int = 10,
 ) -> Result:
-    """Rank the liquid tickers of each year in a raw-line Parquet table, with a report per year."""
+    """Rank the liquid tickers of each year in a table of quotes, with a report per year."""
     screen, year = Screen(min_first_price, min_days, min_volume, LIQUID.positive), ["trade_year"]
-    stats = year_stats(usable_quotes(read_parquet_lines(spark, input_path)))
+    stats = year_stats(read_usable_quotes(spark, input_path))
     ranked = screened_top(stats, screen, top_n, year)
-    return publish_ranking(ranked, lambda rows: ranking_report(rows, screen, year), output_dir, year)
+    return publish_ranking(
+        ranked, lambda rows: ranking_report(rows, screen, year), output_dir, year
+    )
 
 
 def ranking_reports(
     spark: SparkSession, input_path: str, output_dir: str, *, top_n: int = 10
 ) -> Result:
     """Save one ranking report for each year and each of the screens none, active and liquid."""
-    stats = year_stats(usable_quotes(read_parquet_lines(spark, input_path)))
+    stats = year_stats(read_usable_quotes(spark, input_path))
     screens = {"none": UNSCREENED, "active": ACTIVE, "liquid": LIQUID}
     reports = checkpoint(reports_by_screen(stats, screens, top_n))
     write_reports(reports, join(output_dir, "reports"), ["trade_year", "screen"])

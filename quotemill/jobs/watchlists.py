@@ -16,12 +16,11 @@ from quotemill.filesystem import join
 from quotemill.jobs import Result
 from quotemill.jobs.outputs import report_problems
 from quotemill.operators import watchlists
-from quotemill.operators.decode import usable_quotes
 from quotemill.operators.stats import year_stats
 from quotemill.operators.watchlist_returns import list_reports
 from quotemill.sinks.files import write_json_lines, write_parquet
 from quotemill.sinks.store import by_bucket
-from quotemill.sources.lines import read_parquet_lines
+from quotemill.sources.quotes import read_usable_quotes
 from quotemill.sources.tables import read_parquet
 from quotemill.sources.watchlists import list_entries, parse_documents, read_documents, to_document
 from quotemill.workspace import checkpoint
@@ -59,7 +58,8 @@ def _edit(
     lists = _load_lists(spark, lists_path, output_dir)
     deliveries = read_parquet(spark, requests_path)
     write_parquet(deliveries.where(~watchlists.is_actionable(verbs)), join(output_dir, "ignored"))
-    entries, requests = list_entries(lists), watchlists.actionable_requests(deliveries, verbs, upper)
+    entries = list_entries(lists)
+    requests = watchlists.actionable_requests(deliveries, verbs, upper)
     outcomes = write_parquet(decide(entries, requests), join(output_dir, "outcomes"))
     list_ids = lists.select("list_id").union(deliveries.select("list_id").distinct())
     edited = watchlists.collect_lists(watchlists.entries_after(entries, outcomes), list_ids)
@@ -79,7 +79,7 @@ def watchlist_entries(spark: SparkSession, lists_path: str, output_dir: str) ->
 def watchlist_add(
     spark: SparkSession, lists_path: str, requests_path: str, output_dir: str
 ) -> Result:
-    """Apply only the add requests, with tickers exactly as typed, and give each one's outcome."""
+    """Apply only the add requests, with tickers exactly as typed, and give the outcomes."""
     paths = lists_path, requests_path, output_dir
     outcomes, _ = _edit(spark, *paths, watchlists.add_outcomes, ["add"], upper=False)
     return Result(outcomes.drop("requested_at"))
@@ -88,7 +88,7 @@ def watchlist_add(
 def watchlist_remove(
     spark: SparkSession, lists_path: str, requests_path: str, output_dir: str
 ) -> Result:
-    """Apply only the remove requests, with tickers exactly as typed, and give each one's outcome."""
+    """Apply only the remove requests, with tickers exactly as typed, and give the outcomes."""
     paths = lists_path, requests_path, output_dir
     outcomes, _ = _edit(spark, *paths, watchlists.remove_outcomes, ["remove"], upper=False)
     return Result(outcomes.drop("requested_at"))
@@ -121,7 +121,7 @@ def watchlist_reports(
     ``buckets`` folders by a hash of ``list_id``. :func:`find_reports` reads just the right one.
     """
     lists = parse_documents(read_parquet(spark, lists_path))
-    stats = year_stats(usable_quotes(read_parquet_lines(spark, lines_path)))
+    stats = year_stats(read_usable_quotes(spark, lines_path))
     bodies = checkpoint(list_reports(lists, stats, year_a, year_b))
     titles = {
         "ranking": f"best returns of {year_b}",

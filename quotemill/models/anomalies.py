@@ -51,7 +51,7 @@ def learn_norms(described: DataFrame) -> DataFrame:
 
 
 def score_quotes(described: DataFrame, norms: DataFrame) -> DataFrame:
-    """Each quote's ``anomaly_score`` in robust standard deviations, and its strongest ``signal``."""
+    """Each quote's ``anomaly_score`` in robust standard deviations, and its main ``signal``."""
     deviations = {
         name: F.abs(F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_scale")
         for name in _signal_names(described)

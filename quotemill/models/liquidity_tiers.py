@@ -37,7 +37,7 @@ def liquidity_tiers(stats: DataFrame, tiers: int = 4, starts: int = 4, seed: int
         model = _best_fit(points, cluster_count, range(seed, seed + starts))
         volume = F.sum(F.col("volume_score") * F.col("count")) / F.sum("count")
         clusters = model.transform(points).groupBy("prediction").agg(volume.alias("volume"))
-        rising = [cluster for _, cluster in sorted(clusters.select("volume", "prediction").collect())]
+        rising = [row.prediction for row in clusters.orderBy("volume", "prediction").take(tiers)]
     tier = F.array_position(F.lit(rising), F.col("prediction")).cast("int").alias("tier")
     return model.transform(scored.select("*", features)).select("ticker", *SCORES, tier)
 

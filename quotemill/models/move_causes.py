@@ -92,7 +92,7 @@ def classify_moves(
 
 
 def accuracy(predictions: DataFrame, reviews: DataFrame) -> dict[str, float | None]:
-    """How often the model, and how often the baseline, agree with reviews of the predicted moves."""
+    """How often the model and the baseline each agree with reviews of the predicted moves."""
     verdicts = reviews.dropna(subset="cause").withColumnRenamed("cause", "verdict")
 
     def agreement(name: str) -> Column:

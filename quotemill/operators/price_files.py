@@ -12,9 +12,10 @@ from quotemill.sources.delimited import DelimitedTables, value_kind
 from quotemill.workspace import checkpoint
 
 
-def _role_indexes(tables: DelimitedTables) -> DataFrame:
-    indexes = [role_index(F.col("column_names"), role).alias(role) for role in ROLE_NAMES]
-    return tables.good_files().select(*tables.keys, "block_count", "column_names", *indexes)
+def _with_role_indexes(files: DataFrame) -> DataFrame:
+    """The good files, with the place of each role's column in the header."""
+    indexes = {role: role_index(F.col("column_names"), role) for role in ROLE_NAMES}
+    return files.where(F.col("problem").isNull()).withColumns(indexes)
 
 
 def _role_values(tables: DelimitedTables, roles: DataFrame) -> DataFrame:
@@ -24,11 +25,11 @@ def _role_values(tables: DelimitedTables, roles: DataFrame) -> DataFrame:
     return tables.blocks_with(roles).select("*", numbered).withColumns(values)
 
 
-def price_columns(tables: DelimitedTables) -> DataFrame:
-    """The names of each good file's ticker, price and date columns, and whether it can be ranked."""
+def price_columns(files: DataFrame) -> DataFrame:
+    """Each good file's ticker, price and date column by name, and whether it can be ranked."""
     names = [F.get("column_names", F.col(role)).alias(f"{role}_column") for role in ROLE_NAMES]
     rankable = F.col("ticker").isNotNull() & F.col("price").isNotNull()
-    return _role_indexes(tables).select(*tables.keys, *names, rankable.alias("rankable"))
+    return _with_role_indexes(files).select("file_id", *names, rankable.alias("rankable"))
 
 
 def file_returns(tables: DelimitedTables) -> DataFrame:
@@ -37,7 +38,7 @@ def file_returns(tables: DelimitedTables) -> DataFrame:
     Records are ordered by their date, as a number if the whole column is numeric and else as
     text, with undated ones last. Ties keep the order of the file.
     """
-    roles = _role_indexes(tables).drop("column_names")
+    roles = _with_role_indexes(tables.files).select(*tables.keys, "block_count", *ROLE_NAMES)
     roles = checkpoint(roles).dropna(subset=["ticker", "price"])
     day, kind = F.col("date"), F.col("date_kind")
     date_kinds = (

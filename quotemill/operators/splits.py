@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import cents
+from quotemill.functions.numbers import cents, pct_change
 from quotemill.layout import OPTION_MARKETS
 from quotemill.operators.daily import DAY_KEYS
+from quotemill.operators.stats import YEAR_KEYS, with_trade_year
 
 SPLIT_FIELDS = ("market_type", "distribution_no")
 
@@ -27,6 +28,11 @@ def _with_split_ratio(daily: DataFrame) -> DataFrame:
     return daily.withColumns({"kind": kind, "ratio": F.when(suspected, nearest_whole)})
 
 
+def _price_factor() -> Column:
+    """What a day's split multiplies all earlier prices by; null without one."""
+    return F.when(F.col("kind") == "split", 1.0 / F.col("ratio")).otherwise(F.col("ratio"))
+
+
 def suspected_splits(daily: DataFrame) -> DataFrame:
     """Days on which the price moved by a factor of 1.8 or more along with a new distribution.
 
@@ -46,10 +52,29 @@ def split_adjusted_closes(daily: DataFrame) -> DataFrame:
         .orderBy(F.desc("trade_date"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    factor = F.when(F.col("kind") == "split", 1.0 / F.col("ratio")).otherwise(F.col("ratio"))
-    adjustment = F.coalesce(F.product(factor).over(later), F.lit(1.0))
+    adjustment = F.coalesce(F.product(_price_factor()).over(later), F.lit(1.0))
     return (
         _with_split_ratio(daily)
         .select(*DAY_KEYS, "close", adjustment.alias("adjustment"))
         .withColumn("adjusted_close", F.col("close") * F.col("adjustment"))
     )
+
+
+def split_adjusted_returns(daily: DataFrame) -> DataFrame:
+    """Each ticker's yearly return as quoted, and with that year's suspected splits undone.
+
+    A reverse split of ten shares into one looks like a gain of 900%, enough to top any ranking.
+    """
+    within_year = F.year("prev_date") == F.col("trade_year")
+    factor = F.when(within_year, _price_factor())
+    first, last = F.min_by("first_close", "trade_date"), F.max_by("close", "trade_date")
+    adjusted_first = first * F.coalesce(F.product(factor), F.lit(1.0))
+    return (
+        with_trade_year(_with_split_ratio(daily))
+        .groupBy(*YEAR_KEYS)
+        .agg(
+            F.count(factor).alias("split_count"),
+            pct_change(first, last).alias("raw_return_pct"),
+            pct_change(adjusted_first, last).alias("adjusted_return_pct"),
+        )
+    )

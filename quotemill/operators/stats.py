@@ -143,6 +143,13 @@ def ticker_stats(quotes: DataFrame, price: str = "close") -> DataFrame:
     )
 
 
+def stats_of_year(quotes: DataFrame, year: int | None) -> DataFrame:
+    """The six statistics per ticker in one ``year``, or without one over the whole input."""
+    if year is None:
+        return ticker_stats(quotes)
+    return period_stats(quotes.where(F.year("trade_date") == year), ["ticker"])
+
+
 def year_returns_by_field(quotes: DataFrame, price_fields: Sequence[str]) -> DataFrame:
     """Yearly end prices, days and return on each of several price fields, in one pass."""
     prices = (

@@ -66,7 +66,8 @@ def add_outcomes(entries: DataFrame, requests: DataFrame) -> DataFrame:
     placed = with_running(pairs, ["list_id"], order, sums={"filled": F.col("places")})
     placed = placed.withColumn("position", F.coalesce(saved, F.col("filled").cast("int")))
     status = F.when(request == F.col("adding_request"), "added").otherwise("already_present")
-    return look_up(requests, placed, PAIR).select(*_ORDER, *PAIR, status.alias("status"), "position")
+    answered = look_up(requests, placed, PAIR)
+    return answered.select(*_ORDER, *PAIR, status.alias("status"), "position")
 
 
 def remove_outcomes(entries: DataFrame, requests: DataFrame) -> DataFrame:

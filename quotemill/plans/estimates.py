@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import estimates as jobs
-from quotemill.jobs.rankings import line_stats
 from quotemill.models.liquidity_tiers import liquidity_tiers
 from quotemill.operators.decode import ACTIVITY_FIELDS
 from quotemill.operators.sketches import heavy_tickers, screen_quantiles
@@ -41,7 +40,7 @@ def classify_move_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_liquidity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's tickers in four liquidity tiers that are learned from the data."""
-    return liquidity_tiers(line_stats(inputs.lines(spark, data_dir), YEAR))
+    return liquidity_tiers(inputs.stats_in(spark, data_dir, YEAR))
 
 
 def forecast_next_volume(spark: SparkSession, data_dir: str) -> DataFrame:

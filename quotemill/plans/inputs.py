@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.bars import usable_bars
 from quotemill.operators.decode import ACTIVITY_FIELDS, usable_quotes
-from quotemill.operators.stats import year_stats
+from quotemill.operators.stats import stats_of_year, year_stats
 from quotemill.sources.bars import read_bars
 from quotemill.sources.lines import read_parquet_lines
 from quotemill.sources.tables import read_table, table_path
@@ -30,7 +30,9 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_lines(spark, lines_path(data_dir))
 
 
-def quotes(spark: SparkSession, data_dir: str, fields: Sequence[str] = ACTIVITY_FIELDS) -> DataFrame:
+def quotes(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = ACTIVITY_FIELDS
+) -> DataFrame:
     """The usable quotes, with ticker, date, close and ``fields``."""
     return usable_quotes(lines(spark, data_dir), fields)
 
@@ -40,6 +42,11 @@ def stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_stats(quotes(spark, data_dir))
 
 
+def stats_in(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """The six statistics per ticker in one year, without decoding any other."""
+    return stats_of_year(usable_quotes(lines(spark, data_dir), year=year), year)
+
+
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily bars."""
     return read_bars(spark, table_path(data_dir, "daily_bars"))

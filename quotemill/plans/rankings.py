@@ -67,7 +67,8 @@ def screen_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screened ranking under every saved set of thresholds."""
-    return sweep(inputs.stats(spark, data_dir), read_table(spark, data_dir, "screen_settings"), YEAR)
+    settings = read_table(spark, data_dir, "screen_settings")
+    return sweep(inputs.stats(spark, data_dir), settings, YEAR)
 
 
 def returns_by_price_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def returns_by_price_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and ten worst returns of every month, among liquid tickers with two days."""
-    quotes = inputs.quotes(spark, data_dir).withColumn("month_start", F.trunc("trade_date", "month"))
+    month_start = F.trunc("trade_date", "month")
+    quotes = inputs.quotes(spark, data_dir).withColumn("month_start", month_start)
     stats = period_stats(quotes, ["month_start", "ticker"])
     return top_by_direction(replace(LIQUID, min_days=2).apply(stats), 10, within=["month_start"])
 

@@ -85,7 +85,8 @@ QUALIFY rank <= coalesce(top_n, 10)"""
 
 _PRICES_BY_FIELD = f"""(
     UNPIVOT (SELECT * FROM ({QUOTES_SQL}) WHERE trade_date IS NOT NULL)
-    ON "open", high, low, avg_price, "close", best_bid, best_ask INTO NAME price_field VALUE price)"""
+    ON "open", high, low, avg_price, "close", best_bid, best_ask
+    INTO NAME price_field VALUE price)"""
 
 RETURNS_BY_PRICE_FIELD_SQL = f"""
 SELECT * EXCLUDE (total_trades, total_volume) FROM (

@@ -58,6 +58,11 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_adjusted_closes(_daily(spark, data_dir, *splits.SPLIT_FIELDS))
 
 
+def split_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every yearly return as quoted and with suspected splits undone, to expose false leaders."""
+    return splits.split_adjusted_returns(_daily(spark, data_dir, *splits.SPLIT_FIELDS))
+
+
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of five or more sessions in which a ticker didn't trade."""
     return daily.trading_gaps(daily.day_summaries(inputs.quotes(spark, data_dir, CORE_FIELDS)))

@@ -80,6 +80,15 @@ SELECT *, close * adjustment AS adjusted_close FROM (
         ON s.ticker = d.ticker AND s.trade_date > d.trade_date
     GROUP BY ALL)"""
 
+SPLIT_ADJUSTED_RETURNS_SQL = f"""
+SELECT trade_year, ticker, coalesce(splits, 0) AS split_count, return_pct AS raw_return_pct,
+    {change("(first_price * coalesce(factor, 1))", "last_price")} AS adjusted_return_pct
+FROM ({YEAR_STATS_SQL}) LEFT JOIN (
+    SELECT year(trade_date)::INT AS trade_year, ticker, count(*) AS splits,
+        product(if(kind = 'split', 1 / ratio, ratio)) AS factor
+    FROM ({SUSPECTED_SPLITS_SQL}) WHERE year(prev_date) = year(trade_date) GROUP BY ALL
+) USING (trade_year, ticker)"""
+
 TRADING_GAPS_SQL = f"""
 WITH days AS ({_DAYS})
 SELECT ticker, prev_date, trade_date, count(*) AS missed_sessions, return_pct

@@ -146,8 +146,7 @@ def ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _side(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    quotes = decode.usable_quotes(inputs.lines(spark, data_dir), year=year)
-    return screens.COMPARABLE.apply(stats.period_stats(quotes, ["ticker"]))
+    return screens.COMPARABLE.apply(inputs.stats_in(spark, data_dir, year))
 
 
 def labelled_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,8 @@ PERIOD_EDGES_SQL = bars_sql.YEAR_EDGES_SQL
 
 CROSS_PERIOD_RETURNS_SQL = bars_sql.EXTREMES_RETURNS_SQL
 
+CROSS_PERIOD_TOP_SQL = ranking(f"({CROSS_PERIOD_RETURNS_SQL})")
+
 BROKER_RETURNS_SQL = rankings_sql.BROKER_RETURNS_SQL
 
 ISSUER_READINGS_SQL = f"SELECT line_id, line[28:39] AS written, issuer_name FROM ({QUOTES_SQL})"

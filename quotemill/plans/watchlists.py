@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import watchlists as jobs
-from quotemill.jobs.rankings import line_stats
 from quotemill.operators import watchlist_returns as returns
 from quotemill.operators.decode import CORE_FIELDS
 from quotemill.operators.watchlists import actionable_requests, spells
@@ -69,5 +68,5 @@ def watchlist_return_since_request(spark: SparkSession, data_dir: str) -> DataFr
 
 def most_watched_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty tickers on most lists, with the year's return and whether they are liquid."""
-    stats = line_stats(inputs.lines(spark, data_dir), YEAR)
+    stats = inputs.stats_in(spark, data_dir, YEAR)
     return returns.most_watched(inputs.lists(spark, data_dir), stats)

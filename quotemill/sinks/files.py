@@ -10,7 +10,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from quotemill import filesystem

@@ -99,7 +99,8 @@ class MergeStore:
         else:
             with cached(changes):
                 parts = _touched_parts(changes, self._partition)
-                commit = self._rewrite(previous, parts, combine(self._read(previous, parts), changes))
+                merged = combine(self._read(previous, parts), changes)
+                commit = self._rewrite(previous, parts, merged)
         note = join(self._commits, f"{commit.number:010d}+{load_id}")
         filesystem.write_note(self._spark, note, json.dumps(asdict(commit)))
 
@@ -127,9 +128,9 @@ class MergeStore:
 
     def _write(self, rows: DataFrame, second_copies: list[int]) -> None:
         copy = F.col(_PART).isin(second_copies).cast("int")
-        writer = _clustered(rows, self._partition).withColumn(_COPY, copy).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(_PART, _COPY)
-        writer.parquet(self._data)
+        placed = _clustered(rows, self._partition).withColumn(_COPY, copy)
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(_PART, _COPY).parquet(self._data)
 
     def _read(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
         live = commit.live_copies

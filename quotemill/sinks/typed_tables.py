@@ -1,7 +1,7 @@
 """Write parsed delimited files as Parquet tables, each with its own columns and types.
 
-A Spark write has one schema, so the tasks write these parts with Arrow, one per block. A part's
-name is fixed and it appears by a rename, so a repeated task leaves no row twice.
+A Spark write has one schema, so the tasks write these parts with Arrow. A part's name is fixed and
+it appears by a rename, so a repeated task leaves no row twice.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,8 @@ from quotemill.sources.delimited import DelimitedTables
 from quotemill.sources.landing import task_filesystem
 from quotemill.workspace import checkpoint
 
+_BLOCKS_PER_ROW_GROUP = 256
+_BLOCKS_PER_PART = 1024
 _NUMBER_TYPES = {"integer": pa.int64(), "real": pa.float64()}
 
 
@@ -50,25 +54,36 @@ def write_typed_tables(
     )
     write_json_lines(index, path)
     write = partial(_write_parts, filesystem.qualified(index.sparkSession, path))
-    parts = tables.blocks_with(index, dealt_out=True)
-    parts = parts.select("folder", "block_no", "column_names", "column_kinds", "records")
-    parts.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
+    blocks = (
+        tables.blocks_with(index, _BLOCKS_PER_PART)
+        .sortWithinPartitions(*tables.keys, "part_no", "block_no")
+        .select("folder", "part_no", "column_names", "column_kinds", "records")
+    )
+    blocks.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
     return index
 
 
 def _write_parts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = task_filesystem(root)
+    for (folder, part_no), blocks in groupby(_typed_blocks(batches), key=itemgetter(0)):
+        tables = (table for _, table in blocks)
+        first, draft = next(tables), f"{base}/{folder}/.{uuid.uuid4().hex}.draft"
+        system.create_dir(f"{base}/{folder}")
+        with pq.ParquetWriter(draft, first.schema, system, compression="snappy") as writer:
+            for row_group in batched(chain([first], tables), _BLOCKS_PER_ROW_GROUP):
+                writer.write_table(pa.concat_tables(row_group))
+        system.move(draft, f"{base}/{folder}/part-{part_no:05d}.snappy.parquet")
+    return iter(())
+
+
+def _typed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Table]]:
+    """Each block as a typed table, after the folder and the number of the part that it is in."""
     for batch in batches:
-        for part, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
-            kinds = enumerate(part["column_kinds"])
+        for block, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
+            kinds = enumerate(block["column_kinds"])
             values = [_typed_column(records.values, index, kind) for index, kind in kinds]
-            table = pa.table(values, names=_distinct_names(part["column_names"]))
-            folder = f"{base}/{part['folder']}"
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            system.create_dir(folder)
-            pq.write_table(table, draft, filesystem=system, compression="snappy")
-            system.move(draft, f"{folder}/part-{part['block_no']:05d}.snappy.parquet")
-        yield batch.select(["folder"])
+            table = pa.table(values, names=_distinct_names(block["column_names"]))
+            yield (block["folder"], block["part_no"]), table
 
 
 def _typed_column(records: pa.ListArray, index: int, kind: str) -> pa.Array:

@@ -14,8 +14,8 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
-from quotemill.sources.delimited import BLOCK_SCHEMA, record_blocks
 from quotemill.sources.landing import BLOCK_BYTES, Unreadable, expand_files, open_file, reading
+from quotemill.sources.record_blocks import BLOCK_SCHEMA, record_blocks
 
 TABLE_SUFFIXES = (".csv", ".txt")
 

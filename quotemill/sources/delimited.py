@@ -10,89 +10,20 @@ quotes. Empty lines are skipped, and the first record is the header.
 
 from __future__ import annotations
 
-import io
 import re
-from codecs import BOM_UTF8, lookup
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import parse_integer, parse_number
 from quotemill.functions.text import LATIN_1, from_latin_1
-from quotemill.sources.dialects import DELIMITERS, SAMPLE_BYTES, is_utf_8, with_dialect
-from quotemill.sources.landing import (
-    BLOCK_BYTES,
-    Unreadable,
-    expand_files,
-    line_blocks,
-    open_file,
-    reading,
-)
+from quotemill.sources.dialects import is_utf_8, with_dialect
+from quotemill.sources.landing import BLOCK_BYTES
+from quotemill.sources.record_blocks import QUOTED_FIELD, file_blocks
 from quotemill.workspace import checkpoint, deal_out
 
-BLOCK_SCHEMA = "problem string, block_no int, head binary, body binary"
-
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_TEXT = re.compile(rb"[^\r\n]")
-
-
-def record_blocks(
-    stream: BinaryIO, block_bytes: int, delimiter: str | None = None
-) -> Iterator[dict]:
-    """Cut a file into at least one block, never inside a quoted field or before the header.
-
-    Every block carries the file's ``head``, so that it can be parsed wherever it is sent. As the
-    delimiter isn't known yet, a cut has to be safe for each one that the head leaves possible.
-    """
-    head = stream.read(SAMPLE_BYTES + 1)
-    stream.seek(len(BOM_UTF8) if head.startswith(BOM_UTF8) else 0)
-    possible = [delimiter] if delimiter else [d for d in DELIMITERS if d.encode() in head]
-    number, held, may_end = 0, bytearray(), False
-    for block in line_blocks(stream, block_bytes):
-        if may_end and _quotes_are_closed(held, possible or DELIMITERS):
-            yield {"block_no": number, "head": head, "body": bytes(held)}
-            number, held = number + 1, bytearray()
-        # Text that is still held ends in an open field, which only a further quote can close.
-        may_end = b'"' in block if _TEXT.search(held) else bool(_TEXT.search(block))
-        held += block
-    yield {"block_no": number, "head": head, "body": bytes(held)}
-
-
-def _quotes_are_closed(block: bytearray, delimiters: Sequence[str]) -> bool:
-    within_fields = (rf"(?<=[^{re.escape(delimiter)}\r\n])" for delimiter in delimiters)
-    return b'"' not in block or all(
-        re.fullmatch(rf'(?:[^"]++|{within_field}"|{_QUOTED})*+'.encode(), block)
-        for within_field in within_fields
-    )
-
-
-def file_blocks(
-    files: DataFrame,
-    encoding: str | None = None,
-    delimiter: str | None = None,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """The blocks of a table of files. Files of a stated ``encoding`` are recoded to UTF-8."""
-    try:
-        codec = encoding and lookup(encoding).name
-    except LookupError as error:
-        raise ValueError(f"Unknown encoding: {encoding!r}") from error
-
-    def blocks(file: dict) -> Iterator[dict]:
-        try:
-            with reading():
-                stream = open_file(file)
-                if codec:
-                    stream = io.BytesIO(stream.read().decode(codec).encode("utf-8"))
-        except Unreadable as problem:
-            yield {"problem": str(problem)}
-        else:
-            yield from record_blocks(stream, block_bytes, delimiter)
-
-    return expand_files(files, ["file_id", "file_path"], blocks, BLOCK_SCHEMA)
+_FILE_KEYS, _FILE_LABELS = ["file_id"], ["file_path"]
 
 
 @dataclass(frozen=True)
@@ -112,16 +43,19 @@ class DelimitedTables:
         """The rows of ``files`` that have no problem."""
         return self.files.where(F.col("problem").isNull())
 
-    def blocks_with(self, details: DataFrame, dealt_out: bool = False) -> DataFrame:
+    def blocks_with(self, details: DataFrame, blocks_per_part: int = 1) -> DataFrame:
         """Join rows derived from ``files`` to their blocks, without gathering a large file's.
 
-        With ``dealt_out``, the result fills all partitions however small the blocks are.
+        Consecutive blocks form a part, numbered by ``part_no``, and stay in one partition.
         """
-        block = [*self.keys, "block_no"]
-        blocks = deal_out(self.blocks, *block) if dealt_out else self.blocks
-        block_no = F.explode(F.sequence(F.lit(0), F.col("block_count") - 1))
-        details = details.withColumn("block_no", block_no)
-        return blocks.join(details.hint("merge") if dealt_out else details, block)
+
+        def part_of(block_no: Column) -> Column:
+            return (block_no / blocks_per_part).cast("int")
+
+        part = [*self.keys, "part_no"]
+        blocks = deal_out(self.blocks.withColumn("part_no", part_of(F.col("block_no"))), *part)
+        part_no = F.explode(F.sequence(F.lit(0), part_of(F.col("block_count") - 1)))
+        return blocks.join(details.withColumn("part_no", part_no).hint("merge"), part)
 
     def column_profile(self) -> DataFrame:
         """Name, ``kind``, counts and extremes of every column of the good files.
@@ -163,7 +97,7 @@ class DelimitedTables:
 
 def value_kind(value: Column, number: Column) -> Column:
     """Aggregate the non-null values of a column, also given as parsed numbers, to their kind."""
-    integers = F.count(parse_integer(F.when(number.isNotNull(), value)))
+    integers = F.count(parse_integer(F.when(number.isNotNull() & ~value.contains("."), value)))
     kind = F.when(integers == F.count(value), "integer")
     return kind.when(F.count(number) == F.count(value), "real").otherwise("other")
 
@@ -176,7 +110,13 @@ def parse_files(
 ) -> DelimitedTables:
     """Parse a table of files, guessing each one's encoding and delimiter unless they are stated."""
     blocks = file_blocks(files, encoding, delimiter, block_bytes)
-    return parse_blocks(blocks, ["file_id"], ["file_path"], delimiter)
+    return parse_blocks(blocks, _FILE_KEYS, _FILE_LABELS, delimiter)
+
+
+def judge_files(files: DataFrame) -> DataFrame:
+    """Just the ``files`` of :func:`parse_files`, which spares storing any records."""
+    parsed = _parsed_blocks(file_blocks(files), _FILE_KEYS, _FILE_LABELS, None)
+    return _verdicts(parsed, _FILE_KEYS, _FILE_LABELS)
 
 
 def parse_blocks(
@@ -184,7 +124,16 @@ def parse_blocks(
 ) -> DelimitedTables:
     """Parse blocks into records, once, and judge the files. ``labels`` are kept per file."""
     if delimiter is not None and not re.fullmatch(r"[\x00-\x7f](?<![\"\r\n0-9A-Za-z])", delimiter):
-        raise ValueError(f"A delimiter must be one ASCII punctuation or control sign: {delimiter!r}")
+        raise ValueError(f"A delimiter is one ASCII punctuation or control sign, not {delimiter!r}")
+    parsed = checkpoint(_parsed_blocks(blocks, keys, labels, delimiter))
+    files = checkpoint(_verdicts(parsed, keys, labels))
+    return DelimitedTables(keys, files, parsed.select(*keys, "block_no", "records"))
+
+
+def _parsed_blocks(
+    blocks: DataFrame, keys: list[str], labels: list[str], delimiter: str | None
+) -> DataFrame:
+    """Each block's data records, its widest record and its problem, and the first one's header."""
     # Parsing costs far more than this shuffle, which spreads a large file over the cluster.
     blocks = with_dialect(deal_out(blocks, *keys, "block_no"), "head")
     if delimiter is not None:
@@ -195,7 +144,7 @@ def parse_blocks(
     flaw = F.when(F.col("text").isNull(), "The text is not valid UTF-8 throughout").when(
         F.exists(records, F.isnull), "A quoted field is not closed where it ends"
     )
-    parsed = checkpoint(
+    return (
         blocks.withColumn("text", latin_text.when(is_utf_8(body), body.cast("string")))
         .withColumn("records", _records(F.col("text"), F.col("delimiter")))
         .select(
@@ -209,19 +158,21 @@ def parse_blocks(
             F.when(opens_file, F.get(records, 0)).alias("column_names"),
             F.slice(records, opens_file.cast("int") + 1, F.array_size(records)).alias("records"),
         )
+        .withColumn("record_count", F.array_size(records))
     )
 
+
+def _verdicts(parsed: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:
     header = F.max("column_names")
     flaw = F.when(header.isNull(), "The file has no header").when(
         F.max("width") > F.size(header), "A record has more fields than the header"
     )
-    files = parsed.groupBy(*keys).agg(
+    return parsed.groupBy(*keys).agg(
         *(F.max(name).alias(name) for name in (*labels, "encoding", "delimiter", "column_names")),
-        F.sum(F.array_size(records)).alias("row_count"),
+        F.sum("record_count").alias("row_count"),
         F.count("*").cast("int").alias("block_count"),
         F.coalesce(F.max("problem"), flaw).alias("problem"),
     )
-    return DelimitedTables(keys, files, parsed.select(*keys, "block_no", "records"))
 
 
 def _records(text: Column, delimiter: Column) -> Column:
@@ -231,8 +182,8 @@ def _records(text: Column, delimiter: Column) -> Column:
     def pattern(template: str) -> Column:
         return F.replace(F.lit(template), F.lit("<SEP>"), separator)
 
-    any_field = rf"(?:{_QUOTED})?+[^<SEP>\r\n]*+"
-    good_field = rf'(?>{_QUOTED}|(?!")[^<SEP>]*+)'
+    any_field = rf"(?:{QUOTED_FIELD})?+[^<SEP>\r\n]*+"
+    good_field = rf'(?>{QUOTED_FIELD}|(?!")[^<SEP>]*+)'
     record_pattern = pattern(rf"(?=[^\r\n]){any_field}(?:<SEP>{any_field})*+")
 
     def unquote(field: Column) -> Column:

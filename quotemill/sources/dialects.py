@@ -74,6 +74,7 @@ def with_dialect(files: DataFrame, content_column: str = "content") -> DataFrame
         "default": F.when(text.isNotNull(), DELIMITERS[0]),
     }
     found = {basis: F.col("_choices")[index] for index, basis in enumerate(choices)}
+    bases = [F.when(choice.isNotNull(), basis) for basis, choice in found.items()]
     return (
         files.withColumn("encoding", guess_encoding(content))
         .withColumn("_text", decoded.otherwise(F.make_valid_utf8(sample.cast("string"))))
@@ -84,7 +85,7 @@ def with_dialect(files: DataFrame, content_column: str = "content") -> DataFrame
             *files.columns,
             "encoding",
             F.coalesce(*found.values()).alias("delimiter"),
-            F.coalesce(*(F.when(d.isNotNull(), basis) for basis, d in found.items())).alias("basis"),
+            F.coalesce(*bases).alias("basis"),
         )
     )
 

@@ -19,6 +19,8 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
@@ -33,10 +35,13 @@ from quotemill import filesystem
 from quotemill.sources.tables import read_parquet
 from quotemill.workspace import checkpoint
 
-BLOCK_BYTES = 4 * 2**20
-MAX_INLINE_BYTES = 256 * 2**20
+# A block becomes one row, which parsing makes several times larger.
+BLOCK_BYTES = 128 * 2**10
+MAX_INLINE_BYTES = 16 * 2**20
 FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
+_BATCH_BYTES = 4 * 2**20
+
 # How the ZIP and Parquet libraries say that bytes aren't what they should be.
 _FORMAT_ERRORS = (
     zipfile.BadZipFile,
@@ -129,15 +134,17 @@ def open_file(row: dict) -> BinaryIO:
     return io.BytesIO(row["content"])
 
 
-def line_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[bytes]:
+def line_blocks(stream: BinaryIO, block_bytes: int, already_read: bytes = b"") -> Iterator[bytes]:
     """Cut text into blocks of about ``block_bytes`` that end where a line ends."""
-    block = stream.read(block_bytes)
-    while more := stream.read(block_bytes):
+    sources = io.BytesIO(already_read), stream
+    block = b""
+    for more in chain(*(iter(partial(source.read, block_bytes), b"") for source in sources)):
         # A carriage return in the last place may be the first half of a CRLF.
         end = max(block.rfind(b"\n"), block.rfind(b"\r", 0, -1)) + 1
-        if end:
+        if end and len(block) >= block_bytes:
             yield block[:end]
-        block = block[end:] + more
+            block = block[end:]
+        block += more
     if block:
         yield block
 
@@ -161,7 +168,7 @@ def expand_files(
             for row in expand(file):
                 rows.append(kept | row)
                 size += sum(map(_weight, row.values()))
-                if size >= BLOCK_BYTES:
+                if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, size = [], 0
         if rows:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill import filesystem
 from quotemill.functions.text import column_named, from_latin_1
+from quotemill.layout import FIELDS
 from quotemill.sources.tables import read_parquet, with_source_order
 
 # Columns that describe a line's delivery. They are kept if a table has them.
@@ -18,25 +19,34 @@ def with_line_id(file_lines: DataFrame) -> DataFrame:
     return file_lines.withColumn("line_id", F.struct("file_id", "line_no"))
 
 
-def read_parquet_lines(spark: SparkSession, path: str, line_column: str | None = None) -> DataFrame:
-    """Read raw lines from Parquet, whatever their column is called.
+def in_source_order(table: DataFrame) -> DataFrame:
+    """Give a freshly read Parquet table a ``line_id``, from its files and rows if need be."""
+    if "line_id" not in table.columns and {"file_id", "line_no"} <= set(table.columns):
+        return with_line_id(table)
+    return with_source_order(table, "line_id")
+
+
+def raw_lines(table: DataFrame, line_column: str | None = None) -> DataFrame:
+    """The raw lines of a freshly read Parquet table, whatever their column is called.
 
     Without ``line_column`` it is the one named ``line``, or else the first that doesn't describe
-    the delivery. A table that doesn't number its lines is ordered by file and row.
+    the delivery.
     """
-    table = read_parquet(spark, path)
     candidates = [name for name in table.columns if name not in _DELIVERY_COLUMNS]
     if line_column is None:
         line_column = "line" if "line" in candidates else next(iter(candidates), None)
-    if line_column not in candidates:
-        raise ValueError(f"No column of raw lines in {path}; it has {table.columns}")
-    if "line_id" not in table.columns and {"file_id", "line_no"} <= set(table.columns):
-        table = with_line_id(table)
-    table = with_source_order(table, "line_id")
+    if line_column not in candidates or line_column in FIELDS:
+        raise ValueError(f"No column of raw lines among {table.columns}")
+    table = in_source_order(table)
     delivery = [name for name in _DELIVERY_COLUMNS if name in table.columns]
     return table.select(*delivery, column_named(line_column).cast("string").alias("line"))
 
 
+def read_parquet_lines(spark: SparkSession, path: str, line_column: str | None = None) -> DataFrame:
+    """Read the :func:`raw_lines` of a Parquet table."""
+    return raw_lines(read_parquet(spark, path), line_column)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read Latin-1 text files of any size, split at CRLF, LF or CR."""
     text = spark.read.text(filesystem.require(spark, path))

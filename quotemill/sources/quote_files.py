@@ -26,11 +26,14 @@ from quotemill.sources.landing import (
     open_file,
     reading,
 )
+from quotemill.workspace import deal_out, shuffle_partitions
 
-LARGE_FILE_BYTES = 4 * 2**20
+SMALL_FILE_BYTES = 2**20
 
-_PARQUET_BLOCK_ROWS = 16_384
-_BLOCKS_IN_MEMORY = 8
+_LARGEST_SHARE_BYTES = 256 * 2**20
+_BLOCK_SCHEMA = "start long, lines array<string>"
+_PARQUET_BLOCK_ROWS = 1024
+_BLOCKS_IN_MEMORY = 256
 
 
 def file_kind() -> Column:
@@ -41,28 +44,29 @@ def file_kind() -> Column:
 
 
 def file_lines(
-    files: DataFrame, block_bytes: int = BLOCK_BYTES, large_file_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, small_file_bytes: int = SMALL_FILE_BYTES
 ) -> DataFrame:
     """``file_id``, ``line_no`` and ``line`` for every line of every readable file.
 
-    An archive can only be inflated from its start, by one task. The blocks of a file that takes
-    more than ``large_file_bytes`` are therefore dealt out over the cluster, so that decoding and
-    all else runs in parallel. Smaller files are spared that shuffle.
+    An archive can only be inflated from its start, by one task. If a file is more than a task's
+    share of the input, its blocks are therefore dealt out over the cluster, so that decoding and
+    all else runs in parallel. Other files, and all up to ``small_file_bytes``, skip that shuffle.
     """
 
-    def blocks(some_files: DataFrame) -> DataFrame:
-        read = partial(_numbered_blocks, block_bytes)
+    def blocks_of(some_files: DataFrame) -> DataFrame:
         kinds = some_files.withColumn("file_kind", file_kind())
-        return expand_files(kinds, ["file_id", "file_kind"], read, "start long, lines array<string>")
+        read = partial(_numbered_blocks, block_bytes)
+        return expand_files(kinds, ["file_id", "file_kind"], read, _BLOCK_SCHEMA)
 
     size = F.col("size") if "size" in files.columns else F.length("content")
-    dealt_out = blocks(files.where(size > large_file_bytes)).repartition("file_id", "start")
-    return (
-        blocks(files.where(size <= large_file_bytes))
-        .union(dealt_out)
-        .select("file_id", "start", F.posexplode("lines").alias("index", "line"))
-        .select("file_id", (F.col("start") + F.col("index")).alias("line_no"), "line")
-    )
+    total, largest = (value or 0 for value in files.agg(F.sum(size), F.max(size)).first())
+    share = min(total // shuffle_partitions(files.sparkSession), _LARGEST_SHARE_BYTES)
+    limit = max(share, small_file_bytes)
+    blocks = blocks_of(files.where(size <= limit))
+    if largest > limit:
+        blocks = blocks.union(deal_out(blocks_of(files.where(size > limit)), "file_id", "start"))
+    lines = blocks.select("file_id", "start", F.posexplode("lines").alias("index", "line"))
+    return lines.select("file_id", (F.col("start") + F.col("index")).alias("line_no"), "line")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -107,9 +111,15 @@ def _lines(block: bytes | pa.Array) -> list:
     return block.to_numpy(zero_copy_only=False).tolist()
 
 
+def _line_count(block: bytes | pa.Array) -> int:
+    return len(block.splitlines() if isinstance(block, bytes) else block)
+
+
 def _sound_blocks(file: dict, block_bytes: int) -> Iterable[bytes | pa.Array]:
-    """All of a file's blocks or none. Damage shows only at the end, so long files are read twice."""
+    """All of a file's blocks or none. Damage may show only at the end, which takes a dry run."""
     blocks = _blocks(file, block_bytes)
+    if file["file_kind"] == "text":
+        return blocks
     try:
         held = list(islice(blocks, _BLOCKS_IN_MEMORY))
         return _blocks(file, block_bytes) if deque(blocks, maxlen=1) else held
@@ -125,8 +135,7 @@ def _numbered_blocks(block_bytes: int, file: dict) -> Iterator[dict]:
 
 
 def _inspect(file: dict) -> Iterator[dict]:
-    blocks = _blocks(file, BLOCK_BYTES)
     try:
-        yield {"line_count": sum(len(b.splitlines() if isinstance(b, bytes) else b) for b in blocks)}
+        yield {"line_count": sum(map(_line_count, _blocks(file, BLOCK_BYTES)))}
     except Unreadable as problem:
         yield {"line_count": 0, "problem": str(problem)}

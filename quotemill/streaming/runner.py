@@ -14,7 +14,9 @@ from quotemill.sources.landing import FOLDER_SCHEMA, folder_files
 
 LINES_SCHEMA = "line_id long, file_name string, received_at timestamp, line string"
 FILES_SCHEMA = "file_id long, file_path string, received_at timestamp, content binary"
-REQUESTS_SCHEMA = "request_id long, list_id long, requested_at timestamp, verb string, ticker string"
+REQUESTS_SCHEMA = (
+    "request_id long, list_id long, requested_at timestamp, verb string, ticker string"
+)
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

@@ -156,7 +156,8 @@ def _quoted(field: str, delimiter: str, always: bool) -> str:
 def delimited_contents(rng: random.Random) -> list[bytes | None]:
     """Delimited files of every dialect, with every reason to fail."""
     head = b"ticker;close\n" + b"A;1\n" * 2044 + b"ABC"
-    files = [None, b"", b"\r\n\n", BOM_UTF8, b"a,b", b'""\n""\n', b"a,a,,A\n1,2,3,4", b"a;b,c\n1|2\n"]
+    files = [None, b"", b"\r\n\n", BOM_UTF8, b"a,b", b'""\n""\n']
+    files += [b"a,a,,A\n1,2,3,4", b"a;b,c\n1|2\n"]
     files += [b'a,b\n1,"x\n2,y\n', b'a,b\n"x"y,1\n', b'a,b\n5" disk,"q"\n', b"a,b\n1,2,3\n"]
     files += [b"n\n9223372036854775807\n-9223372036854775808\n", b"n\n9223372036854775808\n+1\n"]
     files += [BOM_UTF8 + b"a\xe7,b\n1,2", b"a\xc3", b"\n" * 300 + b"a|b\r1|2\r"]
@@ -178,7 +179,10 @@ def delimited_contents(rng: random.Random) -> list[bytes | None]:
             for _ in range(rng.randrange(40))
         ]
         records[1:] = [record[: rng.choice([4] * 20 + [0, 2])] for record in records[1:]]
-        lines = [delimiter.join(_quoted(f, delimiter, rng.random() < 0.1) for f in r) for r in records]
+        lines = [
+            delimiter.join(_quoted(field, delimiter, rng.random() < 0.1) for field in record)
+            for record in records
+        ]
         encoding = rng.choice(["utf-8", "utf-8-sig", "latin-1"])
         files.append(rng.choice(["\n", "\r\n"]).join(lines).encode(encoding, "replace"))
     return files
@@ -221,9 +225,10 @@ def _watchlist_docs(rng: random.Random) -> list[tuple]:
 def _watchlist_requests(rng: random.Random) -> list[tuple]:
     verbs = ["add", "remove"] * 6 + ["ADD", "watch", None]
     tickers = [*TICKERS[:6], *TICKERS[-5:], *["T00"] * 6, "é😀3", "straße", " T01", "NEW", None]
+    list_ids = (rng.choice([0, rng.randrange(45)]) for _ in range(900))
     rows = [
-        (n, rng.choice([0, rng.randrange(45)]), _moment(rng), rng.choice(verbs), rng.choice(tickers))
-        for n in range(900)
+        (number, list_id, _moment(rng), rng.choice(verbs), rng.choice(tickers))
+        for number, list_id in enumerate(list_ids)
     ]
     return [*rows, *rng.choices(rows, k=90), (900, 99, _moment(rng), None, None)]
 

@@ -142,7 +142,8 @@ def table_of(content: bytes | None) -> Table | None:
     text = None if content is None else decoded(content)
     if text is None:
         return None
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter_of(content)[0], strict=True)
+    delimiter, _ = delimiter_of(content)
+    reader = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter, strict=True)
     try:
         header, *records = [record for record in reader if record]
     except (csv.Error, ValueError):

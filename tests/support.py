@@ -51,7 +51,12 @@ SCHEMAS = {
         "min_volume": _REAL,
         "top_n": pa.int32(),
     },
-    "move_reviews": {"review_id": _LONG, "ticker": _TEXT, "trade_date": pa.date32(), "cause": _TEXT},
+    "move_reviews": {
+        "review_id": _LONG,
+        "ticker": _TEXT,
+        "trade_date": pa.date32(),
+        "cause": _TEXT,
+    },
 }
 
 

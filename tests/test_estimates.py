@@ -11,7 +11,6 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quotemill.jobs import estimates as jobs
@@ -111,7 +110,7 @@ def test_tiers_of_fewer_profiles_than_tiers(spark):
 
 
 def test_sample_tickers_lie_nearest_to_their_own_tier(spark, data_dir):
-    found = np.array([r[1:] for r in rows_of(estimates.cluster_liquidity_profiles(spark, data_dir))])
+    found = np.array(rows_of(estimates.cluster_liquidity_profiles(spark, data_dir).drop("ticker")))
     scores, tiers = found[:, :3], found[:, 3]
     centres = np.array([scores[tiers == tier].mean(0) for tier in (1, 2, 3, 4)])
     nearest = np.linalg.norm(scores[:, None] - centres, axis=2).argmin(1) + 1
@@ -159,7 +158,8 @@ def _reviewed_moves():
             price = int(price * {"split": 0.5, "news": 1.3}.get(cause, rng.uniform(0.99, 1.01)))
             distribution += cause == "split"
             close = price * 10 if cause == "data_error" else price
-            lines.append(quote_line(ticker, day, close, avg_price=price, distribution_no=distribution))
+            fields = {"avg_price": price, "distribution_no": distribution}
+            lines.append(quote_line(ticker, day, close, **fields))
             reviews += [(len(reviews), ticker, day, cause)] if cause else []
     return lines, reviews
 
@@ -170,7 +170,8 @@ def test_causes_are_learned_from_earlier_reviews_alone(spark, tmp_path):
 
     def classify(name, verdicts):
         path = write_table(tmp_path / name, "move_reviews", verdicts)
-        return rows_of(jobs.classify_moves(spark, lines_path, path, str(tmp_path / name), 2025).rows)
+        result = jobs.classify_moves(spark, lines_path, path, str(tmp_path / name), 2025)
+        return rows_of(result.rows)
 
     causes = classify("all", reviews)
     figures = json.loads(written_text(tmp_path / "all/accuracy"))
@@ -185,12 +186,22 @@ def test_every_large_or_reviewed_move_gets_a_cause(spark, data_dir):
     sql = f"""
         SELECT ticker, trade_date, return_pct FROM ({DAILY_RETURNS_SQL}) AS m
         WHERE year(trade_date) = 2025 AND return_pct IS NOT NULL AND (abs(return_pct) >= 15
-            OR EXISTS (FROM move_reviews r WHERE r.ticker = m.ticker AND r.trade_date = m.trade_date))"""
+            OR EXISTS (FROM move_reviews AS r
+                WHERE r.ticker = m.ticker AND r.trade_date = m.trade_date))"""
     found = rows_of(estimates.classify_move_causes(spark, data_dir))
     assert_same_rows([row[:3] for row in found], database(data_dir).sql(sql).fetchall())
     assert all(cause and 0 <= confidence <= 1 for *_, cause, confidence in found)
 
 
+def test_both_models_beat_their_baselines_on_the_largest_sample(spark, data_root, tmp_path):
+    lines, reviews = (f"{data_root}/sf0.1/{n}.parquet" for n in ("quote_lines", "move_reviews"))
+    jobs.classify_moves(spark, lines, reviews, str(tmp_path), 2025)
+    jobs.forecast_volume(spark, lines, str(tmp_path), 2025)
+    causes, volumes = (json.loads(written_text(tmp_path / n)) for n in ("accuracy", "errors"))
+    assert causes["accuracy"] >= causes["baseline_accuracy"] + 0.1
+    assert volumes["predicted_mse"] <= 0.9 * volumes["baseline_mse"]
+
+
 def test_planted_errors_get_the_highest_anomaly_scores(spark, tmp_path):
     rng = random.Random(9)
     # These quotes are corrupted on purpose.

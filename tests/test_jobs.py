@@ -142,6 +142,17 @@ def test_outputs_of_the_archive_jobs_feed_the_ranking_jobs(spark, tmp_path):
     assert change.report.first().body.splitlines()[-1].endswith("|      -75.0")
 
 
+def test_a_decoded_table_ranks_like_its_raw_lines(spark, awkward_folder, tmp_path):
+    raw, decoded = str(awkward_folder / "quote_lines.parquet"), str(tmp_path / "quotes")
+    ingestion.decode_quotes(spark, raw, str(tmp_path))
+    assert_same_rows(
+        rankings.active_top_returns(spark, decoded, year=2024).rows,
+        rankings.active_top_returns(spark, raw, year=2024).rows,
+    )
+    with pytest.raises(ValueError, match="No column of raw lines"):
+        ingestion.decode_quotes(spark, decoded, str(tmp_path / "twice"))
+
+
 def test_quarantine_counts_add_up_to_the_input(spark, awkward_folder, tmp_path):
     path = str(awkward_folder / "quote_lines.parquet")
     bad = ingestion.quarantine_bad_lines(spark, path, str(tmp_path)).rows

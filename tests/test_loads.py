@@ -15,8 +15,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     database,
+    line_rows,
     quote_line,
     stopped_before_commit,
+    write_table,
 )
 
 
@@ -90,7 +92,8 @@ def _in_interrupted_loads(lines, merge, folder):
 
 
 def test_the_quote_store_does_not_depend_on_the_loads(spark, awkward_folder, tmp_path):
-    stored = _in_interrupted_loads(inputs.lines(spark, awkward_folder), loads.merge_quotes, tmp_path)
+    lines = inputs.lines(spark, awkward_folder)
+    stored = _in_interrupted_loads(lines, loads.merge_quotes, tmp_path)
     assert len(stored.columns) == 27 and set(QUOTE_KEY) <= set(stored.columns)
     sql = f"""SELECT * EXCLUDE (file_name, received_at, line, trade_year)
         FROM ({ingestion_sql.LATEST_VERSIONS_SQL})"""
@@ -98,10 +101,21 @@ def test_the_quote_store_does_not_depend_on_the_loads(spark, awkward_folder, tmp
 
 
 def test_stored_statistics_do_not_depend_on_the_loads(spark, awkward_folder, tmp_path):
-    stored = _in_interrupted_loads(inputs.lines(spark, awkward_folder), loads.merge_stats, tmp_path)
+    lines = inputs.lines(spark, awkward_folder)
+    stored = _in_interrupted_loads(lines, loads.merge_stats, tmp_path)
     assert_matches_sql(stored.drop("outcome"), database(awkward_folder), inputs_sql.YEAR_STATS_SQL)
 
 
+def test_a_correction_replaces_its_quote_but_adds_to_the_statistics(spark, tmp_path):
+    for number, close in enumerate([1000, 1200], 1):
+        delivery = line_rows([quote_line(close=close)], number)
+        path, load_id = write_table(tmp_path / str(number), "quote_lines", delivery), str(number)
+        quotes = loads.upsert_quotes(spark, path, str(tmp_path / "quotes"), load_id).rows
+        stats = loads.update_stats(spark, path, str(tmp_path / "stats"), load_id).rows
+    assert_same_rows(quotes.select("line_id", "close"), [(2, 12.0)])
+    assert_same_rows(stats, [(2025, "AAAA3", 10.0, 12.0, 1, 2, 200, 20.0, "updated")])
+
+
 def test_a_file_load_resumes_without_loading_anything_twice(spark, tmp_path):
     landing, store = tmp_path / "landing", str(tmp_path / "store")
     landing.mkdir()

@@ -140,7 +140,8 @@ def test_components_follow_a_long_chain_and_a_large_star(spark):
 def test_salted_join_gives_the_rows_of_a_plain_one(scattered):
     rows = scattered.range(300).selectExpr("id % 3 AS year", "id AS ticker")
     table = scattered.range(6).selectExpr("id % 2 AS year", "id AS setting")
-    salted = joins.join_on_coarse_keys(rows, table, joins.MAX_BROADCAST_ROWS + 1, ["year"], "ticker")
+    too_many = joins.MAX_BROADCAST_ROWS + 1
+    salted = joins.join_on_coarse_keys(rows, table, too_many, ["year"], "ticker")
     assert_same_rows(salted, rows.join(table, "year"))
 
 

@@ -92,7 +92,8 @@ def test_stream_quote_file_ingest(spark, data_dir):
 def test_resumable_file_load(spark, data_dir):
     sql = f"""
         SELECT line_id >> 32, count(*), count(day), min(day), max(day)
-        FROM (SELECT *, if(close IS NULL, NULL, trade_date) AS day FROM ({QUOTES_SQL})) GROUP BY 1"""
+        FROM (SELECT *, if(close IS NULL, NULL, trade_date) AS day FROM ({QUOTES_SQL}))
+        GROUP BY 1"""
     found = _as_quote_lines(_numbered_lines(data_dir)).sql(sql).fetchall()
     counts = {file_id: rest for file_id, *rest in found}
     expected = []
@@ -190,5 +191,5 @@ def test_clipped_return_outliers(spark, data_dir):
     for ticker, day, value in database(data_dir).sql(sql).fetchall():
         if value is not None:
             returns[ticker].append((day, value))
-    expected = [(ticker, *row) for ticker in returns for row in brute_force.clipped(returns[ticker])]
+    expected = [(key, *row) for key in returns for row in brute_force.clipped(returns[key])]
     assert_same_rows(series.clipped_return_outliers(spark, data_dir), expected)

@@ -142,5 +142,6 @@ def test_requests_for_a_single_list_and_ticker_are_spread_over_tasks(scattered):
 
 
 def test_the_lines_of_one_large_archive_are_spread_over_tasks(scattered):
-    files = frame(scattered, "quote_files", [(1, "a.zip", MOMENT, zipped({"a.txt": b"01\n" * 9000}))])
-    assert _largest_share(file_lines(files, block_bytes=100, large_file_bytes=10)) < 0.25
+    archive = zipped({"a.txt": b"01\n" * 9000})
+    files = frame(scattered, "quote_files", [(1, "a.zip", MOMENT, archive)])
+    assert _largest_share(file_lines(files, block_bytes=100, small_file_bytes=10)) < 0.25

@@ -43,7 +43,7 @@ def test_a_folder_of_mixed_files_in_small_blocks(spark, awkward_folder, tmp_path
             lines += [(f"file:{path}", *numbered) for numbered in enumerate(found or [], 1)]
             unreadable += [(f"file:{path}",)] if found is None else []
     files = read_landing(spark, str(tmp_path), max_inline_bytes=max_inline_bytes)
-    assert_same_rows(file_lines(files, block_bytes=3000, large_file_bytes=20_000), lines)
+    assert_same_rows(file_lines(files, block_bytes=3000, small_file_bytes=20_000), lines)
     assert_same_rows(unreadable_files(files).select("file_path"), unreadable)
 
 
@@ -104,6 +104,7 @@ def test_delimited_files_in_tiny_blocks_keep_every_record(spark):
 def test_stated_encoding_and_delimiter_override_the_guess(spark):
     files = frame(spark, "export_files", [(1, "x.csv", "a,b:€\n1,5:2\n".encode("cp1252"))])
     assert parse_files(files, "cp1252", ":").files.first().column_names == ["a,b", "€"]
+    assert "can't decode" in parse_files(files, "utf-8").files.first().problem
     with pytest.raises(ValueError, match="delimiter"):
         parse_files(files, delimiter="ab")
     with pytest.raises(ValueError, match="encoding"):
