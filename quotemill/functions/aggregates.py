@@ -11,17 +11,17 @@ _DAY_WORDS = range(6)
 
 def total(name: str) -> Column:
     """The exact sum of a count, with nulls as 0; null if it exceeds 64 bits."""
-    return F.try_sum(F.coalesce(F.col(name), F.lit(0)))
+    return F.expr(f"try_sum(coalesce({name}, 0))")
 
 
 def money_total(name: str) -> Column:
     """The exact sum of a decimal amount as ``decimal(38,2)``, with nulls as 0."""
-    return F.try_sum(F.coalesce(F.col(name), F.lit(0)).cast("decimal(38,2)"))
+    return F.expr(f"try_sum(cast(coalesce({name}, 0) AS decimal(38,2)))")
 
 
 def total_of_totals(name: str) -> Column:
     """Add up partial totals. One that has overflowed to null makes the result null too."""
-    return F.when(F.bool_and(F.col(name).isNotNull()), F.try_sum(name))
+    return F.expr(f"CASE WHEN bool_and({name} IS NOT NULL) THEN try_sum({name}) END")
 
 
 def day_set(day_of_year: str) -> Column:

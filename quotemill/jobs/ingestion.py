@@ -66,17 +66,17 @@ def quarantine_bad_lines(spark: SparkSession, input_path: str, output_dir: str)
     """Sort raw lines into ``accepted`` quotes and a ``quarantine``, and save the ``counts``."""
     lines = read_parquet_lines(spark, input_path)
     origin = [name for name in ("line_id", "file_name") if name in lines.columns]
-    judged, reason = lines.withColumn("reason", line_verdict(F.col("line"))), F.col("reason")
+    checked, reason = lines.withColumn("reason", line_verdict(F.col("line"))), F.col("reason")
     is_bad = ~reason.isin(*_SOUND_VERDICTS)
 
     # The counts ride along with the pass that finds the bad lines.
     tally = Observation()
     counts = [F.count_if(reason == verdict).alias(verdict) for verdict in _SOUND_VERDICTS]
     counts += [F.count_if(is_bad).alias("bad"), F.count("*").alias("lines")]
-    bad = judged.observe(tally, *counts).where(is_bad).select(*origin, "reason", "line")
+    bad = checked.observe(tally, *counts).where(is_bad).select(*origin, "reason", "line")
     quarantine = write_parquet(bad, join(output_dir, "quarantine"))
 
-    accepted = decode.decode_quotes(judged.where(reason == "accepted").select(*origin, "line"))
+    accepted = decode.decode_quotes(checked.where(reason == "accepted").select(*origin, "line"))
     write_parquet(accepted.drop("line"), join(output_dir, "accepted"))
     report_figures(spark, tally.get, join(output_dir, "counts"))
     return Result(quarantine)

@@ -148,7 +148,7 @@ def trading_gaps(days: DataFrame, min_sessions: int = 5) -> DataFrame:
     A session is a date on which any ticker traded.
     """
     closes = checkpoint(days.select(*DAY_KEYS, "close"))
-    # The calendar bounds this table: a century has fewer than 40,000 days.
+    # One row per day: 36,525 for a century, and under four million for all four-digit years.
     sessions = (
         closes.select("trade_date")
         .distinct()

@@ -1,4 +1,7 @@
-"""Turn raw fixed-width lines into typed quotes, entirely in the JVM."""
+"""Turn raw fixed-width lines into typed quotes, entirely in the JVM.
+
+Building these expressions takes thousands of calls from Python, so each is built only once.
+"""
 
 from __future__ import annotations
 
@@ -87,20 +90,27 @@ def _require_known(names: Sequence[str]) -> None:
 
 
 def _with_fields(records: DataFrame, names: Sequence[str], strict_dates: bool = False) -> DataFrame:
-    """Add the named fields.
+    _require_known(names)
+    prepared = records
+    for name, value in _tail_steps():
+        prepared = prepared.withColumn(name, value)
+    return prepared.select(*records.columns, *(_field(FIELDS[n], strict_dates) for n in names))
+
+
+@cache
+def _tail_steps() -> tuple[tuple[str, Column], ...]:
+    """How to get ``_tail``, bytes in which every number lies at its character position.
 
     Spark walks a string from its start to find a character, which for the later fields would cost
-    more than all the rest of decoding. Accents normally occur only in the leading text, so the
-    later fields are cut from bytes whenever that part of the line is ASCII.
+    more than all the rest of decoding. Bytes are cut directly. Accents normally occur only in the
+    leading text; where the rest isn't ``_ascii``, all but its digits are blanked first.
     """
-    _require_known(names)
-    tail = F.col("_tail")
-    digits = blank_non_digits(F.col("line").substr(LEADING_TEXT + 1, RECORD_LENGTH)).cast("binary")
+    line, tail = F.col("line"), F.col("_tail")
+    digits = blank_non_digits(line.substr(LEADING_TEXT + 1, RECORD_LENGTH)).cast("binary")
     return (
-        records.withColumn("_tail", number_section(F.col("line")))
-        .withColumn("_ascii", is_ascii(tail))
-        .withColumn("_tail", F.when(F.col("_ascii"), tail).otherwise(digits))
-        .select(*records.columns, *(_field(FIELDS[name], strict_dates) for name in names))
+        ("_tail", number_section(line)),
+        ("_ascii", is_ascii(tail)),
+        ("_tail", F.when(F.col("_ascii"), tail).otherwise(digits)),
     )
 
 

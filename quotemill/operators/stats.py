@@ -13,6 +13,7 @@ and repeated quotes count again. Filter or deduplicate first if that is not want
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,12 +62,13 @@ def summarize(quotes: DataFrame, keys: Sequence[str], price: str = "close") -> D
     return quotes.groupBy(*keys).agg(*ends, *_activity())
 
 
-def _activity() -> list[Column]:
-    return [
+@cache
+def _activity() -> tuple[Column, ...]:
+    return (
         day_set("_day").alias("days"),
         total("trades").alias("total_trades"),
         total("quantity").alias("total_volume"),
-    ]
+    )
 
 
 def _summarize_without_sorting(quotes: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
@@ -75,20 +77,21 @@ def _summarize_without_sorting(quotes: DataFrame, keys: Sequence[str], price: st
     Day and line are therefore packed into one long. The bits of ``line_id`` that don't fit join the
     key, and are merged away on the small result.
     """
+
+    def end_quote(extreme: str) -> Column:
+        return F.expr(f"""struct(
+            int(shiftright({extreme}(_place), {_LINE_BITS})) AS day,
+            {extreme}_by(line_id, _place) AS line_id,
+            {extreme}_by(_price, _place) AS price)""")
+
     place = F.expr(f"shiftleft(bigint(_day), {_LINE_BITS}) | (line_id & {2**_LINE_BITS - 1})")
-    ends = [
-        F.struct(
-            F.shiftright(extreme("_place"), _LINE_BITS).cast("int").alias("day"),
-            extreme_by("line_id", "_place").alias("line_id"),
-            extreme_by(price, "_place").alias("price"),
-        ).alias(name)
-        for name, extreme, extreme_by in (
-            ("first_quote", F.min, F.min_by),
-            ("last_quote", F.max, F.max_by),
-        )
-    ]
-    groups = quotes.withColumn("_place", place).groupBy(*keys, F.shiftright("line_id", _LINE_BITS))
-    return merge_summaries(groups.agg(*ends, *_activity()), keys)
+    ends = end_quote("min").alias("first_quote"), end_quote("max").alias("last_quote")
+    parts = (
+        quotes.withColumns({"_place": place, "_price": F.col(price)})
+        .groupBy(*keys, F.shiftright("line_id", _LINE_BITS))
+        .agg(*ends, *_activity())
+    )
+    return merge_summaries(parts, keys)
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -103,17 +106,18 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str], *extra: Column) -
     )
 
 
-def statistics() -> list[Column]:
+@cache
+def statistics() -> tuple[Column, ...]:
     """The six statistics of a summary row."""
     first, last = F.col("first_quote.price"), F.col("last_quote.price")
-    return [
+    return (
         first.alias("first_price"),
         last.alias("last_price"),
         day_set_size("days").alias("days_count"),
         F.col("total_trades"),
         F.col("total_volume"),
         pct_change(first, last).alias("return_pct"),
-    ]
+    )
 
 
 def period_stats(quotes: DataFrame, keys: Sequence[str], price: str = "close") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import exports as jobs
 from quotemill.operators.price_files import file_returns, price_columns
-from quotemill.sources.delimited import judge_files, parse_files
+from quotemill.sources.delimited import check_files, parse_files
 from quotemill.sources.dialects import encoding_profile, with_dialect
 from quotemill.sources.tables import read_table, table_path
 from quotemill.workspace import scratch_folder
@@ -43,7 +43,7 @@ def delimited_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker, price and date columns of each sound file, found by their names."""
-    return price_columns(judge_files(read_table(spark, data_dir, "export_files")))
+    return price_columns(check_files(read_table(spark, data_dir, "export_files")))
 
 
 def export_file_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,14 +44,14 @@ ANY_SCHEMA_TOP_RETURNS_SQL = ranking(f"({BROKER_RETURNS_SQL})")
 
 # The header is free wording, so this leaves it out.
 REPORT_BODIES_SQL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, return_pct IS NOT NULL AND CASE screen
         WHEN 'active' THEN {IS_ACTIVE} WHEN 'liquid' THEN {IS_LIQUID} ELSE true END AS kept
     FROM ({YEAR_STATS_SQL}), (VALUES ('none'), ('active'), ('liquid')) AS screens(screen)
 ), listed AS (
     SELECT trade_year, screen, coalesce(
         list({RANKING_LINE} ORDER BY return_pct DESC, ticker) FILTER (kept), [])[:10] AS texts
-    FROM judged GROUP BY ALL)
+    FROM checked GROUP BY ALL)
 SELECT trade_year, screen, len(texts)::INT AS row_count,
     coalesce(array_to_string(texts, chr(10)), '') AS body
 FROM listed"""

@@ -113,7 +113,7 @@ def parse_files(
     return parse_blocks(blocks, _FILE_KEYS, _FILE_LABELS, delimiter)
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame) -> DataFrame:
     """Just the ``files`` of :func:`parse_files`, which spares storing any records."""
     parsed = _parsed_blocks(file_blocks(files), _FILE_KEYS, _FILE_LABELS, None)
     return _verdicts(parsed, _FILE_KEYS, _FILE_LABELS)
@@ -122,7 +122,7 @@ def judge_files(files: DataFrame) -> DataFrame:
 def parse_blocks(
     blocks: DataFrame, keys: list[str], labels: list[str], delimiter: str | None = None
 ) -> DelimitedTables:
-    """Parse blocks into records, once, and judge the files. ``labels`` are kept per file."""
+    """Parse blocks into records, once, and check the files. ``labels`` are kept per file."""
     if delimiter is not None and not re.fullmatch(r"[\x00-\x7f](?<![\"\r\n0-9A-Za-z])", delimiter):
         raise ValueError(f"A delimiter is one ASCII punctuation or control sign, not {delimiter!r}")
     parsed = checkpoint(_parsed_blocks(blocks, keys, labels, delimiter))

@@ -36,7 +36,7 @@ def test_strip_and_normalize_know_every_kind_of_white_space(evaluate):
     assert evaluate(text.normalize_ticker, values) == ["".join(value.split()) for value in values]
 
 
-def test_is_ascii_judges_every_byte(evaluate):
+def test_is_ascii_knows_every_byte(evaluate):
     values = [b"", *(b"a" + bytes([code]) for code in range(256))]
     assert evaluate(text.is_ascii, values, "binary") == [value.isascii() for value in values]
 
