@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from quotemill.operators.ordering import SKEW_ALLOWANCE_SETTING
@@ -64,3 +66,23 @@ def data_dir(request, data_root) -> Path:
         return data_root / "sf0.01"
     request.getfixturevalue("scattered")
     return request.getfixturevalue("awkward_folder")
+
+
+@pytest.fixture(scope="module")
+def finished_queries() -> dict[tuple, Future]:
+    return {}
+
+
+@pytest.fixture
+def query_result(request, spark, data_dir, query, finished_queries) -> pa.Table:
+    """What the test's ``query`` gives on ``data_dir``.
+
+    A query on tiny data leaves most cores idle, so all selected cases of a test run side by side.
+    """
+    if (query, data_dir) not in finished_queries:
+        cases = (item for item in request.session.items if item.function is request.function)
+        with ThreadPoolExecutor(6) as pool:
+            for other in dict.fromkeys(case.callspec.params["query"] for case in cases):
+                run = pool.submit(lambda q: q(spark, str(data_dir)).toArrow(), other)
+                finished_queries[other, data_dir] = run
+    return finished_queries[query, data_dir].result()

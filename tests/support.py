@@ -192,13 +192,16 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(
+    actual: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str
+) -> None:
     """Compare a result's column names, types and rows with those of DuckDB SQL."""
 
     def described(table: pa.Table) -> list[tuple]:
         return [(field.name, field.type.id) for field in table.schema]
 
-    got, wanted = actual.toArrow(), pa.table(connection.sql(sql))
+    got = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    wanted = pa.table(connection.sql(sql))
     assert described(got) == described(wanted), f"{got.schema}\n!=\n{wanted.schema}"
     assert_same_rows(got, wanted)
 

@@ -8,23 +8,23 @@ from quotemill.cli import ready_made_queries
 from quotemill.plans import estimates, steps
 from tests.awkward_tables import write_empty_tables
 
-QUERIES = {
-    name: query
-    for name, query in ready_made_queries().items()
+QUERIES = [
+    query
+    for query in ready_made_queries().values()
     if query.__module__ != steps.__name__ and query is not estimates.model_commentary
-}
+]
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
+def data_dir(tmp_path_factory) -> str:
     return str(write_empty_tables(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+@pytest.mark.parametrize("query", QUERIES)
+def test_empty_tables_give_no_rows(query_result):
+    assert query_result.num_rows == 0
 
 
-def test_reports_of_empty_tables_are_still_kept(spark, empty_folder):
-    stored = estimates.model_commentary(spark, empty_folder)
+def test_reports_of_empty_tables_are_still_kept(spark, data_dir):
+    stored = estimates.model_commentary(spark, data_dir)
     assert stored.where("report_id = 'movers'").first().report.startswith("Top 0:")

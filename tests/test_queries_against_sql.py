@@ -25,8 +25,8 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, str(data_dir)), database(data_dir), sql)
+def test_query_matches_its_sql(query_result, data_dir, sql):
+    assert_matches_sql(query_result, database(data_dir), sql)
 
 
 def test_ranking_reports_hold_the_top_lines_and_state_their_screen(spark, data_dir):
