@@ -2,7 +2,7 @@
 
 A linear model over the terms of a text minimises the non-negative risk estimator of Kiryo, Niu,
 du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
-A term is a lower-cased word, or the stem that its first letters make.
+A term is a lower-cased word, or a stem that its first letters make.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from quotemill.llm.texts import (
     whole_text,
 )
 
-_STEM_LETTERS = 5
+_STEM_LENGTHS = (3, 5, 7)
 _TYPOGRAPHIC_MARKS = "¡¿«»‘’‚“”„–—…"
 # Terms are looked for among this many of the commonest in the confirmed documents.
 _CANDIDATE_TERMS = 200_000
@@ -116,12 +116,14 @@ def _find_terms(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray,
     data, offsets = to_bytes(texts)
     words = Words.of(from_bytes(blanked[data], offsets))
     lower = pc.utf8_lower(pc.utf8_trim(words.distinct, _TYPOGRAPHIC_MARKS))
-    stems = pc.utf8_slice_codeunits(lower, 0, _STEM_LETTERS)
-    hashes = np.concatenate([hash_strings(lower), hash_strings(stems)]).view(np.int64)
+    stems = [pc.utf8_slice_codeunits(lower, 0, length) for length in _STEM_LENGTHS]
+    hashes = np.column_stack([hash_strings(forms) for forms in (lower, *stems)]).view(np.int64)
     if terms is None:
-        terms = pd.unique(hashes)
-    found = pd.Index(terms).get_indexer(hashes).reshape(2, -1).take(words.codes, axis=1)
-    rows = np.broadcast_to(words.rows, found.shape)
+        terms = pd.unique(hashes.ravel())
+    by_word = pd.Index(terms).get_indexer(hashes.ravel()).reshape(hashes.shape)
+    places = np.flatnonzero((by_word >= 0).any(axis=1)[words.codes])
+    rows, codes, _ = distinct_per_row(words.rows[places], words.codes[places])
+    rows, found = np.repeat(rows, by_word.shape[1]), by_word[codes].ravel()
     return *distinct_per_row(rows[found >= 0], found[found >= 0])[:2], terms
 
 
