@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +12,7 @@ from quotemill.models.features import feature_vector, log_size
 from quotemill.operators.daily import DAY_KEYS, ticker_history
 from quotemill.workspace import checkpoint
 
-# With fewer examples than this, a ticker's recent mean is a safer forecast than a fitted line.
-_MIN_EXAMPLES = 50
+log = logging.getLogger(__name__)
 
 
 def forecast_volume(days: DataFrame, year: int) -> DataFrame:
@@ -19,7 +20,8 @@ def forecast_volume(days: DataFrame, year: int) -> DataFrame:
 
     The baseline repeats the ticker's previous day. The forecast corrects it by a ridge regression,
     learned on earlier years, on how that day compared with the ticker's history. All features
-    look strictly backwards, so no day informs its own forecast.
+    look strictly backwards, so no day informs its own forecast. The fewer the examples, the more
+    the correction is shrunk. With none there is no correction, and a warning says so.
     """
     history, actual, baseline = ticker_history(), F.col("actual"), F.col("baseline")
 
@@ -40,23 +42,19 @@ def forecast_volume(days: DataFrame, year: int) -> DataFrame:
         days.where(F.year("trade_date") <= year)
         .withColumn("actual", log_size("volume"))
         .withColumn("baseline", F.lag(actual).over(history))
-        .select(
-            *DAY_KEYS,
-            "actual",
-            "baseline",
-            past_mean(actual, -10).alias("predicted"),
-            feature_vector(features).alias("features"),
-        )
+        .select(*DAY_KEYS, "actual", "baseline", feature_vector(features).alias("features"))
         .dropna(subset="baseline")
     )
     examples = steps.where(F.year("trade_date") < year).withColumn("label", actual - baseline)
     forecasts = steps.where(F.year("trade_date") == year)
-    count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
-    if count >= _MIN_EXAMPLES and spread > 0:
-        model = LinearRegression(regParam=0.001, solver="normal").fit(examples)
+    if count := examples.count():
+        model = LinearRegression(regParam=0.001 + 1 / count, solver="normal").fit(examples)
         forecasts = model.transform(forecasts)
-        forecasts = forecasts.withColumn("predicted", baseline + F.col("prediction"))
-    return forecasts.select(*DAY_KEYS, "actual", "baseline", "predicted")
+    else:
+        log.warning("Nothing before %d to learn from, so each forecast is its baseline", year)
+        forecasts = forecasts.withColumn("prediction", F.lit(0.0))
+    predicted = (baseline + F.col("prediction")).alias("predicted")
+    return forecasts.select(*DAY_KEYS, "actual", "baseline", predicted)
 
 
 def squared_errors(forecasts: DataFrame) -> dict[str, float | None]:

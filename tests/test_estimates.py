@@ -11,6 +11,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quotemill.jobs import estimates as jobs
@@ -138,6 +139,15 @@ def test_the_forecast_beats_yesterday_and_never_looks_ahead(spark):
     assert_same_rows(after, before)
 
 
+@pytest.mark.parametrize("examples", [0, 1, 30])
+def test_a_forecast_is_learned_from_however_few_examples(spark, caplog, examples):
+    rows = [("A", day, 5, 2**step - 1) for step, day in enumerate(DAYS[39 - examples : 41])]
+    days = spark.createDataFrame(rows, "ticker string, trade_date date, trades long, volume long")
+    (found,) = forecast_volume(days, 2025).collect()
+    assert found.predicted == pytest.approx(found.actual if examples else found.baseline, abs=1e-3)
+    assert ("Nothing before 2025" in caplog.text) == (examples == 0)
+
+
 def test_every_step_of_the_year_gets_a_finite_forecast(spark, data_dir):
     sql = f"""
         SELECT ticker, trade_date, ln(1 + coalesce(volume, 0)::DOUBLE) AS actual,
