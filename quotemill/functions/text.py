@@ -51,6 +51,25 @@ def is_ascii(content: Column) -> Column:
     return F.octet_length(from_latin_1(content)) == F.octet_length(content)
 
 
+def packed_code(code: Column) -> Column:
+    """A text of up to three characters as one long, which a hash-based aggregate can hold."""
+    points = (F.shiftleft(F.ascii(code.substr(i + 1, 1)).cast("long"), 21 * i) for i in range(3))
+    # Adding 1 in the place of each character tells U+0000 from no character.
+    present = F.array(*(F.lit(sum(1 << 21 * i for i in range(n))).cast("long") for n in range(4)))
+    return sum(points, F.get(present, F.length(code)))
+
+
+def unpacked_code(packed: Column) -> Column:
+    """The inverse of :func:`packed_code`."""
+
+    def character(place: int) -> Column:
+        point = F.shiftright(packed, 21 * place).bitwiseAND(2**21 - 1) - 1
+        encoded = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(point), 8, "0")))
+        return F.when(point < 256, F.char(point)).otherwise(F.decode(encoded, "UTF-32"))
+
+    return F.concat(*map(character, range(3)))
+
+
 def has_suffix(path: Column, *suffixes: str) -> Column:
     """Whether a path ends in a dot and one of ``suffixes``, in any case."""
     return path.rlike(rf"(?i)\.({'|'.join(suffixes)})\z")

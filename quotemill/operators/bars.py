@@ -36,11 +36,37 @@ def _bar() -> Column:
 
 def rounded_returns(bars: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """First and last close of each group of usable bars, and the return to two places."""
-    first, last = F.min(_bar())["close"], F.max(_bar())["close"]
-    return bars.groupBy(*keys).agg(
-        first.alias("first_price"),
-        last.alias("last_price"),
-        F.round(pct_change(first, last), 2).alias("return_pct"),
+    first, last = F.min("first_bar")["close"], F.max("last_bar")["close"]
+    return (
+        _end_bars(bars, keys)
+        .groupBy(*keys)
+        .agg(
+            first.alias("first_price"),
+            last.alias("last_price"),
+            F.round(pct_change(first, last), 2).alias("return_pct"),
+        )
+    )
+
+
+def _end_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A few rows per group, among which are its ``first_bar`` and its ``last_bar``.
+
+    Comparing structs makes Spark sort every bar, while a long keeps the aggregate hash-based. The
+    day of the year and the exact mantissa of the close fit one, so year, sign and exponent join
+    the key.
+    """
+    exponent = "least(greatest(floor(log2(abs(close))), -1074), 1023)"
+    mantissa = f"bigint(abs(close) / pow(2, _exponent) * {2**53}D) - {2**53}"
+    place = f"shiftleft(bigint(dayofyear(trade_date)), 54) + int(sign(close)) * ({mantissa})"
+    ends = [
+        F.struct(*(by(name, "_place").alias(name) for name in ("trade_date", "close"))).alias(end)
+        for by, end in ((F.min_by, "first_bar"), (F.max_by, "last_bar"))
+    ]
+    return (
+        bars.withColumn("_exponent", F.expr(exponent))
+        .withColumn("_place", F.expr(place))
+        .groupBy(*keys, F.year("trade_date"), F.sign("close"), "_exponent")
+        .agg(*ends)
     )
 
 

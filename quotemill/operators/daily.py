@@ -6,6 +6,8 @@ ticker has, its window then holds no more rows than the calendar has days.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from quotemill.functions.aggregates import (
     total_of_totals,
 )
 from quotemill.functions.numbers import pct_change
+from quotemill.functions.text import packed_code, unpacked_code
 from quotemill.operators.screens import Screen
 from quotemill.operators.stats import YEAR_KEYS, with_trade_year
 from quotemill.workspace import checkpoint
@@ -29,6 +32,13 @@ def ticker_history() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("trade_date")
 
 
+@cache
+def _last_market_type() -> Column:
+    # Aggregating the text itself would make Spark sort every quote.
+    last = F.max_by(packed_code(F.col("market_type")), "line_id")
+    return unpacked_code(last).alias("market_type")
+
+
 def day_summaries(quotes: DataFrame, *extra: Column) -> DataFrame:
     """One row per ticker and day of usable quotes.
 
@@ -37,7 +47,7 @@ def day_summaries(quotes: DataFrame, *extra: Column) -> DataFrame:
     are summed to ``trades`` and ``volume``.
     """
     optional = {
-        "market_type": F.max_by("market_type", "line_id").alias("market_type"),
+        "market_type": _last_market_type(),
         "distribution_no": F.max_by("distribution_no", "line_id").alias("distribution_no"),
         "trades": total("trades").alias("trades"),
         "quantity": total("quantity").alias("volume"),

@@ -17,7 +17,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DataType, LongType
 
 from quotemill.functions.aggregates import (
     day_set,
@@ -38,8 +38,10 @@ STATISTICS = (
 )
 YEAR_KEYS = ("trade_year", "ticker")
 
-# A day of the year and this many low bits of a line number fit one long.
+# A day of the year and this many further bits fit one long. A line id that is one number gets
+# all of them, and one that is a file's number and a line's shares them.
 _LINE_BITS = 54
+_BITS_BY_NUMBER = {1: (_LINE_BITS,), 2: (22, 32)}
 
 
 def with_trade_year(quotes: DataFrame) -> DataFrame:
@@ -55,8 +57,8 @@ def drop_incomplete(quotes: DataFrame, price: str = "close") -> DataFrame:
 def summarize(quotes: DataFrame, keys: Sequence[str], price: str = "close") -> DataFrame:
     """One summary per group of ``keys``. No group may span two calendar years."""
     quotes = drop_incomplete(quotes, price).withColumn("_day", F.dayofyear("trade_date"))
-    if not quotes.isStreaming and quotes.schema["line_id"].dataType == LongType():
-        return _summarize_without_sorting(quotes, keys, price)
+    if not quotes.isStreaming and (numbers := _line_numbers(quotes.schema["line_id"].dataType)):
+        return _summarize_without_sorting(quotes, keys, price, numbers)
     quote = F.struct(F.col("_day").alias("day"), "line_id", F.col(price).alias("price"))
     ends = F.min(quote).alias("first_quote"), F.max(quote).alias("last_quote")
     return quotes.groupBy(*keys).agg(*ends, *_activity())
@@ -71,24 +73,37 @@ def _activity() -> tuple[Column, ...]:
     )
 
 
-def _summarize_without_sorting(quotes: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
+def _line_numbers(kind: DataType) -> list[str]:
+    """The one or two numbers that make up a ``line_id`` of this type; none for any other type."""
+    if [field.dataType for field in getattr(kind, "fields", ())] == [LongType(), LongType()]:
+        return [f"line_id.`{name}`" for name in kind.names]
+    return ["line_id"] if kind == LongType() else []
+
+
+def _summarize_without_sorting(
+    quotes: DataFrame, keys: Sequence[str], price: str, numbers: Sequence[str]
+) -> DataFrame:
     """Comparing structs makes Spark sort every quote, while a long keeps the aggregate hash-based.
 
     Day and line are therefore packed into one long. The bits of ``line_id`` that don't fit join the
     key, and are merged away on the small result.
     """
+    place, high_bits = "bigint(_day)", []
+    for number, bits in zip(numbers, _BITS_BY_NUMBER[len(numbers)]):
+        place = f"shiftleft({place}, {bits}) | ({number} & {2**bits - 1})"
+        high_bits.append(F.shiftright(number, bits))
 
     def end_quote(extreme: str) -> Column:
+        line_id = ", ".join(f"{extreme}_by({number}, _place)" for number in numbers)
         return F.expr(f"""struct(
             int(shiftright({extreme}(_place), {_LINE_BITS})) AS day,
-            {extreme}_by(line_id, _place) AS line_id,
+            cast(({line_id}) AS {quotes.schema["line_id"].dataType.simpleString()}) AS line_id,
             {extreme}_by(_price, _place) AS price)""")
 
-    place = F.expr(f"shiftleft(bigint(_day), {_LINE_BITS}) | (line_id & {2**_LINE_BITS - 1})")
     ends = end_quote("min").alias("first_quote"), end_quote("max").alias("last_quote")
     parts = (
-        quotes.withColumns({"_place": place, "_price": F.col(price)})
-        .groupBy(*keys, F.shiftright("line_id", _LINE_BITS))
+        quotes.withColumns({"_place": F.expr(place), "_price": F.col(price)})
+        .groupBy(*keys, *high_bits)
         .agg(*ends, *_activity())
     )
     return merge_summaries(parts, keys)

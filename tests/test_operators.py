@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import random
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 import duckdb
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.text import packed_code, unpacked_code
 from quotemill.operators import compare, decode, joins, ranking, screens, stats
 from quotemill.operators.any_schema import find_price_columns
+from quotemill.operators.bars import rounded_returns
 from quotemill.operators.lineage import connected_components
 from quotemill.operators.ordering import with_running
 from quotemill.plans.ingestion_sql import DECODE_QUOTES_SQL
@@ -103,6 +107,30 @@ def test_decoding_survives_a_foreign_character_or_a_cut_at_every_position(spark)
     assert_matches_sql(decoded.drop("line"), connection, DECODE_QUOTES_SQL)
 
 
+def test_lines_of_files_keep_their_order_whatever_their_numbers(spark):
+    places = [(-(2**40), 5), (-1, 2**40), (0, -3), (0, 2**32), (2**22, 0), (2**62, 1)]
+    rows = [(place, quote_line(close=100 * close)) for close, place in enumerate(places, 1)]
+    lines = spark.createDataFrame(rows, "line_id struct<file_id: long, line_no: long>, line string")
+    found = stats.year_stats(decode.usable_quotes(lines)).first()
+    assert (found.first_price, found.last_price) == (1.0, 6.0)
+
+
+def test_bars_of_one_day_are_ordered_by_their_exact_close(spark):
+    edges = [0.0, 5e-324, 1e-300, 0.1, 1.0, 8.0, 2.0**29, 2.0**1000]
+    near = {math.nextafter(edge, side) for edge in edges for side in (0, edge, math.inf)}
+    closes = sorted({sign * close for close in near for sign in (1, -1)})
+    pairs = dict(enumerate(pairwise(closes)))
+    rows = [(key, date(2025, 1, 2), close) for key, pair in pairs.items() for close in pair]
+    found = rounded_returns(spark.createDataFrame(rows, "ticker int, trade_date date, close double"))
+    assert {row[0]: row[1:] for row in rows_of(found.drop("return_pct"))} == pairs
+
+
+def test_short_codes_survive_packing(spark):
+    codes = [None, "", "0", "010", "\0", "a\0", "é\ufeff😀", "\U0010ffff" * 3]
+    table = spark.createDataFrame([(code,) for code in codes], "code string")
+    assert_same_rows(table.select(unpacked_code(packed_code(F.col("code")))), table)
+
+
 def test_unknown_fields_are_refused(spark):
     with pytest.raises(ValueError, match="Unknown quote fields"):
         decode.usable_quotes(lines_frame(spark, []), ["volume"])
