@@ -5,11 +5,32 @@ Everything goes through Hadoop's client, so a path may be any URI that the clust
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
+from itertools import batched
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or a folder, with Hadoop's ``FileStatus`` of it."""
+
+    path: str
+    is_folder: bool
+    status: JavaObject
+
+    @classmethod
+    def of(cls, status: JavaObject) -> Entry:
+        """The entry that a ``FileStatus`` describes."""
+        return cls(status.getPath().toString(), status.isDirectory(), status)
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
 
 def join(folder: str, *names: str) -> str:
@@ -33,6 +54,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or is inside it. Neither has to exist."""
+
+    def resolved(written: str) -> str:
+        scheme, _, rest = qualified(spark, written).partition(":")
+        return join(f"{scheme}:{os.path.realpath(rest) if scheme == 'file' else rest}", "")
+
+    return resolved(path).startswith(resolved(folder))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, hadoop_path = _resolve(spark, path)
@@ -47,21 +78,47 @@ def require(spark: SparkSession, path: str) -> str:
     return str(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, listed lazily; nothing if it doesn't exist."""
+def entries_in(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """What a folder holds, listed lazily; nothing if it doesn't exist, and a file itself."""
     system, hadoop_path = _resolve(spark, folder)
     if system.exists(hadoop_path):
-        entries = system.listStatusIterator(hadoop_path)
-        while entries.hasNext():
-            yield entries.next().getPath().getName()
+        statuses = system.listStatusIterator(hadoop_path)
+        while statuses.hasNext():
+            yield Entry.of(statuses.next())
+
+
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of :func:`entries_in`."""
+    return (entry.name for entry in entries_in(spark, folder))
+
+
+def matches(spark: SparkSession, pattern: str) -> Iterator[Entry]:
+    """What a glob pattern matches. Only the entries that are asked for leave the JVM."""
+    system, hadoop_path = _resolve(spark, pattern)
+    return map(Entry.of, system.globStatus(hadoop_path) or ())
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Stream lines into a new text file."""
+    system, hadoop_path = _resolve(spark, path)
+    with closing(system.create(hadoop_path, False)) as stream:
+        for page in batched(lines, 1000):
+            stream.write("".join(f"{line}\n" for line in page).encode("utf-8"))
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The path of the folder's entry that sorts last among those matching a glob pattern."""
-    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(folder))
-    system, hadoop_path = _resolve(spark, join(literal_folder, pattern))
-    found = system.globStatus(hadoop_path)
-    return join(folder, found[len(found) - 1].getPath().getName()) if found else None
+def count_input_files(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan."""
+    return len(scan._jdf.inputFiles())
+
+
+def write_input_files(scan: DataFrame, path: str) -> None:
+    """Write the URIs that Spark has listed for a scan to a new text file, straight from the JVM."""
+    spark = scan.sparkSession
+    system, hadoop_path = _resolve(spark, path)
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.JavaConverters.seqAsJavaList(listed)
+    with closing(system.create(hadoop_path, False)) as stream:
+        spark._jvm.org.apache.commons.io.IOUtils.writeLines(uris, "\n", stream, "UTF-8")
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
@@ -87,10 +144,19 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and that is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that must not exist yet, and that is removed when the application ends.
+
+    Returns a function that removes this folder sooner.
+    """
     system, hadoop_path = _resolve(spark, path)
     if system.exists(hadoop_path):
         raise FileExistsError(path)
     system.mkdirs(hadoop_path)
     system.deleteOnExit(hadoop_path)
+
+    def remove() -> None:
+        system.delete(hadoop_path, True)
+        system.cancelDeleteOnExit(hadoop_path)
+
+    return remove

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from quotemill.filesystem import join
 from quotemill.jobs import Result
-from quotemill.jobs.outputs import publish_ranking, report_unreadable
+from quotemill.jobs.outputs import publish_ranking, readable_lines
 from quotemill.operators.bars import cross_period_returns, decode_bars, rounded_returns, usable_bars
 from quotemill.operators.ranking import DIRECTIONS, top, top_by_direction
 from quotemill.operators.reports import table_report
@@ -15,7 +15,7 @@ from quotemill.sinks.files import with_text_dates, write_parquet
 from quotemill.sources.bars import parse_bar_csv, read_bars, read_csv_lines, with_stored_names
 from quotemill.sources.landing import read_landing
 from quotemill.sources.lines import read_parquet_lines
-from quotemill.sources.quote_files import file_kind, file_lines
+from quotemill.sources.quote_files import file_kind
 
 
 def archives_to_bars(
@@ -31,8 +31,7 @@ def archives_to_bars(
     Bars without a valid date go to the partition for null, or fail the job if ``strict_dates``.
     """
     archives = read_landing(spark, input_path, packed).where(file_kind() == "zip")
-    report_unreadable(archives, output_dir)
-    bars = with_trade_year(decode_bars(file_lines(archives), strict_dates))
+    bars = with_trade_year(decode_bars(readable_lines(archives, output_dir), strict_dates))
     stored = with_stored_names(with_text_dates(bars))
     written = write_parquet(stored, join(output_dir, "bars"), ["trade_year"])
     return Result(written.drop("trade_year"))

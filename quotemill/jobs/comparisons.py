@@ -8,20 +8,20 @@ from quotemill.filesystem import join
 from quotemill.jobs import Result
 from quotemill.jobs.outputs import publish_ranking, report_unreadable
 from quotemill.operators import compare
-from quotemill.operators.decode import usable_quotes
+from quotemill.operators.decode import only_years, usable_quotes
 from quotemill.operators.reports import comparison_line, comparison_report
 from quotemill.operators.screens import COMPARABLE, Screen
 from quotemill.operators.stats import stats_of_year, year_stats
 from quotemill.sinks.files import write_csv
 from quotemill.sources.landing import read_landing
 from quotemill.sources.lines import with_line_id
-from quotemill.sources.quote_files import file_lines
+from quotemill.sources.quote_files import Unpacked, unpack_files
 from quotemill.sources.quotes import read_usable_quotes
 from quotemill.workspace import checkpoint
 
 
-def _quotes_in(files: DataFrame, year: int | None = None) -> DataFrame:
-    return usable_quotes(with_line_id(file_lines(files)), year=year)
+def _quotes_in(files: Unpacked) -> DataFrame:
+    return usable_quotes(with_line_id(files.lines))
 
 
 def compare_years(
@@ -47,16 +47,20 @@ def compare_years(
     """
     labelled = compare.labelled_names(label_a, label_b)
     screen = Screen(min_first_price, min_days, min_volume)
-    files_a, files_b = (read_landing(spark, path, packed) for path in (input_a, input_b))
-    report_unreadable(files_a if input_a == input_b else files_a.union(files_b), output_dir)
+    if input_a == input_b:
+        a = b = unpack_files(read_landing(spark, input_a, packed), only_years(year_a, year_b))
+        report_unreadable(a.unreadable(), output_dir)
+    else:
+        files_a, files_b = (read_landing(spark, path, packed) for path in (input_a, input_b))
+        a, b = unpack_files(files_a, only_years(year_a)), unpack_files(files_b, only_years(year_b))
+        report_unreadable(a.unreadable().union(b.unreadable()), output_dir)
 
-    if input_a == input_b and None not in (year_a, year_b):
-        stats = screen.apply(year_stats(_quotes_in(files_a)))
-        comparison = compare.compare_years(stats, year_a, year_b)
+    if a is b and only_years(year_a, year_b):
+        comparison = compare.compare_years(screen.apply(year_stats(_quotes_in(a))), year_a, year_b)
     else:
         comparison = compare.compare_periods(
-            screen.apply(stats_of_year(_quotes_in(files_a, year_a), year_a)),
-            screen.apply(stats_of_year(_quotes_in(files_b, year_b), year_b)),
+            screen.apply(stats_of_year(_quotes_in(a), year_a)),
+            screen.apply(stats_of_year(_quotes_in(b), year_b)),
         )
     comparison = checkpoint(comparison)
     header = [labelled.get(name, name) for name in comparison.columns]
@@ -76,11 +80,15 @@ def top_movers(
     year_a: int,
     year_b: int,
     *,
+    min_first_price: float = COMPARABLE.min_first_price,
+    min_days: int = COMPARABLE.min_days,
+    min_volume: float = COMPARABLE.min_volume,
     top_n: int = 20,
 ) -> Result:
     """Find the tickers of a table of quotes whose return changed most between two years."""
-    stats = year_stats(read_usable_quotes(spark, input_path))
-    comparison = compare.compare_years(COMPARABLE.apply(stats), year_a, year_b)
+    screen = Screen(min_first_price, min_days, min_volume)
+    stats = year_stats(read_usable_quotes(spark, input_path, years=[year_a, year_b]))
+    comparison = compare.compare_years(screen.apply(stats), year_a, year_b)
     ranked = compare.top_movers(comparison, top_n).select(
         "rank",
         "ticker",

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from quotemill.filesystem import join
 from quotemill.jobs import Result
-from quotemill.jobs.outputs import report_figures, report_unreadable
+from quotemill.jobs.outputs import readable_lines, report_figures
 from quotemill.jobs.rankings import yearly_top_returns
 from quotemill.operators import decode
 from quotemill.operators.quality import line_verdict
+from quotemill.operators.screens import LIQUID
 from quotemill.operators.stats import with_trade_year
 from quotemill.sinks.files import write_parquet
 from quotemill.sources.landing import read_landing
 from quotemill.sources.lines import read_parquet_lines
-from quotemill.sources.quote_files import file_kind, file_lines
+from quotemill.sources.quote_files import file_kind
 
 _SOUND_VERDICTS = ("header", "trailer", "accepted")
 
@@ -32,19 +33,27 @@ def files_to_lines(
     files = read_landing(spark, input_path, packed)
     if only_archives:
         files = files.where(file_kind() == "zip")
-    report_unreadable(files, output_dir)
-    return Result(write_parquet(file_lines(files), join(output_dir, "lines")))
+    return Result(write_parquet(readable_lines(files, output_dir), join(output_dir, "lines")))
 
 
 def archives_to_top_returns(
-    spark: SparkSession, input_path: str, output_dir: str, *, top_n: int = 10, packed: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    *,
+    min_first_price: float = LIQUID.min_first_price,
+    min_days: int = LIQUID.min_days,
+    min_volume: float = LIQUID.min_volume,
+    top_n: int = 10,
+    packed: bool = False,
 ) -> Result:
     """Convert quote archives to raw ``lines``, then rank each year's liquid tickers from these.
 
     To rank again without converting, run the yearly ranking on the ``lines`` folder.
     """
     files_to_lines(spark, input_path, output_dir, only_archives=True, packed=packed)
-    return yearly_top_returns(spark, join(output_dir, "lines"), output_dir, top_n=top_n)
+    minimums = {"min_first_price": min_first_price, "min_days": min_days, "min_volume": min_volume}
+    return yearly_top_returns(spark, join(output_dir, "lines"), output_dir, top_n=top_n, **minimums)
 
 
 def decode_quotes(

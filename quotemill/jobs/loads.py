@@ -22,7 +22,7 @@ from quotemill.sinks.files import write_parquet
 from quotemill.sinks.store import MergeStore, by_month
 from quotemill.sources.landing import read_landing
 from quotemill.sources.lines import read_parquet_lines
-from quotemill.sources.quote_files import file_lines, inspect_files
+from quotemill.sources.quote_files import unpack_files
 from quotemill.workspace import checkpoint
 
 
@@ -94,7 +94,8 @@ def load_new_files(files: DataFrame, store_dir: str) -> DataFrame:
         files = _unlisted(files, read_loaded(spark, store_dir, "manifest"))
     run_no = max(earlier, default=0) + 1
 
-    quotes = decode_quotes(file_lines(files)).drop("line")
+    unpacked = unpack_files(files)
+    quotes = decode_quotes(unpacked.lines).drop("line")
     stored = write_parquet(quotes, join(store_dir, "quotes", f"run_no={run_no}"))
     usable_date = F.when(is_usable(), F.col("trade_date"))
     counts = stored.groupBy("file_id").agg(
@@ -103,9 +104,9 @@ def load_new_files(files: DataFrame, store_dir: str) -> DataFrame:
         F.min(usable_date).alias("first_date"),
         F.max(usable_date).alias("last_date"),
     )
+    status = F.when(F.col("problem").isNull(), "loaded").otherwise("unreadable")
     manifest = (
-        inspect_files(files)
-        .withColumn("status", F.when(F.col("problem").isNull(), "loaded").otherwise("unreadable"))
+        unpacked.files.withColumn("status", status)
         .join(counts, "file_id", "left")
         .fillna(0, ["quote_count", "usable_count"])
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.filesystem import join
 from quotemill.jobs import Result
 from quotemill.sinks.files import write_csv, write_json_lines, write_reports
-from quotemill.sources.quote_files import unreadable_files
+from quotemill.sources.quote_files import unpack_files
 from quotemill.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,13 @@ def report_problems(problems: DataFrame, path: str, what: str) -> None:
         log.warning("%s are listed in %s, such as %s", what, path, " ".join(r[0] for r in examples))
 
 
-def report_unreadable(files: DataFrame, output_dir: str) -> None:
-    """List the quote files that give no lines because they can't be read, under ``unreadable``."""
-    report_problems(unreadable_files(files), join(output_dir, "unreadable"), "Unreadable files")
+def readable_lines(files: DataFrame, output_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    """The lines of quote files. Files that can't be read are listed under ``unreadable``."""
+    unpacked = unpack_files(files, years)
+    report_unreadable(unpacked.unreadable(), output_dir)
+    return unpacked.lines
+
+
+def report_unreadable(problems: DataFrame, output_dir: str) -> None:
+    """List quote files that give no lines under ``unreadable``."""
+    report_problems(problems, join(output_dir, "unreadable"), "Unreadable files")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.filesystem import join
+from quotemill.functions.aggregates import ordered_list
 from quotemill.jobs import Result
 from quotemill.jobs.outputs import publish_ranking
 from quotemill.operators.any_schema import find_price_columns, table_returns
-from quotemill.operators.decode import usable_quotes
+from quotemill.operators.decode import only_years, usable_quotes
 from quotemill.operators.quality import record_type_counts
 from quotemill.operators.ranking import rank_all, top
 from quotemill.operators.reports import ranking_report, reports_by_screen, with_note
@@ -26,8 +27,6 @@ from quotemill.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-_NAMED_RECORD_TYPES = 20
-
 
 def _publish_top(stats: DataFrame, screen: Screen, top_n: int, output_dir: str | None) -> Result:
     ranked = screened_top(stats, screen, top_n)
@@ -48,7 +47,7 @@ def screened_top_returns(
 ) -> Result:
     """Rank the liquid tickers of a table of quotes, and save a CSV and a report."""
     screen = Screen(min_first_price, min_days, min_volume, LIQUID.positive)
-    quotes = read_usable_quotes(spark, input_path, year=year, line_column=line_column)
+    quotes = read_usable_quotes(spark, input_path, years=only_years(year), line_column=line_column)
     return _publish_top(stats_of_year(quotes, year), screen, top_n, output_dir)
 
 
@@ -65,7 +64,7 @@ def active_top_returns(
 ) -> Result:
     """Rank the tickers of a table of quotes that really traded, penny stocks included."""
     screen = replace(ACTIVE, min_days=min_days, min_volume=min_volume)
-    quotes = read_usable_quotes(spark, input_path, year=year, line_column=line_column)
+    quotes = read_usable_quotes(spark, input_path, years=only_years(year), line_column=line_column)
     return _publish_top(stats_of_year(quotes, year), screen, top_n, output_dir)
 
 
@@ -80,17 +79,18 @@ def rank_all_returns(
 ) -> Result:
     """Rank every ticker of a raw-line Parquet table, unscreened, and export the ranking as CSV.
 
-    The report previews the first rows, and its header counts the lines of the commonest record
-    types. The counts of all types are saved as ``record_types``.
+    The report previews the first rows, and its header counts the lines of every record type.
+    These counts are also saved as ``record_types``.
     """
     lines = read_parquet_lines(spark, input_path, line_column)
-    stats = stats_of_year(usable_quotes(lines, year=year), year)
+    stats = stats_of_year(usable_quotes(lines, years=only_years(year)), year)
     ranked = checkpoint(rank_all(stats.select("ticker", "return_pct")))
     types = checkpoint(record_type_counts(lines.select("line")))
-    commonest = dict(types.orderBy(F.desc("line_count"), "record_type").take(_NAMED_RECORD_TYPES))
-    log.info("Lines per record type: %s", commonest)
+    # A record type has two characters, which bounds this list.
+    counts = ordered_list(F.format_string("'%s': %d", "record_type", "line_count"), "record_type")
+    note = F.concat(F.lit("Lines per record type: "), F.array_join(counts, ", "))
     report = ranking_report(ranked.where(F.col("rank") <= preview), UNSCREENED)
-    report = with_note(report, f"Lines per record type: {commonest}")
+    report = with_note(report, types.agg(note).scalar())
     if output_dir is not None:
         write_csv(ranked, join(output_dir, "ranking"))
         write_csv(types, join(output_dir, "record_types"))

@@ -121,7 +121,7 @@ def watchlist_reports(
     ``buckets`` folders by a hash of ``list_id``. :func:`find_reports` reads just the right one.
     """
     lists = parse_documents(read_parquet(spark, lists_path))
-    stats = year_stats(read_usable_quotes(spark, lines_path))
+    stats = year_stats(read_usable_quotes(spark, lines_path, years=[year_a, year_b]))
     bodies = checkpoint(list_reports(lists, stats, year_a, year_b))
     titles = {
         "ranking": f"best returns of {year_b}",

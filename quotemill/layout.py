@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -84,3 +85,8 @@ BAR_PRICES = ("open", "high", "low", "close")
 
 # How many characters of text precede the first number.
 LEADING_TEXT = FIELDS[NUMERIC_FIELDS[0]].start - 1
+
+
+def quote_prefixes(years: Iterable[int] = ()) -> list[str]:
+    """How the quote lines of any of ``years`` start, or without years all quote lines."""
+    return [f"{QUOTE_TYPE}{year:04d}" for year in years] or [QUOTE_TYPE]

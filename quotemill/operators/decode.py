@@ -6,7 +6,8 @@ Building these expressions takes thousands of calls from Python, so each is buil
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quotemill.functions.numbers import (
     implied_decimal,
 )
 from quotemill.functions.text import is_ascii, normalize_ticker, slice_trim, strip
-from quotemill.layout import FIELDS, LEADING_TEXT, QUOTE_TYPE, RECORD_LENGTH, Field, Kind
+from quotemill.layout import FIELDS, LEADING_TEXT, RECORD_LENGTH, Field, Kind, quote_prefixes
 
 ALL_FIELDS = tuple(FIELDS)
 CORE_FIELDS = ("trade_date", "ticker", "close")
@@ -49,10 +50,14 @@ def is_usable() -> Column:
     return F.col("trade_date").isNotNull() & F.col("close").isNotNull()
 
 
-def quote_records(lines: DataFrame, year: int | None = None) -> DataFrame:
-    """Keep the lines that are quotes, optionally of one year. The test reaches a Parquet scan."""
-    prefix = QUOTE_TYPE if year is None else f"{QUOTE_TYPE}{year:04d}"
-    return lines.where(F.col("line").startswith(prefix))
+def quote_records(lines: DataFrame, years: Sequence[int] = ()) -> DataFrame:
+    """Keep the lines that are quotes, of ``years`` if any. The test reaches a Parquet scan."""
+    return lines.where(reduce(or_, map(F.col("line").startswith, quote_prefixes(years))))
+
+
+def only_years(*years: int | None) -> tuple[int, ...]:
+    """The years to read for some periods; none, meaning all, if a period isn't limited to one."""
+    return () if None in years else years
 
 
 def in_markets(lines: DataFrame, *markets: str) -> DataFrame:
@@ -73,12 +78,12 @@ def decode_quotes(
 
 
 def usable_quotes(
-    lines: DataFrame, fields: Sequence[str] = ACTIVITY_FIELDS, year: int | None = None
+    lines: DataFrame, fields: Sequence[str] = ACTIVITY_FIELDS, years: Sequence[int] = ()
 ) -> DataFrame:
     """The quotes that have a date and a close, with ticker, date, close and ``fields`` decoded."""
     names = [name for name in ALL_FIELDS if name in (*CORE_FIELDS, *fields)]
     _require_known(fields)
-    quotes = _with_fields(quote_records(lines, year), names)
+    quotes = _with_fields(quote_records(lines, years), names)
     # A filter would be pushed below the projection and decode its fields a second time.
     return quotes.select(*lines.columns, F.inline(F.when(is_usable(), F.array(F.struct(*names)))))
 

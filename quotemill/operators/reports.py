@@ -70,7 +70,7 @@ def ranking_report(ranked: DataFrame, screen: Screen, keys: Sequence[str] = ())
     return render(ranked, ranking_line(), title, keys)
 
 
-def with_note(report: DataFrame, note: str) -> DataFrame:
+def with_note(report: DataFrame, note: Column | str) -> DataFrame:
     """Add a line to a report's header."""
     return report.withColumn("header", F.concat_ws("\n", "header", F.lit(note)))
 

@@ -52,4 +52,4 @@ def quarter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickers appeared, vanished or only crossed the screen between the two years."""
-    return churn(inputs.stats(spark, data_dir), PREVIOUS_YEAR, YEAR, COMPARABLE)
+    return churn(inputs.stats_of_both_years(spark, data_dir), PREVIOUS_YEAR, YEAR, COMPARABLE)

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import before_utc_date
 from quotemill.jobs import ingestion as jobs
 from quotemill.jobs import loads
-from quotemill.jobs.outputs import report_unreadable
+from quotemill.jobs.outputs import readable_lines
 from quotemill.operators.versions import QUOTE_KEY
 from quotemill.plans import inputs
 from quotemill.plans.inputs import SECOND_LOAD_FROM, lines_path
-from quotemill.sources.quote_files import file_lines
 from quotemill.sources.tables import read_table, table_path
 from quotemill.workspace import scratch_folder
 
@@ -22,8 +21,7 @@ from quotemill.workspace import scratch_folder
 def read_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of all ZIP, Parquet and text quote files; unreadable ones are reported."""
     files = read_table(spark, data_dir, "quote_files")
-    report_unreadable(files, scratch_folder(spark, "quote-files"))
-    return file_lines(files)
+    return readable_lines(files, scratch_folder(spark, "quote-files"))
 
 
 def archives_to_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,14 @@ def stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_stats(quotes(spark, data_dir))
 
 
+def stats_of_both_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of the previous year and of the year, without decoding any other."""
+    return year_stats(usable_quotes(lines(spark, data_dir), years=[PREVIOUS_YEAR, YEAR]))
+
+
 def stats_in(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The six statistics per ticker in one year, without decoding any other."""
-    return stats_of_year(usable_quotes(lines(spark, data_dir), year=year), year)
+    return stats_of_year(usable_quotes(lines(spark, data_dir), years=[year]), year)
 
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:

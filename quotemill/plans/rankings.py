@@ -95,7 +95,7 @@ def top_returns_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_returns_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-to-date top ten at each month's end, from the lines that had arrived by then."""
-    quotes = usable_quotes(inputs.lines(spark, data_dir), year=YEAR)
+    quotes = usable_quotes(inputs.lines(spark, data_dir), years=[YEAR])
     return screened_top(year_to_date_stats(quotes, YEAR), LIQUID, within=["as_of"])
 
 

@@ -49,7 +49,7 @@ def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each saved list did in each of the two years, with its best and worst ticker."""
-    lists, stats = inputs.lists(spark, data_dir), inputs.stats(spark, data_dir)
+    lists, stats = inputs.lists(spark, data_dir), inputs.stats_of_both_years(spark, data_dir)
     return returns.list_returns(lists, stats, [PREVIOUS_YEAR, YEAR])
 
 

@@ -7,20 +7,20 @@ names are refused all the same. Archives within archives stay closed.
 from __future__ import annotations
 
 import hashlib
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
 from quotemill.sources.landing import BLOCK_BYTES, Unreadable, expand_files, open_file, reading
-from quotemill.sources.record_blocks import BLOCK_SCHEMA, record_blocks
+from quotemill.sources.record_blocks import BLOCK_SCHEMA, Opener, record_blocks
 
 TABLE_SUFFIXES = (".csv", ".txt")
 
 _ARCHIVE = ["archive_id", "file_path"]
-_MEMBER_SCHEMA = "member_no int, member_path string, status string, size_bytes long, sha256 string"
+_MEMBER_SCHEMA = "member_no int, member_path string, status string"
 
 
 def member_chunks(archives: DataFrame, chunk_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -30,12 +30,21 @@ def member_chunks(archives: DataFrame, chunk_bytes: int = BLOCK_BYTES) -> DataFr
     that can't be opened has a single row with ``member_no`` 0 and the status 'unreadable'.
     """
 
-    def chunks(stream: BinaryIO) -> Iterator[dict]:
-        yield {"chunk_no": 0, "content": stream.read(chunk_bytes)}
-        for number, content in enumerate(iter(partial(stream.read, chunk_bytes), b""), 1):
-            yield {"chunk_no": number, "content": content}
-
-    schema = f"{_MEMBER_SCHEMA}, problem string, chunk_no int, content binary"
+    def chunks(open_member: Opener) -> Iterator[dict]:
+        # A member is read to its checksum first, so that no part of a damaged one is passed on.
+        try:
+            with reading(), open_member() as stream:
+                digest = hashlib.file_digest(stream, "sha256").hexdigest()
+                member = {"status": "extracted", "size_bytes": stream.tell(), "sha256": digest}
+        except Unreadable as problem:
+            yield {"status": "damaged", "problem": str(problem)}
+            return
+        with open_member() as stream:
+            for number in range(math.ceil(member["size_bytes"] / chunk_bytes) or 1):
+                yield member | {"chunk_no": number, "content": stream.read(chunk_bytes)}
+
+    details = "size_bytes long, sha256 string, problem string, chunk_no int, content binary"
+    schema = f"{_MEMBER_SCHEMA}, {details}"
     members = expand_files(archives, _ARCHIVE, partial(_members, ("",), chunks), schema)
     return members.fillna({"chunk_no": 0})
 
@@ -43,12 +52,13 @@ def member_chunks(archives: DataFrame, chunk_bytes: int = BLOCK_BYTES) -> DataFr
 def member_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The delimited members of all archives, as blocks of whole records.
 
-    Statuses are those of :func:`member_chunks`. An archive without such members has a single row
-    with ``member_no`` 0 and the status 'no_tables'.
+    A member is inflated once, so the ``problem`` of a damaged one may follow some of its blocks.
+    An archive that is 'unreadable' or has 'no_tables' has a single row with ``member_no`` 0.
     """
+    blocks = partial(record_blocks, block_bytes=block_bytes, delimiter=None)
 
     def tables(archive: dict) -> Iterator[dict]:
-        rows = _members(TABLE_SUFFIXES, partial(record_blocks, block_bytes=block_bytes), archive)
+        rows = _members(TABLE_SUFFIXES, blocks, archive)
         problem = f"The archive has no {' or '.join(TABLE_SUFFIXES)} member"
         yield next(rows, {"member_no": 0, "status": "no_tables", "problem": problem})
         yield from rows
@@ -57,7 +67,7 @@ def member_blocks(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
 
 def _members(
-    suffixes: tuple[str, ...], cut: Callable[[BinaryIO], Iterable[dict]], file: dict
+    suffixes: tuple[str, ...], cut: Callable[[Opener], Iterable[dict]], file: dict
 ) -> Iterator[dict]:
     try:
         with reading():
@@ -67,19 +77,10 @@ def _members(
         return
     for number, info in enumerate(archive.infolist(), 1):
         name = info.filename
-        if not name.endswith("/") and name.lower().endswith(suffixes):
-            member = {"member_no": number, "member_path": name} | _verify(archive, info)
-            pieces = cut(archive.open(info)) if member["status"] == "extracted" else [{}]
-            yield from (member | piece for piece in pieces)
-
-
-def _verify(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> dict:
-    """Read a member to its checksum, so that no part of a damaged one is ever passed on."""
-    if info.filename.startswith("/") or ".." in info.filename.split("/"):
-        return {"status": "unsafe", "problem": "The name leads out of the archive's folder"}
-    try:
-        with reading(), archive.open(info) as stream:
-            digest = hashlib.file_digest(stream, "sha256").hexdigest()
-            return {"status": "extracted", "size_bytes": stream.tell(), "sha256": digest}
-    except Unreadable as problem:
-        return {"status": "damaged", "problem": str(problem)}
+        if name.endswith("/") or not name.lower().endswith(suffixes):
+            continue
+        if name.startswith("/") or ".." in name.split("/"):
+            pieces = [{"status": "unsafe", "problem": "The name leads out of the archive's folder"}]
+        else:
+            pieces = cut(partial(archive.open, info))
+        yield from ({"member_no": number, "member_path": name} | piece for piece in pieces)

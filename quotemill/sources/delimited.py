@@ -10,20 +10,21 @@ quotes. Empty lines are skipped, and the first record is the header.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import parse_integer, parse_number
 from quotemill.functions.text import LATIN_1, from_latin_1
-from quotemill.sources.dialects import is_utf_8, with_dialect
+from quotemill.sources.dialects import is_utf_8
 from quotemill.sources.landing import BLOCK_BYTES
 from quotemill.sources.record_blocks import QUOTED_FIELD, file_blocks
 from quotemill.workspace import checkpoint, deal_out
 
 _FILE_KEYS, _FILE_LABELS = ["file_id"], ["file_path"]
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,28 @@ class DelimitedTables:
     def blocks_with(self, details: DataFrame, blocks_per_part: int = 1) -> DataFrame:
         """Join rows derived from ``files`` to their blocks, without gathering a large file's.
 
-        Consecutive blocks form a part, numbered by ``part_no``, and stay in one partition.
+        Consecutive blocks form a part, numbered by ``part_no``, and stay in one partition. If the
+        files' headers are small enough to broadcast, only parts of several blocks are shuffled.
         """
 
         def part_of(block_no: Column) -> Column:
             return (block_no / blocks_per_part).cast("int")
 
         part = [*self.keys, "part_no"]
-        blocks = deal_out(self.blocks.withColumn("part_no", part_of(F.col("block_no"))), *part)
-        part_no = F.explode(F.sequence(F.lit(0), part_of(F.col("block_count") - 1)))
-        return blocks.join(details.withColumn("part_no", part_no).hint("merge"), part)
+        blocks = self.blocks.withColumn("part_no", part_of(F.col("block_no")))
+        if self._described_bytes > _MAX_BROADCAST_BYTES:
+            part_no = F.explode(F.sequence(F.lit(0), part_of(F.col("block_count") - 1)))
+            details = details.withColumn("part_no", part_no).hint("merge")
+            return deal_out(blocks, *part).join(details, part)
+        joined = blocks.join(F.broadcast(details), self.keys)
+        if blocks_per_part == 1:
+            return joined
+        alone = F.col("block_count") == 1
+        return joined.where(alone).union(deal_out(joined.where(~alone), *part))
+
+    @cached_property
+    def _described_bytes(self) -> int:
+        return self.files.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
     def column_profile(self) -> DataFrame:
         """Name, ``kind``, counts and extremes of every column of the good files.
@@ -110,40 +123,29 @@ def parse_files(
 ) -> DelimitedTables:
     """Parse a table of files, guessing each one's encoding and delimiter unless they are stated."""
     blocks = file_blocks(files, encoding, delimiter, block_bytes)
-    return parse_blocks(blocks, _FILE_KEYS, _FILE_LABELS, delimiter)
+    return parse_blocks(blocks, _FILE_KEYS, _FILE_LABELS)
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Just the ``files`` of :func:`parse_files`, which spares storing any records."""
-    parsed = _parsed_blocks(file_blocks(files), _FILE_KEYS, _FILE_LABELS, None)
+    parsed = _parsed_blocks(file_blocks(files), _FILE_KEYS, _FILE_LABELS)
     return _verdicts(parsed, _FILE_KEYS, _FILE_LABELS)
 
 
-def parse_blocks(
-    blocks: DataFrame, keys: list[str], labels: list[str], delimiter: str | None = None
-) -> DelimitedTables:
+def parse_blocks(blocks: DataFrame, keys: list[str], labels: list[str]) -> DelimitedTables:
     """Parse blocks into records, once, and check the files. ``labels`` are kept per file."""
-    if delimiter is not None and not re.fullmatch(r"[\x00-\x7f](?<![\"\r\n0-9A-Za-z])", delimiter):
-        raise ValueError(f"A delimiter is one ASCII punctuation or control sign, not {delimiter!r}")
-    parsed = checkpoint(_parsed_blocks(blocks, keys, labels, delimiter))
+    parsed = checkpoint(_parsed_blocks(blocks, keys, labels))
     files = checkpoint(_verdicts(parsed, keys, labels))
     return DelimitedTables(keys, files, parsed.select(*keys, "block_no", "records"))
 
 
-def _parsed_blocks(
-    blocks: DataFrame, keys: list[str], labels: list[str], delimiter: str | None
-) -> DataFrame:
+def _parsed_blocks(blocks: DataFrame, keys: list[str], labels: list[str]) -> DataFrame:
     """Each block's data records, its widest record and its problem, and the first one's header."""
     # Parsing costs far more than this shuffle, which spreads a large file over the cluster.
-    blocks = with_dialect(deal_out(blocks, *keys, "block_no"), "head")
-    if delimiter is not None:
-        blocks = blocks.withColumn("delimiter", F.lit(delimiter))
-
+    blocks = deal_out(blocks, *keys, "block_no")
     body, records, opens_file = F.col("body"), F.col("records"), F.col("block_no") == 0
     latin_text = F.when(F.col("encoding") == LATIN_1, from_latin_1(body))
-    flaw = F.when(F.col("text").isNull(), "The text is not valid UTF-8 throughout").when(
-        F.exists(records, F.isnull), "A quoted field is not closed where it ends"
-    )
+    flaw = F.when(F.col("text").isNull(), "The text is not valid UTF-8 throughout")
     return (
         blocks.withColumn("text", latin_text.when(is_utf_8(body), body.cast("string")))
         .withColumn("records", _records(F.col("text"), F.col("delimiter")))
@@ -176,7 +178,7 @@ def _verdicts(parsed: DataFrame, keys: list[str], labels: list[str]) -> DataFram
 
 
 def _records(text: Column, delimiter: Column) -> Column:
-    """Split text into records and fields. A record with a badly quoted field is null."""
+    """Split text, whose quoting has been checked, into records and fields."""
     separator = F.concat(F.lit("\\"), delimiter)
 
     def pattern(template: str) -> Column:
@@ -193,10 +195,9 @@ def _records(text: Column, delimiter: Column) -> Column:
 
     def fields(record: Column) -> Column:
         terminated = F.concat(record, delimiter)
-        well_formed = F.regexp_like(terminated, pattern(rf"\A(?:{good_field}<SEP>)*+\z"))
         found = F.regexp_extract_all(terminated, pattern(rf"({good_field})<SEP>"), 1)
         plain = F.when(~record.contains('"'), F.split(record, separator))
-        return plain.when(well_formed, F.transform(found, unquote))
+        return plain.otherwise(F.transform(found, unquote))
 
     plain_lines = F.array_remove(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"), "")
     lines = F.when(text.contains('"'), F.regexp_extract_all(text, record_pattern, 0))

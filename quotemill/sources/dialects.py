@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from codecs import BOM_UTF8
+import re
+from codecs import BOM_UTF8, utf_8_decode
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from quotemill.functions.text import LATIN_1, UTF_8, from_latin_1
+from quotemill.functions.text import LATIN_1, UTF_8
 
 # How much of a file decides its encoding and its delimiter, and the delimiters by preference.
 SAMPLE_BYTES = 8192
 SAMPLE_CHARACTERS = 2000
 DELIMITERS = (",", ";", "\t", "|")
+# One byte more than the sample tells whether the file goes on.
+HEAD_BYTES = SAMPLE_BYTES + 1
 
 # Every valid beginning of a UTF-8 character is completed by one of these.
 _CHARACTER_ENDINGS = (b"\x80", b"\x80\x80", b"\xbf\xbf", b"\x80\x80\x80", b"\xbf\xbf\xbf")
@@ -49,51 +55,42 @@ def encoding_profile(files: DataFrame) -> DataFrame:
     )
 
 
-def with_dialect(files: DataFrame, content_column: str = "content") -> DataFrame:
-    """Add ``encoding``, ``delimiter`` and the ``basis`` on which the delimiter was chosen.
+class Dialect(NamedTuple):
+    """How a file is written, and the ``basis`` on which its delimiter was chosen."""
+
+    encoding: str
+    delimiter: str
+    basis: str
+
+
+def dialect_of(head: bytes) -> Dialect:
+    """The dialect of a file that starts with these ``HEAD_BYTES``, for the task that has to cut it.
 
     A delimiter is 'consistent' if nine in ten of the sample's records hold it, outside quotes, as
     often as the first does. Failing that the first one 'present' is taken, and the 'default' last.
     """
-    content = F.col(content_column)
-    skipped = has_bom(content).cast("int") * len(BOM_UTF8)
-    sample = F.substring(content, skipped + 1, SAMPLE_BYTES - skipped)
-    decoded = F.when(F.col("encoding") == LATIN_1, from_latin_1(sample))
-    text = F.col("_text")
-
+    sample = head[:SAMPLE_BYTES].removeprefix(BOM_UTF8)
+    try:
+        encoding, (text, _) = UTF_8, utf_8_decode(sample, "strict", len(head) <= SAMPLE_BYTES)
+    except UnicodeDecodeError:
+        encoding, text = LATIN_1, sample.decode(LATIN_1)
     # A quoted stretch shrinks to one quote, which hides its delimiters and line breaks.
-    unquoted = F.regexp_replace(text.substr(1, SAMPLE_CHARACTERS), r'"[^"]*+("|\z)', '"')
-    pieces = F.split(F.replace(unquoted, F.lit("\r"), F.lit("\n")), "\n")
-    whole = F.size("_pieces") - (F.length(text) > SAMPLE_CHARACTERS).cast("int")
-    records = F.array_remove(F.slice("_pieces", 1, whole), "")
-
-    delimiters = F.lit(list(DELIMITERS))
-    choices = {
-        "consistent": F.get(F.filter(delimiters, _is_consistent), 0),
-        "present": F.get(F.filter(delimiters, lambda candidate: text.contains(candidate)), 0),
-        "default": F.when(text.isNotNull(), DELIMITERS[0]),
-    }
-    found = {basis: F.col("_choices")[index] for index, basis in enumerate(choices)}
-    bases = [F.when(choice.isNotNull(), basis) for basis, choice in found.items()]
-    return (
-        files.withColumn("encoding", guess_encoding(content))
-        .withColumn("_text", decoded.otherwise(F.make_valid_utf8(sample.cast("string"))))
-        .withColumn("_pieces", pieces)
-        .withColumn("_records", records)
-        .withColumn("_choices", F.array(*choices.values()))
-        .select(
-            *files.columns,
-            "encoding",
-            F.coalesce(*found.values()).alias("delimiter"),
-            F.coalesce(*bases).alias("basis"),
-        )
-    )
+    pieces = re.split("[\r\n]", re.sub(r'"[^"]*"?', '"', text[:SAMPLE_CHARACTERS]))
+    records = list(filter(None, pieces[:-1] if len(text) > SAMPLE_CHARACTERS else pieces))
+    for delimiter in DELIMITERS:
+        counts = [record.count(delimiter) for record in records]
+        if any(counts[:1]) and counts.count(counts[0]) * 10 >= len(counts) * 9:
+            return Dialect(encoding, delimiter, "consistent")
+    present = (Dialect(encoding, sign, "present") for sign in DELIMITERS if sign in text)
+    return next(present, Dialect(encoding, DELIMITERS[0], "default"))
+
 
+def with_dialect(files: DataFrame) -> DataFrame:
+    """Add the fields of each file's :class:`Dialect`; null without content. Only heads move."""
+    fields = pa.struct(dict.fromkeys(Dialect._fields, pa.string()))
 
-def _is_consistent(delimiter: Column) -> Column:
-    def occurrences(record: Column) -> Column:
-        return F.octet_length(record) - F.octet_length(F.replace(record, delimiter))
+    def dialects(heads: pa.Array) -> pa.Array:
+        return pa.array([None if h is None else dialect_of(h) for h in heads.to_pylist()], fields)
 
-    expected = occurrences(F.get("_records", 0))
-    agreeing = F.filter("_records", lambda record: occurrences(record) == expected)
-    return (expected > 0) & (F.size(agreeing) * 10 >= F.size("_records") * 9)
+    found = F.arrow_udf(dialects, from_arrow_type(fields))(F.substring("content", 1, HEAD_BYTES))
+    return files.withColumns({name: found[name] for name in Dialect._fields})

@@ -3,7 +3,7 @@
 A table of files has an id, ``file_path`` and the bytes in ``content``. The id may be of any
 orderable type; for the files of a folder it is their path. Such tables also have ``size``, which
 scans can select by without reading, and ``location``, which stands in for the content of a file
-too large to hold in a row.
+that the task has to open itself: one too large to hold in a row, or one that Spark won't scan.
 
 Python does only what Spark has no reader for: it opens archives and cuts the bytes into blocks of
 bounded size. All parsing of the blocks happens in Spark.
@@ -12,6 +12,7 @@ bounded size. All parsing of the blocks happens in Spark.
 from __future__ import annotations
 
 import io
+import json
 import lzma
 import re
 import struct
@@ -20,9 +21,10 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
+from time import time_ns
 from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,7 +35,7 @@ from pyspark.sql.types import StructType
 
 from quotemill import filesystem
 from quotemill.sources.tables import read_parquet
-from quotemill.workspace import checkpoint
+from quotemill.workspace import checkpoint, deal_out, scratch_folder
 
 # A block becomes one row, which parsing makes several times larger.
 BLOCK_BYTES = 128 * 2**10
@@ -41,6 +43,8 @@ MAX_INLINE_BYTES = 16 * 2**20
 FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 _BATCH_BYTES = 4 * 2**20
+# The markers, checksums and unfinished work that Spark and Hadoop leave beside data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc")
 
 # How the ZIP and Parquet libraries say that bytes aren't what they should be.
 _FORMAT_ERRORS = (
@@ -60,12 +64,13 @@ class Unreadable(Exception):
     """A file's bytes are damaged or not of the expected kind."""
 
 
+class StorageError(Exception):
+    """A file's bytes couldn't be fetched. This fails the task, so that the file isn't skipped."""
+
+
 @contextmanager
 def reading() -> Iterator[None]:
-    """Turn complaints about a file's bytes into :class:`Unreadable`.
-
-    Errors of the storage itself pass, so that Spark retries the task rather than skip the file.
-    """
+    """Turn complaints about the bytes of a file from :func:`open_file` into :class:`Unreadable`."""
     try:
         yield
     except _FORMAT_ERRORS as error:
@@ -84,23 +89,75 @@ def read_landing(
     """The files at ``path``: one file, a folder of any depth, or if ``packed`` a table of files."""
     if packed:
         return read_parquet(spark, path)
+    listing = _scan_folder(spark, path)
+    files = folder_files(listing, id_column, max_inline_bytes)
+    return files.unionByName(_unscanned(listing, path).withColumnRenamed("file_id", id_column))
+
+
+def unscanned_files(spark: SparkSession, path: str) -> DataFrame:
+    """The table of those files at ``path`` that Spark's own scans and streams pass over in silence.
+
+    These are the empty ones, and those with a name on their path that starts with ``_`` or ``.``.
+    """
+    return _unscanned(_scan_folder(spark, path), path)
+
+
+def _scan_folder(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listing = reader.load(filesystem.require(spark, path))
-    return folder_files(_with_empty_files(listing), id_column, max_inline_bytes)
-
-
-def _with_empty_files(listing: DataFrame) -> DataFrame:
-    """Add the files of zero bytes, such as failed downloads, which Spark lists but doesn't scan."""
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in listing.inputFiles()]
-    if len(paths) == listing.count():
-        return listing
-    listed = listing.sparkSession.createDataFrame(pa.table({"path": paths}))
-    unscanned = listed.join(listing, "path", "left_anti")
-    return listing.union(
-        checkpoint(unscanned.select("path", F.current_timestamp(), F.lit(0), F.lit(b"")))
+    return reader.load(filesystem.require(spark, path))
+
+
+def _unscanned(listing: DataFrame, path: str) -> DataFrame:
+    spark, schema = listing.sparkSession, "path string, millis long, size long"
+    hidden = map(_described, _hidden_files(spark, str(path)))
+    first_hidden = list(islice(hidden, 1))
+    if first_hidden or filesystem.count_input_files(listing) > listing.count():
+        folder = scratch_folder(spark, "listing")
+        hidden_path, listed_path = (filesystem.join(folder, name) for name in ("hidden", "listed"))
+        filesystem.write_lines(spark, hidden_path, chain(first_hidden, hidden))
+        filesystem.write_input_files(listing, listed_path)
+        uri = F.regexp_replace(F.replace("value", F.lit("+"), F.lit("%2B")), r"\A(\w+):///", "$1:/")
+        listed = spark.read.text(listed_path).select(F.url_decode(uri), F.lit(None), F.lit(0))
+        known = spark.read.json(hidden_path, schema).union(listed).groupBy("path").max()
+        found = known.toDF("path", "millis", "size").join(listing, "path", "left_anti")
+        found = checkpoint(deal_out(found, "path"))
+    else:
+        found = spark.createDataFrame([], schema).limit(0)
+    is_empty = F.col("size") == 0
+    return found.select(
+        F.col("path").alias("file_id"),
+        F.col("path").alias("file_path"),
+        F.timestamp_millis(F.coalesce("millis", F.lit(time_ns() // 10**6))).alias("received_at"),
+        "size",
+        F.when(is_empty, F.lit(b"")).alias("content"),
+        F.when(~is_empty, F.col("path")).alias("location"),
     )
 
 
+def _hidden_files(spark: SparkSession, pattern: str) -> Iterator[filesystem.Entry]:
+    """The files in or at hidden names, found level by level without fetching any visible name."""
+
+    def files_in(entries: Iterable[filesystem.Entry]) -> Iterator[filesystem.Entry]:
+        for entry in entries:
+            if _BOOKKEEPING.fullmatch(entry.name):
+                continue
+            if entry.is_folder:
+                yield from files_in(filesystem.entries_in(spark, entry.path))
+            else:
+                yield entry
+
+    named = (entry for entry in filesystem.matches(spark, pattern) if not entry.is_folder)
+    yield from files_in(file for file in named if file.name.startswith(("_", ".")))
+    while any(filesystem.matches(spark, pattern)):
+        yield from files_in(filesystem.matches(spark, filesystem.join(pattern, "[_.]*")))
+        pattern = filesystem.join(pattern, "[^_.]*")
+
+
+def _described(file: filesystem.Entry) -> str:
+    modified, size = file.status.getModificationTime(), file.status.getLen()
+    return json.dumps({"path": file.path, "millis": modified, "size": size})
+
+
 def folder_files(
     listing: DataFrame, id_column: str = "file_id", max_inline_bytes: int = MAX_INLINE_BYTES
 ) -> DataFrame:
@@ -124,11 +181,48 @@ def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe="/:@"))
 
 
+class _StoredFile(io.RawIOBase):
+    """A file in storage. Whatever goes wrong in reaching it is a :class:`StorageError`.
+
+    The position is kept here, so that the wild offsets in a damaged file never reach the storage.
+    """
+
+    def __init__(self, location: str) -> None:
+        self._location, self._position = location, 0
+        with self._fetching():
+            system, path = task_filesystem(location)
+            self._file = system.open_input_file(path)
+            self._size = self._file.size()
+
+    @contextmanager
+    def _fetching(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            raise StorageError(f"Could not fetch {self._location}: {error}") from error
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = max((0, self._position, self._size)[whence] + offset, 0)
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = max(min(len(buffer), self._size - self._position), 0)
+        with self._fetching():
+            buffer[:count] = self._file.read_at(count, self._position) if count else b""
+        self._position += count
+        return count
+
+
 def open_file(row: dict) -> BinaryIO:
     """The bytes of one row of a table of files, as a seekable stream."""
     if row.get("location") is not None:
-        system, path = task_filesystem(row["location"])
-        return system.open_input_file(path)
+        return io.BufferedReader(_StoredFile(row["location"]), _BATCH_BYTES)
     if row["content"] is None:
         raise Unreadable("The file has no content")
     return io.BytesIO(row["content"])
@@ -137,16 +231,17 @@ def open_file(row: dict) -> BinaryIO:
 def line_blocks(stream: BinaryIO, block_bytes: int, already_read: bytes = b"") -> Iterator[bytes]:
     """Cut text into blocks of about ``block_bytes`` that end where a line ends."""
     sources = io.BytesIO(already_read), stream
-    block = b""
+    block, end = bytearray(), 0
     for more in chain(*(iter(partial(source.read, block_bytes), b"") for source in sources)):
-        # A carriage return in the last place may be the first half of a CRLF.
-        end = max(block.rfind(b"\n"), block.rfind(b"\r", 0, -1)) + 1
         if end and len(block) >= block_bytes:
-            yield block[:end]
-            block = block[end:]
+            yield bytes(block[:end])
+            block, end = block[end:], 0
+        searched = max(len(block) - 1, 0)
         block += more
+        # A carriage return in the last place may be the first half of a CRLF.
+        end = max(end, block.rfind(b"\n", searched) + 1, block.rfind(b"\r", searched, -1) + 1)
     if block:
-        yield block
+        yield bytes(block)
 
 
 def expand_files(
@@ -180,5 +275,5 @@ def expand_files(
 
 def _weight(value: object) -> int:
     if isinstance(value, list):
-        return sum(map(len, value)) + 8 * len(value)
+        return sum(map(len, filter(None, value))) + 8 * len(value)
     return len(value) if isinstance(value, (bytes, str)) else 8

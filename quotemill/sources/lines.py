@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from quotemill import filesystem
 from quotemill.functions.text import column_named, from_latin_1
 from quotemill.layout import FIELDS
+from quotemill.operators.joins import MAX_BROADCAST_ROWS
 from quotemill.sources.tables import read_parquet, with_source_order
+from quotemill.workspace import checkpoint
 
 # Columns that describe a line's delivery. They are kept if a table has them.
 _DELIVERY_COLUMNS = ("line_id", "file_id", "line_no", "file_name", "received_at")
@@ -26,6 +29,24 @@ def in_source_order(table: DataFrame) -> DataFrame:
     return with_source_order(table, "line_id")
 
 
+def with_short_line_id(lines: DataFrame) -> DataFrame:
+    """Where ``line_id`` is a file's name and a number, put the file's rank in place of its name.
+
+    The order stays the same, and statistics can follow two numbers without sorting. Ranks hold for
+    this table alone, so they are not for storing. Names stay if they are too many to broadcast.
+    """
+    kind = lines.schema["line_id"].dataType
+    if [field.dataType for field in getattr(kind, "fields", ())] != [StringType(), LongType()]:
+        return lines
+    file, number = (F.col("line_id")[name] for name in kind.names)
+    files = checkpoint(lines.select(file.alias("_file")).distinct())
+    if files.count() > MAX_BROADCAST_ROWS:
+        return lines
+    ranks = files.withColumn("_rank", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    ranked = lines.join(F.broadcast(ranks), file.eqNullSafe(F.col("_file")))
+    return ranked.withColumn("line_id", F.struct("_rank", number)).select(*lines.columns)
+
+
 def raw_lines(table: DataFrame, line_column: str | None = None) -> DataFrame:
     """The raw lines of a freshly read Parquet table, whatever their column is called.
 

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import zipfile
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.text import has_suffix
+from quotemill.layout import quote_prefixes
 from quotemill.sources.landing import (
     BLOCK_BYTES,
     Unreadable,
@@ -26,12 +28,9 @@ from quotemill.sources.landing import (
     open_file,
     reading,
 )
-from quotemill.workspace import deal_out, shuffle_partitions
+from quotemill.workspace import deal_out, store
 
-SMALL_FILE_BYTES = 2**20
-
-_LARGEST_SHARE_BYTES = 256 * 2**20
-_BLOCK_SCHEMA = "start long, lines array<string>"
+_BLOCK_SCHEMA = "start long, lines array<string>, line_count long, problem string"
 _PARQUET_BLOCK_ROWS = 1024
 _BLOCKS_IN_MEMORY = 256
 
@@ -43,51 +42,67 @@ def file_kind() -> Column:
     return kind.otherwise("text")
 
 
-def file_lines(
-    files: DataFrame, block_bytes: int = BLOCK_BYTES, small_file_bytes: int = SMALL_FILE_BYTES
-) -> DataFrame:
-    """``file_id``, ``line_no`` and ``line`` for every line of every readable file.
+class Unpacked(NamedTuple):
+    """What one pass over quote files finds."""
+
+    lines: DataFrame
+    """``file_id``, ``line_no`` and ``line``."""
+    files: DataFrame
+    """``file_id``, ``file_path``, ``file_kind``, ``line_count`` and any ``problem``."""
+
+    def unreadable(self) -> DataFrame:
+        """The files that gave no lines because they can't be read, with their ``problem``."""
+        return self.files.dropna(subset="problem").select("file_id", "file_path", "problem")
+
 
-    An archive can only be inflated from its start, by one task. If a file is more than a task's
-    share of the input, its blocks are therefore dealt out over the cluster, so that decoding and
-    all else runs in parallel. Other files, and all up to ``small_file_bytes``, skip that shuffle.
+def unpack_files(
+    files: DataFrame, years: Sequence[int] = (), block_bytes: int = BLOCK_BYTES
+) -> Unpacked:
+    """Read every file once, for its lines and its verdict. Given ``years``, keep just their quotes.
+
+    An archive can only be inflated from its start, by one task. The blocks are therefore kept as a
+    compressed table, which any number of tasks can decode and whose verdicts read without them.
     """
+    blocks = store(_file_blocks(files, years, block_bytes), "quote-blocks")
+    verdicts = blocks.dropna(subset="line_count").drop("start", "lines")
+    return Unpacked(_numbered_lines(blocks), verdicts)
 
-    def blocks_of(some_files: DataFrame) -> DataFrame:
-        kinds = some_files.withColumn("file_kind", file_kind())
-        read = partial(_numbered_blocks, block_bytes)
-        return expand_files(kinds, ["file_id", "file_kind"], read, _BLOCK_SCHEMA)
-
-    size = F.col("size") if "size" in files.columns else F.length("content")
-    total, largest = (value or 0 for value in files.agg(F.sum(size), F.max(size)).first())
-    share = min(total // shuffle_partitions(files.sparkSession), _LARGEST_SHARE_BYTES)
-    limit = max(share, small_file_bytes)
-    blocks = blocks_of(files.where(size <= limit))
-    if largest > limit:
-        blocks = blocks.union(deal_out(blocks_of(files.where(size > limit)), "file_id", "start"))
-    lines = blocks.select("file_id", "start", F.posexplode("lines").alias("index", "line"))
-    return lines.select("file_id", (F.col("start") + F.col("index")).alias("line_no"), "line")
+
+def file_lines(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Just the lines of :func:`unpack_files`, lazily. A shuffle spreads those of a large file."""
+    blocks = _file_blocks(files, (), block_bytes).select("file_id", "start", "lines")
+    return _numbered_lines(deal_out(blocks, "file_id", "start"))
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Each file's kind and ``line_count``, and its ``problem`` if it is unreadable."""
-    return expand_files(
-        files.withColumn("file_kind", file_kind()),
-        ["file_id", "file_path", "file_kind"],
-        _inspect,
-        "line_count long, problem string",
-    )
+def _file_blocks(files: DataFrame, years: Sequence[int], block_bytes: int) -> DataFrame:
+    wanted = tuple(prefix.encode() for prefix in quote_prefixes(years)) if years else None
+    kinds, kept = files.withColumn("file_kind", file_kind()), ["file_id", "file_path", "file_kind"]
+    return expand_files(kinds, kept, partial(_read_file, block_bytes, wanted), _BLOCK_SCHEMA)
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that :func:`file_lines` skips, by name and with their ``problem``."""
-    suspects = files.where((file_kind() != "text") | F.col("content").isNull())
-    problems = inspect_files(suspects).where(F.col("problem").isNotNull())
-    return problems.select("file_id", "file_path", "problem")
+def _numbered_lines(blocks: DataFrame) -> DataFrame:
+    lines = blocks.select("file_id", "start", F.posexplode("lines").alias("index", "line"))
+    line_no = (F.col("start") + F.col("index")).alias("line_no")
+    return lines.dropna(subset="line").select("file_id", line_no, "line")
+
+
+def _read_file(block_bytes: int, wanted: tuple[bytes, ...] | None, file: dict) -> Iterator[dict]:
+    """A file's blocks and then its verdict. Lines that don't start as ``wanted`` become null."""
+    count = 0
+    try:
+        for lines in map(_lines, _sound_blocks(file, block_bytes)):
+            if wanted:
+                lines = [line if line.startswith(wanted) else None for line in lines]
+            if not wanted or any(lines):
+                yield {"start": count + 1, "lines": lines}
+            count += len(lines)
+        yield {"line_count": count}
+    except Unreadable as problem:
+        yield {"line_count": 0, "problem": str(problem)}
 
 
 def _blocks(file: dict, block_bytes: int) -> Iterator[bytes | pa.Array]:
-    with reading(), open_file(file) as stream:
+    with open_file(file) as stream, reading():
         if file["file_kind"] == "text":
             yield from line_blocks(stream, block_bytes)
         elif file["file_kind"] == "zip":
@@ -104,38 +119,20 @@ def _blocks(file: dict, block_bytes: int) -> Iterator[bytes | pa.Array]:
                 yield batch.column(0).cast(pa.string()).fill_null("")
 
 
-def _lines(block: bytes | pa.Array) -> list:
+def _lines(block: bytes | pa.Array) -> list[bytes]:
     if isinstance(block, bytes):
         # As bytes, text splits at CR and LF only. As a string it would also split at 0x85 and 0x0C.
         return block.decode("latin-1").encode("utf-8").splitlines()
-    return block.to_numpy(zero_copy_only=False).tolist()
-
-
-def _line_count(block: bytes | pa.Array) -> int:
-    return len(block.splitlines() if isinstance(block, bytes) else block)
+    return block.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def _sound_blocks(file: dict, block_bytes: int) -> Iterable[bytes | pa.Array]:
-    """All of a file's blocks or none. Damage may show only at the end, which takes a dry run."""
+    """All of a file's blocks, or an error before the first.
+
+    Damage may show only at the end, so a file too long to hold takes a dry run.
+    """
     blocks = _blocks(file, block_bytes)
     if file["file_kind"] == "text":
         return blocks
-    try:
-        held = list(islice(blocks, _BLOCKS_IN_MEMORY))
-        return _blocks(file, block_bytes) if deque(blocks, maxlen=1) else held
-    except Unreadable:
-        return []
-
-
-def _numbered_blocks(block_bytes: int, file: dict) -> Iterator[dict]:
-    start = 1
-    for lines in map(_lines, _sound_blocks(file, block_bytes)):
-        yield {"start": start, "lines": lines}
-        start += len(lines)
-
-
-def _inspect(file: dict) -> Iterator[dict]:
-    try:
-        yield {"line_count": sum(map(_line_count, _blocks(file, BLOCK_BYTES)))}
-    except Unreadable as problem:
-        yield {"line_count": 0, "problem": str(problem)}
+    held = list(islice(blocks, _BLOCKS_IN_MEMORY))
+    return _blocks(file, block_bytes) if deque(blocks, maxlen=1) else held

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.decode import ACTIVITY_FIELDS, CORE_FIELDS, is_usable, usable_quotes
-from quotemill.sources.lines import in_source_order, raw_lines
+from quotemill.sources.lines import in_source_order, raw_lines, with_short_line_id
 from quotemill.sources.tables import read_parquet
 
 
@@ -16,18 +16,18 @@ def read_usable_quotes(
     spark: SparkSession,
     path: str,
     fields: Sequence[str] = ACTIVITY_FIELDS,
-    year: int | None = None,
+    years: Sequence[int] = (),
     line_column: str | None = None,
 ) -> DataFrame:
-    """The quotes with a date and a close, optionally of one year, with at least ``fields``.
+    """The quotes with a date and a close, of ``years`` if any, with at least ``fields``.
 
     A decoded table is by far the cheaper input: only the needed columns and years are read.
     """
     table = read_parquet(spark, path)
     if line_column is not None or not {*CORE_FIELDS, *fields} <= set(table.columns):
-        return usable_quotes(raw_lines(table, line_column), fields, year)
+        return usable_quotes(with_short_line_id(raw_lines(table, line_column)), fields, years)
     quotes = in_source_order(table).where(is_usable())
-    if year is None:
+    if not years:
         return quotes
     stored_year = F.col("trade_year") if "trade_year" in table.columns else F.year("trade_date")
-    return quotes.where(stored_year == year)
+    return quotes.where(stored_year.isin(*years))

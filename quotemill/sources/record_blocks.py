@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from codecs import BOM_UTF8, IncrementalDecoder, getincrementaldecoder
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.sources.dialects import DELIMITERS, SAMPLE_BYTES
+from quotemill.sources.dialects import HEAD_BYTES, dialect_of
 from quotemill.sources.landing import (
     BLOCK_BYTES,
     Unreadable,
@@ -20,39 +22,67 @@ from quotemill.sources.landing import (
     reading,
 )
 
-BLOCK_SCHEMA = "problem string, block_no int, head binary, body binary"
+BLOCK_SCHEMA = "problem string, block_no int, encoding string, delimiter string, body binary"
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
-_TEXT = re.compile(rb"[^\r\n]")
+_UNCLOSED = "A quoted field is not closed where it ends"
 
+Opener = Callable[[], BinaryIO]
 
-def record_blocks(
-    stream: BinaryIO, block_bytes: int, delimiter: str | None = None
-) -> Iterator[dict]:
+
+def record_blocks(open_stream: Opener, block_bytes: int, delimiter: str | None) -> Iterator[dict]:
     """Cut a file into at least one block, never inside a quoted field or before the header.
 
-    Every block carries the file's ``head``, so that it can be parsed wherever it is sent. As the
-    delimiter isn't known yet, a cut has to be safe for each one that the head leaves possible.
+    The dialect is settled first and goes with every block, so that it can be parsed wherever it is
+    sent. If the file turns out damaged or badly quoted, the last row gives the ``problem``.
+    """
+    number = 0
+    try:
+        with reading(), open_stream() as stream:
+            head = stream.read(HEAD_BYTES)
+            encoding, guess, _ = dialect_of(head)
+            dialect = {"encoding": encoding, "delimiter": delimiter or guess}
+            scan = partial(_stretches, block_bytes=block_bytes, delimiter=delimiter or guess)
+            held, looked_ahead = bytearray(), False
+            for finishing, unfinished in scan(stream, head):
+                if finishing:
+                    if body := bytes(held + finishing).lstrip(b"\r\n"):
+                        yield dialect | {"block_no": number, "body": body}
+                        number += 1
+                    held.clear()
+                elif held and not looked_ahead:
+                    # Before holding on to a field longer than a block, make sure that it ends.
+                    with open_stream() as again:
+                        deque(scan(again, again.read(HEAD_BYTES)), maxlen=0)
+                    looked_ahead = True
+                held += unfinished
+            if not number:
+                yield dialect | {"block_no": 0, "body": b""}
+    except Unreadable as problem:
+        yield {"block_no": number, "problem": str(problem)}
+
+
+def _stretches(
+    stream: BinaryIO, head: bytes, block_bytes: int, delimiter: str
+) -> Iterator[tuple[bytes, bytes]]:
+    """Split each block of lines after its last whole record, and raise on a badly quoted field.
+
+    All that one block hands to the next is whether it ends inside quotes.
     """
-    head = stream.read(SAMPLE_BYTES + 1)
-    possible = [delimiter] if delimiter else [d for d in DELIMITERS if d.encode() in head]
-    number, held, may_end = 0, bytearray(), False
+    in_field = rf"[^{re.escape(delimiter)}\r\n]"
+    record = rf'(?:[^"\r\n]++|(?<={in_field})"|{QUOTED_FIELD}(?!{in_field}))*+'
+    pattern = re.compile(rf"(?:{record}(?:[\r\n]|\Z))*+({record}{QUOTED_FIELD[:-1]})?".encode())
+    reopening = b""
     for block in line_blocks(stream, block_bytes, head.removeprefix(BOM_UTF8)):
-        if may_end and _quotes_are_closed(held, possible or DELIMITERS):
-            yield {"block_no": number, "head": head, "body": bytes(held)}
-            number, held = number + 1, bytearray()
-        # Text that is still held ends in an open field, which only a further quote can close.
-        may_end = b'"' in block if _TEXT.search(held) else bool(_TEXT.search(block))
-        held += block
-    yield {"block_no": number, "head": head, "body": bytes(held)}
-
-
-def _quotes_are_closed(block: bytearray, delimiters: Sequence[str]) -> bool:
-    within_fields = (rf"(?<=[^{re.escape(delimiter)}\r\n])" for delimiter in delimiters)
-    return b'"' not in block or all(
-        re.fullmatch(rf'(?:[^"]++|{within_field}"|{QUOTED_FIELD})*+'.encode(), block)
-        for within_field in within_fields
-    )
+        end = 0 if reopening else len(block)
+        if b'"' in block:
+            if not (found := pattern.fullmatch(reopening + block)):
+                raise Unreadable(_UNCLOSED)
+            end = max(len(block) - len(found[1] or b""), 0)
+        yield block[:end], block[end:]
+        reopening = b'"' if end < len(block) else b""
+    if reopening:
+        raise Unreadable(_UNCLOSED)
 
 
 def file_blocks(
@@ -62,18 +92,18 @@ def file_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The blocks of a table of files. Files of a stated ``encoding`` are recoded to UTF-8."""
+    if delimiter is not None and not re.fullmatch(r"[\x00-\x7f](?<![\"\r\n0-9A-Za-z])", delimiter):
+        raise ValueError(f"A delimiter is one ASCII punctuation or control sign, not {delimiter!r}")
     try:
         decoder = encoding and getincrementaldecoder(encoding)
     except LookupError as error:
         raise ValueError(f"Unknown encoding: {encoding!r}") from error
 
     def blocks(file: dict) -> Iterator[dict]:
-        try:
-            with reading(), open_file(file) as stream:
-                text = _recoded(stream, decoder()) if decoder else stream
-                yield from record_blocks(text, block_bytes, delimiter)
-        except Unreadable as problem:
-            yield {"problem": str(problem)}
+        def open_stream() -> BinaryIO:
+            return _recoded(open_file(file), decoder()) if decoder else open_file(file)
+
+        return record_blocks(open_stream, block_bytes, delimiter)
 
     return expand_files(files, ["file_id", "file_path"], blocks, BLOCK_SCHEMA)
 

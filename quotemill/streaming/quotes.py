@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.filesystem import join
 from quotemill.functions.text import fingerprint
 from quotemill.jobs import Result
+from quotemill.jobs.outputs import report_problems
 from quotemill.operators.decode import CORE_FIELDS, decode_quotes, usable_quotes
 from quotemill.operators.markets import MARKET_DAY, TOTAL_FIELDS, daily_totals
 from quotemill.operators.reports import ranking_report
@@ -17,7 +18,8 @@ from quotemill.operators.screens import LIQUID, Screen, screened_top
 from quotemill.operators.stats import YEAR_KEYS, year_stats
 from quotemill.sinks.files import write_json_lines, write_parquet, write_reports
 from quotemill.sinks.store import AppendStore, MergeStore, by_month
-from quotemill.sources.quote_files import file_lines, unreadable_files
+from quotemill.sources.landing import unscanned_files
+from quotemill.sources.quote_files import unpack_files
 from quotemill.sources.tables import read_parquet
 from quotemill.streaming.runner import (
     FILES_SCHEMA,
@@ -27,6 +29,7 @@ from quotemill.streaming.runner import (
     run,
     store_changes,
 )
+from quotemill.workspace import scratch_scope
 
 
 def stream_quote_files(
@@ -38,14 +41,23 @@ def stream_quote_files(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> Result:
-    """Append the decoded ``quotes`` of files as they land, and record the ``unreadable`` ones."""
-    quotes_dir = join(output_dir, "quotes")
+    """Append the decoded ``quotes`` of files as they land, and record the ``unreadable`` ones.
+
+    A stream takes a file only under a name that doesn't start with ``_`` or ``.``, as such names
+    mark uploads in progress. Until they are renamed, these files are recorded as unreadable too.
+    """
+    quotes_dir, unreadable_dir = join(output_dir, "quotes"), join(output_dir, "unreadable")
 
     def append(files: DataFrame, load_id: str) -> None:
         # Each batch owns a partition, which a repeat of that batch replaces.
         load = f"load={load_id}"
-        write_parquet(decode_quotes(file_lines(files)).drop("line"), join(quotes_dir, load))
-        write_json_lines(unreadable_files(files), join(output_dir, "unreadable", load))
+        with scratch_scope():
+            unpacked = unpack_files(files)
+            write_parquet(decode_quotes(unpacked.lines).drop("line"), join(quotes_dir, load))
+            write_json_lines(unpacked.unreadable(), join(unreadable_dir, load))
+            if not packed:
+                waiting = _passed_over(unscanned_files(spark, input_path))
+                report_problems(waiting, join(unreadable_dir, "load=none"), "Files not taken")
 
     if packed:
         arrivals = parquet_stream(spark, input_path, FILES_SCHEMA, files_per_batch)
@@ -55,6 +67,13 @@ def stream_quote_files(
     return Result(read_parquet(spark, quotes_dir).drop("load"))
 
 
+def _passed_over(unscanned: DataFrame) -> DataFrame:
+    """The problems of the files that no batch brings: empty archives and tables, and hidden ones."""
+    hidden = F.lit("A name on its path starts with _ or . and so marks an unfinished upload")
+    empty = unpack_files(unscanned.where("size = 0")).unreadable()
+    return empty.union(unscanned.where("size > 0").select("file_id", "file_path", hidden))
+
+
 def stream_ticker_stats(
     spark: SparkSession,
     input_path: str,

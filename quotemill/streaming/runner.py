@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -60,14 +62,17 @@ def run(
 ) -> None:
     """Call ``handle`` with the new or changed rows of each batch and a name for that load.
 
-    A batch that was cut short comes again under the same name, which lets the stores skip it.
+    A batch that was cut short comes again under the same name, which lets the stores skip it. If
+    nothing has arrived, ``handle`` gets an empty batch, so that the job's tables exist anyway.
     """
+    # A stateful stream's own session has adaptive execution off. Starting each plan in the
+    # caller's session brings back the handling of skew for the joins and writes that follow.
+    nothing = stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+    caller, handled = copy_context(), Event()
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution off. Starting the plan in the
-        # caller's session brings back the handling of skew for the joins and writes that follow.
-        nothing = stream.sparkSession.createDataFrame([], batch.schema).limit(0)
-        handle(nothing.union(batch), f"batch-{batch_id}")
+        caller.run(handle, nothing.union(batch), f"batch-{batch_id}")
+        handled.set()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
@@ -81,3 +86,5 @@ def run(
         query.awaitTermination()
     finally:
         query.stop()
+    if not handled.is_set():
+        handle(nothing, "empty")

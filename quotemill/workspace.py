@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from quotemill import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -27,12 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder inside the shared folder, which lasts until the application ends."""
+    """A new folder inside the shared folder, which lasts for the application or its scope."""
     folder = filesystem.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    filesystem.make_temporary_folder(spark, folder)
+    remove = filesystem.make_temporary_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, as an endless stream has to."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are read more than once."""
     context = rows.sparkSession.sparkContext
@@ -41,6 +54,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in a scratch folder.
+
+    Unlike a checkpoint the table is compressed and can be split anew, and readers fetch only the
+    columns that they need.
+    """
+    spark = rows.sparkSession
+    path = filesystem.join(scratch_folder(spark, purpose), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session is set to shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -107,6 +107,22 @@ def test_the_full_ranking_is_in_order_across_its_files(scattered, awkward_folder
     assert counted == len(table_rows(awkward_folder, "quote_lines"))
 
 
+def test_the_report_counts_every_record_type(spark, tmp_path):
+    path = tmp_path / "raw.parquet"
+    path.write_bytes(parquet_bytes(line=[f"{kind:02}" for kind in range(100)]))
+    header = rankings.rank_all_returns(spark, str(path)).report.first().header
+    assert all(f"'{kind:02}': 1" in header for kind in range(100))
+
+
+def test_thresholds_reach_the_archive_ranking_and_the_movers(spark, tmp_path):
+    archive, output = tmp_path / "all.zip", tmp_path / "out"
+    archive.write_bytes(_archive([quote_line("A", f"{year}0102") for year in (2024, 2025)]))
+    ranked = ingestion.archives_to_top_returns(spark, str(archive), str(output), min_days=1)
+    paths = str(output / "lines"), str(tmp_path / "movers")
+    assert ranked.rows.count() == 2
+    assert comparisons.top_movers(spark, *paths, 2024, 2025, min_days=1).rows.count() == 1
+
+
 def test_comparing_an_archive_with_a_folder(spark, tmp_path):
     a, b, output = tmp_path / "A.ZIP", tmp_path / "b", tmp_path / "out"
     a.write_bytes(_archive(_year(2024, BOTH=600, GONE=1000)))

@@ -116,6 +116,14 @@ def test_a_correction_replaces_its_quote_but_adds_to_the_statistics(spark, tmp_p
     assert_same_rows(stats, [(2025, "AAAA3", 10.0, 12.0, 1, 2, 200, 20.0, "updated")])
 
 
+def test_a_file_that_cannot_be_fetched_is_not_noted_as_handled(spark, tmp_path):
+    schema = "file_id long, file_path string, location string"
+    files = spark.createDataFrame([(1, "a.zip", "nowhere://store/a.zip")], schema)
+    with pytest.raises(Exception, match="Could not fetch"):
+        loads.load_new_files(files, str(tmp_path))
+    assert not (tmp_path / "manifest").exists()
+
+
 def test_a_file_load_resumes_without_loading_anything_twice(spark, tmp_path):
     landing, store = tmp_path / "landing", str(tmp_path / "store")
     landing.mkdir()

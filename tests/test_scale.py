@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import markets, watchlist_returns, watchlists
 from quotemill.operators.joins import look_up
-from quotemill.plans import bars, quality, rankings, series, steps
+from quotemill.plans import bars, comparisons, ingestion, quality, rankings, series, steps
+from quotemill.plans import watchlists as lists
 from quotemill.sources.quote_files import file_lines
 from tests.support import MOMENT, frame, settings, zipped
 
 # The JVM leaves methods of more bytes than this to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
+FULL_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 @pytest.fixture
@@ -36,7 +38,7 @@ def skew_sensitive(scattered):
 
 
 def _final_plan(rows) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(rows.sparkSession, FULL_PLANS):
         rows.collect()
         plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.partition("== Initial Plan ==")[0]
@@ -59,6 +61,59 @@ def test_the_year_reaches_the_scan(spark, sample):
     assert "StringStartsWith(data,2024)" in plan and "StringStartsWith(data,2025)" in plan
 
 
+def _plans_run_by(query, spark, data_dir: str) -> list[str]:
+    """The plans of everything that a query runs, the writes of its job included."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        status = spark._jsparkSession.sharedState().statusStore()
+        latest = status.executionsList(max(status.executionsCount() - 40, 0), 40)
+        return [latest.apply(index) for index in range(latest.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    with settings(spark, {"spark.sql.ui.explainMode": "simple", **FULL_PLANS}):
+        query(spark, data_dir).collect()
+    plans = (e.physicalPlanDescription() for e in executions() if e.executionId() not in earlier)
+    return [plan.partition("== Initial Plan ==")[0] for plan in plans]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        comparisons.top_movers,
+        comparisons.ticker_churn,
+        lists.watchlist_returns,
+        lists.watchlist_reports,
+    ],
+)
+def test_both_years_of_a_comparison_reach_the_scan(spark, sample, query):
+    scans = re.findall("FileScan.*quote_lines.*", "\n".join(_plans_run_by(query, spark, sample)))
+    both = "Or(StringStartsWith(line,012024),StringStartsWith(line,012025))"
+    assert scans and all(both in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "query", [comparisons.compare_years, ingestion.read_quote_files, bars.archives_to_bars]
+)
+def test_one_scan_of_the_files_gives_both_lines_and_problems(spark, sample, query):
+    plans = "\n".join(_plans_run_by(query, spark, sample))
+    assert len(re.findall("FileScan.*quote_files.parquet", plans)) == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (series.daily_returns, "quote_lines"),
+        (bars.top_returns, "daily_bars"),
+        (ingestion.archives_to_top_returns, "/lines"),
+    ],
+)
+def test_nothing_is_sorted_before_the_first_shuffle(spark, sample, query, table):
+    (plan,) = (p for p in _plans_run_by(query, spark, sample) if re.search(f"FileScan.*{table}", p))
+    first_stage = plan.rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -144,4 +199,4 @@ def test_requests_for_a_single_list_and_ticker_are_spread_over_tasks(scattered):
 def test_the_lines_of_one_large_archive_are_spread_over_tasks(scattered):
     archive = zipped({"a.txt": b"01\n" * 9000})
     files = frame(scattered, "quote_files", [(1, "a.zip", MOMENT, archive)])
-    assert _largest_share(file_lines(files, block_bytes=100, small_file_bytes=10)) < 0.25
+    assert _largest_share(file_lines(files, block_bytes=100)) < 0.25

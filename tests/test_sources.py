@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import csv
 import errno
 import io
 import random
+import tracemalloc
+import zipfile
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
+from quotemill.sources import landing
+from quotemill.sources.archives import member_blocks, member_chunks
 from quotemill.sources.bars import read_bars
 from quotemill.sources.delimited import parse_files
 from quotemill.sources.landing import line_blocks, read_landing, reading
 from quotemill.sources.lines import read_parquet_lines, read_text_lines
-from quotemill.sources.quote_files import file_lines, unreadable_files
+from quotemill.sources.quote_files import file_lines, unpack_files
+from quotemill.sources.record_blocks import file_blocks, record_blocks
 from quotemill.sources.watchlists import parse_documents, read_documents
 from tests import brute_force
 from tests.awkward_tables import delimited_contents
@@ -43,8 +51,41 @@ def test_a_folder_of_mixed_files_in_small_blocks(spark, awkward_folder, tmp_path
             lines += [(f"file:{path}", *numbered) for numbered in enumerate(found or [], 1)]
             unreadable += [(f"file:{path}",)] if found is None else []
     files = read_landing(spark, str(tmp_path), max_inline_bytes=max_inline_bytes)
-    assert_same_rows(file_lines(files, block_bytes=3000, small_file_bytes=20_000), lines)
-    assert_same_rows(unreadable_files(files).select("file_path"), unreadable)
+    unpacked = unpack_files(files, block_bytes=3000)
+    assert_same_rows(unpacked.lines, lines)
+    assert_same_rows(unpacked.unreadable().select("file_path"), unreadable)
+    assert_same_rows(file_lines(files, block_bytes=3000), lines)
+    of_one_year = [row for row in lines if row[2].startswith("012024")]
+    assert_same_rows(unpack_files(files, [2024], block_bytes=3000).lines, of_one_year)
+
+
+def test_hidden_and_empty_files_are_read_but_not_the_markers_of_spark(spark, tmp_path):
+    folder = tmp_path / "a+b 100%"
+    uploads = ["a.txt", "_b.txt", "_late/c.txt", "x/y/.d.txt", "_e=f.txt"]
+    for name in [*uploads, "_SUCCESS", "_temporary/0/part-00000"]:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(name)
+    (folder / "x/zero+1 %.zip").touch()
+    unpacked = unpack_files(read_landing(spark, str(folder)))
+    assert_same_rows(unpacked.lines, [(f"file:{folder / name}", 1, name) for name in uploads])
+    assert rows_of(unpacked.unreadable().select("file_id")) == [(f"file:{folder}/x/zero+1 %.zip",)]
+    assert file_lines(read_landing(spark, str(folder / "_b.txt"))).first().line == "_b.txt"
+
+
+@pytest.mark.parametrize("read", [file_lines, member_chunks, member_blocks, file_blocks])
+def test_a_storage_that_cannot_be_reached_fails_the_job(spark, read):
+    schema = "file_id long, archive_id long, file_path string, location string"
+    files = spark.createDataFrame([(1, 1, "a.zip", "nowhere://store/a.zip")], schema)
+    with pytest.raises(PythonException, match="StorageError: Could not fetch nowhere://store"):
+        read(files).collect()
+
+
+def test_a_storage_error_in_the_midst_of_a_file_is_not_taken_for_damage(monkeypatch):
+    broken = Mock(**{"size.return_value": 100, "read_at.side_effect": OSError("timed out")})
+    system = Mock(**{"open_input_file.return_value": broken})
+    monkeypatch.setattr(landing, "task_filesystem", lambda location: (system, location))
+    with pytest.raises(landing.StorageError, match="timed out"), reading():
+        zipfile.ZipFile(landing.open_file({"location": "a.zip"}))
 
 
 def test_a_failing_disk_is_not_taken_for_a_damaged_file():
@@ -101,6 +142,41 @@ def test_delimited_files_in_tiny_blocks_keep_every_record(spark):
     }
 
 
+def _blocks(content: bytes, block_bytes: int) -> list[dict]:
+    return list(record_blocks(lambda: io.BytesIO(content), block_bytes, None))
+
+
+@pytest.mark.parametrize("record", [b'A;"see above,"\n', b'A;"one\ntwo\nthree"\n', b'A;5" disk\n'])
+def test_quotes_never_make_a_block_of_short_records_large(record):
+    content = b"ticker;note\n" + record * 50_000
+    bodies = [block["body"] for block in _blocks(content, 10_000)]
+    assert b"".join(bodies) == content and max(map(len, bodies)) <= 20_100
+
+
+def test_an_unclosed_quote_is_rejected_without_holding_the_file():
+    content = b'ticker;note\nA;"never closed\n' + b"B;1\n" * 2_000_000
+    tracemalloc.start()
+    *_, last = _blocks(content, 10_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert "not closed" in last["problem"] and peak < len(content) / 10
+
+
+@search_settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([b"a", b";", b'"', b'"', b"\r", b"\n"])), st.integers(1, 9))
+def test_blocks_hold_the_records_that_the_standard_parser_finds(signs, block_bytes):
+    def records(text: bytes) -> list[list[str]]:
+        lines = io.StringIO(text.decode(), newline="")
+        return list(filter(None, csv.reader(lines, delimiter=";", strict=True)))
+
+    content = b"a;b\n" + b"".join(signs)
+    blocks = _blocks(content, block_bytes)
+    if "problem" in blocks[-1]:
+        pytest.raises(csv.Error, records, content)
+    else:
+        assert [record for block in blocks for record in records(block["body"])] == records(content)
+
+
 def test_stated_encoding_and_delimiter_override_the_guess(spark):
     files = frame(spark, "export_files", [(1, "x.csv", "a,b:€\n1,5:2\n".encode("cp1252"))])
     assert parse_files(files, "cp1252", ":").files.first().column_names == ["a,b", "€"]

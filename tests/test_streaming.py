@@ -107,6 +107,28 @@ def test_files_that_land_in_a_folder(spark, tmp_path):
     assert_same_rows(stored.select("ticker"), [("A",), ("B",)])
     assert "cut.zip" in written_text(output / "unreadable")
 
+    (landing / "zero.zip").touch()
+    (landing / "_c.txt").write_text(quote_line("C"), "latin-1")
+    quotes.stream_quote_files(spark, str(landing), str(output))
+    assert all(name in written_text(output / "unreadable") for name in ("zero.zip", "_c.txt"))
+    (landing / "_c.txt").rename(landing / "c.txt")
+    stored = quotes.stream_quote_files(spark, str(landing), str(output)).rows
+    assert_same_rows(stored.select("ticker"), [("A",), ("B",), ("C",)])
+    assert "_c.txt" not in written_text(output / "unreadable")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        quotes.stream_quote_files,
+        quotes.stream_screened_top,
+        watchlists.stream_watchlist_membership,
+    ],
+)
+def test_an_empty_folder_gives_an_empty_table(spark, tmp_path, job):
+    (tmp_path / "landing").mkdir()
+    assert job(spark, str(tmp_path / "landing"), str(tmp_path / "out")).rows.collect() == []
+
 
 def test_a_ticker_enters_the_top_without_new_quotes_of_its_own(spark, tmp_path):
     def publish(part, lines):
