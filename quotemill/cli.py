@@ -15,11 +15,13 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from quotemill import jobs, plans, streaming
-from quotemill.filesystem import join
+from quotemill.filesystem import entries_in, join
 from quotemill.jobs import Result
 from quotemill.operators.reports import report_text
 from quotemill.session import build_session
 from quotemill.sinks.files import write_parquet
+from quotemill.sinks.guard import protecting
+from quotemill.workspace import keeping_outputs
 
 
 def _public_functions(package: ModuleType) -> dict[str, Callable]:
@@ -44,12 +46,18 @@ def ready_made_queries() -> dict[str, Callable]:
 def query(
     spark: SparkSession, name: str, data_dir: str, *, output_dir: str | None = None
 ) -> Result:
-    """Run a ready-made query on a data folder, optionally saving its result as Parquet."""
+    """Run a ready-made query on a data folder.
+
+    An ``output_dir`` keeps the result as Parquet under the query's name, and beside it all that the
+    query's job writes. A store or a stream that is there already is resumed.
+    """
     known = ready_made_queries()
     if name not in known:
         raise ValueError(f"Unknown query {name!r}; choose from {', '.join(sorted(known))}")
-    rows = known[name](spark, data_dir)
-    return Result(rows if output_dir is None else write_parquet(rows, join(output_dir, name)))
+    tables = [entry.path for entry in entries_in(spark, data_dir) if entry.path.endswith(".parquet")]
+    with protecting(tables), keeping_outputs(output_dir):
+        rows = known[name](spark, data_dir)
+        return Result(write_parquet(rows, join(output_dir, name)) if output_dir else rows)
 
 
 def commands() -> dict[str, Callable[..., Result]]:

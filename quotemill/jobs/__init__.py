@@ -5,13 +5,32 @@ A job writes into folders of fixed names inside its ``output_dir``, and a rerun
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from quotemill.sinks.guard import protecting
+
 
 class Result(NamedTuple):
     """A job's main table and, if it renders one, its report."""
 
     rows: DataFrame
     report: DataFrame | None = None
+
+
+def job[**P](function: Callable[P, Result]) -> Callable[P, Result]:
+    """Protect a job's inputs, the arguments named ``input_*`` or ``*_path``, from its outputs."""
+    signature = inspect.signature(function)
+    names = [n for n in signature.parameters if n.startswith("input_") or n.endswith("_path")]
+
+    @wraps(function)
+    def run(*args: P.args, **kwargs: P.kwargs) -> Result:
+        given = signature.bind(*args, **kwargs).arguments
+        with protecting(str(given[name]) for name in names if given.get(name)):
+            return function(*args, **kwargs)
+
+    return run

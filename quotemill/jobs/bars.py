@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from quotemill.filesystem import join
-from quotemill.jobs import Result
+from quotemill.jobs import Result, job
 from quotemill.jobs.outputs import publish_ranking, readable_lines
 from quotemill.operators.bars import cross_period_returns, decode_bars, rounded_returns, usable_bars
 from quotemill.operators.ranking import DIRECTIONS, top, top_by_direction
@@ -18,6 +18,7 @@ from quotemill.sources.lines import read_parquet_lines
 from quotemill.sources.quote_files import file_kind
 
 
+@job
 def archives_to_bars(
     spark: SparkSession,
     input_path: str,
@@ -37,6 +38,7 @@ def archives_to_bars(
     return Result(written.drop("trade_year"))
 
 
+@job
 def bar_csv_to_parquet(
     spark: SparkSession, input_path: str, output_dir: str, *, packed: bool = False
 ) -> Result:
@@ -58,6 +60,7 @@ def _rank_bars(
     )
 
 
+@job
 def top_returns(
     spark: SparkSession, input_path: str, *, output_dir: str | None = None, top_n: int = 10
 ) -> Result:
@@ -65,6 +68,7 @@ def top_returns(
     return _rank_bars(spark, input_path, output_dir, top_n, descending=True)
 
 
+@job
 def bottom_returns(
     spark: SparkSession, input_path: str, *, output_dir: str | None = None, top_n: int = 10
 ) -> Result:
@@ -72,6 +76,7 @@ def bottom_returns(
     return _rank_bars(spark, input_path, output_dir, top_n, descending=False)
 
 
+@job
 def cross_year_ranking(
     spark: SparkSession,
     input_a: str,

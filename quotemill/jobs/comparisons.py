@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.filesystem import join
-from quotemill.jobs import Result
+from quotemill.jobs import Result, job
 from quotemill.jobs.outputs import publish_ranking, report_unreadable
 from quotemill.operators import compare
 from quotemill.operators.decode import only_years, usable_quotes
@@ -24,6 +24,7 @@ def _quotes_in(files: Unpacked) -> DataFrame:
     return usable_quotes(with_line_id(files.lines))
 
 
+@job
 def compare_years(
     spark: SparkSession,
     input_a: str,
@@ -73,6 +74,7 @@ def compare_years(
     return Result(comparison, movers.report)
 
 
+@job
 def top_movers(
     spark: SparkSession,
     input_path: str,

@@ -1,28 +1,23 @@
-"""Jobs that estimate, learn or ask a model, and store what they find."""
+"""Jobs that estimate or learn, and store what they find."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from quotemill.filesystem import join
-from quotemill.jobs import Result, bars
+from quotemill.jobs import Result, job
 from quotemill.jobs.outputs import report_figures
-from quotemill.models import anomalies, commentary, move_causes, volume_forecast
-from quotemill.operators import compare, reports, sketches
+from quotemill.models import anomalies, move_causes, volume_forecast
+from quotemill.operators import sketches
 from quotemill.operators.daily import day_summaries
 from quotemill.operators.decode import decode_quotes
-from quotemill.operators.screens import ACTIVE, COMPARABLE, LIQUID
-from quotemill.operators.stats import year_stats
 from quotemill.sinks.files import write_parquet
 from quotemill.sources.lines import read_parquet_lines
 from quotemill.sources.quotes import read_usable_quotes
 from quotemill.sources.tables import read_parquet
-from quotemill.workspace import checkpoint
 
 
+@job
 def active_tickers(spark: SparkSession, input_path: str, output_dir: str) -> Result:
     """Store small daily ``sketches``, and estimate from them how many tickers traded per period."""
     quotes = read_usable_quotes(spark, input_path, ["market_type"])
@@ -30,6 +25,7 @@ def active_tickers(spark: SparkSession, input_path: str, output_dir: str) -> Res
     return Result(sketches.active_tickers(stored))
 
 
+@job
 def classify_moves(
     spark: SparkSession,
     input_path: str,
@@ -48,6 +44,7 @@ def classify_moves(
     return Result(stored.drop("baseline_cause"))
 
 
+@job
 def forecast_volume(spark: SparkSession, input_path: str, output_dir: str, year: int) -> Result:
     """Store next-day volume ``forecasts`` for a year, and their ``errors`` beside a baseline's."""
     days = day_summaries(read_usable_quotes(spark, input_path))
@@ -57,70 +54,10 @@ def forecast_volume(spark: SparkSession, input_path: str, output_dir: str, year:
     return Result(stored)
 
 
+@job
 def score_anomalies(spark: SparkSession, input_path: str, output_dir: str) -> Result:
     """Learn each market's ``norms``, and store ``scores`` that put likely data errors first."""
     lines = read_parquet_lines(spark, input_path)
     quotes = anomalies.describe_quotes(decode_quotes(lines, anomalies.FIELDS))
     norms = write_parquet(anomalies.learn_norms(quotes), join(output_dir, "norms"))
     return Result(write_parquet(anomalies.score_quotes(quotes, norms), join(output_dir, "scores")))
-
-
-def comment_on_reports(
-    named_reports: DataFrame,
-    model: commentary.Model | None,
-    output_dir: str,
-    language: str = "English",
-    **call_settings: float,
-) -> DataFrame:
-    """Store the ``prompts`` for reports with a ``report_id``, and then the model's ``comments``.
-
-    The prompts are safe on disk before the first call, so no failure can lose a report.
-    """
-    instruction = F.lit(commentary.INSTRUCTION.format(language))
-    texts = named_reports.select("report_id", reports.report_text().alias("report"))
-    prompts = texts.withColumn("prompt", F.concat_ws("\n\n", instruction, "report"))
-    prompts = write_parquet(prompts, join(output_dir, "prompts"))
-    comments = commentary.comment_on(prompts, model, **call_settings)
-    comments = write_parquet(comments, join(output_dir, "comments"))
-    return prompts.drop("prompt").join(comments, "report_id")
-
-
-def model_commentary(
-    spark: SparkSession,
-    lines_path: str,
-    output_dir: str,
-    year_a: int,
-    year_b: int,
-    *,
-    bars_path: str | None = None,
-    url: str | None = None,
-    model: str | None = None,
-    max_tokens: int = 300,
-    language: str = "English",
-) -> Result:
-    """Send the ranking and comparison reports to a chat-completions endpoint, and store all.
-
-    Without ``url`` nothing is sent: the prompts are saved for use by hand, and marked 'skipped'.
-    """
-    if url and not model:
-        raise ValueError("Name the model that the endpoint should use")
-
-    def named(report: DataFrame, *name: Column | str) -> DataFrame:
-        return report.select(F.concat_ws("-", *name).alias("report_id"), "header", "body")
-
-    stats = checkpoint(year_stats(read_usable_quotes(spark, lines_path)))
-    rankings = reports.reports_by_screen(stats, {"active": ACTIVE, "liquid": LIQUID}, 10)
-    movers = compare.top_movers(compare.compare_years(COMPARABLE.apply(stats), year_a, year_b))
-    parts = [
-        named(rankings, "screen", "trade_year"),
-        named(reports.comparison_report(movers, str(year_a), str(year_b)), F.lit("movers")),
-    ]
-    if bars_path is not None:
-        change = bars.cross_year_ranking(spark, bars_path, bars_path, year_a=year_a, year_b=year_b)
-        parts += [
-            named(bars.top_returns(spark, bars_path).report, F.lit("bars-highest")),
-            named(bars.bottom_returns(spark, bars_path).report, F.lit("bars-lowest")),
-            named(change.report, F.lit("bars-cross-year")),
-        ]
-    client = commentary.ChatEndpoint(url, model, max_tokens) if url else None
-    return Result(comment_on_reports(reduce(DataFrame.union, parts), client, output_dir, language))

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.filesystem import join
-from quotemill.jobs import Result
+from quotemill.functions.text import has_suffix
+from quotemill.jobs import Result, job
 from quotemill.jobs.outputs import report_problems
+from quotemill.operators.price_files import last_prices, price_records, without_prices
 from quotemill.sinks.files import write_parquet
 from quotemill.sinks.typed_tables import folder_name, write_typed_tables
 from quotemill.sources.archives import member_blocks, member_chunks
 from quotemill.sources.delimited import parse_blocks, parse_files
 from quotemill.sources.landing import BLOCK_BYTES, read_landing
+from quotemill.sources.record_blocks import file_blocks
 
 
+@job
 def extract_archives(
     spark: SparkSession, input_path: str, output_dir: str, *, packed: bool = False
 ) -> Result:
@@ -29,6 +33,7 @@ def extract_archives(
     )
 
 
+@job
 def delimited_to_parquet(
     spark: SparkSession,
     input_path: str,
@@ -53,6 +58,7 @@ def delimited_to_parquet(
     return Result(columns)
 
 
+@job
 def zip_to_parquet(
     spark: SparkSession,
     input_path: str,
@@ -91,3 +97,34 @@ def zip_to_parquet(
     failures = manifest.where(~converted).select("file_path", "member_path", "problem")
     report_problems(failures, join(output_dir, "failures"), "Members that weren't converted")
     return Result(manifest.drop("file_path", "folder", "problem"))
+
+
+def merge_price_files(files: DataFrame, archives: DataFrame, output_dir: str) -> DataFrame:
+    """:func:`exports_to_price_table` for a table of loose files and a table of archives."""
+    loose = file_blocks(files).withColumns({"source": F.lit("file"), "member_no": F.lit(0)})
+    zipped = member_blocks(archives).withColumn("source", F.lit("archive"))
+    blocks = zipped.withColumnRenamed("archive_id", "source_id").unionByName(
+        loose.withColumnRenamed("file_id", "source_id"), allowMissingColumns=True
+    )
+    origin, labels = ["source", "source_id", "member_no"], ["file_path", "member_path"]
+    tables = parse_blocks(blocks, origin, labels)
+    failures = without_prices(tables.files).select(*origin, *labels, "problem")
+    report_problems(failures, join(output_dir, "failures"), "Files that gave no prices")
+
+    records, accepted = price_records(tables), F.col("reason").isNull()
+    rejected = records.where(~accepted).select(*origin, "record", "reason")
+    write_parquet(rejected, join(output_dir, "rejected"))
+    return write_parquet(last_prices(records.where(accepted), origin), join(output_dir, "prices"))
+
+
+@job
+def exports_to_price_table(spark: SparkSession, input_path: str, output_dir: str) -> Result:
+    """Merge a folder of loose and zipped price files into one table of ``prices`` per ticker and day.
+
+    Each file has its own dialect and column names. Of several prices, a loose file's wins over an
+    archive's, and otherwise the last. Files that fail or lack a ticker, date or price column are
+    listed under ``failures``, and records without valid ones under ``rejected``.
+    """
+    uploads, is_zip = read_landing(spark, input_path), has_suffix(F.col("file_path"), "zip")
+    archives = uploads.where(is_zip).withColumnRenamed("file_id", "archive_id")
+    return Result(merge_price_files(uploads.where(~is_zip), archives, output_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.filesystem import join
-from quotemill.jobs import Result
+from quotemill.jobs import Result, job
 from quotemill.jobs.outputs import readable_lines, report_figures
 from quotemill.jobs.rankings import yearly_top_returns
 from quotemill.operators import decode
@@ -21,6 +21,7 @@ from quotemill.sources.quote_files import file_kind
 _SOUND_VERDICTS = ("header", "trailer", "accepted")
 
 
+@job
 def files_to_lines(
     spark: SparkSession,
     input_path: str,
@@ -36,6 +37,7 @@ def files_to_lines(
     return Result(write_parquet(readable_lines(files, output_dir), join(output_dir, "lines")))
 
 
+@job
 def archives_to_top_returns(
     spark: SparkSession,
     input_path: str,
@@ -56,6 +58,7 @@ def archives_to_top_returns(
     return yearly_top_returns(spark, join(output_dir, "lines"), output_dir, top_n=top_n, **minimums)
 
 
+@job
 def decode_quotes(
     spark: SparkSession,
     input_path: str,
@@ -71,6 +74,7 @@ def decode_quotes(
     return Result(stored.drop("trade_year"))
 
 
+@job
 def quarantine_bad_lines(spark: SparkSession, input_path: str, output_dir: str) -> Result:
     """Sort raw lines into ``accepted`` quotes and a ``quarantine``, and save the ``counts``."""
     lines = read_parquet_lines(spark, input_path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill import filesystem
 from quotemill.filesystem import join
-from quotemill.jobs import Result
+from quotemill.jobs import Result, job
 from quotemill.operators.decode import ALL_FIELDS, decode_quotes, is_usable, usable_quotes
 from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.stats import (
@@ -17,7 +17,7 @@ from quotemill.operators.stats import (
     summarize,
     with_trade_year,
 )
-from quotemill.operators.versions import latest_versions
+from quotemill.operators.versions import QUOTE_KEY, latest_versions, newer_versions
 from quotemill.sinks.files import write_parquet
 from quotemill.sinks.store import MergeStore, by_month
 from quotemill.sources.landing import read_landing
@@ -28,9 +28,9 @@ from quotemill.workspace import checkpoint
 
 def merge_quotes(lines: DataFrame, store_dir: str, load_id: str) -> DataFrame:
     """Merge raw lines into a store of the latest version of every quote, and return the store."""
-    store = MergeStore(lines.sparkSession, store_dir, by_month(F.col("trade_date")))
+    store = MergeStore(lines.sparkSession, store_dir, QUOTE_KEY, by_month(F.col("trade_date")))
     quotes = usable_quotes(lines.select("line_id", "line"), ALL_FIELDS).drop("line")
-    store.merge(load_id, quotes, lambda old, new: latest_versions(old.unionByName(new)))
+    store.merge(load_id, latest_versions(quotes), newer_versions)
     return store.read()
 
 
@@ -46,7 +46,7 @@ def merge_stats(lines: DataFrame, store_dir: str, load_id: str) -> DataFrame:
         last = F.when(F.bool_or(F.col("last_load") == load), load).otherwise(F.max("last_load"))
         return merge_summaries(old.unionByName(new), YEAR_KEYS, first, last.alias("last_load"))
 
-    store = MergeStore(lines.sparkSession, store_dir, F.col("trade_year"))
+    store = MergeStore(lines.sparkSession, store_dir, YEAR_KEYS, F.col("trade_year"))
     summaries = summarize(with_trade_year(usable_quotes(lines)), YEAR_KEYS)
     store.merge(load_id, summaries.withColumns({"first_load": load, "last_load": load}), combine)
     outcome = (
@@ -115,16 +115,19 @@ def load_new_files(files: DataFrame, store_dir: str) -> DataFrame:
     return read_loaded(spark, store_dir, "manifest")
 
 
+@job
 def upsert_quotes(spark: SparkSession, input_path: str, store_dir: str, load_id: str) -> Result:
     """Merge a delivery of raw lines into a quote store, replacing resent and corrected quotes."""
     return Result(merge_quotes(read_parquet_lines(spark, input_path), store_dir, load_id))
 
 
+@job
 def update_stats(spark: SparkSession, input_path: str, store_dir: str, load_id: str) -> Result:
     """Update stored yearly ticker statistics from a delivery of raw lines alone."""
     return Result(merge_stats(read_parquet_lines(spark, input_path), store_dir, load_id))
 
 
+@job
 def load_files(
     spark: SparkSession, input_path: str, store_dir: str, *, packed: bool = False
 ) -> Result:

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from quotemill.filesystem import join
 from quotemill.functions.aggregates import ordered_list
-from quotemill.jobs import Result
+from quotemill.jobs import Result, job
 from quotemill.jobs.outputs import publish_ranking
 from quotemill.operators.any_schema import find_price_columns, table_returns
+from quotemill.operators.backtest import monthly_holdings, portfolio_results
 from quotemill.operators.decode import only_years, usable_quotes
 from quotemill.operators.quality import record_type_counts
 from quotemill.operators.ranking import rank_all, top
 from quotemill.operators.reports import ranking_report, reports_by_screen, with_note
 from quotemill.operators.screens import ACTIVE, LIQUID, UNSCREENED, Screen, screened_top
-from quotemill.operators.stats import stats_of_year, year_stats
-from quotemill.sinks.files import write_csv, write_reports
+from quotemill.operators.stats import month_stats, stats_of_year, year_stats
+from quotemill.sinks.files import write_csv, write_parquet, write_reports
 from quotemill.sources.lines import read_parquet_lines
 from quotemill.sources.quotes import read_usable_quotes
 from quotemill.sources.tables import read_parquet, with_source_order
@@ -33,6 +34,7 @@ def _publish_top(stats: DataFrame, screen: Screen, top_n: int, output_dir: str |
     return publish_ranking(ranked, lambda rows: ranking_report(rows, screen), output_dir)
 
 
+@job
 def screened_top_returns(
     spark: SparkSession,
     input_path: str,
@@ -51,6 +53,7 @@ def screened_top_returns(
     return _publish_top(stats_of_year(quotes, year), screen, top_n, output_dir)
 
 
+@job
 def active_top_returns(
     spark: SparkSession,
     input_path: str,
@@ -68,6 +71,7 @@ def active_top_returns(
     return _publish_top(stats_of_year(quotes, year), screen, top_n, output_dir)
 
 
+@job
 def rank_all_returns(
     spark: SparkSession,
     input_path: str,
@@ -98,6 +102,7 @@ def rank_all_returns(
     return Result(ranked, report)
 
 
+@job
 def yearly_top_returns(
     spark: SparkSession,
     input_path: str,
@@ -117,6 +122,31 @@ def yearly_top_returns(
     )
 
 
+@job
+def ranking_backtest(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    *,
+    min_first_price: float = LIQUID.min_first_price,
+    min_days: int = 2,
+    min_volume: float = LIQUID.min_volume,
+    top_n: int = 10,
+) -> Result:
+    """Hold each month's best, worst and all liquid tickers through the next month.
+
+    Saves all ``holdings``, and as CSV the monthly ``results`` of the three portfolios.
+    """
+    screen = Screen(min_first_price, min_days, min_volume, LIQUID.positive)
+    stats = checkpoint(month_stats(read_usable_quotes(spark, input_path)))
+    holdings = write_parquet(monthly_holdings(stats, screen, top_n), join(output_dir, "holdings"))
+    results = portfolio_results(holdings).repartition(1)
+    results = checkpoint(results.sortWithinPartitions("month_start", "portfolio"))
+    write_csv(results, join(output_dir, "results"))
+    return Result(results)
+
+
+@job
 def ranking_reports(
     spark: SparkSession, input_path: str, output_dir: str, *, top_n: int = 10
 ) -> Result:
@@ -128,6 +158,7 @@ def ranking_reports(
     return Result(reports, reports)
 
 
+@job
 def any_schema_top_returns(
     spark: SparkSession,
     input_path: str,

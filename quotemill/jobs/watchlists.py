@@ -1,7 +1,7 @@
 """Jobs that edit and report on watchlists.
 
-Lists come as a Parquet table of ``list_id`` and JSON ``doc``. Jobs that edit them save the same
-kind of table as ``lists``, so one run's output is the next one's input.
+Lists come as JSON files, or as a Parquet table of ``list_id`` and JSON ``doc``. Jobs that edit them
+save JSON files as ``lists``, so one run's output is the next one's input.
 """
 
 from __future__ import annotations
@@ -11,18 +11,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill import filesystem
 from quotemill.filesystem import join
-from quotemill.jobs import Result
+from quotemill.jobs import Result, job
 from quotemill.jobs.outputs import report_problems
+from quotemill.layout import CASH_MARKET
 from quotemill.operators import watchlists
+from quotemill.operators.decode import in_markets, usable_quotes
+from quotemill.operators.lineage import current_tickers
 from quotemill.operators.stats import year_stats
 from quotemill.operators.watchlist_returns import list_reports
-from quotemill.sinks.files import write_json_lines, write_parquet
+from quotemill.sinks.files import write_json_lines, write_parquet, write_watchlists
+from quotemill.sinks.guard import check_apart_from_inputs
 from quotemill.sinks.store import by_bucket
+from quotemill.sources.lines import read_parquet_lines
 from quotemill.sources.quotes import read_usable_quotes
 from quotemill.sources.tables import read_parquet
-from quotemill.sources.watchlists import list_entries, parse_documents, read_documents, to_document
+from quotemill.sources.watchlists import (
+    list_entries,
+    parse_documents,
+    read_documents,
+    read_json_documents,
+)
 from quotemill.workspace import checkpoint
 
 REPORT_BUCKETS = 16
@@ -30,7 +39,7 @@ REPORT_BUCKETS = 16
 
 def _load_lists(spark: SparkSession, lists_path: str, output_dir: str) -> DataFrame:
     lists = checkpoint(
-        parse_documents(read_parquet(spark, lists_path))
+        parse_documents(read_documents(spark, lists_path))
         .withColumn("doc", F.when(F.col("broken"), F.col("doc")))
         .select("list_id", "tickers", "broken", "doc")
     )
@@ -50,32 +59,37 @@ def _edit(
 ) -> tuple[DataFrame, DataFrame]:
     """Save the ``outcomes``, the ``ignored`` requests and the new ``lists``.
 
-    Returns the first and the last of these.
+    Returns the outcomes, and the lists with their tallies.
     """
     target = join(output_dir, "lists")
-    if filesystem.qualified(spark, lists_path) == filesystem.qualified(spark, target):
-        raise ValueError("Save edited lists to a new folder, so that a failed run can't lose them")
-    lists = _load_lists(spark, lists_path, output_dir)
-    deliveries = read_parquet(spark, requests_path)
-    write_parquet(deliveries.where(~watchlists.is_actionable(verbs)), join(output_dir, "ignored"))
-    entries = list_entries(lists)
+    check_apart_from_inputs(spark, target)
+    lists, deliveries = _load_lists(spark, lists_path, output_dir), read_parquet(spark, requests_path)
+    if lists.schema["list_id"].dataType != deliveries.schema["list_id"].dataType:
+        as_text = F.col("list_id").cast("string")
+        lists, deliveries = (rows.withColumn("list_id", as_text) for rows in (lists, deliveries))
+    ignored = deliveries.where(~watchlists.is_actionable(verbs))
+    ignored, entries = write_parquet(ignored, join(output_dir, "ignored")), list_entries(lists)
     requests = watchlists.actionable_requests(deliveries, verbs, upper)
     outcomes = write_parquet(decide(entries, requests), join(output_dir, "outcomes"))
-    list_ids = lists.select("list_id").union(deliveries.select("list_id").distinct())
-    edited = watchlists.collect_lists(watchlists.entries_after(entries, outcomes), list_ids)
-    return outcomes, write_parquet(edited.withColumn("doc", to_document(F.col("tickers"))), target)
+    list_ids = lists.select("list_id").union(ignored.select("list_id"))
+    edited = checkpoint(watchlists.lists_after(entries, outcomes, list_ids))
+    write_watchlists(edited, target)
+    return outcomes, edited
 
 
+@job
 def import_watchlists(spark: SparkSession, input_path: str, output_dir: str) -> Result:
-    """Gather JSON files, one per list and named after it, into a table of ``lists``."""
-    return Result(write_parquet(read_documents(spark, input_path), join(output_dir, "lists")))
+    """Gather JSON files, one per list and named after it, into a Parquet table of ``lists``."""
+    return Result(write_parquet(read_json_documents(spark, input_path), join(output_dir, "lists")))
 
 
+@job
 def watchlist_entries(spark: SparkSession, lists_path: str, output_dir: str) -> Result:
     """List the tickers of saved watchlists in order, keeping a copy of ``broken`` documents."""
     return Result(list_entries(_load_lists(spark, lists_path, output_dir)))
 
 
+@job
 def watchlist_add(
     spark: SparkSession, lists_path: str, requests_path: str, output_dir: str
 ) -> Result:
@@ -85,6 +99,7 @@ def watchlist_add(
     return Result(outcomes.drop("requested_at"))
 
 
+@job
 def watchlist_remove(
     spark: SparkSession, lists_path: str, requests_path: str, output_dir: str
 ) -> Result:
@@ -94,17 +109,34 @@ def watchlist_remove(
     return Result(outcomes.drop("requested_at"))
 
 
+@job
 def watchlist_update(
     spark: SparkSession, lists_path: str, requests_path: str, output_dir: str
 ) -> Result:
     """Apply all requests in order, tickers upper-cased, and give each list with its tallies."""
     paths = lists_path, requests_path, output_dir
     decide, verbs = watchlists.request_outcomes, watchlists.VERBS
-    outcomes, lists = _edit(spark, *paths, decide, verbs, upper=True)
-    tallied = lists.drop("doc").join(watchlists.outcome_counts(outcomes), "list_id", "left")
-    return Result(tallied.fillna(0, list(watchlists.STATUSES)))
+    _, lists = _edit(spark, *paths, decide, verbs, upper=True)
+    return Result(lists)
+
+
+@job
+def watchlist_refresh(
+    spark: SparkSession, lists_path: str, lines_path: str, output_dir: str
+) -> Result:
+    """Give every watched share its current ticker, so that it stays watched, and save the lists.
+
+    A share is followed through any chain of ticker and ISIN changes on the cash market.
+    """
+    lists = _load_lists(spark, lists_path, output_dir)
+    quotes = usable_quotes(in_markets(read_parquet_lines(spark, lines_path), CASH_MARKET), ["isin"])
+    renamed = checkpoint(watchlists.renamed_lists(lists, current_tickers(quotes)))
+    saved = write_watchlists(renamed, join(output_dir, "lists"))
+    notes = renamed.drop("tickers").join(lists.select("list_id", "broken"), "list_id")
+    return Result(saved.join(notes, "list_id"))
 
 
+@job
 def watchlist_reports(
     spark: SparkSession,
     lists_path: str,
@@ -120,7 +152,7 @@ def watchlist_reports(
     A file per list would swamp any file system, so the ``reports`` are UTF-8 JSON lines, in
     ``buckets`` folders by a hash of ``list_id``. :func:`find_reports` reads just the right one.
     """
-    lists = parse_documents(read_parquet(spark, lists_path))
+    lists = parse_documents(read_documents(spark, lists_path))
     stats = year_stats(read_usable_quotes(spark, lines_path, years=[year_a, year_b]))
     bodies = checkpoint(list_reports(lists, stats, year_a, year_b))
     titles = {

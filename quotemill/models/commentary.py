@@ -1,7 +1,8 @@
 """Have a language model comment on reports.
 
-A model is any picklable function from a prompt to a :class:`Reply`. Calls are made from the tasks,
-and a task that is retried calls again, so they should be safe to repeat.
+A model is any picklable function from a prompt and the most tokens to answer with to a
+:class:`Reply`. Calls are made from the tasks, and a task that is retried calls again, so they should
+be safe to repeat.
 """
 
 from __future__ import annotations
@@ -35,7 +36,14 @@ class Reply:
     raw: str
 
 
-Model = Callable[[str], Reply]
+Model = Callable[[str, int], Reply]
+
+
+def echo(prompt: str, max_tokens: int) -> Reply:
+    """A stand-in model for dry runs. It repeats the first words of the report's body."""
+    words = "".join(prompt.split("\n\n", 2)[2:]).split()
+    text = " ".join(words[:max_tokens])
+    return Reply(text, json.dumps({"model": "echo", "text": text, "cut": len(words) > max_tokens}))
 
 
 @dataclass(frozen=True)
@@ -48,15 +56,14 @@ class ChatEndpoint:
 
     url: str
     model: str
-    max_tokens: int = 300
     temperature: float = 0.2
     timeout_seconds: float = 60.0
 
-    def __call__(self, prompt: str) -> Reply:
+    def __call__(self, prompt: str, max_tokens: int) -> Reply:
         body = {
             "model": self.model,
             "messages": [{"role": "user", "content": prompt}],
-            "max_tokens": self.max_tokens,
+            "max_tokens": max_tokens,
             "temperature": self.temperature,
         }
         call = request.Request(self.url, json.dumps(body).encode("utf-8"))
@@ -68,6 +75,15 @@ class ChatEndpoint:
         return Reply(json.loads(raw)["choices"][0]["message"]["content"], raw)
 
 
+def named_model(name: str | None, url: str | None) -> Model | None:
+    """The model that an endpoint knows by ``name``. Without one there is only 'echo', or none."""
+    if name and url:
+        return ChatEndpoint(url, name)
+    if url or name not in (None, "echo"):
+        raise ValueError("Name both a model and its endpoint, or the model 'echo', or neither")
+    return name and echo
+
+
 def comment_on(
     prompts: DataFrame,
     model: Model | None,
@@ -83,12 +99,12 @@ def comment_on(
     if attempts < 1:
         raise ValueError(f"At least one attempt is needed, not {attempts}")
 
-    def ask(prompt: str) -> tuple:
+    def ask(prompt: str, max_tokens: int) -> tuple:
         if model is None:
             return "skipped", None, None, "No model is configured", 0
         for attempt in range(1, attempts + 1):
             try:
-                reply = model(prompt)
+                reply = model(prompt, max_tokens)
                 return "commented", reply.text, reply.raw, None, attempt
             except Exception as error:
                 if attempt == attempts:
@@ -97,7 +113,8 @@ def comment_on(
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(row.report_id, *ask(row.prompt)) for row in batch.itertuples()])
+            calls = batch.itertuples(index=False)
+            yield pd.DataFrame([(report_id, *ask(*call)) for report_id, *call in calls])
 
-    dealt = prompts.select("report_id", "prompt").repartition(concurrency, "report_id")
+    dealt = prompts.repartition(concurrency, "report_id").select("report_id", "prompt", "max_tokens")
     return dealt.mapInPandas(ask_all, _COMMENT_SCHEMA)

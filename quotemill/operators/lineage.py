@@ -51,8 +51,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.toDF("node", "other").distinct()
 
 
-def lineage_returns(cash_quotes: DataFrame) -> DataFrame:
-    """Each ticker's lineage, with the dates and the return of the lineage as a whole.
+def _lineages(cash_quotes: DataFrame) -> DataFrame:
+    """Each ticker with its lineage's name, size, end quotes and ``current`` ticker.
 
     Tickers that ever shared an ISIN belong together, through chains of any length. A lineage is
     named after its lowest ticker.
@@ -70,6 +70,16 @@ def lineage_returns(cash_quotes: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
         .withColumn("lineage", F.coalesce("root", "ticker"))
     )
-    lineages = tickers.groupBy("lineage").agg(F.count("*").alias("ticker_count"), *ends)
-    described = look_up(tickers.select("ticker", "lineage"), lineages, ["lineage"])
-    return described.select("ticker", "lineage", "ticker_count", *span_and_return())
+    current = F.max_by("ticker", "last_quote").alias("current")
+    lineages = tickers.groupBy("lineage").agg(F.count("*").alias("ticker_count"), current, *ends)
+    return look_up(tickers.select("ticker", "lineage"), lineages, ["lineage"])
+
+
+def lineage_returns(cash_quotes: DataFrame) -> DataFrame:
+    """Each ticker's lineage, with the dates and the return of the lineage as a whole."""
+    return _lineages(cash_quotes).select("ticker", "lineage", "ticker_count", *span_and_return())
+
+
+def current_tickers(cash_quotes: DataFrame) -> DataFrame:
+    """Each ``ticker`` whose lineage was last quoted under another, with that ``current`` one."""
+    return _lineages(cash_quotes).select("ticker", "current").where("ticker != current")

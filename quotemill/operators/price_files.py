@@ -1,10 +1,13 @@
-"""Column roles and returns for many parsed price files, each with its own header."""
+"""Column roles, prices and returns for many parsed price files, each with its own header."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import parse_date
 from quotemill.functions.numbers import parse_integer, parse_number
 from quotemill.functions.text import null_if_empty
 from quotemill.operators.any_schema import ROLE_NAMES, ordered_returns, role_index
@@ -60,3 +63,42 @@ def file_returns(tables: DelimitedTables) -> DataFrame:
         .withColumns({"price": parse_number(F.col("price")), "place": place})
     )
     return ordered_returns(prices, [*tables.keys, "ticker"])
+
+
+def without_prices(files: DataFrame) -> DataFrame:
+    """The files that :func:`price_records` takes nothing from, each with its ``problem``."""
+    names = F.col("column_names")
+    lacking = F.concat_ws(" or ", *(F.when(role_index(names, r).isNull(), r) for r in ROLE_NAMES))
+    problem = F.coalesce("problem", F.when(lacking != "", F.format_string("No %s column", lacking)))
+    return files.withColumn("problem", problem).dropna(subset="problem")
+
+
+def price_records(tables: DelimitedTables) -> DataFrame:
+    """The records of the files that have all three roles, with a ``reason`` if not acceptable.
+
+    A record needs a ticker, a real date as ``yyyy-MM-dd`` or ``yyyyMMdd``, and a finite price.
+    """
+    roles = _with_role_indexes(tables.files).select(*tables.keys, "block_count", *ROLE_NAMES)
+    records = _role_values(tables, checkpoint(roles).dropna(subset=list(ROLE_NAMES)))
+    compact = F.regexp_replace("date", r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$1$2$3")
+    typed = records.select(
+        *tables.keys,
+        "block_no",
+        "record_no",
+        "record",
+        "ticker",
+        parse_date(compact).alias("trade_date"),
+        parse_number(F.col("price")).alias("price"),
+    )
+    flaws = (F.when(F.col(n).isNull(), f"No valid {n}") for n in ("ticker", "trade_date", "price"))
+    return typed.withColumn("reason", F.coalesce(*flaws))
+
+
+def last_prices(records: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """One price per ticker and day: that of the last record by ``origin`` and place in its file."""
+    last = F.max(F.struct(*origin, "block_no", "record_no", "price"))
+    return records.groupBy("ticker", "trade_date").agg(
+        last["price"].alias("price"),
+        F.count("*").alias("record_count"),
+        *(last[name].alias(name) for name in origin),
+    )

@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
-from quotemill.operators.joins import join_on_coarse_keys
 from quotemill.operators.ranking import top
-from quotemill.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -90,46 +88,3 @@ def verdicts() -> list[Column]:
         COMPARABLE.passes().alias("passes_comparable"),
         F.array_compact(F.array(*failed)).alias("failed_tests"),
     ]
-
-
-def sweep(
-    stats: DataFrame, settings: DataFrame, default_year: int, default_count: int = 10
-) -> DataFrame:
-    """Rank yearly ``stats`` under every row of ``settings`` at once.
-
-    A setting holds ``setting_id``, ``trade_year``, the three minimums of the liquid screen and
-    ``top_n``; null means the default. ``passed_count`` tells how many tickers passed before the
-    cut. Settings that amount to the same screen are evaluated once.
-    """
-    defaults = {
-        "trade_year": default_year,
-        "min_first_price": LIQUID.min_first_price,
-        "min_days": LIQUID.min_days,
-        "min_volume": LIQUID.min_volume,
-    }
-    filled = {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
-    wanted = settings.withColumns({**filled, "top_n": F.coalesce("top_n", F.lit(default_count))})
-    wanted = wanted.where(F.col("top_n") > 0)
-    setting_count, deepest = wanted.agg(F.count("*"), F.max("top_n")).first()
-
-    screen = list(defaults)
-    screens = wanted.select(*screen).distinct()
-    candidates = checkpoint(drop_non_finite(stats).where(F.col("last_price") > 0))
-    # Spark orders NaN above every number, so nothing reaches a NaN minimum.
-    passed = (
-        join_on_coarse_keys(candidates, screens, setting_count, ["trade_year"], "ticker")
-        .where(
-            (F.col("first_price") >= F.col("min_first_price"))
-            & (F.col("days_count") >= F.col("min_days"))
-            & (F.col("total_volume") >= F.col("min_volume"))
-        )
-        .select(*screen, "ticker", "return_pct")
-    )
-    counts = passed.groupBy(*screen).agg(F.count("*").alias("passed_count"))
-    return (
-        top(passed, deepest or 0, within=screen)
-        .join(counts, screen)
-        .join(wanted, screen)
-        .where(F.col("rank") <= F.col("top_n"))
-        .select("setting_id", "rank", "ticker", "return_pct", "passed_count")
-    )

@@ -37,6 +37,7 @@ STATISTICS = (
     "return_pct",
 )
 YEAR_KEYS = ("trade_year", "ticker")
+MONTH_KEYS = ("month_start", "ticker")
 
 # A day of the year and this many further bits fit one long. A line id that is one number gets
 # all of them, and one that is a file's number and a line's shares them.
@@ -145,6 +146,11 @@ def year_stats(quotes: DataFrame, price: str = "close") -> DataFrame:
     return period_stats(with_trade_year(quotes), YEAR_KEYS, price)
 
 
+def month_stats(quotes: DataFrame) -> DataFrame:
+    """The six statistics per calendar month, given as ``month_start``, and ticker."""
+    return period_stats(quotes.withColumn("month_start", F.trunc("trade_date", "month")), MONTH_KEYS)
+
+
 def ticker_stats(quotes: DataFrame, price: str = "close") -> DataFrame:
     """The six statistics per ticker over the whole input, however many years it spans."""
     first, last = F.min_by("first_price", "trade_year"), F.max_by("last_price", "trade_year")

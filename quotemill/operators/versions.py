@@ -23,6 +23,13 @@ def latest_versions(quotes: DataFrame) -> DataFrame:
     )
 
 
+def newer_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived quotes that no stored one supersedes. Of these, only keys and ids are read."""
+    known = stored.select(*QUOTE_KEY, F.col("line_id").alias("_stored_line"))
+    superseded = F.coalesce(F.col("_stored_line") >= F.col("line_id"), F.lit(False))
+    return arrived.join(known, list(QUOTE_KEY), "left").where(~superseded).select(*arrived.columns)
+
+
 def correction_impact(quotes: DataFrame) -> DataFrame:
     """Yearly volume and return with and without superseded quotes, for tickers that have any."""
     versions = quotes.groupBy(*QUOTE_KEY).agg(

@@ -6,7 +6,7 @@ depends only on counts of earlier requests for the same list and ticker, so no l
 replayed in one task.
 
 An edit has two steps: one of the ``*_outcomes`` functions gives every request its ``status``, and
-:func:`entries_after` turns these outcomes into the new entries.
+:func:`lists_after` turns these outcomes into the new lists.
 """
 
 from __future__ import annotations
@@ -40,12 +40,6 @@ def actionable_requests(
     return wanted.select("list_id", ticker.alias("ticker"), *_ORDER, "verb").distinct()
 
 
-def collect_lists(entries: DataFrame, list_ids: DataFrame) -> DataFrame:
-    """One row per list of either input, with its ``tickers`` in order; empty if it has none."""
-    rows = entries.unionByName(list_ids.select("list_id"), allowMissingColumns=True)
-    return rows.groupBy("list_id").agg(ordered_list(F.col("ticker"), "position").alias("tickers"))
-
-
 def add_outcomes(entries: DataFrame, requests: DataFrame) -> DataFrame:
     """Each add request appends its ticker unless the list holds it by then.
 
@@ -117,37 +111,50 @@ def request_outcomes(entries: DataFrame, requests: DataFrame) -> DataFrame:
     return _replay(entries, requests).where(F.col("verb") != "saved").drop("held")
 
 
-def entries_after(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The entries that remain or were added. A ticker that is removed and added goes to the end.
+def lists_after(entries: DataFrame, outcomes: DataFrame, list_ids: DataFrame) -> DataFrame:
+    """One row per list of any input: its ``tickers`` in order, and how often each status came up.
 
-    The new ``position`` sorts the entries within their list, but is no longer a number.
+    A ticker that is removed and added again goes to the end.
     """
     status = F.col("status")
-    changes = outcomes.where(status.isin("added", "removed")).select(*PAIR, *_ORDER, "status")
+    change = F.when(status.isin("added", "removed"), F.struct(*_ORDER, "status"))
     pairs = (
-        entries.unionByName(changes, allowMissingColumns=True)
+        entries.unionByName(outcomes.select(*PAIR, *_ORDER, "status"), allowMissingColumns=True)
+        .unionByName(list_ids.select("list_id"), allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
             F.sort_array(F.collect_list("position")).alias("saved"),
-            F.count_if(status == "removed").alias("removals"),
-            F.max(F.struct(*_ORDER, "status")).alias("last"),
+            F.max(change).alias("last"),
+            *(F.count_if(status == name).alias(name) for name in STATUSES),
         )
     )
     # An add succeeds only once all saved occurrences are gone, so a pair is either kept or added.
-    gone = F.least("removals", F.size("saved")).cast("int")
-    kept = F.explode_outer(F.slice("saved", gone + 1, F.size("saved"))).alias("kept")
-    added_by = F.when(F.col("last.status") == "added", F.col("last")).alias("added_by")
-    return (
-        pairs.select(*PAIR, added_by, kept)
-        .dropna(how="all", subset=["added_by", "kept"])
-        .select(*PAIR, F.struct("added_by", "kept").alias("position"))
-    )
+    gone = F.least("removed", F.size("saved")).cast("int")
+    places = F.slice("saved", gone + 1, F.size("saved"))
+    kept = F.when(F.size(places) > 0, F.transform(places, lambda place: F.struct(place, "ticker")))
+    added = ordered_list(F.when(F.col("last.status") == "added", F.col("ticker")), "last")
+    tickers = F.concat(F.sort_array(F.flatten(F.collect_list(kept)))["ticker"], added)
+    tallies = [F.sum(name).alias(name) for name in STATUSES]
+    return pairs.groupBy("list_id").agg(tickers.alias("tickers"), *tallies)
+
 
+def renamed_lists(lists: DataFrame, renames: DataFrame) -> DataFrame:
+    """Replace each ``ticker`` of ``renames`` by its ``current`` one, and keep the first of equals.
 
-def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    """How many of each list's requests ended in each status."""
-    counts = [F.count_if(F.col("status") == name).alias(name) for name in STATUSES]
-    return outcomes.groupBy("list_id").agg(*counts)
+    Gives every list's ``tickers``, and how many entries were ``renamed`` and ``dropped``.
+    """
+    entries = lists.select("list_id", F.posexplode_outer("tickers").alias("position", "ticker"))
+    in_order = ordered_list(F.coalesce("current", "ticker"), "position")
+    tickers = F.array_distinct(in_order)
+    return (
+        look_up(entries, renames, ["ticker"], "left")
+        .groupBy("list_id")
+        .agg(
+            tickers.alias("tickers"),
+            F.count_if(F.col("current") != F.col("ticker")).alias("renamed"),
+            (F.count("ticker") - F.size(tickers)).alias("dropped"),
+        )
+    )
 
 
 def spells(entries: DataFrame, requests: DataFrame) -> DataFrame:

@@ -9,36 +9,36 @@ from quotemill.operators import bars
 from quotemill.plans import inputs
 from quotemill.plans.inputs import PREVIOUS_YEAR, YEAR
 from quotemill.sources.tables import table_path
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 
 def archives_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes of all ZIP archives, stored as yearly tables of bars with text dates."""
-    path, output = table_path(data_dir, "quote_files"), scratch_folder(spark, "archive-bars")
+    path, output = table_path(data_dir, "quote_files"), output_folder(spark, "archive-bars")
     return jobs.archives_to_bars(spark, path, output, packed=True).rows
 
 
 def bar_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV bars with prices in cents, stored as a typed table."""
-    path, output = table_path(data_dir, "bar_csv_lines"), scratch_folder(spark, "csv-bars")
+    path, output = table_path(data_dir, "bar_csv_lines"), output_folder(spark, "csv-bars")
     return jobs.bar_csv_to_parquet(spark, path, output, packed=True).rows
 
 
 def top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten highest rounded returns in the stored bars."""
-    path, output = table_path(data_dir, "daily_bars"), scratch_folder(spark, "top-bars")
+    path, output = table_path(data_dir, "daily_bars"), output_folder(spark, "top-bars")
     return jobs.top_returns(spark, path, output_dir=output).rows
 
 
 def bottom_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten lowest rounded returns in the stored bars."""
-    path, output = table_path(data_dir, "daily_bars"), scratch_folder(spark, "bottom-bars")
+    path, output = table_path(data_dir, "daily_bars"), output_folder(spark, "bottom-bars")
     return jobs.bottom_returns(spark, path, output_dir=output).rows
 
 
 def cross_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and ten worst changes from one year's highest close to the next's lowest."""
-    path, output = table_path(data_dir, "daily_bars"), scratch_folder(spark, "cross-year")
+    path, output = table_path(data_dir, "daily_bars"), output_folder(spark, "cross-year")
     return jobs.cross_year_ranking(
         spark, path, path, output_dir=output, year_a=PREVIOUS_YEAR, year_b=YEAR, direction="both"
     ).rows

@@ -12,7 +12,7 @@ from quotemill.operators.screens import COMPARABLE
 from quotemill.plans import inputs
 from quotemill.plans.inputs import PREVIOUS_YEAR, YEAR, lines_path
 from quotemill.sources.tables import table_path
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 
 def compare_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def compare_years(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         files,
         files,
-        scratch_folder(spark, "comparison"),
+        output_folder(spark, "comparison"),
         label_a=str(PREVIOUS_YEAR),
         label_b=str(YEAR),
         year_a=PREVIOUS_YEAR,
@@ -33,7 +33,7 @@ def compare_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty tickers whose return changed most from one year to the next."""
-    output = scratch_folder(spark, "movers")
+    output = output_folder(spark, "movers")
     return jobs.top_movers(spark, lines_path(data_dir), output, PREVIOUS_YEAR, YEAR).rows
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.jobs import commentary
 from quotemill.jobs import estimates as jobs
 from quotemill.models.liquidity_tiers import liquidity_tiers
 from quotemill.operators.decode import ACTIVITY_FIELDS
@@ -11,7 +12,7 @@ from quotemill.operators.sketches import heavy_tickers, screen_quantiles
 from quotemill.plans import inputs
 from quotemill.plans.inputs import PREVIOUS_YEAR, YEAR, lines_path
 from quotemill.sources.tables import table_path
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 MODEL_URL_SETTING = "spark.quotemill.model.url"
 MODEL_NAME_SETTING = "spark.quotemill.model.name"
@@ -24,7 +25,7 @@ def approx_screen_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many tickers traded per month, quarter and year, from stored daily sketches."""
-    return jobs.active_tickers(spark, lines_path(data_dir), scratch_folder(spark, "sketches")).rows
+    return jobs.active_tickers(spark, lines_path(data_dir), output_folder(spark, "sketches")).rows
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_move_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely cause for each large move of the year, learned from earlier verdicts."""
-    reviews, output = table_path(data_dir, "move_reviews"), scratch_folder(spark, "causes")
+    reviews, output = table_path(data_dir, "move_reviews"), output_folder(spark, "causes")
     return jobs.classify_moves(spark, lines_path(data_dir), reviews, output, YEAR).rows
 
 
@@ -45,24 +46,42 @@ def cluster_liquidity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's volume of the year as forecast the trading day before."""
-    output = scratch_folder(spark, "forecasts")
+    output = output_folder(spark, "forecasts")
     return jobs.forecast_volume(spark, lines_path(data_dir), output, YEAR).rows
 
 
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual every quote is for its market, and in which respect."""
-    return jobs.score_anomalies(spark, lines_path(data_dir), scratch_folder(spark, "scores")).rows
+    return jobs.score_anomalies(spark, lines_path(data_dir), output_folder(spark, "scores")).rows
 
 
 def model_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report with the comment of the model that the session's settings name, if any."""
-    return jobs.model_commentary(
+    """Every report with the comment of the model that the session's settings name, or of 'echo'."""
+    return commentary.model_commentary(
         spark,
         lines_path(data_dir),
-        scratch_folder(spark, "commentary"),
+        output_folder(spark, "commentary"),
         PREVIOUS_YEAR,
         YEAR,
         bars_path=table_path(data_dir, "daily_bars"),
-        url=spark.conf.get(MODEL_URL_SETTING, None),
-        model=spark.conf.get(MODEL_NAME_SETTING, None),
+        **_session_model(spark),
     ).rows
+
+
+def archives_to_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A commented ranking and movers report from the quote archives, for every saved setting."""
+    return commentary.archives_to_commentary(
+        spark,
+        table_path(data_dir, "quote_files"),
+        output_folder(spark, "archive-commentary"),
+        PREVIOUS_YEAR,
+        YEAR,
+        settings_path=table_path(data_dir, "screen_settings"),
+        packed=True,
+        **_session_model(spark),
+    ).rows
+
+
+def _session_model(spark: SparkSession) -> dict[str, str | None]:
+    url = spark.conf.get(MODEL_URL_SETTING, None)
+    return {"url": url, "model": spark.conf.get(MODEL_NAME_SETTING, None if url else "echo")}

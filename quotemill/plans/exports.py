@@ -9,18 +9,18 @@ from quotemill.operators.price_files import file_returns, price_columns
 from quotemill.sources.delimited import check_files, parse_files
 from quotemill.sources.dialects import encoding_profile, with_dialect
 from quotemill.sources.tables import read_table, table_path
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 
 def extract_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every archive, with its size and checksum if it could be unpacked."""
-    path, output = table_path(data_dir, "export_archives"), scratch_folder(spark, "members")
+    path, output = table_path(data_dir, "export_archives"), output_folder(spark, "members")
     return jobs.extract_archives(spark, path, output, packed=True).rows
 
 
 def zip_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each delimited member when all archives were converted to Parquet."""
-    path, output = table_path(data_dir, "export_archives"), scratch_folder(spark, "member-tables")
+    path, output = table_path(data_dir, "export_archives"), output_folder(spark, "member-tables")
     return jobs.zip_to_parquet(spark, path, output, packed=True).rows
 
 
@@ -37,7 +37,7 @@ def detect_export_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delimited_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column that was written when all files were converted to typed Parquet."""
-    path, output = table_path(data_dir, "export_files"), scratch_folder(spark, "file-tables")
+    path, output = table_path(data_dir, "export_files"), output_folder(spark, "file-tables")
     return jobs.delimited_to_parquet(spark, path, output, packed=True).rows
 
 
@@ -49,3 +49,9 @@ def resolve_price_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_file_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's return within each uploaded price file."""
     return file_returns(parse_files(read_table(spark, data_dir, "export_files")))
+
+
+def exports_to_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per ticker and day, merged from all uploaded price files, loose or zipped."""
+    uploads = (read_table(spark, data_dir, f"export_{name}") for name in ("files", "archives"))
+    return jobs.merge_price_files(*uploads, output_folder(spark, "price-table"))

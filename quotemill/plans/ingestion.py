@@ -15,30 +15,30 @@ from quotemill.operators.versions import QUOTE_KEY
 from quotemill.plans import inputs
 from quotemill.plans.inputs import SECOND_LOAD_FROM, lines_path
 from quotemill.sources.tables import read_table, table_path
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 
 def read_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of all ZIP, Parquet and text quote files; unreadable ones are reported."""
     files = read_table(spark, data_dir, "quote_files")
-    return readable_lines(files, scratch_folder(spark, "quote-files"))
+    return readable_lines(files, output_folder(spark, "quote-files"))
 
 
 def archives_to_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten best liquid returns, ranked from the converted lines of all ZIP archives."""
-    path, output = table_path(data_dir, "quote_files"), scratch_folder(spark, "archive-top")
+    path, output = table_path(data_dir, "quote_files"), output_folder(spark, "archive-top")
     return jobs.archives_to_top_returns(spark, path, output, packed=True).rows
 
 
 def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 26 fields of every quote line, stored by trade year."""
-    return jobs.decode_quotes(spark, lines_path(data_dir), scratch_folder(spark, "quotes")).rows
+    return jobs.decode_quotes(spark, lines_path(data_dir), output_folder(spark, "quotes")).rows
 
 
 def _in_two_loads(
     spark: SparkSession, data_dir: str, merge: Callable[[DataFrame, str, str], DataFrame]
 ) -> DataFrame:
-    lines, store = inputs.lines(spark, data_dir), scratch_folder(spark, "store")
+    lines, store = inputs.lines(spark, data_dir), output_folder(spark, "store")
     early = before_utc_date(F.col("received_at"), SECOND_LOAD_FROM)
     merge(lines.where(early), store, f"before-{SECOND_LOAD_FROM}")
     return merge(lines.where(~early), store, f"from-{SECOND_LOAD_FROM}")
@@ -57,7 +57,7 @@ def incremental_ticker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resumable_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after one run over the early quote files and another over all of them."""
-    files, store = read_table(spark, data_dir, "quote_files"), scratch_folder(spark, "file-store")
+    files, store = read_table(spark, data_dir, "quote_files"), output_folder(spark, "file-store")
     early = before_utc_date(F.col("received_at"), SECOND_LOAD_FROM)
     loads.load_new_files(files.where(early), store)
     return loads.load_new_files(files, store).select(

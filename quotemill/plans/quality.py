@@ -9,7 +9,7 @@ from quotemill.layout import NUMERIC_FIELDS
 from quotemill.operators import quality, versions
 from quotemill.operators.decode import decode_quotes
 from quotemill.plans import inputs
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 
 def record_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def record_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that lenient decoding would drop or misread, each with its reason."""
-    output = scratch_folder(spark, "quarantine")
+    output = output_folder(spark, "quarantine")
     return jobs.quarantine_bad_lines(spark, inputs.lines_path(data_dir), output).rows
 
 

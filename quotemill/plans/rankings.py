@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.jobs import rankings as jobs
 from quotemill.layout import PRICE_FIELDS
@@ -13,9 +12,11 @@ from quotemill.operators.as_of import year_to_date_stats
 from quotemill.operators.daily import day_summaries, rolling_stats
 from quotemill.operators.decode import ACTIVITY_FIELDS, decode_quotes, usable_quotes
 from quotemill.operators.ranking import top_by_direction
-from quotemill.operators.screens import LIQUID, screened_top, sweep, verdicts
+from quotemill.operators.screens import LIQUID, screened_top, verdicts
+from quotemill.operators.settings import sweep
 from quotemill.operators.stats import (
     YEAR_KEYS,
+    month_stats,
     period_stats,
     with_trade_year,
     year_returns_by_field,
@@ -23,36 +24,36 @@ from quotemill.operators.stats import (
 from quotemill.plans import inputs
 from quotemill.plans.inputs import YEAR, lines_path
 from quotemill.sources.tables import read_table, table_path
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 
 def screened_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's ten best returns among liquid tickers, saved as a table and a report."""
-    output = scratch_folder(spark, "screened-top")
+    output = output_folder(spark, "screened-top")
     return jobs.screened_top_returns(spark, lines_path(data_dir), output, year=YEAR).rows
 
 
 def active_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's ten best returns among tickers that really traded, penny stocks included."""
-    output = scratch_folder(spark, "active-top")
+    output = output_folder(spark, "active-top")
     return jobs.active_top_returns(spark, lines_path(data_dir), output_dir=output, year=YEAR).rows
 
 
 def rank_all_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's full unscreened ranking, exported as CSV."""
-    output = scratch_folder(spark, "all-returns")
+    output = output_folder(spark, "all-returns")
     return jobs.rank_all_returns(spark, lines_path(data_dir), output_dir=output, year=YEAR).rows
 
 
 def any_schema_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best returns in the broker's price table, whose columns are found by name."""
-    path, output = table_path(data_dir, "broker_prices"), scratch_folder(spark, "broker-top")
+    path, output = table_path(data_dir, "broker_prices"), output_folder(spark, "broker-top")
     return jobs.any_schema_top_returns(spark, path, output_dir=output, order_column="row_id").rows
 
 
 def ranking_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One saved ranking report per year and screen."""
-    return jobs.ranking_reports(spark, lines_path(data_dir), scratch_folder(spark, "reports")).rows
+    return jobs.ranking_reports(spark, lines_path(data_dir), output_folder(spark, "reports")).rows
 
 
 def ticker_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +80,15 @@ def returns_by_price_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and ten worst returns of every month, among liquid tickers with two days."""
-    month_start = F.trunc("trade_date", "month")
-    quotes = inputs.quotes(spark, data_dir).withColumn("month_start", month_start)
-    stats = period_stats(quotes, ["month_start", "ticker"])
+    stats = month_stats(inputs.quotes(spark, data_dir))
     return top_by_direction(replace(LIQUID, min_days=2).apply(stats), 10, within=["month_start"])
 
 
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each month's ten best, ten worst or all liquid tickers earned the month after."""
+    return jobs.ranking_backtest(spark, lines_path(data_dir), output_folder(spark, "backtest")).rows
+
+
 def top_returns_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best liquid returns per year and market, so options don't crowd out shares."""
     quotes = inputs.quotes(spark, data_dir, ["market_type", *ACTIVITY_FIELDS])

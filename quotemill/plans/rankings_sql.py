@@ -104,6 +104,26 @@ MONTHLY_TOP_RETURNS_SQL = ranking(
     BY_DIRECTION,
 )
 
+RANKING_BACKTEST_SQL = f"""
+WITH months AS ({_MONTH_STATS}),
+members AS (
+    SELECT month_start, direction AS portfolio, ticker, last_price FROM ({MONTHLY_TOP_RETURNS_SQL})
+    UNION ALL
+    SELECT month_start, 'all', ticker, last_price FROM months
+    WHERE first_price >= 1 AND last_price > 0 AND days_count >= 2 AND total_volume >= 100
+), held AS (
+    SELECT m.month_start, portfolio, n.last_price IS NULL AS unquoted,
+        (coalesce(n.last_price, m.last_price) - m.last_price) / m.last_price * 100 AS earned
+    FROM members AS m LEFT JOIN months AS n
+        ON n.ticker = m.ticker AND n.month_start = m.month_start + INTERVAL 1 MONTH
+    WHERE m.month_start + INTERVAL 1 MONTH IN (SELECT month_start FROM months)
+)
+SELECT month_start, portfolio, count(*) AS member_count,
+    count(*) FILTER (earned > 0) AS winner_count, count(*) FILTER (unquoted) AS unquoted_count,
+    avg(earned) AS mean_return_pct,
+    product(1 + avg(earned) / 100) OVER (PARTITION BY portfolio ORDER BY month_start) AS growth
+FROM held GROUP BY month_start, portfolio"""
+
 _MARKET_STATS = statistics("trade_year, market_type, ticker", f"({USABLE_QUOTES_SQL})")
 
 TOP_RETURNS_BY_MARKET_SQL = ranking(

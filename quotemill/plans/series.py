@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.layout import CASH_MARKET, OPTION_MARKETS
-from quotemill.operators import as_of, daily, markets, splits
+from quotemill.operators import as_of, daily, markets, peers, splits
 from quotemill.operators.decode import ACTIVITY_FIELDS, CORE_FIELDS, in_markets, usable_quotes
 from quotemill.operators.lineage import lineage_returns
 from quotemill.operators.outliers import clipped_outliers
@@ -73,6 +73,11 @@ def ticker_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.year_risk(_daily(spark, data_dir))
 
 
+def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every share and year, the five others whose daily returns move most like its own."""
+    return peers.correlated_peers(_daily(spark, data_dir, "market_type"))
+
+
 def option_underlying_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each option's return beside that of its underlying share over the same days."""
     lines = inputs.lines(spark, data_dir)

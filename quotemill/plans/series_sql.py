@@ -133,3 +133,24 @@ reachable(ticker, other) AS (
 SELECT * FROM members JOIN (
     SELECT lineage, {_SPAN_AND_RETURN} FROM cash JOIN members USING (ticker) GROUP BY ALL
 ) USING (lineage)"""
+
+CORRELATED_PEERS_SQL = f"""
+WITH days AS ({_DAYS}),
+sessions AS (SELECT DISTINCT trade_year, trade_date FROM days),
+steps AS (
+    FROM days AS d WHERE market_type = '010' AND abs(return_pct) < 15 AND NOT EXISTS (
+        FROM sessions AS s WHERE s.trade_date > d.prev_date AND s.trade_date < d.trade_date)
+), pairs AS (
+    SELECT a.trade_year, a.ticker, b.ticker AS peer, count(*) AS common_days,
+        corr(a.return_pct, b.return_pct) AS correlation
+    FROM steps AS a JOIN steps AS b ON a.trade_date = b.trade_date AND a.ticker <> b.ticker
+    GROUP BY ALL
+    HAVING min(a.return_pct) < max(a.return_pct) AND min(b.return_pct) < max(b.return_pct)
+)
+SELECT trade_year, ticker, (row_number() OVER (
+        PARTITION BY trade_year, ticker ORDER BY round(correlation, 9) DESC, peer))::INT AS rank,
+    peer, common_days, correlation
+FROM pairs AS p
+WHERE common_days >= 10
+    AND common_days * 2 >= (SELECT count(*) FROM sessions AS s WHERE s.trade_year = p.trade_year)
+QUALIFY rank <= 5"""

@@ -9,14 +9,13 @@ from quotemill.filesystem import join
 from quotemill.functions import dates, numbers, text
 from quotemill.layout import FIELDS
 from quotemill.operators import any_schema, bars, compare, decode, ranking, reports, screens, stats
-from quotemill.operators.watchlists import collect_lists
 from quotemill.plans import inputs
 from quotemill.plans.inputs import PREVIOUS_YEAR, YEAR
 from quotemill.sinks import files
 from quotemill.sources.quote_files import file_kind, file_lines
 from quotemill.sources.tables import read_table
-from quotemill.sources.watchlists import list_entries, parse_documents, to_document
-from quotemill.workspace import scratch_folder
+from quotemill.sources.watchlists import list_entries, parse_documents, read_documents
+from quotemill.workspace import output_folder
 
 _NARROW_FIELDS = ("record_type", *decode.CORE_FIELDS, *decode.ACTIVITY_FIELDS)
 
@@ -38,41 +37,40 @@ def typed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_via_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars, written as Parquet and read back."""
-    path = join(scratch_folder(spark, "typed-bars"), "bars")
+    path = join(output_folder(spark, "typed-bars"), "bars")
     return files.write_parquet(inputs.bars(spark, data_dir), path)
 
 
 def bars_via_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars, written as Parquet with dates as text and read back."""
-    path = join(scratch_folder(spark, "text-bars"), "bars")
+    path = join(output_folder(spark, "text-bars"), "bars")
     return files.write_parquet(files.with_text_dates(inputs.bars(spark, data_dir)), path)
 
 
 def stats_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All yearly statistics, written as CSV with a header and read back."""
-    rows, path = inputs.stats(spark, data_dir), join(scratch_folder(spark, "csv-stats"), "stats")
+    rows, path = inputs.stats(spark, data_dir), join(output_folder(spark, "csv-stats"), "stats")
     files.write_csv(rows, path)
     return spark.read.csv(path, rows.schema, header=True, escape='"').fillna("", ["ticker"])
 
 
 def report_via_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking report, saved as UTF-8 text and read back."""
-    path = join(scratch_folder(spark, "text-report"), "report")
+    path = join(output_folder(spark, "text-report"), "report")
     files.write_reports(ranking_report(spark, data_dir), path)
     return spark.read.text(path, wholetext=True).toDF("text")
 
 
 def lists_via_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of all watchlists after saving them as JSON documents and loading these."""
-    lists, path = inputs.lists(spark, data_dir), join(scratch_folder(spark, "json-lists"), "lists")
-    documents = lists.select("list_id", to_document(F.col("tickers")).alias("doc"))
-    return list_entries(parse_documents(files.write_parquet(documents, path)))
+    """The entries of all watchlists after saving them as JSON files and loading these."""
+    lists, path = inputs.lists(spark, data_dir), join(output_folder(spark, "json-lists"), "lists")
+    files.write_watchlists(lists, path)
+    return list_entries(parse_documents(read_documents(spark, path)))
 
 
 def listed_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watchlist with its tickers in insertion order."""
-    lists = inputs.lists(spark, data_dir)
-    return collect_lists(list_entries(lists), lists)
+    return inputs.lists(spark, data_dir).select("list_id", "tickers")
 
 
 def quote_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,47 +8,47 @@ from quotemill.operators.decode import ACTIVITY_FIELDS, CORE_FIELDS
 from quotemill.plans.inputs import lines_path
 from quotemill.sources.tables import table_path
 from quotemill.streaming import quotes, watchlists
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 
 def stream_quote_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes of all landed files, each appended exactly once."""
-    path, output = table_path(data_dir, "quote_files"), scratch_folder(spark, "file-stream")
+    path, output = table_path(data_dir, "quote_files"), output_folder(spark, "file-stream")
     stored = quotes.stream_quote_files(spark, path, output, packed=True).rows
     return stored.select("file_id", "line_no", *CORE_FIELDS, *ACTIVITY_FIELDS)
 
 
 def stream_ticker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's yearly statistics, kept current batch by batch."""
-    output = scratch_folder(spark, "stats-stream")
+    output = output_folder(spark, "stats-stream")
     return quotes.stream_ticker_stats(spark, lines_path(data_dir), output).rows
 
 
 def stream_screened_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published top ten of each year."""
-    output = scratch_folder(spark, "top-stream")
+    output = output_folder(spark, "top-stream")
     return quotes.stream_screened_top(spark, lines_path(data_dir), output).rows
 
 
 def stream_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct usable quote line, once."""
-    output = scratch_folder(spark, "distinct-stream")
+    output = output_folder(spark, "distinct-stream")
     return quotes.stream_distinct_quotes(spark, lines_path(data_dir), output).rows
 
 
 def stream_daily_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading totals per day and market, late quotes included."""
-    output = scratch_folder(spark, "totals-stream")
+    output = output_folder(spark, "totals-stream")
     return quotes.stream_market_totals(spark, lines_path(data_dir), output).rows
 
 
 def stream_watchlist_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each list watches each ticker that it has had a request for."""
-    path, output = table_path(data_dir, "watchlist_requests"), scratch_folder(spark, "list-stream")
+    path, output = table_path(data_dir, "watchlist_requests"), output_folder(spark, "list-stream")
     return watchlists.stream_watchlist_membership(spark, path, output).rows
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each list, the tickers that moved a tenth or more within a day."""
-    lists, output = table_path(data_dir, "watchlist_docs"), scratch_folder(spark, "alert-stream")
+    lists, output = table_path(data_dir, "watchlist_docs"), output_folder(spark, "alert-stream")
     return watchlists.stream_watchlist_alerts(spark, lines_path(data_dir), lists, output).rows

@@ -12,12 +12,12 @@ from quotemill.plans import inputs
 from quotemill.plans.inputs import PREVIOUS_YEAR, YEAR, lines_path
 from quotemill.sources.tables import read_table, table_path
 from quotemill.sources.watchlists import list_entries
-from quotemill.workspace import scratch_folder
+from quotemill.workspace import output_folder
 
 
 def _edit_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     lists, requests = (table_path(data_dir, f"watchlist_{name}") for name in ("docs", "requests"))
-    return lists, requests, scratch_folder(spark, "watchlists")
+    return lists, requests, output_folder(spark, "watchlists")
 
 
 def watchlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,12 @@ def watchlist_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.watchlist_update(spark, *_edit_paths(spark, data_dir)).rows
 
 
+def watchlist_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every list as saved again after giving renamed shares their current tickers."""
+    lists, _, output = _edit_paths(spark, data_dir)
+    return jobs.watchlist_refresh(spark, lists, lines_path(data_dir), output).rows
+
+
 def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ticker was on each list."""
     requests = actionable_requests(read_table(spark, data_dir, "watchlist_requests"))

@@ -1,36 +1,36 @@
 """Write results as Parquet, CSV, JSON and text.
 
 Each result gets a folder of its own, which a rerun replaces through Spark's save mode. A folder
-that holds anything but an earlier Spark output is refused, so a mistyped path can't destroy data.
+that overlaps the job's input or holds anything but an earlier output is refused, so a mistyped path
+can't destroy data.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-from quotemill import filesystem
 from quotemill.functions.dates import format_date
 from quotemill.functions.text import column_named
 from quotemill.operators.reports import report_text
-
-# What Spark leaves in an output folder: markers, work in progress, parts and partition folders.
-_SPARK_OUTPUT = re.compile(r"_.*|\.spark-staging-.*|\._.*|\.?part-.*|\w+=.*")
+from quotemill.sinks.guard import check_replaceable
 
 
 def _replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    spark = rows.sparkSession
-    if not filesystem.exists(spark, filesystem.join(path, "_SUCCESS")):
-        for name in filesystem.names_in(spark, path):
-            if not _SPARK_OUTPUT.fullmatch(name):
-                raise FileExistsError(f"{path} holds {name!r} and is not an earlier output")
+    check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
+def begin_output(spark: SparkSession, path: str) -> None:
+    """Replace an earlier output by an empty one that isn't marked as complete."""
+    nothing = spark.range(0).selectExpr("id", "id AS part")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    _replacing(nothing, path, ["part"]).options(**unmarked).json(path)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Snappy Parquet and return the written table."""
     _replacing(rows, path, partition_by).parquet(path, compression="snappy")
@@ -45,9 +45,9 @@ def with_text_dates(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: format_date(column_named(name)) for name in names})
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV with a header. Sorted rows stay in order from one part file to the next."""
-    _replacing(rows, path).csv(
+    _replacing(rows, path, partition_by).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -60,3 +60,13 @@ def write_json_lines(rows: DataFrame, path: str, partition_by: Sequence[str] = (
 def write_reports(reports: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
     """Write each report as a UTF-8 text file of its own, in a folder named by its ``keys``."""
     _replacing(reports.select(*keys, report_text()), path, keys).text(path)
+
+
+def write_watchlists(lists: DataFrame, path: str) -> DataFrame:
+    """Save each list as a JSON object of ``list_id`` and ``tickers``, and load these back.
+
+    A file per list would swamp any file system, so a file holds many, one to a line.
+    """
+    documents = lists.select("list_id", "tickers")
+    write_json_lines(documents, path)
+    return lists.sparkSession.read.json(path, documents.schema, mode="FAILFAST")

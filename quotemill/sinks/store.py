@@ -8,18 +8,25 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import count, starmap
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill import filesystem
 from quotemill.filesystem import join
+from quotemill.operators.joins import broadcast_if_small
+from quotemill.sinks.guard import check_apart_from_inputs
 from quotemill.workspace import cached
 
-_PART, _COPY = "part", "copy"
+_PART, _SLOT = "part", "slot"
+# A segment is left alone while it has at least this many times the rows of the next.
+_SEGMENT_RATIO = 4
 
 
 def by_month(day: Column) -> Column:
@@ -46,103 +53,190 @@ def _stored_parts(spark: SparkSession, folder: str) -> list[str]:
     return [value for column, _, value in names if column == _PART]
 
 
-@dataclass(frozen=True)
-class _Commit:
-    """What a store consists of after its ``number``-th load."""
+class _Segment(NamedTuple):
+    """Rows of one partition that were written together, and the folder that they are in."""
+
+    slot: int
+    rows: int
+
+
+class _Commit(NamedTuple):
+    """What a store consists of after its ``number``-th load: per partition, oldest segment first."""
 
     number: int
+    load_id: str
     schema: dict
-    live_copies: dict[str, int]
+    segments: dict[str, list[_Segment]]
 
 
 class MergeStore:
-    """A table whose rows later loads may change.
+    """A table with one row per non-null ``keys``, which later loads may change.
 
-    Each partition under ``data`` has room for two copies. A merge writes over the idle copies of
-    the partitions that it changes, and then adds a note to ``commits`` that makes them the live
-    ones. Readers therefore see a load whole or not at all, and a merge that stops leaves the table
-    as it was. Use :meth:`read`, since the folder as a whole also holds the idle copies.
+    A load writes only its own rows, as a new segment of each partition that it touches, and these
+    hide older rows of the same key. Segments of similar size are compacted on the way, so their
+    number, and how often a row is rewritten, grow only with the logarithm of a partition's size.
+
+    New segments go to idle slots under ``data``, and become part of the table by a note in
+    ``commits``. Readers therefore see a load whole or not at all, and a load that stops leaves the
+    table as it was. Use :meth:`read`, since the folder also holds hidden rows and idle slots.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: Column) -> None:
-        self._spark = spark
-        self._partition = partition
-        self._data = join(folder, "data")
-        self._commits = join(folder, "commits")
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], partition: Column
+    ) -> None:
+        check_apart_from_inputs(spark, folder)
+        self._spark, self._folder, self._data = spark, folder, join(folder, "data")
+        self._keys, self._partition = list(keys), partition
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load with this name is in the table."""
         if not re.fullmatch(r"\w[\w.-]*", load_id):
             raise ValueError(f"A load's name may hold only letters, digits and _.-: {load_id!r}")
-        return self._last_note(load_id) is not None
+        attempts = filesystem.names_in(self._spark, join(self._folder, "loads", load_id))
+        commits = (self._commit(int(number)) for number in attempts if number.isdigit())
+        return any(commit and commit.load_id == load_id for commit in commits)
 
     def read(self) -> DataFrame:
-        """The table as it is now. The result stays valid throughout the next merge."""
+        """The table as it is now. The result stays valid throughout the next load."""
         commit = self._last_commit()
         if commit is None:
-            raise FileNotFoundError(f"Nothing has been loaded into {self._data} yet")
-        return self._read(commit, commit.live_copies)
+            raise FileNotFoundError(f"Nothing has been loaded into {self._folder} yet")
+        return self._visible(commit.schema, commit.segments)
+
+    def upsert(self, load_id: str, rows: DataFrame) -> None:
+        """Apply a load, unless it is applied already, whose rows replace those of the same key."""
+        self.merge(load_id, rows, None)
 
     def merge(
-        self, load_id: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        load_id: str,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] | None,
     ) -> None:
         """Apply a load unless it is applied already.
 
-        ``changes`` has the table's columns. ``combine`` takes stored rows and the changes, and
-        gives the rows that replace those stored rows, at least one for each key of either.
+        ``changes`` has the table's columns and one row per key. ``combine`` takes the stored rows
+        of these keys and the changes, and gives the rows to write; any that it leaves out stay.
         """
         if self.has_load(load_id):
             return
-        previous = self._last_commit()
-        if previous is None:
-            commit = self._create(combine(changes.limit(0), changes))
-        else:
-            with cached(changes):
-                parts = _touched_parts(changes, self._partition)
-                merged = combine(self._read(previous, parts), changes)
-                commit = self._rewrite(previous, parts, merged)
-        note = join(self._commits, f"{commit.number:010d}+{load_id}")
-        filesystem.write_note(self._spark, note, json.dumps(asdict(commit)))
-
-    def upsert(self, load_id: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Merge a load whose rows replace the stored ones with the same ``keys``."""
-
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new, list(keys), "left_anti"))
-
-        self.merge(load_id, changes, replace)
-
-    def _create(self, rows: DataFrame) -> _Commit:
-        empty = _Commit(0, rows.schema.jsonValue(), {})
-        if _stored_parts(self._spark, self._data):
-            # A first load has stopped here before, so the folder's partitions aren't all ours.
+        previous = self._last_commit() or _Commit(0, "", changes.schema.jsonValue(), {})
+        if not _stored_parts(self._spark, self._data):
+            # In a new store, what was written tells which partitions the load has.
+            self._write(changes, {})
+            first = dict.fromkeys(_stored_parts(self._spark, self._data), [_Segment(0, 0)])
+            counts = self._counts(self._visible(previous.schema, first))
+            self._note(previous, load_id, {p: [_Segment(0, rows)] for p, rows in counts.items()})
+            return
+        with cached(changes):
+            rows = combine(self._stored_for(previous, changes), changes) if combine else changes
             with cached(rows):
-                return self._rewrite(empty, _touched_parts(rows, self._partition), rows)
-        self._write(rows, second_copies=[])
-        return _Commit(1, empty.schema, dict.fromkeys(_stored_parts(self._spark, self._data), 0))
-
-    def _rewrite(self, previous: _Commit, parts: Sequence[str], rows: DataFrame) -> _Commit:
-        idle = {part: 1 - previous.live_copies.get(part, 1) for part in parts}
-        self._write(rows, second_copies=[int(part) for part in parts if idle[part]])
-        return _Commit(previous.number + 1, previous.schema, previous.live_copies | idle)
-
-    def _write(self, rows: DataFrame, second_copies: list[int]) -> None:
-        copy = F.col(_PART).isin(second_copies).cast("int")
-        placed = _clustered(rows, self._partition).withColumn(_COPY, copy)
+                self._note(previous, load_id, previous.segments | self._add(previous, rows))
+
+    def replace(self, load_id: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless this load is applied already."""
+        if self.has_load(load_id):
+            return
+        previous = self._last_commit() or _Commit(0, "", rows.schema.jsonValue(), {})
+        with cached(rows):
+            counts = self._counts(rows)
+            slots = _idle_slots(previous, counts)
+            self._write(rows, slots)
+        self._note(previous, load_id, {part: [_Segment(slots[part], n)] for part, n in counts.items()})
+
+    def _stored_for(self, commit: _Commit, rows: DataFrame) -> DataFrame:
+        counts = self._counts(rows)
+        touched = {part: commit.segments[part] for part in counts if part in commit.segments}
+        keys = broadcast_if_small(rows.select(*self._keys), sum(counts.values()))
+        stored = self._visible(commit.schema, touched, lambda s: s.join(keys, self._keys, "semi"))
+        return stored.select(*rows.columns)
+
+    def _add(self, previous: _Commit, rows: DataFrame) -> dict[str, list[_Segment]]:
+        """Write a segment per partition, which absorbs the latest ones that aren't much larger."""
+        sizes, kept, absorbed = self._counts(rows), {}, {}
+        for part in sizes:
+            kept[part] = list(previous.segments.get(part, ()))
+            while kept[part] and kept[part][-1].rows < _SEGMENT_RATIO * sizes[part]:
+                sizes[part] += kept[part][-1].rows
+                absorbed[part] = [kept[part].pop(), *absorbed.get(part, ())]
+        if absorbed:
+            older = self._visible(previous.schema, absorbed)
+            rows = rows.unionByName(older.join(rows, self._keys, "left_anti"))
+        slots = _idle_slots(previous, sizes)
+        self._write(rows, slots)
+        if absorbed:
+            compacted = {part: [_Segment(slots[part], 0)] for part in absorbed}
+            sizes |= self._counts(self._visible(previous.schema, compacted))
+        return {part: [*kept[part], _Segment(slots[part], size)] for part, size in sizes.items()}
+
+    def _counts(self, rows: DataFrame) -> dict[str, int]:
+        return {str(part): size for part, size in rows.groupBy(self._partition).count().collect()}
+
+    def _write(self, rows: DataFrame, slots: dict[str, int]) -> None:
+        slot = F.lit(0)
+        for number in set(slots.values()) - {0}:
+            parts = [int(part) for part in slots if slots[part] == number]
+            slot = F.when(F.col(_PART).isin(parts), number).otherwise(slot)
+        placed = _clustered(rows, self._partition).withColumn(_SLOT, slot)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(_PART, _COPY).parquet(self._data)
+        writer.partitionBy(_PART, _SLOT).parquet(self._data)
+
+    def _visible(
+        self,
+        schema: dict,
+        segments: dict[str, list[_Segment]],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The rows of some segments, or of those keys that ``narrow`` keeps, that none hides."""
+        reader = self._spark.read.schema(StructType.fromJson(schema))
+
+        def layer(parts: Iterable[str], age: int) -> DataFrame:
+            found = ((part, s.slot) for part in parts for s in segments[part][age : age + 1])
+            paths = [join(self._data, f"{_PART}={part}", f"{_SLOT}={slot}") for part, slot in found]
+            return narrow(reader.parquet(*paths))
+
+        layered = [part for part in segments if len(segments[part]) > 1]
+        plain = layer(segments.keys() - layered, 0)
+        if not layered:
+            return plain
+        ages = range(1, max(len(segments[part]) for part in layered))
+        later = reduce(DataFrame.union, (layer(layered, a).withColumn("_age", F.lit(a)) for a in ages))
+        newness = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_age")))
+        newest = later.withColumn("_age", newness).where("_age = 1").drop("_age")
+        unchanged = layer(layered, 0).join(later, self._keys, "left_anti")
+        return plain.unionByName(unchanged).unionByName(newest)
+
+    def _note(self, previous: _Commit, load_id: str, segments: dict[str, list[_Segment]]) -> None:
+        """Commit a load. It first notes its number under its name, so that no search is needed."""
+        commit = _Commit(previous.number + 1, load_id, previous.schema, segments)
+        attempt = join(self._folder, "loads", load_id, str(commit.number))
+        if not filesystem.exists(self._spark, attempt):
+            filesystem.write_note(self._spark, attempt)
+        filesystem.write_note(self._spark, self._path(commit.number), json.dumps(commit._asdict()))
+
+    def _path(self, number: int) -> str:
+        return join(self._folder, "commits", f"{number:010d}")
+
+    def _commit(self, number: int) -> _Commit | None:
+        if not filesystem.exists(self._spark, self._path(number)):
+            return None
+        noted = _Commit(**json.loads(filesystem.read_note(self._spark, self._path(number))))
+        segments = {part: list(starmap(_Segment, own)) for part, own in noted.segments.items()}
+        return noted._replace(segments=segments)
 
-    def _read(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
-        live = commit.live_copies
-        paths = [join(self._data, f"{_PART}={p}", f"{_COPY}={live[p]}") for p in parts if p in live]
-        return self._spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
+    def _last_commit(self) -> _Commit | None:
+        """Commits are numbered without gaps, so a few probes find the last."""
 
-    def _last_note(self, load_pattern: str) -> str | None:
-        return filesystem.last_match(self._spark, self._commits, f"[0-9]*+{load_pattern}")
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self._spark, self._path(number))
 
-    def _last_commit(self) -> _Commit | None:
-        note = self._last_note("*")
-        return note and _Commit(**json.loads(filesystem.read_note(self._spark, note)))
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return self._commit(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
+
+
+def _idle_slots(commit: _Commit, parts: Iterable[str]) -> dict[str, int]:
+    taken = {part: {s.slot for s in commit.segments.get(part, ())} for part in parts}
+    return {part: next(slot for slot in count() if slot not in own) for part, own in taken.items()}
 
 
 class AppendStore:
@@ -154,6 +248,7 @@ class AppendStore:
     def __init__(
         self, spark: SparkSession, folder: str, partition: Column, schema: StructType
     ) -> None:
+        check_apart_from_inputs(spark, folder)
         self._spark = spark
         self._folder = folder
         self._partition = partition

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill import filesystem
 from quotemill.functions.aggregates import ordered_list
-from quotemill.sinks.files import write_json_lines
+from quotemill.sinks.files import begin_output
 from quotemill.sources.delimited import DelimitedTables
 from quotemill.sources.landing import task_filesystem
 from quotemill.workspace import checkpoint
@@ -43,8 +43,8 @@ def write_typed_tables(
 ) -> DataFrame:
     """Write each good file under ``path``, in the ``folder`` computed from its row of ``files``.
 
-    ``columns`` is the tables' column profile. ``path`` itself holds the index of all tables as
-    JSON lines, and is replaced as a whole like any other output. Returns that index.
+    ``columns`` is the tables' column profile. ``path`` is replaced as a whole like any other output.
+    Once all tables are there, it gets their index as JSON lines, which is also returned.
     """
     kinds = columns.groupBy(*tables.keys).agg(
         ordered_list(F.col("kind"), "column_no").alias("column_kinds")
@@ -52,7 +52,7 @@ def write_typed_tables(
     index = checkpoint(
         tables.good_files().join(kinds, tables.keys).withColumn("folder", folder).drop("problem")
     )
-    write_json_lines(index, path)
+    begin_output(index.sparkSession, path)
     write = partial(_write_parts, filesystem.qualified(index.sparkSession, path))
     blocks = (
         tables.blocks_with(index, _BLOCKS_PER_PART)
@@ -60,6 +60,7 @@ def write_typed_tables(
         .select("folder", "part_no", "column_names", "column_kinds", "records")
     )
     blocks.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
+    index.write.mode("append").json(path)
     return index
 
 

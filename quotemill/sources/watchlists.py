@@ -2,46 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import filesystem
+from quotemill.sources.tables import read_parquet
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SAVED_PART = r"\Apart-\d{5,}-"
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON files as documents whose ``list_id`` is the file's name without its suffix.
+    """``list_id`` and ``doc`` from a Parquet table of these, or from :func:`read_json_documents`."""
+    filesystem.require(spark, path)
+    names = (name for name in filesystem.names_in(spark, path) if not name.startswith(("_", ".")))
+    is_json = next(names, ".json").lower().endswith(".json")
+    return read_json_documents(spark, path) if is_json else read_parquet(spark, path)
 
-    A path that doesn't exist holds no lists yet, which isn't an error.
+
+def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON files as ``list_id`` and ``doc``. A path that doesn't exist holds no lists yet.
+
+    A file is one list, named like the file without its suffix. The part files that
+    :func:`quotemill.sinks.files.write_watchlists` saves hold a list per line, each with its id.
+    Ids are numbers if all are written as such, and else text.
     """
     if not filesystem.exists(spark, path):
-        return spark.createDataFrame([], "list_id string, doc string")
-    list_id = F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", "")
-    files = spark.read.text(str(path), wholetext=True)
-    return files.select(list_id.alias("list_id"), F.col("value").alias("doc"))
+        return spark.createDataFrame([], "list_id long, doc string")
+    name, doc = F.col("_metadata.file_name"), F.col("value")
+    whole, lines = (spark.read.text(str(path), wholetext=flag) for flag in (True, False))
+    single = whole.where(~name.rlike(_SAVED_PART)).select(F.regexp_replace(name, r"\.[^.]*\z", ""), doc)
+    saved = lines.where(name.rlike(_SAVED_PART)).select(F.get_json_object(doc, "$.list_id"), doc)
+    documents, number = single.union(saved).toDF("list_id", "doc"), F.col("list_id").try_cast("long")
+    if documents.where(~number.cast("string").eqNullSafe(F.col("list_id"))).isEmpty():
+        return documents.withColumn("list_id", number)
+    return documents
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each document's ``tickers`` in order, and whether it is ``broken``.
 
-    A missing document, or one without the key, is an empty list. One that is no JSON object or
-    whose tickers are no array is broken, and empty too. Elements that aren't strings are skipped.
+    A missing document, or one without the key, is an empty list. One that isn't exactly one JSON
+    object, or whose tickers are no array, is broken and empty too. Elements that aren't strings are
+    skipped, and of a repeated key the last counts.
     """
-    # Spark's parser stops after the first value. Putting a marker behind the document makes it
-    # notice trailing junk, and reading variants tells the number 7 from the string "7".
-    framed = F.concat(F.lit("["), F.coalesce("doc", F.lit("{}")), F.lit(',{"_end":true}]'))
-    values = F.from_json(framed, "array<struct<tickers: variant, _end: string>>", _STRICT_JSON)
-    is_object = (F.size("_values") == 2) & F.get("_values", 1)["_end"].isNotNull()
-    listed = F.when(is_object, F.get("_values", 0)["tickers"])
-    elements = F.try_variant_get(listed, "$", "array<variant>")
-    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-    sound = is_object & (listed.isNull() | elements.isNotNull())
-    return documents.withColumn("_values", values).select(
-        "list_id",
-        "doc",
-        F.coalesce(strings.cast("array<string>"), F.array()).alias("tickers"),
-        (~F.coalesce(sound, F.lit(False))).alias("broken"),
+    # Spark reads any value as text and stops after the first. So every string of the document gets
+    # a "$" in front, which tells "7" from 7, and a key without one must come right behind it.
+    marked = F.regexp_replace(F.coalesce("doc", F.lit("{}")), r'(?s)"((?:[^"\\]++|\\.)*+"?)', r'"\$$1')
+    framed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
+    members, end = F.get("_values", 0), F.get("_values", 1)
+    is_object = (F.size("_values") == 2) & members.isNotNull() & F.map_contains_key(end, "end")
+    found = F.filter(F.map_entries(members), lambda member: member["key"] == "$tickers")
+    written = F.try_element_at("_found", F.lit(-1))["value"]
+    elements = F.when(written.startswith("["), F.from_json(written, "array<string>"))
+    strings = F.filter("_elements", lambda element: element.startswith("$"))
+    tickers = F.transform(strings, lambda string: F.substr(string, F.lit(2)))
+    sound = F.array_size("_found").eqNullSafe(0) | F.col("_elements").isNotNull()
+    return (
+        documents.withColumn("_values", F.from_json(framed, "array<map<string, string>>", _STRICT_JSON))
+        .withColumn("_found", F.when(is_object, found))
+        .withColumn("_elements", elements)
+        .select("list_id", "doc", F.coalesce(tickers, F.array()), ~sound)
+        .toDF("list_id", "doc", "tickers", "broken")
     )
 
 
@@ -50,8 +72,3 @@ def list_entries(lists: DataFrame) -> DataFrame:
     return lists.select("list_id", F.posexplode("tickers").alias("index", "ticker")).select(
         "list_id", (F.col("index") + 1).alias("position"), "ticker"
     )
-
-
-def to_document(tickers: Column) -> Column:
-    """The JSON document that loads back as these tickers."""
-    return F.to_json(F.struct(tickers.alias("tickers")))

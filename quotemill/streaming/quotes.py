@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.filesystem import join
 from quotemill.functions.text import fingerprint
-from quotemill.jobs import Result
+from quotemill.jobs import Result, job
 from quotemill.jobs.outputs import report_problems
 from quotemill.operators.decode import CORE_FIELDS, decode_quotes, usable_quotes
 from quotemill.operators.markets import MARKET_DAY, TOTAL_FIELDS, daily_totals
@@ -32,6 +32,7 @@ from quotemill.streaming.runner import (
 from quotemill.workspace import scratch_scope
 
 
+@job
 def stream_quote_files(
     spark: SparkSession,
     input_path: str,
@@ -74,6 +75,7 @@ def _passed_over(unscanned: DataFrame) -> DataFrame:
     return empty.union(unscanned.where("size > 0").select("file_id", "file_path", hidden))
 
 
+@job
 def stream_ticker_stats(
     spark: SparkSession,
     input_path: str,
@@ -84,12 +86,13 @@ def stream_ticker_stats(
 ) -> Result:
     """Keep the yearly ``stats`` of every ticker current as raw lines arrive."""
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
-    store = MergeStore(spark, join(output_dir, "stats"), F.col("trade_year"))
-    update = partial(store_changes, store, YEAR_KEYS)
+    store = MergeStore(spark, join(output_dir, "stats"), YEAR_KEYS, F.col("trade_year"))
+    update = partial(store_changes, store)
     run(year_stats(usable_quotes(lines)), update, output_dir, interval)
     return Result(store.read())
 
 
+@job
 def stream_screened_top(
     spark: SparkSession,
     input_path: str,
@@ -104,21 +107,28 @@ def stream_screened_top(
 ) -> Result:
     """Keep each year's screened ``ranking`` and its ``report`` current as raw lines arrive."""
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
-    store = MergeStore(spark, join(output_dir, "stats"), F.col("trade_year"))
+    store = MergeStore(spark, join(output_dir, "stats"), YEAR_KEYS, F.col("trade_year"))
     screen, year = Screen(min_first_price, min_days, min_volume, LIQUID.positive), ["trade_year"]
-    ranking_dir = join(output_dir, "ranking")
+    ranking = published_ranking(spark, output_dir)
 
     def publish(changed: DataFrame, load_id: str) -> None:
-        store_changes(store, YEAR_KEYS, changed, load_id)
+        store_changes(store, changed, load_id)
         # Ranking the whole table lets a ticker move up without new quotes of its own.
-        ranked = write_parquet(screened_top(store.read(), screen, top_n, year), ranking_dir)
-        write_reports(ranking_report(ranked, screen, year), join(output_dir, "report"), year)
+        ranking.replace(load_id, screened_top(store.read(), screen, top_n, year))
+        report = ranking_report(ranking.read(), screen, year)
+        write_reports(report, join(output_dir, "report"), year)
 
     run(year_stats(usable_quotes(lines)), publish, output_dir, interval)
-    published = read_parquet(spark, ranking_dir)
+    published = ranking.read()
     return Result(published, ranking_report(published, screen, year))
 
 
+def published_ranking(spark: SparkSession, output_dir: str) -> MergeStore:
+    """The ranking of :func:`stream_screened_top`, which can be read while the stream runs."""
+    return MergeStore(spark, join(output_dir, "ranking"), YEAR_KEYS, F.col("trade_year"))
+
+
+@job
 def stream_distinct_quotes(
     spark: SparkSession,
     input_path: str,
@@ -147,6 +157,7 @@ def _fingerprinted_quotes(lines: DataFrame) -> DataFrame:
     return usable_quotes(lines, CORE_FIELDS).withColumn("fingerprint", fingerprint(F.col("line")))
 
 
+@job
 def stream_market_totals(
     spark: SparkSession,
     input_path: str,
@@ -157,7 +168,7 @@ def stream_market_totals(
 ) -> Result:
     """Keep daily ``totals`` per market current, revising past days when late quotes arrive."""
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
-    store = MergeStore(spark, join(output_dir, "totals"), F.year("trade_date"))
-    update = partial(store_changes, store, MARKET_DAY)
+    store = MergeStore(spark, join(output_dir, "totals"), MARKET_DAY, F.year("trade_date"))
+    update = partial(store_changes, store)
     run(daily_totals(usable_quotes(lines, TOTAL_FIELDS)), update, output_dir, interval)
     return Result(store.read())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextvars import copy_context
 from threading import Event
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from quotemill import filesystem
+from quotemill.sinks.guard import check_apart_from_inputs
 from quotemill.sinks.store import MergeStore
 from quotemill.sources.landing import FOLDER_SCHEMA, folder_files
 
@@ -45,13 +46,13 @@ def _as_pattern(spark: SparkSession, path: str) -> str:
     return re.sub(r"([^/]+)/*\Z", r"{\1}", filesystem.require(spark, path))
 
 
-def store_changes(store: MergeStore, keys: Sequence[str], changed: DataFrame, load_id: str) -> None:
+def store_changes(store: MergeStore, changed: DataFrame, load_id: str) -> None:
     """Put the rows that a batch changed in a streaming aggregate into its stored table."""
     if store.has_load(load_id):
         # The table has this batch already, but the stream's state gets it only by computing it.
         changed.write.format("noop").mode("append").save()
     else:
-        store.upsert(load_id, changed, keys)
+        store.upsert(load_id, changed)
 
 
 def run(
@@ -74,10 +75,12 @@ def run(
         caller.run(handle, nothing.union(batch), f"batch-{batch_id}")
         handled.set()
 
+    checkpoint_dir = filesystem.join(output_dir, "checkpoint")
+    check_apart_from_inputs(stream.sparkSession, checkpoint_dir)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", filesystem.join(output_dir, "checkpoint"))
+        .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
         .foreachBatch(handle_batch)
         .start()

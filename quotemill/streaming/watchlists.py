@@ -8,14 +8,13 @@ from pyspark.sql.types import StructType
 
 from quotemill.filesystem import join
 from quotemill.functions.dates import utc_date
-from quotemill.jobs import Result
+from quotemill.jobs import Result, job
 from quotemill.operators.decode import usable_quotes
 from quotemill.operators.stats import YEAR_KEYS
 from quotemill.operators.watchlist_returns import holdings, large_move_days, list_alerts
 from quotemill.operators.watchlists import PAIR, actionable_requests, membership, merge_membership
 from quotemill.sinks.store import AppendStore, MergeStore, by_bucket, by_month
-from quotemill.sources.tables import read_parquet
-from quotemill.sources.watchlists import parse_documents
+from quotemill.sources.watchlists import parse_documents, read_documents
 from quotemill.streaming.runner import (
     LINES_SCHEMA,
     REQUESTS_SCHEMA,
@@ -23,8 +22,10 @@ from quotemill.streaming.runner import (
     run,
     store_changes,
 )
+from quotemill.workspace import checkpoint
 
 
+@job
 def stream_watchlist_membership(
     spark: SparkSession,
     input_path: str,
@@ -43,7 +44,7 @@ def stream_watchlist_membership(
     request_month = by_month(utc_date(F.col("requested_at")))
     ledger_schema = StructType.fromDDL(f"{REQUESTS_SCHEMA}, load_id string")
     ledger = AppendStore(spark, join(output_dir, "requests"), request_month, ledger_schema)
-    states = MergeStore(spark, join(output_dir, "membership"), by_bucket(PAIR, buckets))
+    states = MergeStore(spark, join(output_dir, "membership"), PAIR, by_bucket(PAIR, buckets))
 
     def update(batch: DataFrame, load_id: str) -> None:
         requests = actionable_requests(batch).withColumn("load_id", F.lit(load_id))
@@ -55,6 +56,7 @@ def stream_watchlist_membership(
     return Result(states.read())
 
 
+@job
 def stream_watchlist_alerts(
     spark: SparkSession,
     input_path: str,
@@ -68,19 +70,19 @@ def stream_watchlist_alerts(
 ) -> Result:
     """Keep ``alerts`` current for each watched ticker that moves far within a day.
 
-    The stream's state is per ticker. Lists are joined afterwards and only to the tickers that
+    The stream's state is per ticker. Lists are parsed once, and joined only to the tickers that
     changed, so a ticker on many lists costs one row per list, not one per list and quote.
     """
     lines = parquet_stream(spark, input_path, LINES_SCHEMA, files_per_batch)
-    held = holdings(parse_documents(read_parquet(spark, lists_path)))
-    moves = MergeStore(spark, join(output_dir, "moves"), F.col("trade_year"))
-    alerts = MergeStore(spark, join(output_dir, "alerts"), by_bucket(["ticker"], buckets))
+    held = checkpoint(holdings(parse_documents(read_documents(spark, lists_path))))
+    moves = MergeStore(spark, join(output_dir, "moves"), YEAR_KEYS, F.col("trade_year"))
+    alerts = MergeStore(spark, join(output_dir, "alerts"), PAIR, by_bucket(["ticker"], buckets))
 
     def update(changed: DataFrame, load_id: str) -> None:
-        store_changes(moves, YEAR_KEYS, changed.withColumn("load_id", F.lit(load_id)), load_id)
+        store_changes(moves, changed.withColumn("load_id", F.lit(load_id)), load_id)
         known = moves.read()
         tickers = known.where(F.col("load_id") == load_id).select("ticker")
-        alerts.upsert(load_id, list_alerts(held, known.join(tickers, "ticker", "left_semi")), PAIR)
+        alerts.upsert(load_id, list_alerts(held, known.join(tickers, "ticker", "left_semi")))
 
     run(large_move_days(usable_quotes(lines, ["open"]), min_move_pct), update, output_dir, interval)
     return Result(alerts.read())

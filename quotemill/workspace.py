@@ -15,6 +15,7 @@ from quotemill import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+_kept_in: ContextVar[str | None] = ContextVar("folder for outputs", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +47,22 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a ready-made query lets its job write: a scratch folder, unless outputs are kept."""
+    kept_in = _kept_in.get()
+    return filesystem.join(kept_in, purpose) if kept_in else scratch_folder(spark, purpose)
+
+
+@contextmanager
+def keeping_outputs(folder: str | None) -> Iterator[None]:
+    """Within the block, every :func:`output_folder` lies in ``folder``, if one is given."""
+    earlier = _kept_in.set(folder)
+    try:
+        yield
+    finally:
+        _kept_in.reset(earlier)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are read more than once."""
     context = rows.sparkSession.sparkContext

@@ -11,7 +11,9 @@ import re
 import statistics
 import zipfile
 from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -174,6 +176,25 @@ def table_returns(table: Table) -> list[tuple[str, int, float | None]]:
     return returns
 
 
+def dated_prices(table: Table | None) -> list[tuple[str, date, float]]:
+    """Ticker, date and price of each record that has all three."""
+    if table is None or None in table.roles():
+        return []
+    found = []
+    for ticker, price, day in zip(*(table.columns[index] for index in table.roles())):
+        if ticker and number(price) is not None and re.fullmatch(r"\d{4}(-?)\d\d\1\d\d", day or ""):
+            with suppress(ValueError):
+                found.append((ticker, date.fromisoformat(day), number(price)))
+    return found
+
+
+def is_broken(doc: str | None) -> bool:
+    try:
+        return doc is not None and not isinstance(json.loads(doc).get("tickers", []), list)
+    except (AttributeError, ValueError):
+        return True
+
+
 def saved_tickers(doc: str | None) -> list[str]:
     try:
         tickers = json.loads(doc)["tickers"]
@@ -218,3 +239,31 @@ def clipped(series: list[tuple]) -> list[tuple]:
         removed += [(*pair, passes) for pair in far]
         series = [pair for pair in series if pair not in far]
     return removed
+
+
+def report_lines(stats: list[dict], year, price, days, volume, count) -> dict[str, list[str]]:
+    """The lines of the ranking and of the movers report under one setting."""
+    minimums = {"first_price": (price, 1), "days_count": (days, 10), "total_volume": (volume, 100)}
+    for name, (given, default) in minimums.items():
+        least = default if given is None else given
+        stats = [row for row in stats if row[name] is not None and row[name] >= least]
+    passed = defaultdict(dict)
+    for row in stats:
+        if row["return_pct"] is not None:
+            passed[row["trade_year"]][row["ticker"]] = row
+    ranking = [
+        (-row["return_pct"], ticker, f"{ticker}: {row['return_pct']:.2f}%")
+        for ticker, row in passed[year or 2025].items()
+        if row["last_price"] > 0
+    ]
+    movers = []
+    for ticker in passed[2024].keys() & passed[2025].keys():
+        a, b = passed[2024][ticker], passed[2025][ticker]
+        delta = b["return_pct"] - a["return_pct"]
+        change = f"{a['return_pct']:.2f}% -> {b['return_pct']:.2f}% (delta {delta:.2f}%)"
+        volumes = f"volA={a['total_volume']}, volB={b['total_volume']}"
+        movers.append((-abs(delta), ticker, f"{ticker}: {change}, {volumes}"))
+    return {
+        kind: [line for *_, line in sorted(rows)[: default if count is None else max(count, 0)]]
+        for kind, rows, default in (("ranking", ranking, 10), ("movers", movers, 20))
+    }

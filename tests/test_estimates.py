@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import json
 import math
 import random
@@ -15,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.jobs import estimates as jobs
-from quotemill.models import commentary
 from quotemill.models.liquidity_tiers import liquidity_tiers
 from quotemill.models.volume_forecast import forecast_volume, squared_errors
 from quotemill.operators import sketches
@@ -226,46 +224,3 @@ def test_planted_errors_get_the_highest_anomaly_scores(spark, tmp_path):
     scores = jobs.score_anomalies(spark, path, str(tmp_path / "out")).rows
     worst = scores.orderBy(F.desc("anomaly_score")).limit(4).select("line_id", "signal")
     assert scores.count() == 304 and sorted(rows_of(worst)) == list(enumerate(planted, 1))
-
-
-def test_a_failing_model_loses_no_report(spark, tmp_path):
-    # The model and its answers are made up for the test.
-    def model(prompt, asked=Counter()):
-        asked[prompt] += 1
-        if "down" in prompt or ("flaky" in prompt and asked[prompt] == 1):
-            raise TimeoutError("no answer")
-        return commentary.Reply("Check for a split.", "{}")
-
-    rows = [(name, "Top 1", f"{name}: 1.00%") for name in ("fine", "flaky", "down")]
-    reports = spark.createDataFrame(rows, "report_id string, header string, body string")
-    stored = jobs.comment_on_reports(reports, model, str(tmp_path), pause_seconds=0)
-    assert_same_rows(
-        stored.select("report", "status", "comment", "error", "attempts"),
-        [
-            ("Top 1\n\nfine: 1.00%", "commented", "Check for a split.", None, 1),
-            ("Top 1\n\nflaky: 1.00%", "commented", "Check for a split.", None, 2),
-            ("Top 1\n\ndown: 1.00%", "failed", None, "TimeoutError: no answer", 3),
-        ],
-    )
-
-
-def test_without_a_model_all_reports_are_kept_and_skipped(spark, awkward_folder):
-    stored = estimates.model_commentary(spark, awkward_folder).collect()
-    assert {"liquid-2025", "movers", "bars-highest"} <= {row.report_id for row in stored}
-    assert all(row.status == "skipped" and row.report for row in stored)
-
-
-def test_the_endpoint_gets_the_prompt_and_the_key(monkeypatch):
-    # The address, the key and the answer are made up, and nothing is sent.
-    answer, calls = json.dumps({"choices": [{"message": {"content": "Fine."}}]}), []
-
-    def urlopen(call, timeout):
-        calls.append(call)
-        return io.BytesIO(answer.encode())
-
-    monkeypatch.setattr(commentary.request, "urlopen", urlopen)
-    monkeypatch.setenv(commentary.KEY_VARIABLE, "not-a-key")
-    reply = commentary.ChatEndpoint("https://model.invalid/chat", "small")("Why?")
-    assert reply == commentary.Reply("Fine.", answer)
-    assert json.loads(calls[0].data)["messages"] == [{"role": "user", "content": "Why?"}]
-    assert calls[0].get_header("Authorization") == "Bearer not-a-key"

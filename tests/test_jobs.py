@@ -19,6 +19,8 @@ from tests.support import (
     MOMENT,
     assert_same_rows,
     frame,
+    line_rows,
+    lines_frame,
     parquet_bytes,
     quote_line,
     rows_of,
@@ -96,6 +98,47 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize("name", ["thesis.txt", "_notes", "part-one.txt", "id=0/thesis.txt"])
+def test_a_foreign_file_in_an_earlier_output_survives(spark, tmp_path, name):
+    rows = spark.range(1).selectExpr("id", "id AS value")
+    write_parquet(rows, str(tmp_path), ["id"])
+    (tmp_path / name).write_text("mine")
+    with pytest.raises(FileExistsError, match=name):
+        write_parquet(rows, str(tmp_path), ["id"])
+    assert (tmp_path / name).read_text() == "mine"
+
+
+@pytest.mark.parametrize(
+    ("source", "output"), [("quotes", "."), ("quotes/year=1", "."), ("raw", "raw/out")]
+)
+def test_an_output_never_is_holds_or_lies_inside_an_input(spark, tmp_path, source, output):
+    lines = write_parquet(lines_frame(spark, [quote_line()]), str(tmp_path / source))
+    with pytest.raises(ValueError, match="overlaps the input"):
+        ingestion.decode_quotes(spark, str(tmp_path / source), str(tmp_path / output))
+    assert lines.count() == 1
+
+
+def test_a_query_keeps_all_outputs_of_its_job(spark, data_root, tmp_path):
+    command = ["query", "zip_to_parquet", str(data_root / "sf0.001"), "--output-dir", str(tmp_path)]
+    assert cli.main(command) == 0
+    converted = pq.read_table(tmp_path / "zip_to_parquet")["status"].to_pylist().count("converted")
+    assert len(list((tmp_path / "member-tables/tables").rglob("*.parquet"))) == converted > 0
+
+
+def test_converted_tables_are_not_marked_complete_before_they_exist(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("stopped on purpose")
+
+    (tmp_path / "a.csv").write_text("n\n1\n")
+    paths, tables = (str(tmp_path / "a.csv"), str(tmp_path / "out")), tmp_path / "out/tables"
+    exports.delimited_to_parquet(spark, *paths)
+    assert (tables / "_SUCCESS").exists()
+    monkeypatch.setattr("quotemill.sinks.typed_tables._write_parts", crash)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        exports.delimited_to_parquet(spark, *paths)
+    assert list(tables.iterdir()) == []
+
+
 def test_the_full_ranking_is_in_order_across_its_files(scattered, awkward_folder, tmp_path):
     path = str(awkward_folder / "quote_lines.parquet")
     ranked = rankings.rank_all_returns(scattered, path, output_dir=str(tmp_path), preview=2)
@@ -208,6 +251,34 @@ def test_members_stay_apart_and_inside_and_a_rerun_replaces_them(spark, tmp_path
     assert convert({"y.txt": b"a;b\nx;1\n"}) == [{"a": ["x"], "b": [1]}]
 
 
+def test_a_folder_of_loose_and_zipped_prices_becomes_one_table(spark, tmp_path):
+    uploads, output = tmp_path / "uploads", tmp_path / "out"
+    uploads.mkdir()
+    members = {"x.csv": b"papel;dt;fech\nA;20250102;1\nB;20250102;2\n", "y.csv": b"ticker\nA\n"}
+    (uploads / "z.zip").write_bytes(zipped(members))
+    (uploads / "a.csv").write_text("date,ticker,close\n2025-01-02,A,3\n2025-02-30,A,4\n")
+    (uploads / "cut.zip").write_bytes(b"PK")
+    prices = exports.exports_to_price_table(spark, str(uploads), str(output)).rows
+    found = prices.select("ticker", "price", "record_count", "source")
+    assert_same_rows(found, [("A", 3.0, 2, "file"), ("B", 2.0, 1, "archive")])
+    problems = {row["problem"] for row in _json_rows(output / "failures")}
+    assert problems == {"No price or date column", "File is not a zip file"}
+    assert pq.read_table(output / "rejected")["reason"].to_pylist() == ["No valid trade_date"]
+
+
+def test_refreshing_refreshed_lists_changes_nothing(spark, tmp_path):
+    renamed = [quote_line(t, day, isin="XX1") for t, day in [("OLD", "20250102"), ("NEW", "20250103")]]
+    lines, lists = write_table(tmp_path, "quote_lines", line_rows(renamed)), tmp_path / "lists"
+    lists.mkdir()
+    (lists / "ana.json").write_text('{"tickers": ["OLD", "X", "NEW"]}')
+    (lists / "bo.json").write_text("null")
+    first = watchlists.watchlist_refresh(spark, str(lists), lines, str(tmp_path / "1")).rows
+    assert_same_rows(first, [("ana", ["NEW", "X"], 1, 1, False), ("bo", [], 0, 0, True)])
+    assert _json_rows(tmp_path / "1/broken") == [{"list_id": "bo", "doc": "null"}]
+    again = watchlists.watchlist_refresh(spark, str(tmp_path / "1/lists"), lines, str(tmp_path / "2"))
+    assert_same_rows(again.rows, [("ana", ["NEW", "X"], 0, 0, False), ("bo", [], 0, 0, False)])
+
+
 def test_the_chunks_of_a_member_add_up_to_its_bytes(spark):
     content = bytes(range(256)) * 3
     archives = frame(spark, "export_archives", [(1, "a.zip", zipped({"m": content}))])
@@ -226,7 +297,7 @@ def test_saved_lists_load_back_and_adding_again_adds_nothing(spark, tmp_path):
         statuses.append({row.status for row in outcomes.collect()})
         lists = str(tmp_path / f"{step}/lists")
     assert statuses == [{"added"}, {"already_present"}, {"removed"}]
-    saved = {row["list_id"]: json.loads(row["doc"]) for row in pq.read_table(lists).to_pylist()}
+    saved = {row.pop("list_id"): row for row in _json_rows(tmp_path / "2/lists")}
     assert saved == {1: {"tickers": ["A", "B", "C"]}, 2: {"tickers": []}, 3: {"tickers": ['é"']}}
     assert _json_rows(tmp_path / "0/broken") == [{"list_id": 2, "doc": '{"tickers": '}]
     assert sorted(pq.read_table(tmp_path / "0/ignored")["verb"].to_pylist()) == ["remove", "watch"]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill import filesystem
 from quotemill.jobs import loads
 from quotemill.operators.versions import QUOTE_KEY
 from quotemill.plans import ingestion_sql, inputs, inputs_sql
@@ -16,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     database,
     line_rows,
+    lines_frame,
     quote_line,
     stopped_before_commit,
     write_table,
@@ -29,45 +32,91 @@ def pairs(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return MergeStore(spark, str(tmp_path), F.col("key") % 3)
+    return MergeStore(spark, str(tmp_path), ["key"], F.col("key") % 3)
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(store, pairs, tmp_path):
-    store.upsert("first", pairs((0, "a"), (1, "a"), (4, "a")), ["key"])
+def test_a_merge_writes_only_to_the_partitions_it_touches(store, pairs, tmp_path):
+    store.upsert("first", pairs((0, "a"), (1, "a"), (4, "a")))
     untouched, snapshot = set((tmp_path / "data/part=0").rglob("*")), store.read()
-    store.upsert("second", pairs((1, "b"), (2, "b")), ["key"])
+    store.upsert("second", pairs((1, "b"), (2, "b")))
     assert_same_rows(snapshot, [(0, "a"), (1, "a"), (4, "a")])
-    store.upsert("third", pairs((4, "c")), ["key"])
+    store.upsert("third", pairs((4, "c")))
     assert_same_rows(store.read(), [(0, "a"), (1, "b"), (2, "b"), (4, "c")])
     assert set((tmp_path / "data/part=0").rglob("*")) == untouched
 
 
+def test_loads_of_any_size_leave_the_latest_rows_in_few_segments(store, pairs, tmp_path):
+    rng, expected = random.Random(1), {}
+    for number, size in enumerate([200, 30, 6, 1, 1, 2, 1, 40, 1]):
+        load = dict.fromkeys(rng.sample(range(0, 750, 3), size), str(number))
+        store.upsert(str(number), pairs(*load.items()))
+        expected |= load
+        assert_same_rows(store.read(), expected.items())
+    assert len(list((tmp_path / "data/part=0").glob("slot=*"))) <= 5
+
+
+def test_a_few_late_quotes_leave_the_stored_files_alone(spark, data_root, tmp_path):
+    def files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+
+    lines = inputs.lines(spark, data_root / "sf0.01")
+    size, before = loads.merge_quotes(lines, str(tmp_path), "all").count(), files()
+    late = lines_frame(spark, [quote_line("LATE", day) for day in ("20240102", "20250602")], 10**9)
+    resent = lines.where(F.col("line_id") % 7 == 0)
+    assert loads.merge_quotes(late.union(resent), str(tmp_path), "late").count() == size + 2
+    assert before.items() <= files().items()
+    assert spark.read.parquet(*map(str, files().keys() - before.keys())).count() == 2
+
+
+def test_the_last_commit_is_found_without_listing_all(store, pairs, tmp_path, monkeypatch):
+    store.upsert("first", pairs((1, "a")))
+    for number in range(2, 1000):
+        (tmp_path / f"commits/{number:010}").touch()
+    (tmp_path / "commits/0000001000").write_text((tmp_path / "commits/0000000001").read_text())
+    probes, exists = [], filesystem.exists
+    monkeypatch.setattr(filesystem, "exists", lambda *args: probes.append(args) or exists(*args))
+    monkeypatch.delattr(filesystem, "entries_in")
+    assert_same_rows(store.read(), [(1, "a")])
+    assert len(probes) < 25
+
+
+def test_a_replaced_table_stays_readable_until_the_new_one_is_there(store, pairs):
+    store.replace("first", pairs((0, "a"), (1, "a")))
+    snapshot = store.read()
+    with stopped_before_commit():
+        store.replace("second", pairs((4, "b")))
+    assert_same_rows(store.read(), [(0, "a"), (1, "a")])
+    store.replace("second", pairs((4, "b")))
+    assert_same_rows(snapshot, [(0, "a"), (1, "a")])
+    assert_same_rows(store.read(), [(4, "b")])
+
+
 def test_a_load_is_taken_once_even_after_later_ones(store, pairs):
     for load_id, value in [("day-1", "a"), ("1", "b"), ("day-1", "c")]:
-        store.upsert(load_id, pairs((1, value)), ["key"])
+        store.upsert(load_id, pairs((1, value)))
     assert_same_rows(store.read(), [(1, "b")])
     with pytest.raises(ValueError, match="name"):
         store.has_load("../*")
 
 
 def test_empty_loads_change_nothing(store, pairs):
-    store.upsert("nothing", pairs(), ["key"])
+    store.upsert("nothing", pairs())
     assert_same_rows(store.read(), [])
-    store.upsert("something", pairs((1, "a")), ["key"])
-    store.upsert("nothing-again", pairs(), ["key"])
+    store.upsert("something", pairs((1, "a")))
+    store.upsert("nothing-again", pairs())
     assert_same_rows(store.read(), [(1, "a")])
 
 
 def test_a_stopped_merge_leaves_no_trace_in_the_table(store, pairs):
     with stopped_before_commit():
-        store.upsert("abandoned", pairs((0, "x"), (1, "x")), ["key"])
+        store.upsert("abandoned", pairs((0, "x"), (1, "x")))
     with pytest.raises(FileNotFoundError):
         store.read()
-    store.upsert("first", pairs((4, "a")), ["key"])
+    store.upsert("first", pairs((4, "a")))
     with stopped_before_commit():
-        store.upsert("second", pairs((4, "b"), (2, "b")), ["key"])
+        store.upsert("second", pairs((4, "b"), (2, "b")))
     assert_same_rows(store.read(), [(4, "a")])
-    store.upsert("second", pairs((4, "b"), (2, "b")), ["key"])
+    store.upsert("second", pairs((4, "b"), (2, "b")))
     assert_same_rows(store.read(), [(4, "b"), (2, "b")])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import pairwise
 
@@ -18,9 +18,12 @@ from quotemill.functions.text import packed_code, unpacked_code
 from quotemill.operators import compare, decode, joins, ranking, screens, stats
 from quotemill.operators.any_schema import find_price_columns
 from quotemill.operators.bars import rounded_returns
+from quotemill.operators.daily import daily_returns
 from quotemill.operators.lineage import connected_components
 from quotemill.operators.ordering import with_running
+from quotemill.operators.peers import correlated_peers
 from quotemill.plans.ingestion_sql import DECODE_QUOTES_SQL
+from quotemill.plans.series_sql import CORRELATED_PEERS_SQL
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -165,6 +168,25 @@ def test_components_follow_a_long_chain_and_a_large_star(spark):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a int, b int")), expected)
 
 
+def test_peers_do_not_depend_on_the_blocks(spark):
+    rng, days = random.Random(7), [date(2025, 1, 1) + timedelta(n) for n in range(25)]
+    paths = [[rng.randrange(960, 1040) for _ in days] for _ in range(20)]
+    # Equal paths tie, and the last one varies only on a day that many others miss.
+    paths += [paths[0]] * 7 + [[1000] * 24 + [1010]]
+    lines = [
+        quote_line(f"T{number}", day, close)
+        for number, path in enumerate(paths)
+        for day, close in zip(days, path)
+        if number >= 20 or rng.random() < (0.9 if day < days[-1] else 0.5)
+    ]
+    connection = duckdb.connect()
+    connection.register("quote_lines", arrow_table("quote_lines", line_rows(lines)))
+    daily = daily_returns(decode.usable_quotes(lines_frame(spark, lines), ["market_type"]))
+    peers = correlated_peers(daily, block_size=9).toArrow()
+    assert len(peers) > 100
+    assert_matches_sql(peers, connection, CORRELATED_PEERS_SQL)
+
+
 def test_salted_join_gives_the_rows_of_a_plain_one(scattered):
     rows = scattered.range(300).selectExpr("id % 3 AS year", "id AS ticker")
     table = scattered.range(6).selectExpr("id % 2 AS year", "id AS setting")

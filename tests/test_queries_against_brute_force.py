@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 from codecs import BOM_UTF8
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from quotemill.plans import (
     bars,
     comparisons,
+    estimates,
     exports,
     ingestion,
     series,
@@ -21,8 +23,8 @@ from quotemill.plans import (
     watchlists,
 )
 from quotemill.plans.comparisons_sql import YEAR_COMPARISON_SQL
-from quotemill.plans.inputs_sql import QUOTES_SQL
-from quotemill.plans.series_sql import DAILY_RETURNS_SQL
+from quotemill.plans.inputs_sql import QUOTES_SQL, USABLE_QUOTES_SQL, YEAR_STATS_SQL
+from quotemill.plans.series_sql import DAILY_RETURNS_SQL, TICKER_LINEAGE_RETURNS_SQL
 from quotemill.plans.streams_sql import STREAM_SCREENED_TOP_SQL
 from tests import brute_force
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, database, table_rows
@@ -71,6 +73,17 @@ def test_archives_to_top_returns(spark, data_dir):
     assert_matches_sql(ranked, lines, STREAM_SCREENED_TOP_SQL)
 
 
+def test_archives_to_commentary(spark, data_dir):
+    lines = _as_quote_lines(_numbered_lines(data_dir, ["zip"]))
+    stats = pa.table(lines.sql(YEAR_STATS_SQL)).to_pylist()
+    expected = []
+    for setting_id, *setting in table_rows(data_dir, "screen_settings"):
+        for kind, listed in brute_force.report_lines(stats, *setting).items():
+            comment = " ".join(" ".join(listed).split()[: 200 if kind == "ranking" else 300])
+            expected.append((setting_id, kind, len(listed), "\n".join(listed), comment))
+    assert_same_rows(estimates.archives_to_commentary(spark, data_dir), expected)
+
+
 def test_archives_to_bars(spark, data_dir):
     sql = f"""
         SELECT strftime(trade_date, '%Y%m%d') AS data, bdi_code AS bdi, ticker, open AS abertura,
@@ -178,6 +191,35 @@ def test_export_file_returns(spark, data_dir, tables):
     assert_same_rows(exports.export_file_returns(spark, data_dir), expected)
 
 
+def test_exports_to_price_table(spark, data_dir, tables):
+    sources = {("file", file_id, 0): table for file_id, table in tables.items()}
+    for archive_id, _, content in table_rows(data_dir, "export_archives"):
+        for number, name, _, data in brute_force.members(content) or []:
+            if name.lower().endswith((".csv", ".txt")):
+                sources["archive", archive_id, number] = brute_force.table_of(data)
+    counts, expected = Counter(), {}
+    for origin in sorted(sources):
+        for ticker, day, price in brute_force.dated_prices(sources[origin]):
+            counts[ticker, day] += 1
+            expected[ticker, day] = ticker, day, price, counts[ticker, day], *origin
+    assert_same_rows(exports.exports_to_price_table(spark, data_dir), expected.values())
+
+
+def test_watchlist_refresh(spark, data_dir):
+    sql = f"""
+        SELECT DISTINCT ticker,
+            first(ticker) OVER (PARTITION BY lineage ORDER BY trade_date DESC, line_id DESC)
+        FROM ({USABLE_QUOTES_SQL}) JOIN ({TICKER_LINEAGE_RETURNS_SQL}) USING (ticker)
+        WHERE market_type = '010'"""
+    current, expected = dict(database(data_dir).sql(sql).fetchall()), []
+    for list_id, doc in table_rows(data_dir, "watchlist_docs"):
+        saved = brute_force.saved_tickers(doc)
+        kept = list(dict.fromkeys(current.get(ticker, ticker) for ticker in saved))
+        renamed = sum(current.get(ticker, ticker) != ticker for ticker in saved)
+        expected.append((list_id, kept, renamed, len(saved) - len(kept), brute_force.is_broken(doc)))
+    assert_same_rows(watchlists.watchlist_refresh(spark, data_dir), expected)
+
+
 def test_watchlist_update_and_history(spark, data_dir):
     inputs = (table_rows(data_dir, f"watchlist_{name}") for name in ("docs", "requests"))
     lists, spells = brute_force.replay(*inputs)

@@ -193,7 +193,8 @@ def test_requests_for_a_single_list_and_ticker_are_spread_over_tasks(scattered):
     entries = scattered.createDataFrame([], "list_id long, position int, ticker string")
     outcomes = watchlists.request_outcomes(entries, requests)
     assert _largest_share(outcomes) < 0.25
-    assert tuple(watchlists.outcome_counts(outcomes).first()) == (1, 3000, 3000, 3000, 0)
+    (tallied,) = watchlists.lists_after(entries, outcomes, entries).collect()
+    assert tuple(tallied) == (1, [], 3000, 3000, 3000, 0)
 
 
 def test_the_lines_of_one_large_archive_are_spread_over_tasks(scattered):

@@ -25,7 +25,7 @@ from quotemill.sources.landing import line_blocks, read_landing, reading
 from quotemill.sources.lines import read_parquet_lines, read_text_lines
 from quotemill.sources.quote_files import file_lines, unpack_files
 from quotemill.sources.record_blocks import file_blocks, record_blocks
-from quotemill.sources.watchlists import parse_documents, read_documents
+from quotemill.sources.watchlists import parse_documents, read_documents, read_json_documents
 from tests import brute_force
 from tests.awkward_tables import delimited_contents
 from tests.support import assert_same_rows, frame, parquet_bytes, rows_of, settings, table_rows
@@ -193,4 +193,22 @@ def test_json_files_are_lists_and_a_missing_one_is_no_error(spark, tmp_path):
         (tmp_path / f"{name}.json").write_text(document)
     lists = parse_documents(read_documents(spark, str(tmp_path))).drop("doc")
     assert_same_rows(lists, [("ana", ["B", "A"], False), ("new", [], False), ("cut", [], True)])
-    assert read_documents(spark, str(tmp_path / "nobody.json")).isEmpty()
+    assert read_json_documents(spark, str(tmp_path / "nobody.json")).isEmpty()
+
+
+def test_a_document_is_exactly_one_object_with_an_array_of_tickers(spark):
+    # The documents are malformed or odd on purpose. None stands for a broken one.
+    cases = {
+        '{"tickers":["A",{"a":1,"a":2},"B"]}': ["A", "B"],
+        '{"tickers":["$1", "", "\\"\\u00e9\\\\", 7, "7", ["C"], null]}': ["$1", "", '"é\\', "7"],
+        '{"tickers":["A"],"tickers":["B"]}': ["B"],
+        ' {"end": 0, "x": {"tickers": ["A"]}}\n': [],
+        None: [],
+        **dict.fromkeys(["null", "", "7", '"x"', "[]", "{},{}", '{"tickers":null}'], None),
+        **dict.fromkeys(['{"tickers":"[]"}', '{"tickers":["A",]}', '{"tickers":["A'], None),
+        '{"tickers":["A"]},{"_end":1}] junk': None,
+        '{"tickers":["A"]},{"end":0}] junk': None,
+    }
+    documents = frame(spark, "watchlist_docs", enumerate(cases))
+    expected = [(doc, tickers or [], tickers is None) for doc, tickers in cases.items()]
+    assert_same_rows(parse_documents(documents).drop("list_id"), expected)
