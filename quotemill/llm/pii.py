@@ -178,13 +178,14 @@ def _core(shape: str) -> tuple[int, int]:
 
 
 def _features(shape: str, start: int, end: int) -> list[str]:
-    core = re.sub("a+", "a", shape[start:end])
+    core = re.sub("a+", "a", re.sub("9{20,}", "9" * 20, shape[start:end]))
     outline = re.sub("9+", "9", core)
     return [
         f"shape {core}",
         f"outline {outline}",
         f"marks {re.sub('[a9]', '', outline)}",
         f"digits {min(core.count('9'), 20)}",
+        f"longest number {max(map(len, re.findall('9*', core)))}",
         f"bracketed {shape[start:end]}" if core in ("(a)", "[a]") else "bare",
         "marks after" if end < len(shape) else "nothing after",
         *(f"has {mark}" for mark in "a@.:" if mark in core),

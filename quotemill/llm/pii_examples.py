@@ -30,6 +30,7 @@ _FORMS = {
 _HARMLESS_FORMS = (
     *("#", "##", "###", "####", "#####", "######", "#.#", "#.##", "#.#.#", "#.##.#", "v#.#.#"),
     *("####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "(####)"),
+    *("####.#.#.#", "##.#.#####.####", "#####.#.##.#", "#" * 22, "#" * 20 + ".#.#.#", "#.#.#.#.#"),
     *("#,###", "###,###,###", "#.###.###", "# ### ###", "$##.##", "+#.#", "+##", "###-###"),
     *("# # # #", "## ## ##", "####, ####, ####, ####", "###-#-##-######-#", "#" * 10, "#" * 13),
     *("~.~", "~.~.~", "~-~", "~'~", "~/~", "@~", "~ @ $#", "~#", "~##~#", "~=&&&", "~::~", "&&&&&"),
