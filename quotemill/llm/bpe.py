@@ -30,7 +30,7 @@ _PLAIN_CHUNK = f"^[ \n]?[{PLAIN_LETTERS}]+[{re.escape(_MARKS)}]*$"
 _LONGEST_PLAIN_CHUNK = 64
 # The first bytes of white space and control characters, ASCII or not, and of special tokens.
 _UNSAFE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")]
-_PROBE = "It's  42 Öre,\n\nnot  ΣΟΦΌΣ?!\nUnmergeablewordy (really)... <b>x</b> 東京.\n"
+_PROBE = "Öre, it's  42\n\nnot  ΣΟΦΌΣ?!\nUnmergeablé (O\u0308l)... <b>x</b> 東京. 한글 Maß"
 
 
 def tokenizer_path(name: str) -> str:
