@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import curriculum, jaccard, pii, toxicity
-from quotemill.llm.frames import store
 from quotemill.llm.pii_examples import example_table
 from quotemill.llm.queries import DECISION_THRESHOLD, packing_manifest
 from quotemill.sources.tables import read_table
+from quotemill.workspace import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every draw of the mix and place its pieces in sequences."""
-    return packing_manifest(docs)
+    """Tokenise every draw of the mix, and pack them into sequences that follow its stored order."""
+    # The counter only has to rise within one split of one file, which a retried task repeats.
+    stored = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+    return packing_manifest(docs.withColumn("draw", F.struct(*stored)), order="draw")
 
 
 STAGES = [

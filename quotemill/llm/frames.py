@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill import filesystem
-from quotemill.workspace import scratch_folder
-
-
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the cluster's shared folder.
-
-    Unlike a checkpoint the table is compressed, and readers fetch only the columns they need.
-    """
-    spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark, purpose), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Drop rows without an id, and of rows that share one keep the greatest, column by column.

@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.components import components
-from quotemill.llm.frames import one_row_per_id, store
+from quotemill.llm.frames import one_row_per_id
 from quotemill.llm.shingles import PARITY_WORDS, rare_first_sets
 from quotemill.llm.texts import to_bytes
 from quotemill.operators.joins import look_up
+from quotemill.workspace import store
 
 # Leaders are chosen again while the open pairs exceed this many per open posting, and keep halving.
 _PAIRS_PER_POSTING = 16

@@ -1,9 +1,9 @@
 """Search for the largest inner products along shifted Hilbert curves.
 
-Each curve projects the vectors at random to a few dimensions, shifts them, and orders them along a
-Hilbert curve; see Liao, Lopez and Leutenegger, "High Dimensional Similarity Search With Space
-Filling Curves" (2001). Spark range-partitions every ordering into blocks of equal size. A query is
-compared with the blocks in a window around its own key, and the windows' results are merged.
+Each curve projects the vectors' directions at random to a few dimensions, shifts them, and orders
+them along a Hilbert curve; see Liao, Lopez and Leutenegger, "High Dimensional Similarity Search
+With Space Filling Curves" (2001). Spark range-partitions every ordering into blocks of equal size.
+A query is compared with the blocks in a window around its own key, and the results are merged.
 
 How far along a curve true neighbours lie depends on the data: a block or two for clustered
 embeddings, much of the table for noise. The window is therefore measured rather than guessed.
@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.frames import one_row_per_id, sample_by_id, store
+from quotemill.llm.frames import one_row_per_id, sample_by_id
 from quotemill.llm.hilbert import hilbert_keys
 from quotemill.llm.vectors import is_usable, to_lists, to_matrix, unit_rows
 from quotemill.operators.ordering import with_running
+from quotemill.workspace import store
 
 _CURVE_DIMENSIONS = 12
 _CURVE_BITS = 5
@@ -77,30 +78,19 @@ def build_index(embeddings: DataFrame, queries: DataFrame, curves: int) -> Curve
         for rows, is_query in ((embeddings, False), (queries, True))
     )
     vectors, is_candidate = candidates.union(queries), ~F.col("is_query")
-    norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-    size, dimensions, longest = vectors.agg(
-        F.count_if(is_candidate), F.max(F.size("embedding")), F.max(F.when(is_candidate, norm))
-    ).first()
-    dimensions, longest = dimensions or 1, longest or 1.0
-
-    def keys(embedding: pa.Array, is_query: pa.Array) -> pa.Array:
-        asks = is_query.to_numpy(zero_copy_only=False)
-        points = _on_sphere(to_matrix(embedding, dimensions), asks, longest)
+    size, dimensions = vectors.agg(F.count_if(is_candidate), F.max(F.size("embedding"))).first()
+
+    def keys(embedding: pa.Array) -> pa.Array:
+        points = unit_rows(to_matrix(embedding, dimensions))
         return to_lists(np.column_stack([_curve_keys(points, curve) for curve in range(curves)]))
 
-    all_keys = F.arrow_udf(keys, "array<long>")("embedding", "is_query")
+    all_keys = F.arrow_udf(keys, "array<long>")("embedding")
     keyed = vectors.select("*", F.posexplode(all_keys).alias("curve", "key"))
     order = ["key", "is_query", "vec_id"]
     placed = with_running(keyed, ["curve"], order, sums={"place": is_candidate.cast("long")})
     return CurveIndex(store(placed.drop("key"), "curves"), candidates, queries, size, dimensions)
 
 
-def _on_sphere(vectors: np.ndarray, is_query: np.ndarray, longest: float) -> np.ndarray:
-    """Add a dimension so that the nearest point to a query has the largest inner product with it."""
-    scaled = np.where(is_query[:, None], unit_rows(vectors), vectors / longest)
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
-
-
 def _curve_keys(points: np.ndarray, curve: int) -> np.ndarray:
     random = np.random.default_rng(curve)
     projected = points @ random.standard_normal((points.shape[1], _CURVE_DIMENSIONS))
@@ -176,8 +166,8 @@ def _compare(
         rough, allowed = asked @ points.T, query_ids[:, None] != ids
         rough[~allowed] = -np.inf
         kth = max(len(ids) - k, 0)
-        rounding = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(points).max()
-        floor = np.partition(rough, kth, axis=1)[:, kth] - rounding
+        rounding = 1e-12 * np.abs(asked).sum(axis=1) * np.abs(points).max(initial=0)
+        floor = np.partition(rough, kth, axis=1)[:, kth:].min(axis=1, initial=np.inf) - rounding
         query, candidate = np.nonzero(allowed & (rough >= floor[:, None]))
         scores = sum(left[query] * right[candidate] for left, right in zip(asked.T, points.T))
         yield _best(query_ids[query], ids[candidate], scores, k)

@@ -16,23 +16,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.llm.bpe import BytePairEncoder
 from quotemill.llm.texts import SLICE_BYTES, offsets_of, ranges, slices, to_binary, whole_text
-from quotemill.operators.ordering import number_within
+from quotemill.operators.joins import broadcast_if_small
+from quotemill.operators.ordering import number_rows, number_within, with_running
+from quotemill.workspace import checkpoint, deal_out
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECES = "start long, length long, doc_tokens long, ids binary"
 _SLOT_FIELDS = ("length", "first_rank", "last_rank", "per_sequence", "first_sequence", "offset")
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut the ids after every ``capacity``.
 
-    A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``
-    and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is ``end_id`` alone.
-    Every row is a document, even if its id is null or repeats, as a mix repeats on purpose.
+    A piece has ``doc_id``, the columns in ``keep``, ``start`` (the document's ids before it),
+    ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty
+    text is ``end_id`` alone. Every row is a document, even if its id is null or repeats, since a
+    mix repeats documents on purpose.
     """
-    encoder = BytePairEncoder(tokenizer_file)
+    encoder, docs = BytePairEncoder(tokenizer_file), docs.select("doc_id", *keep, whole_text())
+    schema = StructType([*docs.drop("text").schema, *StructType.fromDDL(_PIECES)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,35 +52,33 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
                 rows = np.repeat(np.arange(len(totals)), piece_counts)
                 starts = ranges(0, piece_counts) * capacity
                 lengths = np.minimum(totals[rows] - starts, capacity)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][part].take(rows),
-                        "start": starts,
-                        "length": lengths,
-                        "doc_tokens": totals[rows],
-                        "ids": to_binary(ids, offsets_of(lengths)),
-                    }
-                )
+                pieces = starts, lengths, totals[rows], to_binary(ids, offsets_of(lengths))
+                owners = batch[part].drop_columns("text").take(rows)
+                yield pa.record_batch([*owners.columns, *pieces], schema.names)
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, _PIECES)
+    return docs.mapInArrow(cut, schema)
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int, order: str | None = None, phase_size: int = 16_384
+) -> DataFrame:
     """Add or replace ``sequence_id``, counted from 0, and the piece's ``offset`` in that sequence.
 
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Pieces lie
     without gaps, longest first, and those of one length are dealt by ``doc_id`` and ``start``.
+
+    To keep a curriculum, name the column that gives its ``order``. Each *phase* of ``phase_size``
+    consecutive pieces is then packed on its own, and its sequences follow those of the one before.
     """
-    rows = pieces.select("length", F.struct("*").alias("piece"))
+    rows = pieces.select("length", F.struct("*").alias("piece"), F.lit(0).alias("phase"))
     rows = rows.withColumn("arrival", F.monotonically_increasing_id())
-    ranked = number_within(rows, ["length"], ["piece.doc_id", "piece.start", "arrival"], "rank")
-    histogram = dict(ranked.groupBy("length").count().limit(capacity + 1).collect())
-    if not histogram.keys() <= set(range(1, capacity + 1)):
-        raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-
-    planned = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(_SLOT_FIELDS))
-    slots = pieces.sparkSession.createDataFrame(pa.table(list(planned.T), _SLOT_FIELDS))
-    placed = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
+    if order is not None:
+        numbered = number_rows(checkpoint(rows), [F.col("piece")[order], "arrival"], "step")
+        rows = numbered.withColumn("phase", F.expr(f"int((step - 1) DIV {phase_size})"))
+    kind = ["phase", "length"]
+    ranked = number_within(rows, kind, ["piece.doc_id", "piece.start", "arrival"], "rank")
+    slots = _plan_phases(ranked.groupBy(*kind).count(), capacity)
+    placed = ranked.join(slots, kind).where("rank BETWEEN first_rank AND last_rank")
     places = {
         "sequence_id": F.expr("first_sequence + (rank - first_rank) DIV per_sequence"),
         "offset": F.expr("`offset` + (rank - first_rank) % per_sequence * length"),
@@ -82,6 +87,24 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(*(value.alias(name) for name, value in (kept | places).items()))
 
 
+def _plan_phases(histograms: DataFrame, capacity: int) -> DataFrame:
+    """The slots of all phases, each planned by a task from its ``count`` of each ``length``."""
+
+    def plan(histogram: pa.Table) -> pa.Table:
+        counts = dict(zip(histogram["length"].to_pylist(), histogram["count"].to_pylist()))
+        slots = pa.table(list(np.array(list(_slots(counts, capacity))).T), _SLOT_FIELDS)
+        return slots.append_column("phase", pa.repeat(histogram["phase"][0], len(slots)))
+
+    schema = ", ".join(["phase int", *(f"{name} long" for name in _SLOT_FIELDS)])
+    slots = checkpoint(deal_out(histograms, "phase").groupBy("phase").applyInArrow(plan, schema))
+    ends = F.expr("first_sequence + (last_rank - first_rank + 1) DIV per_sequence")
+    phases = slots.groupBy("phase").agg(F.max(ends).alias("sequences"), F.lit(0).alias("whole"))
+    phases = with_running(phases, ["whole"], ["phase"], sums={"reached": F.col("sequences")})
+    first_sequence = F.expr("first_sequence + reached - sequences")
+    numbered = slots.join(phases, "phase").withColumn("first_sequence", first_sequence)
+    return broadcast_if_small(numbered.select("phase", *_SLOT_FIELDS), slots.count())
+
+
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
     """Join placed pieces into ``sequence_id``, ``tokens``, the pieces' ``offsets`` and ``ids``.
 
@@ -103,6 +126,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tupl
     repeated while its lengths last. Each multiset leaves one of its lengths less than half as
     frequent and too rare to fill a sequence, so there are a few per length at most.
     """
+    if not histogram.keys() <= set(range(1, capacity + 1)):
+        raise ValueError(f"Every piece needs a length from 1 to {capacity}")
     left, lengths = Counter(histogram), sorted(histogram)
     while lengths:
         longest = lengths[-1]

@@ -23,10 +23,10 @@ from quotemill.llm import (
     toxicity,
 )
 from quotemill.llm.bpe import tokenizer_path
-from quotemill.llm.frames import store
 from quotemill.llm.pii_examples import example_table
 from quotemill.llm.pii_patterns import KINDS
 from quotemill.sources.tables import read_table
+from quotemill.workspace import store
 
 DECISION_THRESHOLD = 0.7
 SEQUENCE_TOKENS = 4096
@@ -79,13 +79,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack ``docs``, and list the placed pieces with a checksum in place of their ids."""
-    tokenizer = tokenizer_path("word_bpe_49k.json")
-    pieces = packing.cut_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+def packing_manifest(docs: DataFrame, order: str | None = None) -> DataFrame:
+    """Pack ``docs``, in ``order`` if any, and list the pieces with a checksum for their ids."""
+    tokenizer, keep = tokenizer_path("word_bpe_49k.json"), [order] if order else []
+    pieces = packing.cut_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, keep)
     digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return packing.place_pieces(digested, SEQUENCE_TOKENS).select(*columns)
+    return packing.place_pieces(digested, SEQUENCE_TOKENS, order).select(*columns)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.components import components, local_roots
-from quotemill.llm.frames import one_row_per_id, sample_by_id, store
+from quotemill.llm.frames import one_row_per_id, sample_by_id
 from quotemill.llm.vectors import is_usable, to_lists, to_matrix, unit_rows
 from quotemill.operators.joins import look_up
+from quotemill.workspace import store
 
 _KMEANS_PASSES = 8
 # The centroids are fitted on this many vectors per cell, but on no more numbers than 128 MiB hold.
