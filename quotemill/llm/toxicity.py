@@ -37,8 +37,11 @@ _TYPOGRAPHIC_MARKS = "¡¿«»‘’‚“”„–—…"
 _CANDIDATE_TERMS = 200_000
 # The log-likelihood ratio from which a term's excess in confirmed documents is taken for real.
 _MIN_EVIDENCE = 6.0
+# A confirmed document vouches for just this many terms, so the other words of one that is often
+# copied don't pass for toxic.
+_TERMS_PER_DOCUMENT = 8
 _STEP_SIZE = 0.2
-_WEIGHT_DECAY = 1e-6
+_PULL_TO_START = 0.3
 
 
 class ToxicityModel(NamedTuple):
@@ -79,12 +82,14 @@ def fit_toxicity_model(
     if not 0 < prior < 1:
         raise ValueError(f"The class prior must lie between 0 and 1, not {prior}")
     positives = sampled_texts(docs, confirmed.select("doc_id").distinct(), max_confirmed)
-    terms = _telling_terms(positives, docs, prior, max_terms)
+    terms, start = _telling_terms(positives, docs, prior, max_terms)
     if not len(terms):
-        return ToxicityModel(terms, np.empty(0), float(np.log(prior / (1 - prior))))
+        return ToxicityModel(terms, start, float(_log_odds(prior)))
+    vouched = np.unique(pc.list_slice(_held_terms(positives, terms), 0, _TERMS_PER_DOCUMENT).flatten())
+    terms, start = terms[vouched], start[vouched]
     unlabelled = sampled_texts(docs, docs.select("doc_id").distinct(), max_unlabelled)
     held = [_held_terms(sample, terms) for sample in (positives, unlabelled)]
-    return ToxicityModel(terms, *minimise_risk(*held, len(terms), prior, steps))
+    return ToxicityModel(terms, *minimise_risk(*held, start, prior, steps))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -141,18 +146,30 @@ def _document_counts(docs: DataFrame, terms: np.ndarray | None = None) -> DataFr
     return counted.groupBy("term").agg(F.sum("documents").alias("documents"))
 
 
-def _telling_terms(positives: DataFrame, docs: DataFrame, prior: float, limit: int) -> np.ndarray:
-    """The terms whose documents are mostly toxic, those with the strongest evidence first."""
+def _telling_terms(
+    positives: DataFrame, docs: DataFrame, prior: float, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose documents are mostly toxic, those with the strongest evidence first.
+
+    Each comes with a cautious estimate of what it alone adds to the log-odds.
+    """
     repeated = _document_counts(positives).where(F.col("documents") > 1)
     candidates = repeated.orderBy(F.desc("documents"), "term").limit(_CANDIDATE_TERMS).toArrow()
     if not len(candidates):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     terms, hits = (column.to_numpy() for column in candidates.sort_by("term").columns)
     overall = _document_counts(docs, terms).toArrow().sort_by("term")["documents"].to_numpy()
     expected = overall * positives.count() / docs.count()
     evidence = hits * np.log(hits / expected) - hits + expected
     telling = np.flatnonzero((prior * hits / expected >= 0.5) & (evidence >= _MIN_EVIDENCE))
-    return terms[telling[np.argsort(-evidence[telling], kind="stable")[:limit]]]
+    telling = telling[np.argsort(-evidence[telling], kind="stable")[:limit]]
+    # This is one standard error below the count.
+    toxic_share = np.clip(prior * (np.sqrt(hits) - 0.5) ** 2 / expected, prior, 0.9)
+    return terms[telling], (_log_odds(toxic_share) - _log_odds(prior))[telling]
+
+
+def _log_odds(probability: np.ndarray | float) -> np.ndarray:
+    return np.log(probability / (1 - probability))
 
 
 def _held_terms(sample: DataFrame, terms: np.ndarray) -> pa.ListArray:
@@ -169,21 +186,23 @@ def _held_terms(sample: DataFrame, terms: np.ndarray) -> pa.ListArray:
 
 
 def minimise_risk(
-    positives: pa.ListArray, unlabelled: pa.ListArray, term_count: int, prior: float, steps: int
+    positives: pa.ListArray, unlabelled: pa.ListArray, start: np.ndarray, prior: float, steps: int
 ) -> tuple[np.ndarray, float]:
     """Weights and bias, by gradient steps on the non-negative risk under the sigmoid loss.
 
     The loss on clean documents is estimated as that on the unlabelled ones less the share that
     toxic documents have in it. An estimate below zero shows overfitting, and the step then raises
-    it instead. Weights stay non-negative, so that no added word can hide a toxic one.
+    it instead. Weights are drawn towards their ``start``, and stay non-negative, so that no added
+    word can hide a toxic one.
     """
-    parameters = np.append(np.ones(term_count), np.log(prior / (1 - prior)))
+    initial = np.append(start, _log_odds(prior))
+    parameters = initial.copy()
 
     def mean_score(held: pa.ListArray) -> tuple[float, np.ndarray]:
         rows, found = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
         scores = sigmoid(parameters[-1] + np.bincount(rows, parameters[found], len(held)))
         slopes = scores * (1 - scores) / len(held)
-        return scores.mean(), np.append(np.bincount(found, slopes[rows], term_count), slopes.sum())
+        return scores.mean(), np.append(np.bincount(found, slopes[rows], len(start)), slopes.sum())
 
     mean_square = np.zeros_like(parameters)
     for step in range(1, steps + 1):
@@ -191,7 +210,7 @@ def minimise_risk(
         on_all, overall_slope = mean_score(unlabelled)
         clean_risk, clean_slope = on_all - prior * on_toxic, overall_slope - prior * toxic_slope
         gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
-        gradient += _WEIGHT_DECAY * parameters
+        gradient += _PULL_TO_START * (parameters - initial) / len(unlabelled)
         mean_square += (gradient**2 - mean_square) / min(step, 20)
         parameters -= _STEP_SIZE * (1 - step / steps) * gradient / (np.sqrt(mean_square) + 1e-12)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])

@@ -62,5 +62,5 @@ def test_the_risk_is_not_lowered_by_memorising_confirmed_documents():
     # Term 0 marks all toxic documents. Term 1 is in half of all documents, toxic or not.
     positives = pa.array([[0, 1], [0]] * 10)
     unlabelled = pa.array([[0, 1], [0]] * 20 + [[1], []] * 80)
-    weights, bias = toxicity.minimise_risk(positives, unlabelled, 2, prior=0.2, steps=300)
+    weights, bias = toxicity.minimise_risk(positives, unlabelled, np.ones(2), 0.2, steps=300)
     assert np.array_equal(sigmoid(bias + weights) > [0.9, 0.1], [True, False])
