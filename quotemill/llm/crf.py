@@ -16,6 +16,7 @@ import numpy as np
 _CONTEXT = (-2, -1, 0, 1, 2)
 _FORBIDDEN = -1e4
 _STEP_SIZE = 0.5
+_STRETCH_TOKENS = 512
 
 
 class Chains(NamedTuple):
@@ -67,7 +68,9 @@ class ChainModel(NamedTuple):
 
     def decode(self, chains: Chains) -> np.ndarray:
         """Each token's tag in the best chain of tags, by the Viterbi algorithm."""
-        scores, steps, best = self.scores(chains), list(chains.steps()), []
+        scores = self.scores(chains)
+        chains = _in_short_chains(chains, scores, self.transitions[0] > _FORBIDDEN)
+        steps, best = list(chains.steps()), []
         for tokens in steps:
             if best:
                 arrivals = (best[-1][:, None, : len(tokens)] + self.transitions[..., None]).max(0)
@@ -83,6 +86,20 @@ class ChainModel(NamedTuple):
         return tags
 
 
+def _in_short_chains(chains: Chains, scores: np.ndarray, may_start: np.ndarray) -> Chains:
+    """Cut each stretch of a very long chain where a tag that ``may_start`` one is surest.
+
+    A chain takes a step per token, so a book on one line would else hold up its whole batch.
+    """
+    cuts, lengths = [chains.offsets], np.diff(chains.offsets)
+    for chain in np.flatnonzero(lengths > 2 * _STRETCH_TOKENS):
+        starts = np.arange(chains.offsets[chain], chains.offsets[chain + 1], _STRETCH_TOKENS)
+        own = scores[starts[0] : starts[-1]]
+        margins = own[:, may_start].max(axis=1) - own[:, ~may_start].max(axis=1, initial=_FORBIDDEN)
+        cuts.append(starts[:-1] + margins.reshape(-1, _STRETCH_TOKENS).argmax(axis=1))
+    return chains._replace(offsets=np.unique(np.concatenate(cuts)))
+
+
 def fit_chain_model(
     chains: Chains, tags: np.ndarray, allowed: np.ndarray, passes: int, penalty: float
 ) -> ChainModel:

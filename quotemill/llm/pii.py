@@ -83,7 +83,8 @@ def find_personal_data(docs: DataFrame, tagger: ChainModel) -> DataFrame:
         return pa.array(findings, finding)
 
     found = map_texts(find, from_arrow_type(finding), SLICE_BYTES // 2)
-    return docs.withColumns({"spans": found["spans"], "masked": F.coalesce(found["masked"], "text")})
+    masked = F.coalesce(found["masked"], "text")
+    return docs.withColumns({"spans": found["spans"], "masked": masked})
 
 
 def mask_personal_data(docs: DataFrame, tagger: ChainModel) -> DataFrame:
@@ -156,6 +157,9 @@ def _tokenize(data: np.ndarray, offsets: np.ndarray) -> _Tokens:
     classes[list(string.ascii_letters.encode())] = ord("a")
     classes[list(string.digits.encode())] = ord("9")
     shaped = classes[data]
+    # Typographic marks and spaces, U+0080 to U+00BF and U+2000 to U+203F, are no letters.
+    short, long = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
+    shaped[short[:, None] + range(2)] = shaped[long[data[long + 1] == 0x80, None] + range(3)] = 0x22
     visible = shaped != ord(" ")
     after_gap = np.append(True, ~visible)
     after_gap[offsets] = True

@@ -20,7 +20,7 @@ _PATTERNS = {
 
 
 def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of each valid match. Matches of one kind are leftmost and don't overlap."""
+    """Kind, start and end of each valid match. Those of a kind are leftmost and don't overlap."""
     for kind in KINDS:
         for match in regex.finditer(_PATTERNS[kind], text):
             if _is_valid(kind, match[0]):

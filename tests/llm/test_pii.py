@@ -70,6 +70,8 @@ def test_personal_data_in_standard_and_other_forms_is_masked(spark, tagger):
         "Try 202-555-0143, or ana [at] example [dot] org today": "Try [PHONE], or [EMAIL] today",
         "Host 2001:db8:85a3:1:2:8a2e:370:7334 is up": "Host [IP] is up",
         "A typo in 4242424242424243 still counts": "A typo in [CARD] still counts",
+        "Appelez «202-555-0143»…": "Appelez «[PHONE]»…",
+        "one line, call (202) 555-0188 or " * 2000: "one line, call [PHONE] or " * 2000,
         "Both at once: +12025550143@example.org": "Both at once: [EMAIL]",
     }
     assert _masked(spark, tagger, list(cases)) == list(cases.values())
@@ -79,7 +81,8 @@ def test_clean_and_odd_texts_stay_as_they_are(spark, tagger):
     rng = random.Random(1)
     texts = [prose(rng, 300, lang) for lang in list(SYLLABLES) * 20] + ODD_TEXTS * 2
     texts += ["On 2024-05-17 at 12:30, version 3.1.4 sold 1,200,000 copies (up 12%) for $9.99."]
-    texts += ["Licensed under CC BY 4.0.", "7" * 100_000, "a" * 100_000 + "@", "9" * 5000 + ".1.1.1"]
+    texts += ["Licensed under CC BY 4.0."]
+    texts += ["7" * 100_000, "a" * 100_000 + "@", "9" * 5000 + ".1.1.1"]
     assert _masked(spark, tagger, texts) == texts
 
 
@@ -107,7 +110,8 @@ def test_decoding_and_marginals_agree_with_trying_every_chain_of_tags():
     for start, end in pairwise(offsets):
         tokens, paths = np.arange(start, end), list(product(range(3), repeat=end - start))
         steps = [((0, *path), (*path, 0)) for path in paths]
-        odds = np.exp([scores[tokens, p].sum() + model.transitions[s].sum() for p, s in zip(paths, steps)])
+        odds = np.exp([scores[tokens, path].sum() for path in paths])
+        odds *= np.exp([model.transitions[step].sum() for step in steps])
         best += paths[odds.argmax()]
         for path, step, chance in zip(paths, steps, odds / odds.sum()):
             by_token[tokens, path] += chance
