@@ -87,7 +87,7 @@ class BytePairEncoder:
         letters = sorted(alphabet, key=alphabet.get)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._byte_ids = np.array([ids[letter] for letter in letters], np.int32)
-        self._last_byte_ids = np.array([ids[letter + self.word_end] for letter in letters], np.int32)
+        self._last_byte_ids = np.array([ids[last + self.word_end] for last in letters], np.int32)
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
 
@@ -98,7 +98,8 @@ class BytePairEncoder:
         by_part = ids.take(found.parts.ravel())
         by_chunk = pa.ListArray.from_arrays(by_part.offsets[::3], by_part.values)
         in_order = by_chunk.take(found.chunks.codes)
-        return pa.ListArray.from_arrays(in_order.offsets.take(found.chunks.offsets), in_order.values)
+        text_offsets = in_order.offsets.take(found.chunks.offsets)
+        return pa.ListArray.from_arrays(text_offsets, in_order.values)
 
     def encode_directly(self, texts: pa.Array) -> pa.ListArray:
         """The same as ``encode``, by ``tokenizers`` alone."""

@@ -55,7 +55,7 @@ def plan_mix(
     that share one, the one with the greatest text stands for all. Other columns are ignored.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    docs = one_row_per_id(docs.select("doc_id", "text", "source"), "doc_id")
+    docs = one_row_per_id(docs.select("doc_id", "text", "source"), "doc_id", ["text", "source"])
     # Joins match a struct that holds a null, but not the null itself.
     source_key = F.struct("source").alias("source_key")
     sized = docs.select("doc_id", source_key, words.cast("long").alias("size"))
@@ -89,9 +89,9 @@ def training_order(plan: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the plan draws it, range-sorted in training order."""
-    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    docs = one_row_per_id(docs, "doc_id", ["text", "source"])
     drawn = plan.where(F.col("taken") > 0).select("doc_id", "positions")
-    joined = one_row_per_id(rows, "doc_id").join(drawn, "doc_id")
+    joined = docs.select("doc_id", F.struct("*").alias("document")).join(drawn, "doc_id")
     draws = joined.select("doc_id", "document", F.explode("positions").alias("position"))
     return draws.orderBy("position", "doc_id").select("document.*")
 
@@ -103,10 +103,9 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     capped gives a level that is too low or right, so the level is the highest of these.
     """
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
-    sources = checkpoint(sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
-    (words,) = sources.agg(F.sum("source_size")).first()
+    sources = checkpoint(sources.withColumn("weight", F.greatest(weight, F.lit(0.0))))
+    words, caps = sources.agg(F.sum("source_size"), F.sum(F.when(weight > 0, cap))).first()
     weighted = sources.where(weight > 0).withColumn("everything", F.lit(0))
-    (caps,) = weighted.agg(F.sum(cap)).first()
     last_capped_first = [(cap / weight).desc(), "source"]
     sums = {"open_caps": cap, "open_weight": weight}
     supposed = with_running(weighted, ["everything"], last_capped_first, sums)

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Drop rows without an id, and of rows that share one keep the greatest, column by column.
+def one_row_per_id(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Drop rows without an id, and of rows that share one keep the greatest by ``order``.
 
     Only the ids are shuffled, unless one of them does repeat.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    # The row as JSON settles remaining ties, even in columns that have no order, such as maps.
+    greatest = F.max_by(F.struct("*"), F.struct(*order, F.to_json(F.struct("*"))))
+    return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 
 def sample_by_id(rows: DataFrame, key: str, limit: int) -> DataFrame:

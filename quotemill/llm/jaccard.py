@@ -44,7 +44,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
     least = Fraction(threshold).limit_denominator(10_000)
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ["text"])
     sets = store(rare_first_sets(docs, width, least), "shingle-sets")
     roots = _connect(sets.where(F.size("prefix") > 0), least)
     component = F.coalesce("component_id", "doc_id").alias("component_id")
@@ -56,8 +56,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """The rows of ``docs`` that have the lowest id of their similarity class, one row per id."""
     classes = similarity_classes(docs, width, threshold)
     copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    rows = one_row_per_id(docs.select("doc_id", "text", F.struct("*").alias("document")), "doc_id")
-    return rows.join(store(copies, "copies"), "doc_id", "left_anti").select("document.*")
+    rows = one_row_per_id(docs, "doc_id", ["text"])
+    return rows.join(store(copies, "copies"), "doc_id", "left_anti").select(rows["*"])
 
 
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -108,7 +108,7 @@ def _postings(entries: DataFrame) -> DataFrame:
 
 def _leaders(postings: DataFrame) -> DataFrame:
     """Of each key, the posting with the least of its set before it: the likeliest to match all."""
-    lead = F.struct((F.col("rest") / F.col("size")), -F.col("doc_id"), F.struct("*").alias("posting"))
+    lead = F.struct(F.expr("rest / size"), F.expr("~doc_id"), F.struct("*").alias("posting"))
     return postings.groupBy("key").agg(F.max(lead).alias("lead")).select("lead.posting.*")
 
 

@@ -30,8 +30,8 @@ from quotemill.llm.texts import (
 
 UNDETERMINED = "und"
 _LONGEST_NGRAM = 4
-# The largest matrix that is broadcast: 128 MiB, or 256 languages at the default width.
-_MAX_MATRIX_CELLS = 1 << 25
+# The largest matrix that is broadcast: 64 MiB, or 128 languages at the default width.
+_MAX_MATRIX_CELLS = 1 << 24
 
 
 class LanguageModel(NamedTuple):
@@ -61,7 +61,8 @@ def fit_language_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in pc.unique(batch["lang"]):
-                counts = _count_ngrams(batch["text"].filter(pc.equal(batch["lang"], language)), width)
+                texts = batch["text"].filter(pc.equal(batch["lang"], language))
+                counts = _count_ngrams(texts, width)
                 seen = np.flatnonzero(counts)
                 first_cell = languages.index(language.as_py()) * width
                 yield pa.record_batch({"cell": first_cell + seen, "count": counts[seen]})
@@ -76,7 +77,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace ``lang_pred``, the likeliest language of ``text``, and its posterior ``score``.
+    """Add or replace ``lang_pred``, the likeliest language, and its posterior as ``score``.
 
     Every row is scored on its own, without a shuffle. A tie goes to the language that sorts first.
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
@@ -92,7 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             joint = (_log_likelihoods(texts, matrix.value) + log_priors)[known]
             best[known] = joint.argmax(axis=1)
             posterior[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names).take(best), posterior], ["lang", "score"])
+        languages = pa.array(names).take(best)
+        return pa.StructArray.from_arrays([languages, posterior], ["lang", "score"])
 
     found = map_texts(identify, "struct<lang: string, score: double>")
     return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})

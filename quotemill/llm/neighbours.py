@@ -71,12 +71,7 @@ def nearest_neighbours(
 
 def build_index(embeddings: DataFrame, queries: DataFrame, curves: int) -> CurveIndex:
     """Order all usable vectors along each curve, and find the queries' places among them."""
-    candidates, queries = (
-        one_row_per_id(rows.select(F.col("vec_id").cast("long"), "embedding"), "vec_id")
-        .where(is_usable("embedding"))
-        .withColumn("is_query", F.lit(is_query))
-        for rows, is_query in ((embeddings, False), (queries, True))
-    )
+    candidates, queries = _usable(embeddings, is_query=False), _usable(queries, is_query=True)
     vectors, is_candidate = candidates.union(queries), ~F.col("is_query")
     size, dimensions = vectors.agg(F.count_if(is_candidate), F.max(F.size("embedding"))).first()
 
@@ -86,11 +81,17 @@ def build_index(embeddings: DataFrame, queries: DataFrame, curves: int) -> Curve
 
     all_keys = F.arrow_udf(keys, "array<long>")("embedding")
     keyed = vectors.select("*", F.posexplode(all_keys).alias("curve", "key"))
-    order = ["key", "is_query", "vec_id"]
+    # A query comes before the candidates of its own key, next to those that win ties.
+    order = ["key", is_candidate, "vec_id"]
     placed = with_running(keyed, ["curve"], order, sums={"place": is_candidate.cast("long")})
     return CurveIndex(store(placed.drop("key"), "curves"), candidates, queries, size, dimensions)
 
 
+def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
+    rows = rows.select(F.col("vec_id").cast("long"), "embedding", F.lit(is_query).alias("is_query"))
+    return one_row_per_id(rows, "vec_id", ["embedding"]).where(is_usable("embedding"))
+
+
 def _curve_keys(points: np.ndarray, curve: int) -> np.ndarray:
     random = np.random.default_rng(curve)
     projected = points @ random.standard_normal((points.shape[1], _CURVE_DIMENSIONS))
@@ -101,7 +102,7 @@ def _curve_keys(points: np.ndarray, curve: int) -> np.ndarray:
 
 
 def measure_window(index: CurveIndex, k: int, recall: float, trial_queries: int) -> int:
-    """How many places either side of a query hold that share of its true neighbours on some curve."""
+    """Within how many places of a query that share of its true neighbours lie on some curve."""
     trials = sample_by_id(index.queries, "vec_id", trial_queries).toArrow()
     dimensions = index.dimensions
 
@@ -199,7 +200,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
             unfinished = [merged[-1:]]
         yield from unfinished
 
-    merged = found.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, _FOUND)
+    by_query = found.repartition("query_id").sortWithinPartitions("query_id")
+    merged = by_query.mapInArrow(merge, _FOUND)
     entries = merged.select("*", F.posexplode("vec_ids").alias("index", "vec_id"))
     rank, score = F.col("index") + 1, F.col("scores")[F.col("index")]
     return entries.select("query_id", rank.alias("rank"), "vec_id", score.alias("score"))

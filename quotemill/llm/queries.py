@@ -1,8 +1,8 @@
 """Each operator with production settings, over the whole tables of a data folder.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``quality``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``). Queries that learn
-hold a fixed part of the documents out, so that their results show how well the model generalises.
+``quality``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``). Queries that
+learn hold a fixed part of the documents out, so that their results show how the model generalises.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, and at which ``steps``."""
+    """What a mix as large as the corpus takes of each document, and at which ``steps``."""
     plan = store(curriculum.plan_mix(read_table(spark, data_dir, "documents")), "mix")
     draws = curriculum.training_order(plan)
     steps = draws.groupBy("doc_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))

@@ -67,5 +67,6 @@ scored AS (
     FROM vectors AS q JOIN vectors AS v ON q.vec_id <> v.vec_id WHERE q.vec_id % 20 = 0
 )
 SELECT query_id,
-    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
 FROM scored QUALIFY rank <= 20"""

@@ -48,7 +48,7 @@ def deduplicate_embeddings(
     left out, the greatest of those that share one stands for all, and other columns are ignored.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", "label")
-    rows = one_row_per_id(rows, "vec_id")
+    rows = one_row_per_id(rows, "vec_id", ["embedding", "label"])
     usable = rows.where(is_usable("embedding") & F.col("label").isNotNull())
     by_label = usable.groupBy("label").agg(F.count("*"), F.max(F.size("embedding")))
     most_rows, dimensions = by_label.agg(F.max(by_label[1]), F.max(by_label[2])).first()

@@ -85,7 +85,8 @@ def fit_toxicity_model(
     terms, start = _telling_terms(positives, docs, prior, max_terms)
     if not len(terms):
         return ToxicityModel(terms, start, float(_log_odds(prior)))
-    vouched = np.unique(pc.list_slice(_held_terms(positives, terms), 0, _TERMS_PER_DOCUMENT).flatten())
+    strongest = pc.list_slice(_held_terms(positives, terms), 0, _TERMS_PER_DOCUMENT)
+    vouched = np.unique(strongest.flatten())
     terms, start = terms[vouched], start[vouched]
     unlabelled = sampled_texts(docs, docs.select("doc_id").distinct(), max_unlabelled)
     held = [_held_terms(sample, terms) for sample in (positives, unlabelled)]

@@ -20,7 +20,7 @@ UNUSABLE_VECTORS = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [fl
 
 # Names that the operators use for their own columns.
 _CLASHING = (
-    *"score label features size rank offset length start spans masked count key piece".split(),
+    *"label features size rank offset length start spans masked count key piece".split(),
     *"document row target weight component_id n_tokens lang_pred cells place Score a.b".split(),
 )
 
@@ -35,12 +35,14 @@ def prose(rng: random.Random, count: int, lang: str = "aa") -> str:
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Texts as documents numbered from 0."""
-    return spark.createDataFrame([(n, text, "aa", "web") for n, text in enumerate(texts)], DOCUMENTS)
+    rows = [(n, text, "aa", "web") for n, text in enumerate(texts)]
+    return spark.createDataFrame(rows, DOCUMENTS)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    extra = [name for name in _CLASHING if name not in rows.columns and name != "score"]
-    return rows.withColumns(dict.fromkeys(extra, F.lit("mine")))
+    extra = [name for name in _CLASHING if name not in rows.columns]
+    unordered = {"details": F.create_map(F.lit("seen"), F.lit(1))}
+    return rows.withColumns(dict.fromkeys(extra, F.lit("mine")) | unordered)
 
 
 def lowest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:

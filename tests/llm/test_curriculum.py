@@ -20,7 +20,8 @@ def rows() -> list[tuple]:
     rng = random.Random(1)
     sources = rng.choices(["big", "Z", "é", "tiny", "a", None], [60, 15, 10, 1, 8, 6], k=600)
     texts = ["w " * rng.randint(1, 40) for _ in sources] + [None, "", "a b\x0bc", "w " * 3000]
-    return [(n, *row) for n, row in enumerate(zip(texts, texts, [*sources, "void", "a", "a", "big"]))]
+    sources += ["void", "a", "a", "big"]
+    return [(n, text, None, source) for n, (text, source) in enumerate(zip(texts, sources))]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,8 @@ def test_each_source_comes_within_half_a_document_of_its_capped_target(rows, pla
     assert sorted(row.doc_id for row in found) == list(range(len(rows)))
     assert targets["tiny"] == 3 * sizes["tiny"] and targets["big"] < sizes["big"]
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == len(row.positions) * row.size <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 for source in targets)
@@ -64,7 +66,7 @@ def test_each_source_comes_within_half_a_document_of_its_capped_target(rows, pla
 def test_the_plan_does_not_depend_on_the_partitions(scattered, docs, plan):
     again = plan_mix(docs.repartition(5))
     assert_same_rows(again, plan)
-    assert not re.search("Python|Arrow|Pandas", again._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Pandas", again._jdf.queryExecution().toString())
 
 
 def test_documents_come_in_the_order_of_their_draws(docs, plan):
@@ -77,7 +79,7 @@ def test_documents_come_in_the_order_of_their_draws(docs, plan):
 
 
 def test_sources_follow_their_schedules(spark):
-    schedules = {"fading": [2.0, 0.0], "late": [0.0, 0.0, 1.0], "pausing": [1.0, 0.0, 0.0, 1.0, 3.0]}
+    schedules = {"fading": [2.0, 0.0], "late": [0.0, 0.0, 1.0], "gap": [1.0, 0.0, 0.0, 1.0, 3.0]}
     table = spark.createDataFrame(schedules.items(), "source string, schedule array<double>")
     rows = [(n, "a b", None, source) for n, source in enumerate(list(schedules) * 500)]
     plan = plan_mix(
@@ -86,7 +88,8 @@ def test_sources_follow_their_schedules(spark):
         share=2,
     )
     times = np.linspace(0, 1, 2001)
-    for source, positions in plan.groupBy("source").agg(F.flatten(F.collect_list("positions"))).collect():
+    by_source = plan.groupBy("source").agg(F.flatten(F.collect_list("positions")))
+    for source, positions in by_source.collect():
         rates = schedules[source]
         demand = np.interp(times, np.linspace(0, 1, len(rates)), rates).cumsum()
         drawn = np.searchsorted(np.sort(positions), times) / 1000

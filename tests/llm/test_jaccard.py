@@ -13,21 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm import jaccard
-from tests.llm.corpus import (
-    DOCUMENTS,
-    ODD_TEXTS,
-    documents,
-    lowest_reachable,
-    with_clashing_columns,
-    words,
-)
+from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, with_clashing_columns, words
 from tests.support import assert_same_rows
 
 
 def _expected(texts: list[str | None], width: int, threshold: str) -> list[tuple]:
     def shingles(text: str) -> set:
         found = re.findall(rb"[^ \t-\r]+", text.encode().lower())
-        return {tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, bool(found)))}
+        starts = range(max(len(found) - width + 1, bool(found)))
+        return {tuple(found[start : start + width]) for start in starts}
 
     sets, least = [shingles(text or "") for text in texts], Fraction(threshold)
     pairs = combinations(enumerate(sets), 2)
@@ -52,8 +46,8 @@ def test_groups_are_those_of_all_pairs(scattered, width, threshold):
         base = drifting = words(rng, length)
         for _ in range(25):
             drifting = _edited(rng, drifting, 2, pool)
-            variants = drifting, _edited(rng, base, rng.randint(1, 4), pool), passage + words(rng, 5)
-            texts += map(" ".join, variants)
+            near = _edited(rng, base, rng.randint(1, 4), pool)
+            texts += map(" ".join, [drifting, near, passage + words(rng, 5)])
     # Twenty shingles and their first 18, 16 and 10 are exactly as similar as the thresholds ask.
     texts += [" ".join(map(str, range(size + width - 1))) for size in (20, 18, 16, 10, 4)]
     rng.shuffle(texts)
@@ -78,7 +72,7 @@ def test_a_large_group_of_copies_takes_few_comparisons_and_none_twice(spark, mon
 
 def test_one_row_of_each_group_stays_as_it_is(spark):
     texts = [(5, "a b"), (-3, "A  B"), (5, "a b"), (7, None), (7, "c"), (8, None), (None, "d")]
-    docs = with_clashing_columns(spark.createDataFrame([(*row, "", "") for row in texts], DOCUMENTS))
+    docs = with_clashing_columns(spark.createDataFrame(texts, "doc_id long, text string"))
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [(-3, "A  B"), (7, "c"), (8, None)])

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from quotemill.llm.language import fit_language_model, identify_languages
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
 
 
 def _identified(spark, model, texts) -> list[tuple]:
@@ -18,8 +18,8 @@ def _identified(spark, model, texts) -> list[tuple]:
 
 
 def _fitted(spark, examples, **settings):
-    rows = [(n, text, lang, None) for n, (lang, text) in enumerate(examples)]
-    return fit_language_model(with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS)), **settings)
+    docs = spark.createDataFrame(examples, "lang string, text string")
+    return fit_language_model(with_clashing_columns(docs), **settings)
 
 
 def test_held_out_and_odd_texts(spark):
@@ -43,7 +43,8 @@ def test_the_posterior_is_that_of_plain_naive_bayes(spark):
         counts = Counter(ngram for own, seen in examples if own == lang for ngram in ngrams(seen))
         total = counts.total() + 2**bits
         odds[lang] = prior * math.prod((counts[ngram] + 1) / total for ngram in ngrams(text))
-    ((lang, score),) = _identified(spark, _fitted(spark, examples, hash_bits=bits, smoothing=1), [text])
+    model = _fitted(spark, examples, hash_bits=bits, smoothing=1)
+    ((lang, score),) = _identified(spark, model, [text])
     assert score == pytest.approx(odds[lang] / sum(odds.values()), rel=1e-4) and score > 0.5
 
 

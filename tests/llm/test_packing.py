@@ -48,7 +48,8 @@ def test_sequences_give_back_every_document(scattered):
     docs = with_clashing_columns(scattered.createDataFrame(rows, DOCUMENTS))
     pieces = with_clashing_columns(packing.cut_documents(docs, path, 2, capacity))
     placed = packing.place_pieces(pieces, capacity).checkpoint()
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, capacity, 7).collect()}
+    assembled = packing.assemble_sequences(placed, capacity, pad_id=7)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
 
     tokenizer, expected, found = Tokenizer.from_file(path), Counter(), Counter()
     for doc_id, text, *_ in rows:

@@ -17,8 +17,8 @@ LABELS = "doc_id long, quality int"
 
 def _text(rng: random.Random, good: bool) -> str:
     count = rng.randint(20, 200)
-    junk = [" ".join(words(rng, 1) * count), "### ".join(words(rng, count)), prose(rng, count).upper()]
-    return prose(rng, count) if good else rng.choice(junk)
+    junk = [" ".join(words(rng, 1) * count), "### ".join(words(rng, count))]
+    return prose(rng, count) if good else rng.choice([*junk, prose(rng, count).upper()])
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +53,9 @@ def test_without_examples_every_text_scores_a_half(spark):
 def test_features_of_a_worked_example():
     rows = text_features(pa.array(["", "AB ab ab ab 1.\nx\nx"]))
     found = dict(zip(FEATURES, rows[1]))
-    expected = {"capitals": 2 / 18, "word_count": 7, "distinct_words": 4 / 7, "doubled_words": 3 / 7}
-    expected |= {"commonest_word": 3 / 7, "repeated_word_pairs": 1 / 7, "repeated_lines": 1 / 3}
+    expected = {"capitals": 2 / 18, "word_count": 7, "distinct_words": 4 / 7}
+    expected |= {"doubled_words": 3 / 7, "commonest_word": 3 / 7}
+    expected |= {"repeated_word_pairs": 1 / 7, "repeated_lines": 1 / 3}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
     assert not rows[0].any()
 

@@ -9,15 +9,18 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quotemill.llm import queries, queries_sql
+from quotemill.llm.__main__ import main
+from quotemill.llm.bpe import tokenizer_path
 from quotemill.llm.pii_patterns import KINDS
 from quotemill.sources.tables import read_table
 from quotemill.workspace import store
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, with_clashing_columns
 from tests.llm.test_pii import plain_spans
-from tests.support import assert_matches_sql, table_rows
+from tests.support import assert_matches_sql, assert_same_rows, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +36,9 @@ def tables(sample):
     return connection
 
 
-@pytest.mark.parametrize("name", ["embedding_duplicates", "near_duplicate_classes", "nearest_vectors"])
+@pytest.mark.parametrize(
+    "name", ["embedding_duplicates", "near_duplicate_classes", "nearest_vectors"]
+)
 def test_query_matches_its_sql(spark, sample, tables, name):
     sql = getattr(queries_sql, f"{name.upper()}_SQL")
     assert_matches_sql(getattr(queries, name)(spark, str(sample)), tables, sql)
@@ -55,9 +60,9 @@ def test_the_mix_has_the_sizes_and_targets_of_its_sql(spark, sample, tables):
         (queries.document_languages, (2, 4), "lang_pred = lang", 0.98),
     ],
 )
-def test_models_are_right_on_their_held_out_fold(spark, sample, tables, query, fold, is_right, least):
+def test_models_on_their_held_out_fold(spark, sample, tables, query, fold, is_right, least):
     tables.register("found", query(spark, str(sample)).toArrow())
-    folds = tables.sql("SELECT doc_id, held_out FROM documents JOIN found USING (doc_id)").fetchall()
+    folds = tables.sql("SELECT doc_id, held_out FROM found").fetchall()
     assert len(folds) == len(table_rows(sample, "documents"))
     assert all(held_out == (zlib.crc32(b"%d" % n) % fold[1] == fold[0]) for n, held_out in folds)
     sql = f"""SELECT avg(({is_right})::INT) FROM found JOIN documents USING (doc_id)
@@ -76,6 +81,17 @@ def test_personal_data_is_counted_and_digested(spark, sample):
     assert not texts
 
 
+def test_the_command_line_saves_token_counts(spark, sample, tmp_path):
+    main(["document_token_counts", str(sample), str(tmp_path)])
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    expected = [
+        (doc_id, len(text.encode()), count, count > 512)
+        for doc_id, text, *_ in table_rows(sample, "documents")
+        for count in [len(tokenizer.encode(text, add_special_tokens=False))]
+    ]
+    assert_same_rows(pq.read_table(tmp_path), expected)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample, tables):
     docs = read_table(spark, str(sample), "documents")
     columns, results = docs.columns, []
@@ -87,8 +103,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample, tables):
 
     kept, toxic = {row.doc_id for row in harmless}, tables.sql("SELECT doc_id, toxic FROM labels")
     verdicts = Counter((label, doc_id in kept) for doc_id, label in toxic.fetchall())
-    assert verdicts[1, False] > 2 * verdicts[1, True] and verdicts[0, False] < 0.02 * verdicts[0, True]
-    assert len({row.text for row in distinct}) == len(distinct) < len({row.text for row in harmless})
+    assert verdicts[1, False] > 2 * verdicts[1, True]
+    assert verdicts[0, False] < 0.02 * verdicts[0, True]
+    assert len({row.text for row in distinct}) == len(distinct)
+    assert len(distinct) < len({row.text for row in harmless})
     assert len(masked) == len(distinct) and any(plain_spans(row.text) for row in distinct)
     assert all(not plain_spans(row.text) and row.n_chars == len(row.text) for row in masked)
     draws = Counter(row.doc_id for row in mixed)

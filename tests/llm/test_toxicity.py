@@ -55,7 +55,8 @@ def test_odd_texts_are_clean_and_stay(spark, model):
 @pytest.mark.parametrize(("texts", "labels"), [([], []), (["a", None], [(0, 0), (1, None)])])
 def test_without_confirmed_documents_nothing_is_toxic(spark, texts, labels):
     reviewed = spark.createDataFrame(labels, "doc_id long, toxic int")
-    assert _scores(spark, toxicity.fit_from_labels(documents(spark, texts), reviewed), ["a"])[0] <= 0.5
+    untrained = toxicity.fit_from_labels(documents(spark, texts), reviewed)
+    assert _scores(spark, untrained, ["a"])[0] <= 0.5
 
 
 def test_the_risk_is_not_lowered_by_memorising_confirmed_documents():

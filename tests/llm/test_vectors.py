@@ -63,7 +63,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[keys.argsort()], axis=0)).sum(axis=1) == 1).all()
 
 
-@pytest.mark.parametrize(("clusters", "widest"), [(100, 150), (3000, 1500)], ids=["clusters", "noise"])
+@pytest.mark.parametrize(("clusters", "widest"), [(100, 150), (3000, 1500)])
 def test_recall_is_reached_with_a_window_that_suits_the_data(scattered, clusters, widest):
     points = _clustered(3000, clusters, 0.15)
     embeddings = _frame(scattered, points.tolist())
@@ -74,7 +74,7 @@ def test_recall_is_reached_with_a_window_that_suits_the_data(scattered, clusters
     truth = {(q, n) for q in range(0, len(points), 10) for n in np.argsort(-products[q])[:10]}
     assert len(found) == len(truth) and window < widest
     assert len(truth & {(query, n) for query, _, n, _ in found}) >= 0.9 * len(truth)
-    assert all(score == pytest.approx(products[query, n], rel=1e-12) for query, _, n, score in found)
+    assert all(score == pytest.approx(products[q, n], rel=1e-12) for q, _, n, score in found)
 
 
 def test_ties_few_candidates_and_odd_vectors(spark):
