@@ -54,7 +54,7 @@ def query(
     known = ready_made_queries()
     if name not in known:
         raise ValueError(f"Unknown query {name!r}; choose from {', '.join(sorted(known))}")
-    tables = [entry.path for entry in entries_in(spark, data_dir) if entry.path.endswith(".parquet")]
+    tables = [path for path, *_ in entries_in(spark, data_dir) if path.endswith(".parquet")]
     with protecting(tables), keeping_outputs(output_dir):
         rows = known[name](spark, data_dir)
         return Result(write_parquet(rows, join(output_dir, name)) if output_dir else rows)

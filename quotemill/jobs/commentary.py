@@ -33,9 +33,10 @@ def comment_on_reports(
     language: str = "English",
     **call_settings: float,
 ) -> DataFrame:
-    """Store ``prompts`` for rows of ``report_id``, ``report`` and ``max_tokens``, then ``comments``.
+    """Store the ``prompts`` for some reports, and then the model's ``comments``.
 
-    The prompts are safe on disk before the first call, so no failure can lose a report.
+    ``texts`` has ``report_id``, ``report`` and ``max_tokens``. The prompts are safe on disk before
+    the first call, so no failure can lose a report.
     """
     instruction = F.lit(commentary.INSTRUCTION.format(language))
     prompts = texts.withColumn("prompt", F.concat_ws("\n\n", instruction, "report"))

@@ -119,7 +119,7 @@ def merge_price_files(files: DataFrame, archives: DataFrame, output_dir: str) ->
 
 @job
 def exports_to_price_table(spark: SparkSession, input_path: str, output_dir: str) -> Result:
-    """Merge a folder of loose and zipped price files into one table of ``prices`` per ticker and day.
+    """Merge a folder of loose and zipped price files into ``prices``, one per ticker and day.
 
     Each file has its own dialect and column names. Of several prices, a loose file's wins over an
     archive's, and otherwise the last. Files that fail or lack a ticker, date or price column are

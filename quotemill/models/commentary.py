@@ -1,8 +1,8 @@
 """Have a language model comment on reports.
 
 A model is any picklable function from a prompt and the most tokens to answer with to a
-:class:`Reply`. Calls are made from the tasks, and a task that is retried calls again, so they should
-be safe to repeat.
+:class:`Reply`. Calls are made from the tasks, and a task that is retried calls again, so they
+should be safe to repeat.
 """
 
 from __future__ import annotations
@@ -116,5 +116,5 @@ def comment_on(
             calls = batch.itertuples(index=False)
             yield pd.DataFrame([(report_id, *ask(*call)) for report_id, *call in calls])
 
-    dealt = prompts.repartition(concurrency, "report_id").select("report_id", "prompt", "max_tokens")
-    return dealt.mapInPandas(ask_all, _COMMENT_SCHEMA)
+    asked = prompts.select("report_id", "prompt", "max_tokens")
+    return asked.repartition(concurrency, "report_id").mapInPandas(ask_all, _COMMENT_SCHEMA)

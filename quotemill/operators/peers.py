@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quotemill.layout import CASH_MARKET
+from quotemill.operators.daily import DAY_KEYS
 from quotemill.operators.stats import YEAR_KEYS, with_trade_year
 from quotemill.workspace import checkpoint
 
@@ -56,7 +57,7 @@ def correlated_peers(
 
 def _yearly_series(daily: DataFrame, min_days: int, max_move_pct: float) -> DataFrame:
     """The ``steps`` of each year and share that has as many as a pair ``needs``."""
-    days = checkpoint(daily.select("ticker", "trade_date", "prev_date", "market_type", "return_pct"))
+    days = checkpoint(daily.select(*DAY_KEYS, "prev_date", "market_type", "return_pct"))
     half = F.ceil(F.count("*").over(Window.partitionBy("trade_year")) / 2)
     # One row per day: 36,525 for a century, and under four million for all four-digit years.
     sessions = with_trade_year(days.select("trade_date").distinct()).select(

@@ -21,13 +21,13 @@ FIELDS = ("setting_id", "trade_year", "min_first_price", "min_days", "min_volume
 
 _TESTED = {"min_first_price": "first_price", "min_days": "days_count", "min_volume": "total_volume"}
 _SCREEN = ["trade_year", *_TESTED]
-_MOVER_FIGURES = ("return_pct_a", "return_pct_b", "total_volume_a", "total_volume_b", "delta_return")
+_MOVER_FIGURES = ("return_pct_a", "return_pct_b", "total_volume_a", "total_volume_b")
 
 
 def sweep(
     stats: DataFrame, settings: DataFrame, default_year: int, default_count: int = 10
 ) -> DataFrame:
-    """Each setting's best returns among yearly ``stats``, and its ``passed_count`` before the cut."""
+    """Each setting's best returns among yearly ``stats``, with its ``passed_count``."""
     candidates = drop_non_finite(stats).where(F.col("last_price") > 0)
     wanted = _with_defaults(settings, default_year, default_count)
     return _top_by_setting(candidates, wanted, [""], ["return_pct"])
@@ -45,7 +45,8 @@ def reports_by_setting(
     for_movers = _with_defaults(settings.withColumn("trade_year", F.lit(year_b)), year_b, 20)
     changes = compare.movers(compare.compare_years(stats, year_a, year_b))
     changes = changes.withColumn("trade_year", F.lit(year_b))
-    movers = _top_by_setting(changes, for_movers, ["_a", "_b"], ["abs_delta", *_MOVER_FIGURES])
+    figures = ["abs_delta", "delta_return", *_MOVER_FIGURES]
+    movers = _top_by_setting(changes, for_movers, ["_a", "_b"], figures)
     movers = movers.withColumns({"kind": F.lit("movers"), "line": reports.comparison_line()})
     rankings = sweep(stats, for_rankings, year_b)
     rankings = rankings.withColumns({"kind": F.lit("ranking"), "line": reports.ranking_line()})

@@ -148,7 +148,8 @@ def year_stats(quotes: DataFrame, price: str = "close") -> DataFrame:
 
 def month_stats(quotes: DataFrame) -> DataFrame:
     """The six statistics per calendar month, given as ``month_start``, and ticker."""
-    return period_stats(quotes.withColumn("month_start", F.trunc("trade_date", "month")), MONTH_KEYS)
+    month_start = F.trunc("trade_date", "month")
+    return period_stats(quotes.withColumn("month_start", month_start), MONTH_KEYS)
 
 
 def ticker_stats(quotes: DataFrame, price: str = "close") -> DataFrame:

@@ -85,7 +85,7 @@ def monthly_top_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What holding each month's ten best, ten worst or all liquid tickers earned the month after."""
+    """What each month's ten best, ten worst and all liquid tickers earned the month after."""
     return jobs.ranking_backtest(spark, lines_path(data_dir), output_folder(spark, "backtest")).rows
 
 

@@ -61,7 +61,7 @@ class _Segment(NamedTuple):
 
 
 class _Commit(NamedTuple):
-    """What a store consists of after its ``number``-th load: per partition, oldest segment first."""
+    """A store after its ``number``-th load: the segments of each partition, oldest first."""
 
     number: int
     load_id: str
@@ -142,7 +142,8 @@ class MergeStore:
             counts = self._counts(rows)
             slots = _idle_slots(previous, counts)
             self._write(rows, slots)
-        self._note(previous, load_id, {part: [_Segment(slots[part], n)] for part, n in counts.items()})
+        segments = {part: [_Segment(slots[part], size)] for part, size in counts.items()}
+        self._note(previous, load_id, segments)
 
     def _stored_for(self, commit: _Commit, rows: DataFrame) -> DataFrame:
         counts = self._counts(rows)
@@ -190,8 +191,8 @@ class MergeStore:
         """The rows of some segments, or of those keys that ``narrow`` keeps, that none hides."""
         reader = self._spark.read.schema(StructType.fromJson(schema))
 
-        def layer(parts: Iterable[str], age: int) -> DataFrame:
-            found = ((part, s.slot) for part in parts for s in segments[part][age : age + 1])
+        def layer(parts: Iterable[str], number: int) -> DataFrame:
+            found = ((part, s.slot) for part in parts for s in segments[part][number:][:1])
             paths = [join(self._data, f"{_PART}={part}", f"{_SLOT}={slot}") for part, slot in found]
             return narrow(reader.parquet(*paths))
 
@@ -199,10 +200,11 @@ class MergeStore:
         plain = layer(segments.keys() - layered, 0)
         if not layered:
             return plain
-        ages = range(1, max(len(segments[part]) for part in layered))
-        later = reduce(DataFrame.union, (layer(layered, a).withColumn("_age", F.lit(a)) for a in ages))
-        newness = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_age")))
-        newest = later.withColumn("_age", newness).where("_age = 1").drop("_age")
+        numbers = range(1, max(len(segments[part]) for part in layered))
+        layers = (layer(layered, n).withColumn("_layer", F.lit(n)) for n in numbers)
+        later = reduce(DataFrame.union, layers)
+        newness = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_layer")))
+        newest = later.withColumn("_layer", newness).where("_layer = 1").drop("_layer")
         unchanged = layer(layered, 0).join(later, self._keys, "left_anti")
         return plain.unionByName(unchanged).unionByName(newest)
 
@@ -231,6 +233,8 @@ class MergeStore:
             return not filesystem.exists(self._spark, self._path(number))
 
         beyond = next(2**power for power in count() if is_missing(2**power))
+        if beyond == 1 and any(filesystem.matches(self._spark, f"{self._path(1)}+*")):
+            raise ValueError(f"{self._folder} is a store of an earlier layout; load a new one")
         return self._commit(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
 
 

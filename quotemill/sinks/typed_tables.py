@@ -43,8 +43,8 @@ def write_typed_tables(
 ) -> DataFrame:
     """Write each good file under ``path``, in the ``folder`` computed from its row of ``files``.
 
-    ``columns`` is the tables' column profile. ``path`` is replaced as a whole like any other output.
-    Once all tables are there, it gets their index as JSON lines, which is also returned.
+    ``columns`` is the tables' column profile. ``path`` is replaced as a whole like any other
+    output. Once all tables are there, it gets their index as JSON lines, which is also returned.
     """
     kinds = columns.groupBy(*tables.keys).agg(
         ordered_list(F.col("kind"), "column_no").alias("column_kinds")

@@ -11,6 +11,7 @@ from quotemill.functions.dates import parse_date
 from quotemill.functions.numbers import implied_decimal, parse_number
 from quotemill.functions.text import null_if_empty
 from quotemill.layout import BAR_PRICES
+from quotemill.sources.landing import warn_of_hidden_files
 from quotemill.sources.tables import read_parquet
 
 # The columns of stored bar tables and CSV files, in file order, and their names in this library.
@@ -53,6 +54,7 @@ def with_stored_names(bars: DataFrame) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 CSV files as a table of lines."""
+    warn_of_hidden_files(spark, path)
     return spark.read.text(filesystem.require(spark, path), recursiveFileLookup=True).toDF("line")
 
 

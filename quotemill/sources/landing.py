@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import json
+import logging
 import lzma
 import re
 import struct
@@ -37,6 +38,8 @@ from quotemill import filesystem
 from quotemill.sources.tables import read_parquet
 from quotemill.workspace import checkpoint, deal_out, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # A block becomes one row, which parsing makes several times larger.
 BLOCK_BYTES = 128 * 2**10
 MAX_INLINE_BYTES = 16 * 2**20
@@ -102,6 +105,12 @@ def unscanned_files(spark: SparkSession, path: str) -> DataFrame:
     return _unscanned(_scan_folder(spark, path), path)
 
 
+def warn_of_hidden_files(spark: SparkSession, path: str) -> None:
+    """Name in the log each file that one of Spark's own readers is about to pass over."""
+    for file in _hidden_files(spark, str(path)):
+        log.warning("%s isn't read, because a name on its path starts with _ or .", file.path)
+
+
 def _scan_folder(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return reader.load(filesystem.require(spark, path))

@@ -10,6 +10,7 @@ from quotemill import filesystem
 from quotemill.functions.text import column_named, from_latin_1
 from quotemill.layout import FIELDS
 from quotemill.operators.joins import MAX_BROADCAST_ROWS
+from quotemill.sources.landing import warn_of_hidden_files
 from quotemill.sources.tables import read_parquet, with_source_order
 from quotemill.workspace import checkpoint
 
@@ -71,6 +72,7 @@ def read_parquet_lines(spark: SparkSession, path: str, line_column: str | None =
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read Latin-1 text files of any size, split at CRLF, LF or CR."""
     text = spark.read.text(filesystem.require(spark, path))
+    warn_of_hidden_files(spark, path)
     # The counter only has to rise within one split of one file, which a retried task repeats.
     place = F.struct(
         "_metadata.file_path",

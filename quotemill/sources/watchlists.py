@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import filesystem
+from quotemill.sources.landing import warn_of_hidden_files
 from quotemill.sources.tables import read_parquet
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SAVED_PART = r"\Apart-\d{5,}-"
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``list_id`` and ``doc`` from a Parquet table of these, or from :func:`read_json_documents`."""
+    """``list_id`` and ``doc`` from a Parquet table of these, or from JSON files."""
     filesystem.require(spark, path)
     names = (name for name in filesystem.names_in(spark, path) if not name.startswith(("_", ".")))
     is_json = next(names, ".json").lower().endswith(".json")
@@ -29,11 +30,13 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     if not filesystem.exists(spark, path):
         return spark.createDataFrame([], "list_id long, doc string")
+    warn_of_hidden_files(spark, path)
     name, doc = F.col("_metadata.file_name"), F.col("value")
-    whole, lines = (spark.read.text(str(path), wholetext=flag) for flag in (True, False))
-    single = whole.where(~name.rlike(_SAVED_PART)).select(F.regexp_replace(name, r"\.[^.]*\z", ""), doc)
-    saved = lines.where(name.rlike(_SAVED_PART)).select(F.get_json_object(doc, "$.list_id"), doc)
-    documents, number = single.union(saved).toDF("list_id", "doc"), F.col("list_id").try_cast("long")
+    stem, is_part = F.regexp_replace(name, r"\.[^.]*\z", ""), name.rlike(r"\Apart-\d{5,}-")
+    single = spark.read.text(str(path), wholetext=True).where(~is_part).select(stem, doc)
+    lines = spark.read.text(str(path)).where(is_part)
+    documents = single.union(lines.select(F.get_json_object(doc, "$.list_id"), doc))
+    documents, number = documents.toDF("list_id", "doc"), F.col("list_id").try_cast("long")
     if documents.where(~number.cast("string").eqNullSafe(F.col("list_id"))).isEmpty():
         return documents.withColumn("list_id", number)
     return documents
@@ -48,8 +51,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """
     # Spark reads any value as text and stops after the first. So every string of the document gets
     # a "$" in front, which tells "7" from 7, and a key without one must come right behind it.
-    marked = F.regexp_replace(F.coalesce("doc", F.lit("{}")), r'(?s)"((?:[^"\\]++|\\.)*+"?)', r'"\$$1')
+    marked = F.regexp_replace(F.coalesce("doc", F.lit("{}")), _JSON_STRING, r'"\$$1')
     framed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
+    values = F.from_json(framed, "array<map<string, string>>", _STRICT_JSON)
     members, end = F.get("_values", 0), F.get("_values", 1)
     is_object = (F.size("_values") == 2) & members.isNotNull() & F.map_contains_key(end, "end")
     found = F.filter(F.map_entries(members), lambda member: member["key"] == "$tickers")
@@ -59,7 +63,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     tickers = F.transform(strings, lambda string: F.substr(string, F.lit(2)))
     sound = F.array_size("_found").eqNullSafe(0) | F.col("_elements").isNotNull()
     return (
-        documents.withColumn("_values", F.from_json(framed, "array<map<string, string>>", _STRICT_JSON))
+        documents.withColumn("_values", values)
         .withColumn("_found", F.when(is_object, found))
         .withColumn("_elements", elements)
         .select("list_id", "doc", F.coalesce(tickers, F.array()), ~sound)

@@ -69,7 +69,7 @@ def stream_quote_files(
 
 
 def _passed_over(unscanned: DataFrame) -> DataFrame:
-    """The problems of the files that no batch brings: empty archives and tables, and hidden ones."""
+    """The problems of files that no batch brings: empty archives and tables, and hidden files."""
     hidden = F.lit("A name on its path starts with _ or . and so marks an unfinished upload")
     empty = unpack_files(unscanned.where("size = 0")).unreadable()
     return empty.union(unscanned.where("size > 0").select("file_id", "file_path", hidden))

@@ -24,16 +24,16 @@ def archive(tmp_path) -> str:
 
 
 def test_the_reports_that_jobs_saved_get_comments(spark, archive, tmp_path):
-    prices = tmp_path / "prices.parquet"
+    prices, output = tmp_path / "prices.parquet", str(tmp_path / "run")
     prices.write_bytes(parquet_bytes(papel=["B", "B"], fech=[1.0, 3.0]))
     runs = {
-        "A: -50.00% -> 10.00%": ["compare-years", archive, archive, str(tmp_path / "run")]
+        "A: -50.00% -> 10.00%": ["compare-years", archive, archive, output]
         + ["--year-a", "2024", "--year-b", "2025", "--min-days", "2"],
-        "B: 200.00%": ["any-schema-top-returns", str(prices), "--output-dir", str(tmp_path / "run")],
+        "B: 200.00%": ["any-schema-top-returns", str(prices), "--output-dir", output],
     }
     for start, command in runs.items():
         assert cli.main(command) == 0
-        paths = str(tmp_path / "run/report"), str(tmp_path / "run")
+        paths = str(tmp_path / "run/report"), output
         assert cli.main(["comment", *paths, "--model", "echo", "--max-tokens", "4"]) == 0
         (stored,) = pq.read_table(tmp_path / "run/comments").to_pylist()
         assert stored["comment"] == json.loads(stored["raw_reply"])["text"] == start
@@ -79,7 +79,7 @@ def test_a_failing_model_loses_no_report(spark, tmp_path):
 
 
 def test_without_a_model_all_reports_are_kept_and_skipped(spark, awkward_folder, tmp_path):
-    lines, bars = (str(awkward_folder / f"{name}.parquet") for name in ("quote_lines", "daily_bars"))
+    lines, bars = (f"{awkward_folder}/{name}.parquet" for name in ("quote_lines", "daily_bars"))
     result = jobs.model_commentary(spark, lines, str(tmp_path), 2024, 2025, bars_path=bars)
     stored = result.rows.collect()
     assert {"liquid-2025", "movers", "bars-highest"} <= {row.report_id for row in stored}

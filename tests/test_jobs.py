@@ -267,7 +267,7 @@ def test_a_folder_of_loose_and_zipped_prices_becomes_one_table(spark, tmp_path):
 
 
 def test_refreshing_refreshed_lists_changes_nothing(spark, tmp_path):
-    renamed = [quote_line(t, day, isin="XX1") for t, day in [("OLD", "20250102"), ("NEW", "20250103")]]
+    renamed = [quote_line("OLD", "20250102", isin="XX1"), quote_line("NEW", "20250103", isin="XX1")]
     lines, lists = write_table(tmp_path, "quote_lines", line_rows(renamed)), tmp_path / "lists"
     lists.mkdir()
     (lists / "ana.json").write_text('{"tickers": ["OLD", "X", "NEW"]}')
@@ -275,7 +275,7 @@ def test_refreshing_refreshed_lists_changes_nothing(spark, tmp_path):
     first = watchlists.watchlist_refresh(spark, str(lists), lines, str(tmp_path / "1")).rows
     assert_same_rows(first, [("ana", ["NEW", "X"], 1, 1, False), ("bo", [], 0, 0, True)])
     assert _json_rows(tmp_path / "1/broken") == [{"list_id": "bo", "doc": "null"}]
-    again = watchlists.watchlist_refresh(spark, str(tmp_path / "1/lists"), lines, str(tmp_path / "2"))
+    again = watchlists.watchlist_refresh(spark, f"{tmp_path}/1/lists", lines, f"{tmp_path}/2")
     assert_same_rows(again.rows, [("ana", ["NEW", "X"], 0, 0, False), ("bo", [], 0, 0, False)])
 
 

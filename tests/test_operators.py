@@ -124,7 +124,8 @@ def test_bars_of_one_day_are_ordered_by_their_exact_close(spark):
     closes = sorted({sign * close for close in near for sign in (1, -1)})
     pairs = dict(enumerate(pairwise(closes)))
     rows = [(key, date(2025, 1, 2), close) for key, pair in pairs.items() for close in pair]
-    found = rounded_returns(spark.createDataFrame(rows, "ticker int, trade_date date, close double"))
+    bars = spark.createDataFrame(rows, "ticker int, trade_date date, close double")
+    found = rounded_returns(bars)
     assert {row[0]: row[1:] for row in rows_of(found.drop("return_pct"))} == pairs
 
 

@@ -216,7 +216,8 @@ def test_watchlist_refresh(spark, data_dir):
         saved = brute_force.saved_tickers(doc)
         kept = list(dict.fromkeys(current.get(ticker, ticker) for ticker in saved))
         renamed = sum(current.get(ticker, ticker) != ticker for ticker in saved)
-        expected.append((list_id, kept, renamed, len(saved) - len(kept), brute_force.is_broken(doc)))
+        dropped = len(saved) - len(kept)
+        expected.append((list_id, kept, renamed, dropped, brute_force.is_broken(doc)))
     assert_same_rows(watchlists.watchlist_refresh(spark, data_dir), expected)
 
 

@@ -19,7 +19,7 @@ from pyspark.errors import PythonException
 
 from quotemill.sources import landing
 from quotemill.sources.archives import member_blocks, member_chunks
-from quotemill.sources.bars import read_bars
+from quotemill.sources.bars import read_bars, read_csv_lines
 from quotemill.sources.delimited import parse_files
 from quotemill.sources.landing import line_blocks, read_landing, reading
 from quotemill.sources.lines import read_parquet_lines, read_text_lines
@@ -102,6 +102,14 @@ def test_text_keeps_its_accents_and_its_order_across_splits(spark, tmp_path):
         assert [row.line for row in scanned.orderBy("line_id").collect()] == lines
 
 
+@pytest.mark.parametrize("read", [read_text_lines, read_csv_lines, read_json_documents])
+def test_readers_that_cannot_take_hidden_files_name_them(spark, tmp_path, caplog, read):
+    for name in ("a.txt", "_b.txt", "_SUCCESS"):
+        (tmp_path / name).write_text("{}")
+    assert read(spark, str(tmp_path)).count() == 1
+    assert "_b.txt isn't read" in caplog.text and "_SUCCESS" not in caplog.text
+
+
 def test_parquet_lines_may_have_any_name_and_are_ordered_by_file_and_row(spark, tmp_path):
     (tmp_path / "2.parquet").write_bytes(parquet_bytes(**{"00HEAD.2025 `x`": ["a"], "n": [1]}))
     (tmp_path / "1.parquet").write_bytes(parquet_bytes(**{"00HEAD.2025 `x`": ["c"], "n": [2]}))
