@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.components import components
-from quotemill.llm.frames import one_row_per_id
+from quotemill.llm.frames import freeing_shuffles, one_row_per_id
 from quotemill.llm.shingles import PARITY_WORDS, rare_first_sets
 from quotemill.llm.texts import to_bytes
 from quotemill.operators.joins import look_up
@@ -45,7 +45,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8)
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
     least = Fraction(threshold).limit_denominator(10_000)
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ["text"])
-    sets = store(rare_first_sets(docs, width, least), "shingle-sets")
+    with freeing_shuffles(docs.sparkSession):
+        sets = store(rare_first_sets(docs, width, least), "shingle-sets")
     roots = _connect(sets.where(F.size("prefix") > 0), least)
     component = F.coalesce("component_id", "doc_id").alias("component_id")
     classes = sets.select("doc_id", F.col("size").alias("n_shingles")).join(roots, "doc_id", "left")
@@ -63,12 +64,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``doc_id`` and ``component_id`` of each document that is connected with a lower one."""
     copies = store(_equal_sets(sets), "equal-sets")
-    entries = (
-        sets.select("doc_id", "size", "unique", "prefix", "parity")
-        .join(copies, "doc_id", "left_anti")
-        .withColumn("component_id", F.col("doc_id"))
-    )
-    postings = _postings(entries)
+    entries = sets.select("doc_id", "size", "unique", "prefix").join(copies, "doc_id", "left_anti")
+    postings = _postings(entries.withColumn("component_id", F.col("doc_id")))
     probes, verdicts, open_pairs, is_last = _leaders(postings), [], math.inf, False
     while True:
         pairs = _candidates(probes, postings, threshold)
@@ -82,7 +79,8 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
         regrouped = entries.drop("component_id").join(roots, "doc_id", "left")
         regrouped = regrouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        postings = store(_still_open(_postings(regrouped), threshold), "open-postings")
+        postings, parities = _still_open(_postings(regrouped), threshold), sets["doc_id", "parity"]
+        postings = store(look_up(postings, parities, ["doc_id"]), "open-postings")
         outsiders = postings.where("is_outsider")
         pairs_left, postings_left = postings.agg(
             F.sum(F.when(F.col("is_outsider"), F.col("rivals"))), F.count("*")
@@ -148,7 +146,9 @@ def _candidates(probes: DataFrame, postings: DataFrame, threshold: Fraction) ->
     sizes = a["size"] + b["size"]
     by_length = den * F.least(a["size"], b["size"]) >= num * F.greatest(a["size"], b["size"])
     by_position = (num + den) * F.least(a["rest"], b["rest"]) >= num * sizes
-    odd_classes = (a["parity"][i].bitwiseXOR(b["parity"][i]) for i in range(PARITY_WORDS))
+    # Parities are worth their bytes only once a posting may meet more than one leader.
+    words = range(PARITY_WORDS if "parity" in postings.columns else 0)
+    odd_classes = (a["parity"][word].bitwiseXOR(b["parity"][word]) for word in words)
     differences = sum(map(F.bit_count, odd_classes), a["unique"] + b["unique"])
     by_parity = (num + den) * differences <= (den - num) * sizes
     met = probes.select("key", F.struct("*").alias("a"))

@@ -139,13 +139,19 @@ def _parcels(
     bound_for = (scramble(addresses) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bound_for, kind="stable")
     used, counts = np.unique(bound_for, return_counts=True)
-    packed = [to_binary(column[order], offsets_of(counts)) for column in (doc_ids, values)]
+    offsets, doc_ids = offsets_of(counts), doc_ids[order]
+    # Ids go as differences, mostly zeros, which the shuffle's compression all but removes.
+    steps = np.diff(doc_ids, prepend=0)
+    steps[offsets[:-1]] = doc_ids[offsets[:-1]]
+    packed = [to_binary(column, offsets) for column in (steps, values[order])]
     return pa.record_batch([used.astype(np.int32), *packed], ["bucket", "doc_ids", "values"])
 
 
-def _unpack(parcels: pa.Table) -> list[np.ndarray]:
-    packed = (parcels[name].combine_chunks() for name in ("doc_ids", "values"))
-    return [to_bytes(column)[0].view(np.int64) for column in packed]
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    steps, offsets = to_bytes(parcels["doc_ids"].combine_chunks())
+    sums, offsets = offsets_of(steps.view(np.int64)), offsets // 8
+    doc_ids = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
+    return doc_ids, to_bytes(parcels["values"].combine_chunks())[0].view(np.int64)
 
 
 def _gather(parcels: pa.Table, threshold: Fraction) -> pa.Table:
