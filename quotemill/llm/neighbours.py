@@ -17,12 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotemill.llm.frames import one_row_per_id, sample_by_id
 from quotemill.llm.hilbert import hilbert_keys
 from quotemill.llm.vectors import is_usable, to_lists, to_matrix, unit_rows
+from quotemill.operators.joins import look_up
 from quotemill.operators.ordering import with_running
 from quotemill.workspace import store
 
@@ -36,8 +37,8 @@ _FOUND = "query_id long, vec_ids array<long>, scores array<double>"
 class CurveIndex(NamedTuple):
     """Candidates and queries on every curve, with how many candidates come up to each."""
 
-    entries: DataFrame
-    """``curve``, ``place``, ``is_query``, ``vec_id`` and ``embedding``."""
+    places: DataFrame
+    """``curve``, ``vec_id``, ``place`` and ``is_query``."""
     candidates: DataFrame
     queries: DataFrame
     size: int
@@ -80,11 +81,12 @@ def build_index(embeddings: DataFrame, queries: DataFrame, curves: int) -> Curve
         return to_lists(np.column_stack([_curve_keys(points, curve) for curve in range(curves)]))
 
     all_keys = F.arrow_udf(keys, "array<long>")("embedding")
-    keyed = vectors.select("*", F.posexplode(all_keys).alias("curve", "key"))
+    keyed = vectors.select("vec_id", "is_query", F.posexplode(all_keys).alias("curve", "key"))
     # A query comes before the candidates of its own key, next to those that win ties.
     order = ["key", is_candidate, "vec_id"]
     placed = with_running(keyed, ["curve"], order, sums={"place": is_candidate.cast("long")})
-    return CurveIndex(store(placed.drop("key"), "curves"), candidates, queries, size, dimensions)
+    places = store(placed.select("curve", "vec_id", "place", "is_query"), "curves")
+    return CurveIndex(places, candidates, queries, size, dimensions)
 
 
 def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -111,10 +113,9 @@ def measure_window(index: CurveIndex, k: int, recall: float, trial_queries: int)
             yield from _compare(trials, batch, k, dimensions)
 
     truth = _ranked(index.candidates.mapInArrow(compare, _FOUND), k)
-    places = index.entries.select("curve", "vec_id", "place", "is_query")
-    own_places = places.where("is_query").toDF("curve", "query_id", "own_place", "asks")
+    own_places = index.places.where("is_query").toDF("curve", "query_id", "own_place", "asks")
     # Both broadcasts are bounded by the number of trial queries.
-    located = places.where("NOT is_query").join(F.broadcast(truth), "vec_id")
+    located = index.places.where("NOT is_query").join(F.broadcast(truth), "vec_id")
     gaps = (
         own_places.join(F.broadcast(located), ["curve", "query_id"])
         .groupBy("query_id", "vec_id")
@@ -130,21 +131,20 @@ def search(index: CurveIndex, k: int, window: int, block_size: int) -> DataFrame
         F.expr(f"(least(greatest(place + {shift}, 1), {max(index.size, 1)}) - 1) DIV {block_size}")
         for shift in (-window, 0, window)
     )
-    visits = index.entries.where("is_query").withColumn("block", F.explode(F.sequence(first, last)))
+    blocks_near = F.explode(F.sequence(first, last))
+    visits = index.places.where("is_query").withColumn("block", blocks_near)
     # A block that many queries visit is repeated, so that they can be shared among tasks.
-    crowds = visits.groupBy("curve", "block").agg(
-        F.ceil(F.count("*") / _QUERIES_PER_TILE).alias("shares")
-    )
-    members = index.entries.where("NOT is_query").withColumn("block", own)
-    one_share = F.pmod(F.xxhash64("vec_id"), "shares")
-    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    askers, blocks = (
-        rows.join(crowds, ["curve", "block"])
-        .select("curve", "block", share, "vec_id", "embedding")
-        .toDF("curve", "block", "share", "vec_id", "embedding")
-        .groupBy("curve", "block", "share")
-        for rows, share in ((visits, one_share), (members, every_share))
-    )
+    shares = F.ceil(F.count("*") / _QUERIES_PER_TILE).alias("shares")
+    crowds = visits.groupBy("curve", "block").agg(shares)
+
+    def tiles(rows: DataFrame, share: Column, vectors: DataFrame) -> GroupedData:
+        dealt = look_up(rows, crowds, ["curve", "block"]).withColumn("share", share)
+        columns = ["curve", "block", "share", "vec_id", "embedding"]
+        return dealt.join(vectors, "vec_id").select(*columns).toDF(*columns).groupBy(*columns[:3])
+
+    members = index.places.where("NOT is_query").withColumn("block", own)
+    askers = tiles(visits, F.pmod(F.xxhash64("vec_id"), "shares"), index.queries)
+    blocks = tiles(members, F.explode(F.sequence(F.lit(0), F.col("shares") - 1)), index.candidates)
 
     def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_compare(queries, candidates, k, dimensions))
