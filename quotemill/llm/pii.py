@@ -24,6 +24,10 @@ from quotemill.llm.crf import ChainModel, Chains, fit_chain_model
 from quotemill.llm.pii_patterns import COULD_MATCH, KINDS, pattern_spans
 from quotemill.llm.texts import SLICE_BYTES, from_bytes, map_texts, to_bytes, whole_text
 
+# A chain of tags can't count, so it may take a row of a table for one endless number. No real value
+# has more characters than this.
+_LONGEST = {"email": 254, "ip": 45, "card": 37, "phone": 30}
+
 
 class Span(NamedTuple):
     """Personal data from one code point of a text up to, but not including, another."""
@@ -137,7 +141,8 @@ def tagged_spans(texts: pa.Array, tagger: ChainModel) -> Iterator[tuple[int, Spa
     starts = characters.before(tokens.starts[firsts]) - origins
     ends = characters.before(tokens.ends[lasts]) - origins
     for row, tag, start, end in np.column_stack([rows, tags[firsts], starts, ends]).tolist():
-        yield row, Span(KINDS[tag // 2], start, end, by_pattern=False)
+        if end - start <= _LONGEST[kind := KINDS[tag // 2]]:
+            yield row, Span(kind, start, end, by_pattern=False)
 
 
 class _CharacterCounter:

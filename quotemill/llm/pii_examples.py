@@ -47,14 +47,19 @@ def example_table(spark: SparkSession, lines: int = 2000, seed: int = 0) -> Data
 
 
 def _example(chance: random.Random) -> dict:
-    text, spans = "", []
+    text, spans, previous = "", [], ""
     for _ in range(chance.randint(1, 2)):
-        for _ in range(chance.randint(1 if text else 0, 3)):
-            text += _cased(_filled("~", chance), chance) + chance.choice(_ENDINGS) + " "
         kind = chance.choice([*_FORMS, *[None] * len(_FORMS)])
         value = _cased(_filled(chance.choice(_FORMS.get(kind, _HARMLESS_FORMS)), chance), chance)
+        # Nobody could tell where values of several words meet, so a word keeps these apart.
+        for _ in range(chance.randint(bool(previous) and " " in previous + value, 3)):
+            text += _cased(_filled("~", chance), chance) + chance.choice(_ENDINGS) + " "
+        previous = value
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+        elif chance.random() < 0.15:
+            # Tables and spam repeat one form many times, which makes it no more personal.
+            value = " ".join([value] * 8)
         text += value + chance.choice(_ENDINGS) + " "
     return {"text": text + _filled("~ " * chance.randint(0, 3), chance), "spans": spans}
 

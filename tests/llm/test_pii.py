@@ -72,6 +72,7 @@ def test_personal_data_in_standard_and_other_forms_is_masked(spark, tagger):
         "A typo in 4242424242424243 still counts": "A typo in [CARD] still counts",
         "Appelez «202-555-0143»…": "Appelez «[PHONE]»…",
         "one line, call (202) 555-0188 or " * 2000: "one line, call [PHONE] or " * 2000,
+        "Cards 4242424242424242 4000056655665556": "Cards [CARD] [CARD]",
         "Both at once: +12025550143@example.org": "Both at once: [EMAIL]",
     }
     assert _masked(spark, tagger, list(cases)) == list(cases.values())
@@ -81,7 +82,7 @@ def test_clean_and_odd_texts_stay_as_they_are(spark, tagger):
     rng = random.Random(1)
     texts = [prose(rng, 300, lang) for lang in list(SYLLABLES) * 20] + ODD_TEXTS * 2
     texts += ["On 2024-05-17 at 12:30, version 3.1.4 sold 1,200,000 copies (up 12%) for $9.99."]
-    texts += ["Licensed under CC BY 4.0."]
+    texts += ["Licensed under CC BY 4.0.", "end.Start " * 300, "12 15 19 23 42 57 61 88 " * 20]
     texts += ["7" * 100_000, "a" * 100_000 + "@", "9" * 5000 + ".1.1.1"]
     assert _masked(spark, tagger, texts) == texts
 
