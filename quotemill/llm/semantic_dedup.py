@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from quotemill.llm.components import components, local_roots
 from quotemill.llm.frames import one_row_per_id, sample_by_id
 from quotemill.llm.vectors import is_usable, to_lists, to_matrix, unit_rows
-from quotemill.operators.joins import look_up
-from quotemill.workspace import store
+from quotemill.operators.joins import broadcast_if_small, look_up
+from quotemill.workspace import checkpoint, store
 
 _KMEANS_PASSES = 8
 # The centroids are fitted on this many vectors per cell, but on no more numbers than 128 MiB hold.
@@ -60,15 +60,20 @@ def deduplicate_embeddings(
     found = store(_compare_in_tiles(distinct, threshold, centroids.shape[1], tile_size), "links")
 
     roots = components(found.where("vec_id != root").select("vec_id", "root"), "vec_id")
+    # A row finds its equal by 128 bits of hash, so no vector has to be shuffled again.
+    hashes = (F.xxhash64(F.lit(seed), "embedding") for seed in range(2))
+    identity = F.struct("label", *hashes).alias("identity")
     outcomes = (
-        distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+        distinct.select("vec_id", "copies", identity)
+        .join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
         .join(roots, "vec_id", "left")
         .withColumn("component_id", F.coalesce("component_id", "vec_id"))
         .drop("vec_id")
     )
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("component_id", "vec_id")
-    return look_up(rows, outcomes, ["label", "embedding"], "left").select(
+    identified = rows.select("vec_id", F.when(is_usable("embedding"), identity).alias("identity"))
+    return look_up(identified, outcomes, ["identity"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),
@@ -112,11 +117,12 @@ def _compare_in_tiles(
     """For each tile and linked vector, its ``links`` there and the lowest id reached, ``root``."""
     visits = vectors.select("*", F.posexplode("cells").alias("probe", "cell"))
     at_home = F.col("probe") == 0
-    grids = (
+    grids = checkpoint(
         visits.groupBy("label", "cell")
         .agg(F.count("*").alias("visitors"), F.count_if(at_home).alias("residents"))
         .where("visitors > 1 AND residents > 0")
     )
+    grids = broadcast_if_small(grids, grids.count())
 
     def tiles(members: DataFrame, own: str, other: str) -> DataFrame:
         """Put each member in one block of its side, and meet every block of the other side."""
