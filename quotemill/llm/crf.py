@@ -14,8 +14,10 @@ from typing import NamedTuple
 import numpy as np
 
 _CONTEXT = (-2, -1, 0, 1, 2)
+_NEIGHBOUR_PENALTY = 10
 _FORBIDDEN = -1e4
 _STEP_SIZE = 0.5
+_MOMENTUM = 0.8
 _STRETCH_TOKENS = 512
 
 
@@ -105,7 +107,7 @@ def fit_chain_model(
 ) -> ChainModel:
     """Maximise the likelihood of ``tags``, less a squared ``penalty`` on weights, by AdaGrad.
 
-    ``allowed`` says which tag may follow which.
+    Steps carry momentum. ``allowed`` says which tag may follow which.
     """
     names = {name: i for i, name in enumerate(sorted(set().union(*chains.features)))}
     weights = np.zeros((len(_CONTEXT), len(names) + 1, len(allowed)))
@@ -115,18 +117,22 @@ def fit_chain_model(
     framed = np.insert(tags, np.unique(chains.offsets), 0)
     np.add.at(seen_moves, (framed[:-1], framed[1:]), 1)
 
+    # Neighbours are trusted less than the token itself, or chance company would be learned.
+    penalties = penalty * np.where(_CONTEXT, _NEIGHBOUR_PENALTY, 1)[:, None, None]
     squares = np.ones_like(model.weights), np.ones_like(model.transitions)
+    speeds = np.zeros_like(model.weights), np.zeros_like(model.transitions)
     for _ in range(passes if len(tags) else 0):
         expected_tags, expected_moves = marginals(model, chains)
         errors = (seen_tags - expected_tags).T.copy()
         by_type = [[np.bincount(types, e, len(present)) for e in errors] for types in around]
         gradients = (
-            (by_type @ present).swapaxes(1, 2) - penalty * model.weights,
+            (by_type @ present).swapaxes(1, 2) - penalties * model.weights,
             (seen_moves - expected_moves - penalty * model.transitions) * allowed,
         )
-        for values, gradient, square in zip(model[1:], gradients, squares):
+        for values, gradient, square, speed in zip(model[1:], gradients, squares, speeds):
             square += gradient**2
-            values += _STEP_SIZE * gradient / np.sqrt(square)
+            speed[...] = _MOMENTUM * speed + _STEP_SIZE * gradient / np.sqrt(square)
+            values += speed
     return ChainModel(names, *(values.astype(np.float32) for values in model[1:]))
 
 

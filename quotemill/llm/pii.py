@@ -47,7 +47,7 @@ class _Tokens(NamedTuple):
 
 
 def fit_tagger(
-    examples: DataFrame, max_examples: int = 5_000, passes: int = 60, penalty: float = 0.1
+    examples: DataFrame, max_examples: int = 5_000, passes: int = 60, penalty: float = 0.05
 ) -> ChainModel:
     """Train on at most ``max_examples`` short texts: ``text`` and ``spans`` of kind, start and end.
 
@@ -155,20 +155,31 @@ class _CharacterCounter:
         return positions - self._continuations.searchsorted(positions)
 
 
-def _tokenize(data: np.ndarray, offsets: np.ndarray) -> _Tokens:
-    """Split at white space. A word's shape has ``a`` for a letter's byte and ``9`` for a digit."""
+def _shapes(data: np.ndarray) -> np.ndarray:
+    """Each byte's class: ``a`` for a letter, ``9`` for a digit, a space, or the mark itself."""
     classes = np.arange(256, dtype=np.uint8)
     classes[:0x21], classes[0x80:] = ord(" "), ord("a")
     classes[list(string.ascii_letters.encode())] = ord("a")
     classes[list(string.digits.encode())] = ord("9")
     shaped = classes[data]
-    # Typographic marks and spaces, U+0080 to U+00BF and U+2000 to U+203F, are no letters.
+    # Typographic marks and spaces, U+0080 to U+00BF and U+2000 to U+203F, count as quotes.
     short, long = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    shaped[short[:, None] + range(2)] = shaped[long[data[long + 1] == 0x80, None] + range(3)] = 0x22
+    shaped[short[:, None] + range(2)] = ord('"')
+    shaped[long[data[long + 1] == 0x80, None] + range(3)] = ord('"')
+    for start in np.flatnonzero((data == ord("(")) | (data == ord("["))):
+        if data[start : start + 4].tobytes().lower() in (b"(at)", b"[at]"):
+            shaped[start : start + 4] = ord("@")
+    return shaped
+
+
+def _tokenize(data: np.ndarray, offsets: np.ndarray) -> _Tokens:
+    """Split at white space. Words of one shape, in which a leading 0 stays, are of one type."""
+    shaped = _shapes(data)
     visible = shaped != ord(" ")
     after_gap = np.append(True, ~visible)
     after_gap[offsets] = True
     starts = np.flatnonzero(visible & after_gap[:-1])
+    shaped[starts[data[starts] == ord("0")]] = ord("0")
     coded = pc.dictionary_encode(from_bytes(shaped, np.append(starts, len(data))))
     types, shapes = coded.indices.to_numpy(), [s.rstrip() for s in coded.dictionary.to_pylist()]
 
@@ -180,14 +191,14 @@ def _tokenize(data: np.ndarray, offsets: np.ndarray) -> _Tokens:
 
 def _core(shape: str) -> tuple[int, int]:
     """Where a word starts and ends without the marks around it, but with a "+" or its brackets."""
-    found = re.search(r"(?:\+|\((?=[a9]+\))|\[(?=a+\]))?[a9](?:.*[a9])?", shape)
+    found = re.search(r"(?:\+|\((?=[a9]+\))|\[(?=a+\]))?[a09](?:.*[a9])?", shape)
     if not found:
         return 0, len(shape)
     return found.start(), found.end() + bool(re.fullmatch(r"[(\[][a9]+", found[0]))
 
 
 def _features(shape: str, start: int, end: int) -> list[str]:
-    core = re.sub("a+", "a", re.sub("9{20,}", "9" * 20, shape[start:end]))
+    core = re.sub("a+", "a", re.sub("9{20,}", "9" * 20, shape[start:end].replace("0", "9")))
     outline = re.sub("9+", "9", core)
     return [
         f"shape {core}",
@@ -196,6 +207,8 @@ def _features(shape: str, start: int, end: int) -> list[str]:
         f"digits {min(core.count('9'), 20)}",
         f"longest number {max(map(len, re.findall('9*', core)))}",
         f"bracketed {shape[start:end]}" if core in ("(a)", "[a]") else "bare",
+        f"zero leads {core}" if shape.startswith("0") else "no zero leads",
         "marks after" if end < len(shape) else "nothing after",
+        *(f"over {least} digits" for least in (6, 9, 12) if core.count("9") > least),
         *(f"has {mark}" for mark in "a@.:" if mark in core),
     ]

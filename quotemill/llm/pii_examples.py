@@ -39,7 +39,7 @@ _HARMLESS_FORMS = (
 _ENDINGS = (*[""] * 10, ".", ".", ",", ",", ":", "?", "!!", "***")
 
 
-def example_table(spark: SparkSession, lines: int = 2000, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, lines: int = 3000, seed: int = 0) -> DataFrame:
     """Lines of ``text`` with their ``spans``: personal data among words and harmless numbers."""
     chance = random.Random(seed)
     examples = pa.Table.from_pylist([_example(chance) for _ in range(lines)])
