@@ -22,7 +22,7 @@ Order = Sequence[Column | str]
 
 # A task is overloaded if it gets more than twice its share of the rows plus this many.
 SKEW_ALLOWANCE_SETTING = "spark.quotemill.skewAllowanceRows"
-_DEFAULT_SKEW_ALLOWANCE = "50000"
+_DEFAULT_SKEW_ALLOWANCE = "1000"
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
