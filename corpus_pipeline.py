@@ -17,9 +17,9 @@ from quotemill.workspace import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a model learned from the folder's ``labels`` finds toxic."""
-    model = toxicity.fit_from_labels(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, model, DECISION_THRESHOLD)
+    """Remove what a model learned from the folder's own documents and labels finds toxic."""
+    corpus, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    return toxicity.drop_toxic(docs, toxicity.fit_from_labels(corpus, labels), DECISION_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
