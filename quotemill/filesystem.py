@@ -54,14 +54,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString()
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` or is inside it. Neither has to exist."""
-
-    def resolved(written: str) -> str:
-        scheme, _, rest = qualified(spark, written).partition(":")
-        return join(f"{scheme}:{os.path.realpath(rest) if scheme == 'file' else rest}", "")
-
-    return resolved(path).startswith(resolved(folder))
+def as_prefix(spark: SparkSession, path: str) -> str:
+    """A form of a path with which that of everything inside it starts. It need not exist."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return join(f"{scheme}:{os.path.realpath(rest) if scheme == 'file' else rest}", "")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -32,8 +33,12 @@ def protecting(inputs: Iterable[str]) -> Iterator[None]:
 
 def check_apart_from_inputs(spark: SparkSession, path: str) -> None:
     """Raise ``ValueError`` if writing to ``path`` would touch a protected input."""
-    for source in _inputs.get():
-        if any(filesystem.lies_within(spark, *pair) for pair in ((path, source), (source, path))):
+    patterns = (given for given in _inputs.get() if set(given) & set("*?[{"))
+    matched = (entry.path for pattern in patterns for entry in filesystem.matches(spark, pattern))
+    target = filesystem.as_prefix(spark, path)
+    for source in chain(_inputs.get(), matched):
+        protected = filesystem.as_prefix(spark, source)
+        if target.startswith(protected) or protected.startswith(target):
             raise ValueError(f"The output {path} overlaps the input {source}; choose a new folder")
 
 

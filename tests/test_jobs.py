@@ -113,8 +113,9 @@ def test_a_foreign_file_in_an_earlier_output_survives(spark, tmp_path, name):
 )
 def test_an_output_never_is_holds_or_lies_inside_an_input(spark, tmp_path, source, output):
     lines = write_parquet(lines_frame(spark, [quote_line()]), str(tmp_path / source))
-    with pytest.raises(ValueError, match="overlaps the input"):
-        ingestion.decode_quotes(spark, str(tmp_path / source), str(tmp_path / output))
+    for written in (source, f"?{source[1:]}"):
+        with pytest.raises(ValueError, match="overlaps the input"):
+            ingestion.decode_quotes(spark, str(tmp_path / written), str(tmp_path / output))
     assert lines.count() == 1
 
 
