@@ -12,13 +12,12 @@ that aren't connected yet can change the result, and all of those are tried.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.components import components
@@ -28,7 +27,7 @@ from quotemill.llm.texts import to_bytes
 from quotemill.operators.joins import look_up
 from quotemill.workspace import store
 
-# Leaders are chosen again while the open pairs exceed this many per open posting, and keep halving.
+# New leaders are drawn while the open pairs exceed this many per open posting, and still dwindle.
 _PAIRS_PER_POSTING = 16
 _SUFFIX_PIVOTS = 15
 
@@ -65,8 +64,9 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``doc_id`` and ``component_id`` of each document that is connected with a lower one."""
     copies = store(_equal_sets(sets), "equal-sets")
     entries = sets.select("doc_id", "size", "unique", "prefix").join(copies, "doc_id", "left_anti")
-    postings = _postings(entries.withColumn("component_id", F.col("doc_id")))
-    probes, verdicts, open_pairs, is_last = _leaders(postings), [], math.inf, False
+    postings = _postings(entries.withColumn("component_id", F.col("doc_id")), threshold)
+    # The posting with the least of its set before it is the likeliest to match all others.
+    probes, verdicts, open_pairs, is_last = _leaders(postings, F.expr("rest / size")), [], [], False
     while True:
         pairs = _candidates(probes, postings, threshold)
         for earlier in verdicts:
@@ -77,18 +77,22 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
         if is_last:
             return roots
 
-        regrouped = entries.drop("component_id").join(roots, "doc_id", "left")
+        regrouped = entries.join(roots, "doc_id", "left")
         regrouped = regrouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        postings, parities = _still_open(_postings(regrouped), threshold), sets["doc_id", "parity"]
-        postings = store(look_up(postings, parities, ["doc_id"]), "open-postings")
+        postings = _still_open(_postings(regrouped, threshold), threshold)
+        postings = store(look_up(postings, sets["doc_id", "parity"], ["doc_id"]), "open-postings")
         outsiders = postings.where("is_outsider")
         pairs_left, postings_left = postings.agg(
             F.sum(F.when(F.col("is_outsider"), F.col("rivals"))), F.count("*")
         ).first()
         if not pairs_left:
             return roots
-        is_last = not _PAIRS_PER_POSTING * postings_left < pairs_left < open_pairs / 2
-        probes, open_pairs = outsiders if is_last else _leaders(outsiders), pairs_left
+        open_pairs.append(pairs_left)
+        has_stalled = len(open_pairs) > 2 and pairs_left > open_pairs[-3] / 2
+        is_last = has_stalled or pairs_left <= _PAIRS_PER_POSTING * postings_left
+        # A random leader most likely belongs to the largest group that is still unconnected.
+        lot = F.xxhash64("doc_id", F.lit(len(open_pairs)))
+        probes = outsiders if is_last else _leaders(outsiders, lot)
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -98,16 +102,25 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     return look_up(digests, firsts, ["digest"]).select("doc_id", "first").where("doc_id != first")
 
 
-def _postings(entries: DataFrame) -> DataFrame:
-    """A row per document and prefix ``key``; ``rest`` counts its shingles from that one on."""
-    exploded = entries.select("*", F.posexplode("prefix").alias("index", "key"))
-    return exploded.withColumn("rest", F.expr("size - unique - index")).drop("prefix", "index")
+def _postings(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per document and prefix ``key``; ``rest`` counts its shingles from that one on.
+
+    The key ``is_early`` if that rest could match a set of the same size. The first key that two
+    similar sets share is early in the smaller one.
+    """
+    num, den = threshold.numerator, threshold.denominator
+    return (
+        entries.select("*", F.posexplode("prefix").alias("index", "key"))
+        .withColumn("rest", F.expr("size - unique - index"))
+        .withColumn("is_early", (num + den) * F.col("rest") >= 2 * num * F.col("size"))
+        .drop("prefix", "index")
+    )
 
 
-def _leaders(postings: DataFrame) -> DataFrame:
-    """Of each key, the posting with the least of its set before it: the likeliest to match all."""
-    lead = F.struct(F.expr("rest / size"), F.expr("~doc_id"), F.struct("*").alias("posting"))
-    return postings.groupBy("key").agg(F.max(lead).alias("lead")).select("lead.posting.*")
+def _leaders(postings: DataFrame, merit: Column) -> DataFrame:
+    """Of each key, the early posting with the highest ``merit``."""
+    lead = F.max(F.struct(merit, F.struct("*").alias("posting"))).alias("lead")
+    return postings.where("is_early").groupBy("key").agg(lead).select("lead.posting.*")
 
 
 def _still_open(postings: DataFrame, threshold: Fraction) -> DataFrame:
@@ -117,9 +130,8 @@ def _still_open(postings: DataFrame, threshold: Fraction) -> DataFrame:
     key's postings. ``rivals`` counts the key's postings.
     """
     num, den = threshold.numerator, threshold.denominator
-    parties = postings.groupBy("key", "component_id").agg(
-        F.count("*").alias("members"), F.min("size").alias("smallest")
-    )
+    smallest = F.min(F.when(F.col("is_early"), F.col("size"))).alias("smallest")
+    parties = postings.groupBy("key", "component_id").agg(F.count("*").alias("members"), smallest)
     keys = parties.groupBy("key").agg(
         F.max_by("component_id", "members").alias("largest_party"),
         F.count("*").alias("parties"),
@@ -151,8 +163,9 @@ def _candidates(probes: DataFrame, postings: DataFrame, threshold: Fraction) ->
     odd_classes = (a["parity"][word].bitwiseXOR(b["parity"][word]) for word in words)
     differences = sum(map(F.bit_count, odd_classes), a["unique"] + b["unique"])
     by_parity = (num + den) * differences <= (den - num) * sizes
-    met = probes.select("key", F.struct("*").alias("a"))
-    met = look_up(postings.select("key", F.struct("*").alias("b")), met, ["key"])
+    sought = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_early")))).alias("is_early")
+    met = probes.select("key", F.struct(*probes.columns).alias("a"), sought)
+    met = look_up(postings.withColumn("b", F.struct("*")), met, ["key", "is_early"])
     ids = a["doc_id"], b["doc_id"]
     return (
         met.where((a["component_id"] != b["component_id"]) & by_length & by_position & by_parity)

@@ -58,15 +58,17 @@ def test_groups_are_those_of_all_pairs(scattered, width, threshold):
 def test_a_large_group_of_copies_takes_few_comparisons_and_none_twice(spark, monkeypatch):
     rng, verified, verify = random.Random(1), [], jaccard._verified
     base = words(rng, 300)
-    near = [" ".join(_edited(rng, base, 2, [f"only{n}"])) for n in range(1500)]
+    near = [" ".join([*base[: 5 + n % 290], f"only{n}", *base[5 + n % 290 :]]) for n in range(1500)]
 
     def counting(pairs, *rest):
         verified.extend(pairs.collect())
         return verify(pairs, *rest)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    found = jaccard.similarity_classes(documents(spark, near + near[:1] * 1500))
-    assert {row.component_id for row in found.collect()} == {0}
+    # The two halves of the text look like perfect leaders, but are similar to nothing.
+    halves = [" ".join(base[:152]), " ".join(base[148:])]
+    found = jaccard.similarity_classes(documents(spark, halves + near + ["exact copy"] * 1500))
+    assert {row.component_id for row in found.collect()} == {0, 1, 2, 1502}
     assert len(set(verified)) == len(verified) < 10 * len(near)
 
 
