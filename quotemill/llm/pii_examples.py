@@ -33,7 +33,8 @@ _HARMLESS_FORMS = (
     *("####.#.#.#", "##.#.#####.####", "#####.#.##.#", "#" * 22, "#" * 20 + ".#.#.#", "#.#.#.#.#"),
     *("#,###", "###,###,###", "#.###.###", "# ### ###", "$##.##", "+#.#", "+##", "###-###"),
     *("# # # #", "## ## ##", "####, ####, ####, ####", "###-#-##-######-#", "#" * 10, "#" * 13),
-    *("~.~", "~.~.~", "~-~", "~'~", "~/~", "@~", "~ @ $#", "~#", "~##~#", "~=&&&", "~::~", "&&&&&"),
+    *("~.~", "~.~.~", "~-~", "~'~", "~/~", "@~", "~ @ $#", "~#", "~##~#", "~=&&&", "~::~"),
+    *("&" * 2, "&" * 5, "&" * 8, "&" * 10, "&&-&-&-&-&&&"),
     *("~ at ~", "~ dot ~", "[~] ~ [~]", "(~) ~", "~(~)", "https://~.~/~", "~ | ~ | ~", "~ = ~"),
 )
 _ENDINGS = (*[""] * 10, ".", ".", ",", ",", ":", "?", "!!", "***")
