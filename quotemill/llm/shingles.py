@@ -35,7 +35,7 @@ from quotemill.workspace import shuffle_partitions
 
 PARITY_WORDS = 8
 _HASH_BITS = 56
-_SHINGLES_PER_BUCKET = 1_500_000
+_SHINGLES_PER_BUCKET = 1_000_000
 # So many of the commonest shingles are counted ahead and broadcast (4 MiB).
 _COMMON_SHINGLES = 1 << 18
 # A shingle may be a common one if it is in so many documents of one slice of texts.
