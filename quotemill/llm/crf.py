@@ -18,7 +18,9 @@ _NEIGHBOUR_PENALTY = 10
 _FORBIDDEN = -1e4
 _STEP_SIZE = 0.5
 _MOMENTUM = 0.8
-_STRETCH_TOKENS = 512
+_STRETCH_TOKENS = 128
+# Scores in single precision that differ by no more than this are the same.
+_ROUNDING = 1e-4
 
 
 class Chains(NamedTuple):
@@ -69,37 +71,49 @@ class ChainModel(NamedTuple):
         return scores
 
     def decode(self, chains: Chains) -> np.ndarray:
-        """Each token's tag in the best chain of tags, by the Viterbi algorithm."""
+        """Each token's tag in the best chain of tags, by the Viterbi algorithm.
+
+        A chain takes a step per token, so a book on one line would hold up its whole batch. Both
+        passes therefore start from a guess in every short *stretch* of tokens at once, and run on
+        into the next stretch until they agree with what they find there. That leaves no trace of
+        the guesses; see Maleki, Musuvathi and Mytkowicz, "Parallelizing Dynamic Programming
+        Through Rank Convergence" (2014).
+        """
         scores = self.scores(chains)
-        chains = _in_short_chains(chains, scores, self.transitions[0] > _FORBIDDEN)
-        steps, best = list(chains.steps()), []
-        for tokens in steps:
-            if best:
-                arrivals = (best[-1][:, None, : len(tokens)] + self.transitions[..., None]).max(0)
-            else:
-                arrivals = np.repeat(self.transitions[0, :, None], len(tokens), axis=1)
-            arrivals += scores[tokens].T
-            # Only differences matter, and small numbers keep their precision in long chains.
-            best.append(arrivals - arrivals[0])
-        tags, following = np.zeros(len(scores), np.int8), np.zeros(len(chains.offsets), np.intp)
-        for tokens, paths in zip(reversed(steps), reversed(best)):
-            chosen = (paths + self.transitions[:, following[: len(tokens)]]).argmax(axis=0)
-            tags[tokens] = following[: len(tokens)] = chosen
-        return tags
-
-
-def _in_short_chains(chains: Chains, scores: np.ndarray, may_start: np.ndarray) -> Chains:
-    """Cut each stretch of a very long chain where a tag that ``may_start`` one is surest.
-
-    A chain takes a step per token, so a book on one line would else hold up its whole batch.
-    """
-    cuts, lengths = [chains.offsets], np.diff(chains.offsets)
-    for chain in np.flatnonzero(lengths > 2 * _STRETCH_TOKENS):
-        starts = np.arange(chains.offsets[chain], chains.offsets[chain + 1], _STRETCH_TOKENS)
-        own = scores[starts[0] : starts[-1]]
-        margins = own[:, may_start].max(axis=1) - own[:, ~may_start].max(axis=1, initial=_FORBIDDEN)
-        cuts.append(starts[:-1] + margins.reshape(-1, _STRETCH_TOKENS).argmax(axis=1))
-    return chains._replace(offsets=np.unique(np.concatenate(cuts)))
+        is_edge = np.zeros(len(scores) + 1, bool)
+        is_edge[chains.offsets] = True
+        stretches = np.union1d(chains.offsets, np.arange(0, len(scores), _STRETCH_TOKENS))
+        best = _best_scores(scores, self.transitions, stretches[:-1], is_edge[1:])
+        return _best_tags(best, self.transitions, stretches[1:] - 1, is_edge[:-1])
+
+
+def _best_scores(
+    scores: np.ndarray, moves: np.ndarray, tokens: np.ndarray, ends_chain: np.ndarray
+) -> np.ndarray:
+    """From ``tokens`` on, the score of the best path to each tag, less that of the one to tag 0."""
+    best, arrivals = np.full_like(scores, np.inf), np.repeat(moves[0, :, None], len(tokens), axis=1)
+    while len(tokens):
+        arrivals += scores.take(tokens, axis=0).T
+        paths = arrivals - arrivals[0]
+        is_new = np.abs(paths - best.take(tokens, axis=0).T).max(axis=0) > _ROUNDING
+        best[tokens] = paths.T
+        goes_on = is_new & ~ends_chain[tokens]
+        tokens = tokens[goes_on] + 1
+        arrivals = (paths.compress(goes_on, axis=1)[:, None] + moves[..., None]).max(axis=0)
+    return best
+
+
+def _best_tags(
+    best: np.ndarray, moves: np.ndarray, tokens: np.ndarray, starts_chain: np.ndarray
+) -> np.ndarray:
+    """From ``tokens`` back, the tag that best leads to the one that follows."""
+    tags, following = np.full(len(best), -1, np.int8), np.zeros(len(tokens), np.intp)
+    while len(tokens):
+        chosen = (best.take(tokens, axis=0) + moves.T.take(following, axis=0)).argmax(axis=1)
+        goes_on = (chosen != tags[tokens]) & ~starts_chain[tokens]
+        tags[tokens] = chosen
+        tokens, following = tokens[goes_on] - 1, chosen[goes_on]
+    return tags
 
 
 def fit_chain_model(

@@ -119,3 +119,27 @@ def test_decoding_and_marginals_agree_with_trying_every_chain_of_tags():
             np.add.at(moves, step, chance)
     assert model.decode(chains).tolist() == best
     assert all(map(np.allclose, marginals(model, chains), (by_token, moves)))
+
+
+def plain_viterbi(scores: np.ndarray, moves: np.ndarray) -> list[int]:
+    """The best tags of one chain, found a token at a time."""
+    best = [moves[0] + scores[0]]
+    for own in scores[1:]:
+        best.append((best[-1][:, None] + moves).max(axis=0) + own)
+    tags = [0]
+    for paths in reversed(best):
+        tags.append(int((paths + moves[:, tags[-1]]).argmax()))
+    return tags[:0:-1]
+
+
+@pytest.mark.parametrize("persistence", [0, 8, 300])
+def test_long_chains_are_decoded_exactly_however_far_tags_reach(persistence):
+    rng, offsets = np.random.default_rng(persistence), np.array([0, 1, 3000, 3002, 7000])
+    chains = Chains([[str(n)] for n in range(50)], rng.integers(50, size=7000), offsets)
+    weights = rng.normal(size=(5, 51, 4))
+    moves = rng.normal(size=(4, 4)) + persistence * np.eye(4)
+    names = {str(n): n for n in range(50)}
+    model = ChainModel(names, weights - weights.mean(axis=1, keepdims=True), moves)
+    by_chain = np.split(model.scores(chains), offsets[1:-1])
+    expected = [tag for scores in by_chain for tag in plain_viterbi(scores, moves)]
+    assert np.array_equal(model.decode(chains), expected)
