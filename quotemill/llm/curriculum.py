@@ -2,7 +2,7 @@
 
 Training time runs from 0 to 1. The integral of a source's schedule, scaled to its target, says how
 many of its words are due by each time. The source's documents queue up in a fixed random order,
-over and over, and each is placed at the time when the demand reaches its middle word.
+once per *epoch*, and each is placed at the time when the demand reaches its middle word.
 
 Everything here is a DataFrame operation. Running sums are cut into ranges where a source is too
 large for one task, and nothing assumes that the sources are few.
@@ -46,8 +46,9 @@ def plan_mix(
     """Decide how often and when each document is drawn.
 
     The mix has ``share`` times the words of the corpus. No source's target exceeds ``max_epochs``
-    times its size; the excess goes to the others by weight. Documents are drawn whole, so a source
-    misses its target by half a document at most.
+    times its size; the excess goes to the others by weight. Documents are drawn whole. When the
+    next one would overshoot the target, the shortest that are left fill the gap, so a source misses
+    its target by at most half of one of these.
 
     Returns ``doc_id``, ``source``, ``size`` (in words), ``source_size``, ``target``, ``taken``
     and ``positions``, the training times of the document's draws. A null source is a source. A
@@ -59,18 +60,23 @@ def plan_mix(
     # Joins match a struct that holds a null, but not the null itself.
     source_key = F.struct("source").alias("source_key")
     sized = docs.select("doc_id", source_key, words.cast("long").alias("size"))
-    queue_order = [F.xxhash64("doc_id"), "doc_id"]
-    queued = with_running(sized, ["source_key"], queue_order, sums={"words_so_far": F.col("size")})
+    queued = _queue(sized, "words_so_far")
 
     sources = queued.groupBy("source_key.source").agg(F.sum("size").alias("source_size"))
     targets = _with_targets(recipe(checkpoint(sources)), share, max_epochs)
     targets = targets.select("*", source_key, _integral(F.col("schedule")).alias("demand"))
 
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
-    middle = F.col("words_so_far") - size / 2
-    draws = F.when(size > 0, F.ceil((target - middle) / source_size)).otherwise(0).cast("int")
+    full_epochs = F.floor(target / F.greatest(source_size, F.lit(1))).cast("int")
+    last_words = target - full_epochs * source_size
+    ending = look_up(queued, targets.select("source_key", last_words.alias("room")), ["source_key"])
+    shortest_first = F.when(F.col("words_so_far") > F.col("room"), size).otherwise(0)
+    queued = _queue(ending, "last_words_so_far", shortest_first)
+
+    middle, last_middle = (F.col(end) - size / 2 for end in ("words_so_far", "last_words_so_far"))
+    draws = F.when(size > 0, full_epochs + (last_middle < last_words).cast("int")).otherwise(0)
     positions = F.transform(
-        F.array_repeat(middle, draws),
+        F.slice(F.array_append(F.array_repeat(middle, full_epochs), last_middle), 1, draws),
         lambda word, epoch: _time_when_due((word + epoch * source_size) / target),
     )
     decided = [(draws * size).alias("taken"), positions.alias("positions")]
@@ -78,6 +84,12 @@ def plan_mix(
     return look_up(queued, targets, ["source_key"]).select(*known, *decided)
 
 
+def _queue(sized: DataFrame, name: str, *priority: Column) -> DataFrame:
+    """Add each source's words up to a document's end, by ``priority`` and then at random."""
+    order = [*priority, F.xxhash64("doc_id"), "doc_id"]
+    return with_running(sized, ["source_key"], order, sums={name: F.col("size")})
+
+
 def training_order(plan: DataFrame) -> DataFrame:
     """The draws of a plan, range-sorted: ``step`` from 1, ``doc_id`` and ``position``.
 

@@ -63,6 +63,15 @@ def test_each_source_comes_within_half_a_document_of_its_capped_target(rows, pla
     assert all(abs(taken[source] - targets[source]) <= longest[source] / 2 for source in targets)
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
+    sizes = [5000] * 4 + [20] * 2000
+    rows = [(n, "w " * size, None, "abc"[n // len(sizes)]) for n, size in enumerate(sizes * 3)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for share in (0.2, 0.45):
+        by_source = plan_mix(docs, share=share).groupBy("source", "target").sum("taken")
+        assert all(abs(taken - target) <= 10 for _, target, taken in by_source.collect())
+
+
 def test_the_plan_does_not_depend_on_the_partitions(scattered, docs, plan):
     again = plan_mix(docs.repartition(5))
     assert_same_rows(again, plan)
