@@ -1,19 +1,20 @@
-"""Group near-duplicate documents by an exact Jaccard join on word n-grams.
+"""Link and group near-duplicate documents by an exact Jaccard join on word n-grams.
 
 The join is that of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
 Detection" (2008). With shingles ordered rarest first, similar sets share one in their short
 prefixes. Documents are joined on these, pairs are thinned out by length, position and suffix, and
 each that remains is verified once.
 
-A large group of copies would still give all its pairs. So equal sets are first reduced to one, and
-the *postings* of a shingle are first joined to just one leader among them. After that, only pairs
-that aren't connected yet can change the result, and all of those are tried.
+A large group of copies would still give all its pairs. So equal sets are first reduced to one.
+Where only the groups are wanted, the *postings* of a shingle are then joined to just one leader
+among them. After that, only pairs that aren't connected yet matter, and all of those are tried.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,32 @@ _PAIRS_PER_POSTING = 16
 _SUFFIX_PIVOTS = 15
 
 
+class SimilarPairs(NamedTuple):
+    """The whole result of the join, in which one document stands for all that have its set."""
+
+    members: DataFrame
+    """Every ``doc_id`` with its ``representative``, the lowest id that has the same shingles."""
+    links: DataFrame
+    """``low`` and ``high``, once for every two representatives that are similar."""
+
+
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """Every link behind :func:`similarity_classes`, which treats odd rows in the same way.
+
+    Many slightly different copies of one text do have all their pairs as links. To group or
+    deduplicate them, use the classes, which never list these.
+    """
+    sets, least = _shingled(docs, width, threshold)
+    matchable = sets.where(F.size("prefix") > 0)
+    copies = store(_equal_sets(matchable), "equal-sets")
+    entries = matchable.drop("shared").join(copies, "doc_id", "left_anti")
+    postings = _postings(entries.withColumn("component_id", F.col("doc_id")), least)
+    pairs = _verified(_candidates(postings.where("is_early"), postings, least), matchable, least)
+    representative = F.coalesce("first", "doc_id").alias("representative")
+    members = sets.select("doc_id").join(copies, "doc_id", "left").select("doc_id", representative)
+    return SimilarPairs(members, pairs.where("is_link").select("low", "high"))
+
+
 def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard index of ``threshold``
     or more, and name each group of linked documents after its lowest id.
@@ -40,12 +67,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     One that is null or has no words has none, and links with nothing. Rows without an id are left
     out, the greatest text stands for rows that share one, and other columns are ignored.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
-    least = Fraction(threshold).limit_denominator(10_000)
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ["text"])
-    with freeing_shuffles(docs.sparkSession):
-        sets = store(rare_first_sets(docs, width, least), "shingle-sets")
+    sets, least = _shingled(docs, width, threshold)
     roots = _connect(sets.where(F.size("prefix") > 0), least)
     component = F.coalesce("component_id", "doc_id").alias("component_id")
     classes = sets.select("doc_id", F.col("size").alias("n_shingles")).join(roots, "doc_id", "left")
@@ -60,6 +82,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return rows.join(store(copies, "copies"), "doc_id", "left_anti").select(rows["*"])
 
 
+def _shingled(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, Fraction]:
+    """The stored sets of all documents, and the threshold as an exact fraction."""
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")
+    least = Fraction(threshold).limit_denominator(10_000)
+    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ["text"])
+    with freeing_shuffles(docs.sparkSession):
+        return store(rare_first_sets(docs, width, least), "shingle-sets"), least
+
+
 def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``doc_id`` and ``component_id`` of each document that is connected with a lower one."""
     copies = store(_equal_sets(sets), "equal-sets")

@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, lowest_reachable, with_clashi
 from tests.support import assert_same_rows
 
 
-def _expected(texts: list[str | None], width: int, threshold: str) -> list[tuple]:
+def _expected(texts: list[str | None], width: int, threshold: str) -> tuple[list, list, list]:
+    """The classes, the members and the links between representatives, from all pairs."""
+
     def shingles(text: str) -> set:
         found = re.findall(rb"[^ \t-\r]+", text.encode().lower())
         starts = range(max(len(found) - width + 1, bool(found)))
@@ -25,9 +27,14 @@ def _expected(texts: list[str | None], width: int, threshold: str) -> list[tuple
 
     sets, least = [shingles(text or "") for text in texts], Fraction(threshold)
     pairs = combinations(enumerate(sets), 2)
-    links = ((i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= least * len(a | b))
+    links = [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= least * len(a | b)]
     roots = lowest_reachable(range(len(sets)), links)
-    return [(n, len(own), roots[n]) for n, own in enumerate(sets)]
+    firsts = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    return (
+        [(n, len(own), roots[n]) for n, own in enumerate(sets)],
+        list(enumerate(firsts)),
+        [(i, j) for i, j in links if (firsts[i], firsts[j]) == (i, j)],
+    )
 
 
 def _edited(rng: random.Random, base: list[str], edits: int, pool: list[str]) -> list[str]:
@@ -39,7 +46,7 @@ def _edited(rng: random.Random, base: list[str], edits: int, pool: list[str]) ->
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (5, "0.8"), (1, "0.5")])
-def test_groups_are_those_of_all_pairs(scattered, width, threshold):
+def test_groups_and_links_are_those_of_all_pairs(scattered, width, threshold):
     rng, texts = random.Random(width), [*ODD_TEXTS, *ODD_TEXTS, "a b", "A\tb", "b a", "É", "é"]
     passage, pool = words(rng, 40), words(rng, 3)
     for length in (12, 40, 90, 200):
@@ -51,8 +58,10 @@ def test_groups_are_those_of_all_pairs(scattered, width, threshold):
     # Twenty shingles and their first 18, 16 and 10 are exactly as similar as the thresholds ask.
     texts += [" ".join(map(str, range(size + width - 1))) for size in (20, 18, 16, 10, 4)]
     rng.shuffle(texts)
-    found = jaccard.similarity_classes(documents(scattered, texts), width, float(threshold))
-    assert_same_rows(found, _expected(texts, width, threshold))
+    asked = documents(scattered, texts), width, float(threshold)
+    results = jaccard.similarity_classes(*asked), *jaccard.similar_pairs(*asked)
+    for found, expected in zip(results, _expected(texts, width, threshold), strict=True):
+        assert_same_rows(found, expected)
 
 
 def test_a_large_group_of_copies_takes_few_comparisons_and_none_twice(spark, monkeypatch):
@@ -82,6 +91,7 @@ def test_one_row_of_each_group_stays_as_it_is(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.similarity_classes(documents(spark, [])).collect() == []
+    assert [part.collect() for part in jaccard.similar_pairs(documents(spark, []))] == [[], []]
 
 
 @settings(database=None, deadline=None, max_examples=300)
