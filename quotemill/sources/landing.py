@@ -17,6 +17,7 @@ import logging
 import lzma
 import re
 import struct
+import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -87,16 +88,32 @@ def read_landing(
     path: str,
     packed: bool = False,
     id_column: str = "file_id",
-    max_inline_bytes: int = MAX_INLINE_BYTES,
+    max_inline_bytes: int | None = None,
 ) -> DataFrame:
     """The files at ``path``: one file, a folder of any depth, or if ``packed`` a table of files."""
     if packed:
         return read_parquet(spark, path)
     listing = _scan_folder(spark, path)
+    if max_inline_bytes is None:
+        max_inline_bytes = inline_limit(spark, path)
     files = folder_files(listing, id_column, max_inline_bytes)
     return files.unionByName(_unscanned(listing, path).withColumnRenamed("file_id", id_column))
 
 
+def inline_limit(spark: SparkSession, path: str) -> int:
+    """Up to which size Spark's own scan reads the files at ``path``, each into one row.
+
+    Tasks stream larger files through Arrow. Where Arrow has no client for the storage, Spark reads
+    them all, which takes memory for a whole file and fails on one of over 2 GiB.
+    """
+    try:
+        task_filesystem(filesystem.qualified(spark, path))
+    except (OSError, pa.ArrowException) as error:
+        log.warning("Files in %s are read whole, as they can't be streamed: %s", path, error)
+        return sys.maxsize
+    return MAX_INLINE_BYTES
+
+
 def unscanned_files(spark: SparkSession, path: str) -> DataFrame:
     """The table of those files at ``path`` that Spark's own scans and streams pass over in silence.
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from quotemill import filesystem
 from quotemill.sinks.guard import check_apart_from_inputs
 from quotemill.sinks.store import MergeStore
-from quotemill.sources.landing import FOLDER_SCHEMA, folder_files
+from quotemill.sources.landing import FOLDER_SCHEMA, folder_files, inline_limit
 
 LINES_SCHEMA = "line_id long, file_name string, received_at timestamp, line string"
 FILES_SCHEMA = "file_id long, file_path string, received_at timestamp, content binary"
@@ -38,7 +38,8 @@ def parquet_stream(
 def folder_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that are in, or later appear in, ``path``, as a table of files."""
     reader = _reader(spark, FOLDER_SCHEMA, files_per_batch).format("binaryFile")
-    return folder_files(reader.load(_as_pattern(spark, path)))
+    listing = reader.load(_as_pattern(spark, path))
+    return folder_files(listing, max_inline_bytes=inline_limit(spark, path))
 
 
 def _as_pattern(spark: SparkSession, path: str) -> str:

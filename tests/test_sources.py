@@ -80,6 +80,15 @@ def test_a_storage_that_cannot_be_reached_fails_the_job(spark, read):
         read(files).collect()
 
 
+def test_large_files_are_read_from_a_storage_that_only_spark_reaches(spark, tmp_path, monkeypatch):
+    (tmp_path / "small.txt").write_text("a")
+    (tmp_path / "large.txt").write_text("b\nc\n")
+    monkeypatch.setattr(landing, "MAX_INLINE_BYTES", 2)
+    with settings(spark, {"fs.viewfs.mounttable.uploads.link./in": tmp_path.as_uri()}):
+        lines = file_lines(read_landing(spark, "viewfs://uploads/in"))
+        assert_same_rows(lines.select("line_no", "line"), [(1, "a"), (1, "b"), (2, "c")])
+
+
 def test_a_storage_error_in_the_midst_of_a_file_is_not_taken_for_damage(monkeypatch):
     broken = Mock(**{"size.return_value": 100, "read_at.side_effect": OSError("timed out")})
     system = Mock(**{"open_input_file.return_value": broken})
