@@ -169,13 +169,14 @@ class BytePairEncoder:
 
 
 def _chunks(texts: pa.Array) -> Words:
-    """Cut before each space or line feed that is followed by something visible."""
+    """Cut before each space or line feed that is followed by something visible in its text."""
     data, offsets = to_bytes(texts)
     safe = np.ones(256, bool)
     safe[_UNSAFE_STARTS] = False
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks] = safe[data[blanks + 1]]
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     coded = pc.dictionary_encode(from_bytes(data, cuts))

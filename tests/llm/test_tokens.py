@@ -7,7 +7,7 @@ import re
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -31,6 +31,7 @@ def encoder(path) -> BytePairEncoder:
 
 @settings(database=None, deadline=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+@example(texts=["\n\n", "a", "b  ", "", "c"])
 def test_any_text_gets_the_ids_of_the_library(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
