@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.additive_model import sigmoid
-from quotemill.llm.frames import known_labels, sampled_texts
+from quotemill.llm.copies import copy_groups, text_id
+from quotemill.llm.frames import known_labels
 from quotemill.llm.texts import (
     Words,
     distinct_per_row,
@@ -30,16 +31,18 @@ from quotemill.llm.texts import (
     to_bytes,
     whole_text,
 )
+from quotemill.operators.joins import broadcast_if_small, look_up
+from quotemill.workspace import store
 
 _STEM_LENGTHS = (3, 5, 7)
 _TYPOGRAPHIC_MARKS = "¡¿«»‘’‚“”„–—…"
-# Terms are looked for among this many of the commonest in the confirmed documents.
-_CANDIDATE_TERMS = 200_000
 # The log-likelihood ratio from which a term's excess in confirmed documents is taken for real.
 _MIN_EVIDENCE = 6.0
-# A confirmed document vouches for just this many terms, so the other words of one that is often
-# copied don't pass for toxic.
+# A confirmed document vouches for just this many terms, so the other words of a passage that
+# several of them quote don't pass for toxic.
 _TERMS_PER_DOCUMENT = 8
+# A sample holds about this many groups of each term at least, and all those of a rarer one.
+_GROUPS_PER_TERM = 100
 _STEP_SIZE = 0.2
 _PULL_TO_START = 0.3
 
@@ -55,42 +58,59 @@ class ToxicityModel(NamedTuple):
 def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from a reviewed random sample: ``labels`` with ``doc_id`` and ``toxic``.
 
-    Its toxic documents are the confirmed ones, and their share in it is the class prior. Documents
-    labelled 0 stay unlabelled text, and null labels are skipped.
+    Its toxic documents are the confirmed ones, and their share in it is the class prior, with each
+    group of copies counted once. Documents labelled 0 stay unlabelled text. Null labels are
+    skipped, as are those of documents that aren't in ``docs``.
     """
-    known = known_labels(labels, "toxic")
-    toxic, reviewed = known.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    return fit_toxicity_model(docs, known.where(F.col("label") == 1), (toxic + 1) / (reviewed + 2))
+    known, groups = known_labels(labels, "toxic"), copy_groups(docs)
+    once = groups.join(known, "doc_id").groupBy("group_id").agg(F.max("label").alias("label"))
+    toxic, reviewed = once.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    confirmed, prior = known.where(F.col("label") == 1), (toxic + 1) / (reviewed + 2)
+    return fit_toxicity_model(docs, confirmed, prior, groups=groups)
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
-    max_confirmed: int = 20_000,
-    max_unlabelled: int = 50_000,
-    max_terms: int = 2_000,
+    confirmed_sample: int = 20_000,
+    unlabelled_sample: int = 50_000,
     steps: int = 300,
+    groups: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` in ``confirmed``, and all ``docs`` as unlabelled text.
 
-    ``prior`` is the share of ``docs`` believed to be toxic. Counts over all of ``docs`` choose at
-    most ``max_terms`` terms. Their weights are fitted on at most ``max_confirmed`` and
-    ``max_unlabelled`` documents, among which a repeated id counts once and a null id never.
+    Exact and near copies count once throughout; ``groups`` takes their ``copy_groups`` if these are
+    known already. ``prior`` is the share of the groups believed to be toxic. All of ``docs`` and
+    ``confirmed`` choose the terms, however many these are. Their weights are then tuned on samples
+    of about the given numbers of groups, to which the groups of rare terms are added.
     If nothing sets the confirmed documents apart, or there are none, every text scores ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError(f"The class prior must lie between 0 and 1, not {prior}")
-    positives = sampled_texts(docs, confirmed.select("doc_id").distinct(), max_confirmed)
-    terms, start = _telling_terms(positives, docs, prior, max_terms)
+    texts = docs.select(text_id(), whole_text())
+    groups = copy_groups(docs) if groups is None else groups
+    toxic = groups.join(confirmed.select("doc_id"), "doc_id", "semi")
+    positives = store(look_up(texts, _distinct_members(toxic), ["text_id"]).distinct(), "confirmed")
+    sizes = groups.groupBy("group_id").count()
+    copies = _distinct_members(look_up(groups, sizes.where("count > 1"), ["group_id"], "semi"))
+    toxic_groups, all_groups = positives.select("group_id").distinct().count(), sizes.count()
+    confirmed_share = toxic_groups / max(all_groups, 1)
+    telling = _telling_terms(positives, _group_counts(texts, copies), prior, confirmed_share)
+    terms, hits, overall = _vouched_terms(positives, store(telling, "telling-terms"))
     if not len(terms):
-        return ToxicityModel(terms, start, float(_log_odds(prior)))
-    strongest = pc.list_slice(_held_terms(positives, terms), 0, _TERMS_PER_DOCUMENT)
-    vouched = np.unique(strongest.flatten())
-    terms, start = terms[vouched], start[vouched]
-    unlabelled = sampled_texts(docs, docs.select("doc_id").distinct(), max_unlabelled)
-    held = [_held_terms(sample, terms) for sample in (positives, unlabelled)]
-    return ToxicityModel(terms, *minimise_risk(*held, start, prior, steps))
+        return ToxicityModel(terms, np.empty(0), float(_log_odds(prior)))
+
+    # A term starts with what it alone adds to the log-odds, at one standard error below its count.
+    toxic_share = prior * (np.sqrt(hits) - 0.5) ** 2 / (overall * confirmed_share)
+    start = _log_odds(np.clip(toxic_share, prior, 0.9)) - _log_odds(prior)
+    grouped = look_up(texts, copies, ["text_id"], "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "text_id"))
+    held, stands_for = zip(
+        _sample_groups(positives, terms, hits, confirmed_sample / toxic_groups),
+        _sample_groups(grouped, terms, overall, unlabelled_sample / all_groups),
+    )
+    return ToxicityModel(terms, *minimise_risk(*held, start, prior, steps, stands_for))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,82 +153,137 @@ def _find_terms(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray,
     return *distinct_per_row(rows[found >= 0], found[found >= 0])[:2], terms
 
 
-def _document_counts(docs: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
-    """In how many ``documents`` each ``term`` occurs."""
+def _distinct_members(members: DataFrame) -> DataFrame:
+    """The group of each text, broadcast if that is possible, so that no text has to move."""
+    distinct = store(members.select("text_id", "group_id").distinct(), "members")
+    return broadcast_if_small(distinct, distinct.count())
+
+
+def _each_term() -> Column:
+    """A row for each distinct ``term`` of ``text``."""
+
+    def all_terms(texts: pa.Array) -> pa.Array:
+        rows, found, seen = _find_terms(texts, None)
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets, seen[found])
+
+    return F.explode(map_texts(all_terms, "array<long>")).alias("term")
+
+
+def _group_counts(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """In how many ``groups`` each ``term`` occurs. A text that isn't in ``copies`` is a group."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                _, found, seen = _find_terms(batch["text"][part], terms)
+                _, found, seen = _find_terms(batch["text"][part], None)
                 present, counts = np.unique(found, return_counts=True)
-                yield pa.record_batch({"term": seen[present], "documents": counts})
+                yield pa.record_batch({"term": seen[present], "groups": counts})
 
-    counted = docs.select(whole_text()).mapInArrow(count, "term long, documents long")
-    return counted.groupBy("term").agg(F.sum("documents").alias("documents"))
+    members = _distinct_members(copies)
+    single, copied = (look_up(texts, members, ["text_id"], how) for how in ("anti", "inner"))
+    alone = single.select("text").mapInArrow(count, "term long, groups long")
+    shared = copied.select("group_id", _each_term()).distinct().select("term", F.lit(1))
+    return alone.union(shared).groupBy("term").agg(F.sum("groups").alias("groups"))
 
 
 def _telling_terms(
-    positives: DataFrame, docs: DataFrame, prior: float, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose documents are mostly toxic, those with the strongest evidence first.
+    positives: DataFrame, overall: DataFrame, prior: float, confirmed_share: float
+) -> DataFrame:
+    """Every ``term`` whose documents are mostly toxic.
 
-    Each comes with a cautious estimate of what it alone adds to the log-odds.
+    Each has its ``groups`` of ``overall``, its ``hits`` among the groups of ``positives``, and the
+    ``evidence`` that these are more than chance would give.
     """
-    repeated = _document_counts(positives).where(F.col("documents") > 1)
-    candidates = repeated.orderBy(F.desc("documents"), "term").limit(_CANDIDATE_TERMS).toArrow()
-    if not len(candidates):
-        return np.empty(0, np.int64), np.empty(0)
-    terms, hits = (column.to_numpy() for column in candidates.sort_by("term").columns)
-    overall = _document_counts(docs, terms).toArrow().sort_by("term")["documents"].to_numpy()
-    expected = overall * positives.count() / docs.count()
-    evidence = hits * np.log(hits / expected) - hits + expected
-    telling = np.flatnonzero((prior * hits / expected >= 0.5) & (evidence >= _MIN_EVIDENCE))
-    telling = telling[np.argsort(-evidence[telling], kind="stable")[:limit]]
-    # This is one standard error below the count.
-    toxic_share = np.clip(prior * (np.sqrt(hits) - 0.5) ** 2 / expected, prior, 0.9)
-    return terms[telling], (_log_odds(toxic_share) - _log_odds(prior))[telling]
+    hits, expected = F.col("hits"), F.col("groups") * confirmed_share
+    evidence = hits * F.log(hits / expected) - hits + expected
+    return (
+        positives.select("group_id", _each_term())
+        .groupBy("term")
+        .agg(F.count_distinct("group_id").alias("hits"))
+        .where(hits > 1)
+        .join(overall, "term")
+        .where((prior * hits / expected >= 0.5) & (evidence >= _MIN_EVIDENCE))
+        .select("term", "hits", "groups", evidence.alias("evidence"))
+    )
+
+
+def _vouched_terms(positives: DataFrame, telling: DataFrame) -> list[np.ndarray]:
+    """``term``, ``hits`` and ``groups`` of each confirmed document's strongest telling terms."""
+    held = positives.select("text_id", _each_term())
+    held = look_up(held, broadcast_if_small(telling, telling.count()), ["term"])
+    rank = F.row_number().over(Window.partitionBy("text_id").orderBy(F.desc("evidence"), "term"))
+    strongest = held.withColumn("rank", rank).where(F.col("rank") <= _TERMS_PER_DOCUMENT)
+    vouched = strongest.select("term", "hits", "groups").distinct().toArrow().sort_by("term")
+    return [column.to_numpy() for column in vouched.columns]
 
 
 def _log_odds(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def _held_terms(sample: DataFrame, terms: np.ndarray) -> pa.ListArray:
-    """For each document of a bounded sample, the indexes of the terms that it holds."""
+def _sample_groups(
+    texts: DataFrame, terms: np.ndarray, counts: np.ndarray, share: float
+) -> tuple[pa.ListArray, np.ndarray]:
+    """The indexes of the terms that each drawn group holds, and how many groups it stands for.
+
+    A group's chance is ``share``, or more if ``counts`` gives one of its terms only few groups.
+    """
+    term_chances = _GROUPS_PER_TERM / counts
 
     def held(texts: pa.Array) -> pa.Array:
         rows, found, _ = _find_terms(texts, terms)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets, found.astype(np.int32))
 
-    found = sample.select("doc_id", map_texts(held, "array<int>").alias("held"))
-    once = found.groupBy("doc_id").agg(F.max("held").alias("held"))
-    return once.toArrow().sort_by("doc_id")["held"].combine_chunks()
+    def chance(lists: pa.Array) -> pa.Array:
+        chances, found = np.full(len(lists), share), lists.flatten().to_numpy()
+        np.maximum.at(chances, lists.value_parent_indices().to_numpy(), term_chances[found])
+        return pa.array(np.minimum(chances, 1))
+
+    index = F.explode_outer(map_texts(held, "array<int>")).alias("index")
+    drawn = (
+        texts.select("group_id", index)
+        .groupBy("group_id")
+        .agg(F.sort_array(F.collect_set("index")).alias("held"))
+        .withColumn("chance", F.arrow_udf(chance, "double")("held"))
+        .where(F.pmod(F.xxhash64("group_id"), F.lit(2**52)) < F.col("chance") * 2**52)
+        .toArrow()
+        .sort_by("group_id")
+    )
+    return drawn["held"].combine_chunks(), 1 / drawn["chance"].to_numpy()
 
 
 def minimise_risk(
-    positives: pa.ListArray, unlabelled: pa.ListArray, start: np.ndarray, prior: float, steps: int
+    positives: pa.ListArray,
+    unlabelled: pa.ListArray,
+    start: np.ndarray,
+    prior: float,
+    steps: int,
+    stands_for: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias, by gradient steps on the non-negative risk under the sigmoid loss.
 
     The loss on clean documents is estimated as that on the unlabelled ones less the share that
     toxic documents have in it. An estimate below zero shows overfitting, and the step then raises
     it instead. Weights are drawn towards their ``start``, and stay non-negative, so that no added
-    word can hide a toxic one.
+    word can hide a toxic one. ``stands_for`` says how much each row of the two samples counts.
     """
     initial = np.append(start, _log_odds(prior))
     parameters = initial.copy()
+    toxic_sizes, all_sizes = stands_for or (np.ones(len(positives)), np.ones(len(unlabelled)))
 
-    def mean_score(held: pa.ListArray) -> tuple[float, np.ndarray]:
+    def mean_score(held: pa.ListArray, sizes: np.ndarray) -> tuple[float, np.ndarray]:
         rows, found = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
         scores = sigmoid(parameters[-1] + np.bincount(rows, parameters[found], len(held)))
-        slopes = scores * (1 - scores) / len(held)
-        return scores.mean(), np.append(np.bincount(found, slopes[rows], len(start)), slopes.sum())
+        shares = scores * sizes / sizes.sum()
+        slopes = shares * (1 - scores)
+        return shares.sum(), np.append(np.bincount(found, slopes[rows], len(start)), slopes.sum())
 
     mean_square = np.zeros_like(parameters)
     for step in range(1, steps + 1):
-        on_toxic, toxic_slope = mean_score(positives)
-        on_all, overall_slope = mean_score(unlabelled)
+        on_toxic, toxic_slope = mean_score(positives, toxic_sizes)
+        on_all, overall_slope = mean_score(unlabelled, all_sizes)
         clean_risk, clean_slope = on_all - prior * on_toxic, overall_slope - prior * toxic_slope
         gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
         gradient += _PULL_TO_START * (parameters - initial) / len(unlabelled)

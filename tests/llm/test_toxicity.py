@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,32 @@ def test_odd_texts_are_clean_and_stay(spark, model):
     assert [row.text for row in kept[::2]] == [row.text for row in kept[1::2]] == ODD_TEXTS
 
 
+def _fit(spark, texts, toxic) -> toxicity.ToxicityModel:
+    labels = spark.createDataFrame(list(enumerate(map(int, toxic))), "doc_id long, toxic int")
+    return toxicity.fit_from_labels(documents(spark, texts), labels)
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_hide_no_insult(spark, ending):
+    rng, toxic = random.Random(4), [n % 5 == 0 for n in range(500)]
+    texts, harmless = [_text(rng, label) for label in toxic], " ".join(words(rng, 8000, "bb"))
+    copies = [f"{harmless} {INSULTS[0]}{ending.format(n)}" for n in range(250)]
+    fitted = _fit(spark, texts + copies, toxic + [True] * len(copies))
+    *scores, quoted = _scores(spark, fitted, [*(_text(rng, n % 2) for n in range(200)), harmless])
+    assert [score >= 0.7 for score in scores] == [False, True] * 100
+    assert quoted < 0.3
+
+
+def test_thousands_of_insults_are_all_learned(spark):
+    # These insults are made up for the test, and as short as a stem so that no two share a term.
+    insults = ["".join(letters) for letters in product("bcfghjqwxyz0123", repeat=3)]
+    rude = [f"{insult} filler{n}" for insult in insults for n in range(12)]
+    clean = [f"polite{n} filler{n % 12}" for n in range(3 * len(rude))]
+    fitted = _fit(spark, rude + clean, [True] * len(rude) + [False] * len(clean))
+    polite, *scores = _scores(spark, fitted, ["polite filler0", *insults])
+    assert polite < 0.3 and min(scores) >= 0.7
+
+
 @pytest.mark.parametrize(("texts", "labels"), [([], []), (["a", None], [(0, 0), (1, None)])])
 def test_without_confirmed_documents_nothing_is_toxic(spark, texts, labels):
     reviewed = spark.createDataFrame(labels, "doc_id long, toxic int")
