@@ -28,6 +28,8 @@ _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE_VALUES = 1 << 24
 _MIN_SAMPLE_PER_CELL = 8
 _PRODUCTS_AT_ONCE = 1 << 22
+_TRIAL_VECTORS = 5_000
+_TRIAL_PAIRS = 50_000
 
 
 def deduplicate_embeddings(
@@ -36,12 +38,14 @@ def deduplicate_embeddings(
     cell_size: int = 256,
     probes: int = 6,
     tile_size: int = 1024,
+    recall: float = 0.9999,
 ) -> DataFrame:
     """Link vectors of equal ``label`` whose cosine, in double precision, is ``threshold`` or more.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the lowest
     id reached by links) and ``kept`` (whether that is its own). No link is false. One is missed
-    only if neither vector has the other's cell among its ``probes`` nearest.
+    only if neither vector visits the other's cell. Each visits its ``probes`` nearest, or as many
+    more as it takes to find a share ``recall`` of trial pairs that lie right at the threshold.
 
     A null label links with nothing, nor does an ``embedding`` that is null, empty, zero or has a
     null or non-finite component. Short vectors count as padded with zeros. Rows without an id are
@@ -53,6 +57,8 @@ def deduplicate_embeddings(
     by_label = usable.groupBy("label").agg(F.count("*"), F.max(F.size("embedding")))
     most_rows, dimensions = by_label.agg(F.max(by_label[1]), F.max(by_label[2])).first()
     centroids = fit_centroids(usable, math.ceil((most_rows or 0) / cell_size), dimensions or 1)
+    if len(centroids) > probes:
+        probes = max(probes, measure_probes(usable, centroids, threshold, recall))
 
     copies = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
     distinct = usable.groupBy("label", "embedding").agg(*copies)
@@ -95,6 +101,36 @@ def fit_centroids(vectors: DataFrame, cells: int, dimensions: int) -> np.ndarray
     return centroids
 
 
+def measure_probes(
+    vectors: DataFrame, centroids: np.ndarray, threshold: float, recall: float
+) -> int:
+    """How many cells a vector must visit for that share of pairs at ``threshold`` to meet.
+
+    A trial pair is one of the usable ``vectors``, and the same turned in a random direction.
+    """
+    dimensions, cosine = centroids.shape[1], min(max(threshold, -1), 1)
+    if dimensions == 1:
+        return len(centroids) if cosine == -1 else 1
+    # Another hash than that of the centroids' sample, whose vectors lie closer to them than most.
+    shuffled = vectors.select(F.xxhash64("vec_id").alias("trial"), "embedding")
+    sample = sample_by_id(shuffled, "trial", _TRIAL_VECTORS).toArrow()
+    points = unit_rows(to_matrix(sample["embedding"], dimensions))
+
+    def visits(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        home = np.take_along_axis(own, other.argmax(axis=1, keepdims=True), axis=1)
+        return (own >= home).sum(axis=1)
+
+    rng, needed = np.random.default_rng(0), []
+    blocks = _TRIAL_PAIRS * max(centroids.shape) // _PRODUCTS_AT_ONCE + 1
+    for chosen in np.array_split(rng.integers(len(points), size=_TRIAL_PAIRS), blocks):
+        own, aside = points[chosen], rng.standard_normal((len(chosen), dimensions))
+        aside = unit_rows(aside - own * (aside * own).sum(axis=1, keepdims=True))
+        turned = cosine * own + math.sqrt(1 - cosine**2) * aside
+        first, second = own @ centroids.T, turned @ centroids.T
+        needed.append(np.minimum(visits(first, second), visits(second, first)))
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     """The indexes of each point's ``count`` nearest centroids, the nearest first."""
     count, nearest = min(count, len(centroids)), []

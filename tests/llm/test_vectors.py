@@ -5,11 +5,13 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quotemill.llm import neighbours
 from quotemill.llm.hilbert import hilbert_keys
 from quotemill.llm.semantic_dedup import deduplicate_embeddings
+from quotemill.llm.vectors import to_lists, unit_rows
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS, lowest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -39,6 +41,17 @@ def test_links_and_groups_are_those_of_all_pairs(scattered):
     assert_same_rows(deduplicate_embeddings(embeddings, 0.93, cell_size=16, tile_size=25), expected)
 
 
+def test_pairs_at_the_threshold_are_found_among_many_cells(spark):
+    own, aside = np.random.default_rng(7).standard_normal((2, 25_000, 64))
+    own = unit_rows(own)
+    aside = unit_rows(aside - own * (aside * own).sum(axis=1, keepdims=True))
+    points = np.vstack([own, 0.935 * own + np.sqrt(1 - 0.935**2) * aside])
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": to_lists(points)})
+    embeddings = spark.createDataFrame(table).selectExpr("*", "0 AS label")
+    missed = deduplicate_embeddings(embeddings, 0.93).where("kept").count() - len(own)
+    assert 0 <= missed <= len(own) / 2000
+
+
 def test_odd_vectors_and_null_labels_link_with_nothing(spark):
     alone = [*UNUSABLE_VECTORS * 2, [1.0, 0.0], [1.0, 0.0]]
     labels = [0] * (len(alone) - 2) + [None, None, 0, 0]
