@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import curriculum, jaccard, pii, toxicity
 from quotemill.llm.pii_examples import example_table
-from quotemill.llm.queries import DECISION_THRESHOLD, packing_manifest
+from quotemill.llm.queries import DECISION_THRESHOLD, packed_tokens
 from quotemill.sources.tables import read_table
 from quotemill.workspace import store
 
@@ -39,10 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every draw of the mix, and pack them into sequences that follow its stored order."""
+    """Tokenise every draw of the mix, and pack them into sequences that follow its stored order.
+
+    Each row is a piece of a document, with its token ``ids`` and its place in a sequence.
+    """
     # The counter only has to rise within one split of one file, which a retried task repeats.
     stored = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
-    return packing_manifest(docs.withColumn("draw", F.struct(*stored)), order="draw")
+    return packed_tokens(docs.withColumn("draw", F.struct(*stored)), order="draw")
 
 
 STAGES = [

@@ -32,6 +32,7 @@ DECISION_THRESHOLD = 0.7
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 2
 CONTEXT_TOKENS = 512
+_MANIFEST = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +82,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, order: str | None = None) -> DataFrame:
     """Pack ``docs``, in ``order`` if any, and list the pieces with a checksum for their ids."""
+    digested = _digested_pieces(docs, order).drop("ids")
+    return packing.place_pieces(digested, SEQUENCE_TOKENS, order).select(*_MANIFEST)
+
+
+def packed_tokens(docs: DataFrame, order: str | None = None) -> DataFrame:
+    """The rows of ``packing_manifest`` with their ``ids``, as ``assemble_sequences`` takes them."""
+    numbered = _digested_pieces(docs, order).withColumn("piece_id", F.monotonically_increasing_id())
+    pieces = store(numbered, "pieces")
+    # Placing sorts and saves its rows several times, so the ids join afterwards and move just once.
+    placed = packing.place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS, order)
+    return placed.join(pieces.select("piece_id", "ids"), "piece_id").select(*_MANIFEST, "ids")
+
+
+def _digested_pieces(docs: DataFrame, order: str | None) -> DataFrame:
     tokenizer, keep = tokenizer_path("word_bpe_49k.json"), [order] if order else []
     pieces = packing.cut_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, keep)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return packing.place_pieces(digested, SEQUENCE_TOKENS, order).select(*columns)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

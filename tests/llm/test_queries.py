@@ -7,18 +7,19 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from quotemill.llm import queries, queries_sql
+from quotemill.llm import packing, queries, queries_sql
 from quotemill.llm.__main__ import main
 from quotemill.llm.bpe import tokenizer_path
 from quotemill.llm.pii_patterns import KINDS
 from quotemill.sources.tables import read_table
 from quotemill.workspace import store
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, with_clashing_columns
 from tests.llm.test_pii import plain_spans
 from tests.support import assert_matches_sql, assert_same_rows, table_rows
 
@@ -114,6 +115,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample, tables):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == draws
 
 
+def test_the_last_stage_holds_the_tokens_of_every_draw(spark):
+    docs = documents(spark, ["ka lo mi", "su ta " * 5000, "ri po"])
+    draws = store(docs.union(docs.where("doc_id = 1")), "draws")
+    placed = store(corpus_pipeline.pack_sequences(spark, draws, ""), "placed")
+    assembled = packing.assemble_sequences(placed, queries.SEQUENCE_TOKENS).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
+
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    expected, found = Counter(), Counter()
+    for draw in draws.collect():
+        ids = tokenizer.encode(draw.text, add_special_tokens=False).ids
+        expected.update((draw.doc_id, *at) for at in enumerate([*ids, queries.END_OF_DOCUMENT_ID]))
+    for piece in placed.collect():
+        ids = sequences[piece.sequence_id][piece.offset :][: piece.length]
+        found.update((piece.doc_id, *at) for at in enumerate(ids, piece.start))
+    assert found == expected
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_the_pipeline_takes_empty_and_odd_tables(spark, tmp_path, count):
     rows = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "a", "aa", "web")]
