toxicity_scores: rule out common terms before shuffling them

Symptom: toxicity_scores wrote and read 544 MB of shuffle for 0.51 GB of input; the pipeline's toxicity stage fits its model the same way.
Evidence: Counting terms took 436 MB of that. It shuffled a row per group and term, 16.1 million for copied texts and 4.7 million for confirmed ones, to keep 546 terms.
Fix: Count texts without copies first, within tasks, and count groups of copies only for terms that can still pass. The broadcast filter holds at most 200,000 terms (the candidates, or else the commonest ruled out), and texts that need a shuffle to get their group are shuffled once for all passes. Scores are unchanged.
Effect: at 0.6 GB of input CPU 782 -> 600 s, shuffle 0.59 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.77 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 169 -> 85 MB; at 6 GB of input CPU 4220 -> 3374 s, shuffle 5.69 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 37.46 -> 37.85 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 520 -> 168 MB; with hot keys, at 0.6 GB of input CPU 449 -> 432 s, shuffle 0.28 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.14 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 144 -> 77 MB.

@@ -31,7 +31,7 @@ from quotemill.llm.texts import (
     to_bytes,
     whole_text,
 )
-from quotemill.operators.joins import broadcast_if_small, look_up
+from quotemill.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, look_up
 from quotemill.workspace import store
 
 _STEM_LENGTHS = (3, 5, 7)
@@ -93,10 +93,10 @@ def fit_toxicity_model(
     toxic = groups.join(confirmed.select("doc_id"), "doc_id", "semi")
     positives = store(look_up(texts, _distinct_members(toxic), ["text_id"]).distinct(), "confirmed")
     sizes = groups.groupBy("group_id").count()
-    copies = _distinct_members(look_up(groups, sizes.where("count > 1"), ["group_id"], "semi"))
+    marked = _mark_copies(texts, groups)
     toxic_groups, all_groups = positives.select("group_id").distinct().count(), sizes.count()
     confirmed_share = toxic_groups / max(all_groups, 1)
-    telling = _telling_terms(positives, _group_counts(texts, copies), prior, confirmed_share)
+    telling = _telling_terms(positives, marked, prior, confirmed_share)
     terms, hits, overall = _vouched_terms(positives, store(telling, "telling-terms"))
     if not len(terms):
         return ToxicityModel(terms, np.empty(0), float(_log_odds(prior)))
@@ -104,8 +104,7 @@ def fit_toxicity_model(
     # A term starts with what it alone adds to the log-odds, at one standard error below its count.
     toxic_share = prior * (np.sqrt(hits) - 0.5) ** 2 / (overall * confirmed_share)
     start = _log_odds(np.clip(toxic_share, prior, 0.9)) - _log_odds(prior)
-    grouped = look_up(texts, copies, ["text_id"], "left")
-    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "text_id"))
+    grouped = marked.withColumn("group_id", F.coalesce("group_id", "text_id"))
     held, stands_for = zip(
         _sample_groups(positives, terms, hits, confirmed_sample / toxic_groups),
         _sample_groups(grouped, terms, overall, unlabelled_sample / all_groups),
@@ -159,6 +158,15 @@ def _distinct_members(members: DataFrame) -> DataFrame:
     return broadcast_if_small(distinct, distinct.count())
 
 
+def _mark_copies(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Add each text's ``group_id``, or null if its group has just one row in ``members``."""
+    sizes = members.groupBy("group_id").count()
+    copies = _distinct_members(look_up(members, sizes.where("count > 1"), ["group_id"], "semi"))
+    marked = look_up(texts, copies, ["text_id"], "left")
+    # Without a broadcast the join shuffles the texts, which must not happen again for every pass.
+    return marked if copies.count() <= MAX_BROADCAST_ROWS else store(marked, "marked-texts")
+
+
 def _each_term() -> Column:
     """A row for each distinct ``term`` of ``text``."""
 
@@ -170,8 +178,12 @@ def _each_term() -> Column:
     return F.explode(map_texts(all_terms, "array<long>")).alias("term")
 
 
-def _group_counts(texts: DataFrame, copies: DataFrame) -> DataFrame:
-    """In how many ``groups`` each ``term`` occurs. A text that isn't in ``copies`` is a group."""
+def _term_occurrences(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The terms of the texts without a ``group_id``, and the terms of those marked as copies.
+
+    Each of the former is a group, so they give partial counts of the ``groups`` of each ``term``.
+    The latter give a row of ``group_id`` and ``term`` for every term of every text.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,30 +192,63 @@ def _group_counts(texts: DataFrame, copies: DataFrame) -> DataFrame:
                 present, counts = np.unique(found, return_counts=True)
                 yield pa.record_batch({"term": seen[present], "groups": counts})
 
-    members = _distinct_members(copies)
-    single, copied = (look_up(texts, members, ["text_id"], how) for how in ("anti", "inner"))
+    single, copied = marked.where("group_id IS NULL"), marked.where("group_id IS NOT NULL")
     alone = single.select("text").mapInArrow(count, "term long, groups long")
-    shared = copied.select("group_id", _each_term()).distinct().select("term", F.lit(1))
-    return alone.union(shared).groupBy("term").agg(F.sum("groups").alias("groups"))
+    return alone, copied.select("group_id", _each_term())
+
+
+def _once_per_group(held: DataFrame) -> DataFrame:
+    """Rows of ``group_id`` and ``term`` as partial counts of ``groups``. This shuffles them all."""
+    return held.distinct().select("term", F.lit(1).alias("groups"))
+
+
+def _group_counts(counts: DataFrame, more: DataFrame) -> DataFrame:
+    """Add up the ``groups`` and ``hits`` of each ``term``. A missing column counts as 0."""
+    both = counts.unionByName(more, allowMissingColumns=True).fillna(0, ["groups", "hits"])
+    return both.groupBy("term").agg(F.sum("groups").alias("groups"), F.sum("hits").alias("hits"))
+
+
+def _skip_ruled_out(held: DataFrame, candidates: DataFrame, ruled_out: DataFrame) -> DataFrame:
+    """Thin out ``held`` without a shuffle, keeping every row whose ``term`` is a candidate.
+
+    If there are too many ``candidates`` to broadcast, the commonest terms of ``ruled_out`` are
+    dropped instead. A fixed number of them makes up most of any text, however large the corpus.
+    """
+    if candidates.count() <= MAX_BROADCAST_ROWS:
+        return held.join(F.broadcast(candidates.select("term")), "term", "semi")
+    commonest = ruled_out.orderBy(F.desc("groups"), "term").limit(MAX_BROADCAST_ROWS)
+    return held.join(F.broadcast(commonest.select("term")), "term", "anti")
 
 
 def _telling_terms(
-    positives: DataFrame, overall: DataFrame, prior: float, confirmed_share: float
+    positives: DataFrame, marked: DataFrame, prior: float, confirmed_share: float
 ) -> DataFrame:
     """Every ``term`` whose documents are mostly toxic.
 
-    Each has its ``groups`` of ``overall``, its ``hits`` among the groups of ``positives``, and the
-    ``evidence`` that these are more than chance would give.
+    Each has its ``groups`` in ``marked``, its ``hits`` among the groups of ``positives``, and the
+    ``evidence`` that these are more than chance would give. Groups of copies are costly to count,
+    so they come last, when the other texts have shown most terms to be too common.
     """
-    hits, expected = F.col("hits"), F.col("groups") * confirmed_share
+    toxic = _mark_copies(positives.drop("group_id"), positives)
+    alone, copied = _term_occurrences(marked)
+    toxic_alone, toxic_copied = _term_occurrences(toxic)
+    confirmed = toxic_alone.union(_once_per_group(toxic_copied)).toDF("term", "hits")
+    hits = F.col("hits")
+    so_far = store(_group_counts(alone, confirmed).where(hits > 1), "term-counts")
+
+    # A term has as many groups as hits at least, even if these are all still to be counted.
+    expected = F.greatest("groups", hits) * confirmed_share
     evidence = hits * F.log(hits / expected) - hits + expected
+    mostly_toxic = prior * hits / expected >= 0.5
+    telling = mostly_toxic & (evidence >= _MIN_EVIDENCE)
+    # More groups lower a term's toxic share. They lower its evidence while it has more hits than
+    # expected, which being mostly toxic implies only up to a prior of a half.
+    may_tell = telling if prior <= 0.5 else mostly_toxic
+    candidates = so_far.where(may_tell)
+    copied = _skip_ruled_out(copied, candidates, so_far.where(~may_tell))
     return (
-        positives.select("group_id", _each_term())
-        .groupBy("term")
-        .agg(F.count_distinct("group_id").alias("hits"))
-        .where(hits > 1)
-        .join(overall, "term")
-        .where((prior * hits / expected >= 0.5) & (evidence >= _MIN_EVIDENCE))
+        _group_counts(candidates, _once_per_group(copied))
+        .where((hits > 1) & telling)
         .select("term", "hits", "groups", evidence.alias("evidence"))
     )
 

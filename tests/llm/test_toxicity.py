@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -11,6 +13,9 @@ import pytest
 
 from quotemill.llm import toxicity
 from quotemill.llm.additive_model import sigmoid
+from quotemill.llm.copies import copy_groups
+from quotemill.operators import joins
+from quotemill.workspace import store
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words
 
 # These stand in for insults, and are made up for the test.
@@ -79,6 +84,95 @@ def test_thousands_of_insults_are_all_learned(spark):
     assert polite < 0.3 and min(scores) >= 0.7
 
 
+@pytest.fixture
+def stored(monkeypatch) -> dict:
+    """The queries whose results fitting stores, by purpose."""
+    queries = {}
+
+    def record(rows, purpose):
+        queries[purpose] = rows
+        return store(rows, purpose)
+
+    monkeypatch.setattr(toxicity, "store", record)
+    return queries
+
+
+def _shuffled_rows(rows) -> int:
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() != "Exchange":
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def _terms(text: str | None) -> list[int]:
+    _, found, seen = toxicity._find_terms(pa.array([text or ""]), None)
+    return seen[found].tolist()
+
+
+@pytest.mark.parametrize("many_candidates", [False, True])
+def test_common_terms_are_not_shuffled_for_every_group(spark, stored, monkeypatch, many_candidates):
+    if many_candidates:
+        monkeypatch.setattr(toxicity, "MAX_BROADCAST_ROWS", 216)
+    # The 216 harmless words and 343 insults are made up for the test, and as short as a stem.
+    harmless = ["".join(letters) for letters in product("abcdef", repeat=3)]
+    insults = ["".join(letters) for letters in product("tuvwxyz", repeat=3)]
+    rng = random.Random(5)
+    texts = [" ".join(rng.sample(harmless, 100)) for _ in range(2000)]
+    texts[:140] = [" ".join([text, *insults[n % 20 :: 20]]) for n, text in enumerate(texts[:140])]
+    copies = texts[-500:]
+    _fit(spark, texts + copies, [n < 140 for n in range(len(texts))])
+    shuffled = sum(_shuffled_rows(rows) for rows in stored.values() if "term" in rows.columns)
+    assert stored["telling-terms"].count() == len(insults)
+    assert 0 < shuffled < sum(len(_terms(text)) for text in copies) / 10
+
+
+@pytest.mark.parametrize(("prior", "as_if_large"), [(0.3, False), (0.3, True), (0.95, False)])
+def test_telling_terms_equal_a_plain_count(request, spark, stored, monkeypatch, prior, as_if_large):
+    if as_if_large:
+        request.getfixturevalue("scattered")
+        for module in (toxicity, joins):
+            monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 3)
+    rng, rows = random.Random(6), [(None, "zorgle"), (0, None), *enumerate(ODD_TEXTS, 1000)]
+    for n in range(900):
+        toxic, copied = n % 3 == 0, n % 10 < 4
+        # Without the copies the first word never occurs, the second seems toxic and the third even.
+        marks = {"unseen": toxic and copied, "seeming": toxic != copied, "even": n % 10 >= 6}
+        marks["even"] |= copied and not toxic
+        text = " ".join([_text(rng, toxic), *(word for word, held in marks.items() if held)])
+        rows += [(n, text), *[(n, text), (None, text), (n + 2000, f"{text} again")] * copied]
+    toxic_ids = {*range(0, 900, 3), *range(1000, 1004), *range(2000, 2900, 6)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    confirmed = spark.createDataFrame([(n,) for n in [*toxic_ids, 0, None]], "doc_id long")
+    toxicity.fit_toxicity_model(docs, confirmed, prior)
+
+    groups, hits, all_groups, toxic_groups = defaultdict(set), defaultdict(set), set(), set()
+    for place, _, group in copy_groups(documents(spark, [text for _, text in rows])).collect():
+        doc_id, text = rows[place]
+        all_groups.add(group)
+        if doc_id in toxic_ids:
+            toxic_groups.add(group)
+        for term in _terms(text):
+            groups[term].add(group)
+            if doc_id in toxic_ids:
+                hits[term].add(group)
+    wanted = []
+    for term in hits:
+        hit, overall = len(hits[term]), len(groups[term])
+        expected = overall * (len(toxic_groups) / len(all_groups))
+        evidence = hit * math.log(hit / expected) - hit + expected
+        if hit > 1 and prior * hit / expected >= 0.5 and evidence >= toxicity._MIN_EVIDENCE:
+            wanted.append((term, hit, overall))
+    found = stored["telling-terms"].select("term", "hits", "groups").collect()
+    assert wanted and sorted(map(tuple, found)) == sorted(wanted)
+
+
 @pytest.mark.parametrize(("texts", "labels"), [([], []), (["a", None], [(0, 0), (1, None)])])
 def test_without_confirmed_documents_nothing_is_toxic(spark, texts, labels):
     reviewed = spark.createDataFrame(labels, "doc_id long, toxic int")
